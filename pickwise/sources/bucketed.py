@@ -1,0 +1,95 @@
+"""Parquet tables that can be updated without a transactional table format.
+
+Rows are grouped into buckets by a range of one integer or date column. A change writes new folders for the buckets
+it touches and then switches one small pointer file, so readers see the table before or after it, never between.
+Nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
+
+from pickwise.session import local_rows
+from pickwise.sources.folders import Folder
+
+POINTER_FILE = "_current.json"
+
+# Ranges wrap around after this many, which bounds the pointer file and every list of buckets.
+MAX_BUCKETS = 4096
+
+# Match ids rise with time, so fresh matches fall into few buckets. This width suits up to about 10^12 ids; narrower
+# buckets make each change cheaper and the table's files more numerous.
+MATCH_RANGE_BITS = 28
+
+
+class BucketedTable:
+    """A table whose buckets each hold ``2 ** range_bits`` consecutive values of ``column``. It has one writer.
+
+    ``range_bits`` only applies to a new table; an existing one keeps the width it was created with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str, range_bits: int):
+        self.spark = spark
+        self.folder = Folder.at(spark, path)
+        self.schema = schema
+        self.column = column
+        self.range_bits = self._pointer().get("range_bits", range_bits)
+
+    def exists(self) -> bool:
+        return bool(self._pointer())
+
+    def has_chunk(self, chunk_no: int) -> bool:
+        """Whether a stream's chunk is already in the table, as after a stop just before the stream noted it."""
+        last = self._pointer().get("chunk_no")
+        return last is not None and chunk_no == last
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table as it is now, or only some of its buckets."""
+        folders = self._folders()
+        chosen = folders if buckets is None else buckets
+        paths = [(self.folder / name).uri for bucket in chosen for name in folders.get(bucket, [])]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else local_rows(self.spark, [], self.schema)
+
+    def replace(self, buckets: Sequence[int], rows: DataFrame, chunk_no: int | None = None) -> None:
+        """In one step, drop what ``buckets`` hold and add ``rows``."""
+        change = uuid.uuid4().hex
+        placed = rows.select(*StructType.fromDDL(self.schema).names, self._bucket().alias("bucket"))
+        # Rebalancing gathers a small bucket into one file and splits a large one over many tasks.
+        placed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet((self.folder / change).uri)
+
+        folders = {bucket: names for bucket, names in self._folders().items() if bucket not in buckets}
+        for name in self._written(change):
+            folders.setdefault(int(name.rpartition("=")[2]), []).append(name)
+        self.folder.write_json(POINTER_FILE, {"range_bits": self.range_bits, "chunk_no": chunk_no, "folders": folders})
+
+    def append(self, rows: DataFrame, chunk_no: int | None = None) -> None:
+        self.replace([], rows, chunk_no)
+
+    def superseded(self) -> list[str]:
+        """Folders that the table no longer uses, for a retention job to expire while no change is being written."""
+        used = {name for names in self._folders().values() for name in names}
+        changes = [entry.base_name for entry in self.folder.entries() if not entry.is_file]
+        return [(self.folder / name).uri for change in changes for name in self._written(change) if name not in used]
+
+    def _bucket(self) -> Column:
+        is_date = StructType.fromDDL(self.schema)[self.column].dataType == DateType()
+        value = F.unix_date(self.column) if is_date else F.col(self.column)
+        return F.pmod(F.shiftright(F.zeroifnull(value).cast("bigint"), self.range_bits), F.lit(MAX_BUCKETS))
+
+    def _pointer(self) -> dict:
+        return self.folder.read_json(POINTER_FILE) or {}
+
+    def _folders(self) -> dict[int, list[str]]:
+        return {int(bucket): names for bucket, names in self._pointer().get("folders", {}).items()}
+
+    def _written(self, change: str) -> list[str]:
+        names = (entry.base_name for entry in (self.folder / change).entries())
+        return [f"{change}/{name}" for name in names if name.startswith("bucket=")]
