@@ -1,0 +1,330 @@
+"""The command line: ``python -m pickwise <job> --help``. Each job is a thin call into the library."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from pickwise.functions import filters
+from pickwise.functions.splits import SplitRatios
+from pickwise.game import TEAM_SIZE
+from pickwise.model.search import METHODS
+from pickwise.model.settings import FULL_GRID, Grid, RunSettings, Stopping
+from pickwise.operators import audits, matches, records, requests, scoring
+from pickwise.plans import collect, compact, match_table, refresh, train, train_linear
+from pickwise.plans.sweep import Sweep
+from pickwise.queries.catalog import reports
+from pickwise.schemas import TABLES
+from pickwise.session import build_session, local_rows
+from pickwise.sources.datasets import read_examples
+from pickwise.sources.heroes import read_heroes
+from pickwise.sources.registry import ModelRegistry
+from pickwise.sources.store import MatchStore, read_files, watch_files
+from pickwise.sources.tables import read_as, watch_table
+from pickwise.streaming.feed import count_hero_days, ingest
+from pickwise.streaming.requests import answer_requests
+from pickwise.streaming.runs import judge_runs
+from pickwise.streaming.store import compact_files, track_totals
+
+Options = argparse.Namespace
+
+_PATHS = {
+    "feed": "Parquet table of the match feed",
+    "store": "folder of batch files",
+    "input": "batch files: a folder, a pattern such as 'matches/85*.json', or a packed .parquet table",
+    "dataset": "a compaction's output, a folder of JSON-lines files, or a .parquet table of their lines",
+    "models": "folder of saved models, checkpoints and run logs",
+    "heroes": "the hero list, as a Parquet table or as the service's .json answer",
+    "output": "folder to write to",
+    "table": "folder of the match table",
+    "catalog": "folder of the manifest table",
+    "tables": "folder that holds the tables, each as <name>.parquet",
+    "landing": "folder in which new files arrive",
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    options = build_parser().parse_args(argv)
+    result = options.job(spark or build_session(), options)
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif not isinstance(result, DataFrame):
+        print(json.dumps(result))
+    elif options.save_to:
+        result.write.parquet(options.save_to)
+    else:
+        result.show(options.show, truncate=False)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="pickwise", description="Collect, clean and model hero drafts with Spark.")
+    commands = parser.add_subparsers(required=True, metavar="job")
+
+    def command(name: str, job: Callable, *paths: str, gives_rows: bool = False) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=inspect.getdoc(job), description=inspect.getdoc(job))
+        sub.set_defaults(job=job)
+        for path in paths:
+            sub.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        if gives_rows:
+            sub.add_argument("--save-to", help="write the result as a new Parquet table instead of printing it")
+            sub.add_argument("--show", type=int, default=20, help="rows to print (default: %(default)s)")
+        return sub
+
+    _add_store_commands(command)
+    _add_training_commands(command)
+    _add_serving_commands(command)
+    return parser
+
+
+def _add_store_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    collecting = command("collect", _collect, "feed", "store")
+    collecting.add_argument("--resume", action="store_true", help="keep the files that a stopped run left behind")
+    for sub in (collecting, command("backfill", _backfill, "feed", "store")):
+        sub.add_argument("--start-id", type=int, help="take the matches below this id")
+        sub.add_argument("--batch-size", type=int, default=collect.BATCH_SIZE, help="matches per file")
+    collecting.add_argument("--limit", type=int, default=collect.RUN_LIMIT, help="end with the batch that reaches it")
+
+    command("repack", _repack, "input", "store")
+    command("repair-state", _repair_state, "store", gives_rows=True)
+    command("convert", _convert, "input", gives_rows=True)
+    command("quarantine", _quarantine, "input", gives_rows=True)
+    command("merge", _merge, "feed", "table").add_argument("--input", help="batch files to start a new table from")
+    command("lookup", _lookup, "feed", gives_rows=True).add_argument("match_id", type=int)
+
+    sub = command("compact", _compact, "input", "output")
+    sub.add_argument("--minimum-rank", type=int, default=filters.COMPACTION_RANK)
+    sub.add_argument("--split", action=argparse.BooleanOptionalAction, default=True)
+    sub.add_argument("--ratios", type=float, nargs=3, default=(), metavar=("TRAIN", "VAL", "TEST"))
+    sub.add_argument("--files-per-split", type=int, help="by default the number of files follows from their size")
+    command("register", _register, "dataset", "catalog", gives_rows=True)
+
+
+def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    training = command("train", _train, "dataset", "models")
+    training.add_argument("--run-id", type=int, help="continue this stopped run")
+    training.add_argument("--log-outputs", action="store_true", help="record every check's predictions")
+    tuning = command("finetune", _finetune, "feed", "models")
+    tuning.add_argument("--model-ref", required=True, help="the saved model to start from")
+    for sub, patch in ((training, filters.TRAINING_PATCH), (tuning, filters.NEWEST_PATCH)):
+        sub.add_argument("--patch", choices=filters.PATCHES, default=patch)
+        sub.add_argument("--minimum-rank", type=int, default=filters.TRAINING_RANK)
+    for sub in (training, tuning, command("refresh", _refresh, "feed", "output", gives_rows=True)):
+        _add_fields(sub, RunSettings)
+        _add_fields(sub, Stopping)
+
+    sub = command("train-linear", _train_linear, "dataset", "models", gives_rows=True)
+    sub.add_argument("--model-ref", default="linear", help="what to save the best model as")
+    sub.add_argument("--weight-decay", type=float, nargs="+", default=[RunSettings.weight_decay])
+
+    starting = command("sweep-start", _start_sweep, "dataset", "models")
+    starting.add_argument("--method", choices=METHODS, default="random")
+    starting.add_argument("--name")
+    starting.add_argument("--seed", type=int, default=RunSettings.seed)
+    starting.add_argument("--grid", type=json.loads, default=FULL_GRID.values, help='as JSON: {"setting": [values]}')
+    starting.add_argument("--count", type=int, default=0, help="trials to run right away")
+    _add_fields(starting, Stopping)
+    continuing = command("sweep-continue", _continue_sweep, "models", gives_rows=True)
+    continuing.add_argument("sweep_id", type=int)
+    continuing.add_argument("count", type=int, help="trials to run")
+    for sub in (starting, continuing):
+        sub.add_argument("--parallel", type=int, default=4, help="trials that share each pass over the examples")
+
+
+def _add_serving_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    sub = command("score-draft", _score_draft, "models", "heroes", gives_rows=True)
+    sub.add_argument("model_ref")
+    sub.add_argument("--radiant", nargs=TEAM_SIZE, required=True, metavar="HERO")
+    sub.add_argument("--dire", nargs=TEAM_SIZE, required=True, metavar="HERO")
+    command("score-matches", _score_matches, "models", "feed", gives_rows=True).add_argument("model_ref")
+
+    sub = command("stream", _stream, "landing", "output")
+    sub.add_argument("kind", choices=["matches", "hero-days", "boundaries", "dataset", "verdicts"])
+    for streaming in (sub, command("stream-requests", _stream_requests, "landing", "output", "models", "heroes")):
+        streaming.add_argument("--interval", help="such as '1 minute'; without it the job ends when it has caught up")
+        streaming.add_argument("--files-per-chunk", type=int)
+
+    command("report", _report, "tables", gives_rows=True).add_argument("name", choices=sorted(reports()))
+
+
+def _add_fields(parser: argparse.ArgumentParser, settings: type) -> None:
+    """One option per field of a dataclass, typed by its default."""
+    for name, default in asdict(settings()).items():
+        if isinstance(default, bool):
+            kind = {"action": argparse.BooleanOptionalAction}
+        else:
+            kind = {"type": int, "nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+        parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **kind)
+
+
+def _read_fields(options: Options, settings: type):
+    return settings(**{field.name: getattr(options, field.name) for field in fields(settings)})
+
+
+def _feed(spark: SparkSession, options: Options) -> DataFrame:
+    return read_as(spark, options.feed, "match_feed")
+
+
+def _collected(collection: collect.Collection) -> dict:
+    return {"matches": collection.matches, **collection.state._asdict()}
+
+
+def _trained(run: train.Run) -> dict:
+    return {"run_id": run.run_id, "ended": run.end_reason, "val_loss": run.best.val_loss, "model_refs": run.model_refs}
+
+
+def _collect(spark: SparkSession, options: Options) -> dict:
+    """Store the matches that are newer than the store's latest."""
+    store = MatchStore(spark, options.store)
+    limits = options.start_id, options.limit, options.batch_size
+    return _collected(collect.collect(_feed(spark, options), store, *limits, resume=options.resume))
+
+
+def _backfill(spark: SparkSession, options: Options) -> dict:
+    """Store all matches below a start id, by default the store's latest."""
+    store = MatchStore(spark, options.store)
+    start_id = store.boundaries().latest if options.start_id is None else options.start_id
+    return _collected(collect.backfill(_feed(spark, options), store, start_id, batch_size=options.batch_size))
+
+
+def _repack(spark: SparkSession, options: Options) -> dict:
+    """Copy batch files into a new store of full batches, each match once."""
+    return _collected(collect.repack(read_files(spark, options.input), MatchStore(spark, options.store)))
+
+
+def _repair_state(spark: SparkSession, options: Options) -> DataFrame:
+    """Widen a store's state file to the ids that its files hold."""
+    return collect.repair_state(read_files(spark, options.store), MatchStore(spark, options.store))
+
+
+def _convert(spark: SparkSession, options: Options) -> DataFrame:
+    """Turn batch files into a typed table."""
+    return records.typed_matches(read_files(spark, options.input))
+
+
+def _quarantine(spark: SparkSession, options: Options) -> DataFrame:
+    """List the files and elements that can't be used, with the reason."""
+    return audits.faults(read_files(spark, options.input))
+
+
+def _merge(spark: SparkSession, options: Options) -> dict:
+    """Merge the feed into a table with one row per match."""
+    table = match_table.open_table(spark, options.table)
+    if options.input and not table.exists():
+        match_table.load(table, read_files(spark, options.input))
+    match_table.merge(table, _feed(spark, options))
+    return dict(table.read().groupBy("action").count().collect())
+
+
+def _lookup(spark: SparkSession, options: Options) -> DataFrame:
+    """Show the current version of one match."""
+    return matches.find_match(_feed(spark, options), options.match_id)
+
+
+def _compact(spark: SparkSession, options: Options) -> dict:
+    """Turn batch files into a dataset of valid high-rank matches."""
+    ratios = SplitRatios(*options.ratios) if options.split else None
+    return compact.compact(spark, options.input, options.output, options.minimum_rank, ratios, options.files_per_split)
+
+
+def _register(spark: SparkSession, options: Options) -> DataFrame:
+    """Verify a dataset and record it in a manifest table."""
+    return compact.register(spark, options.dataset, options.catalog)
+
+
+def _train(spark: SparkSession, options: Options) -> dict:
+    """Train a network with early stopping and export its best checkpoints."""
+    trained = train.train(
+        ModelRegistry(spark, options.models),
+        options.dataset,
+        _read_fields(options, RunSettings),
+        _read_fields(options, Stopping),
+        filters.training_filter(options.minimum_rank, options.patch),
+        options.run_id,
+        options.log_outputs,
+    )
+    return _trained(trained.run)
+
+
+def _finetune(spark: SparkSession, options: Options) -> dict:
+    """Train a saved network further on one patch of the feed."""
+    registry = ModelRegistry(spark, options.models)
+    examples = matches.feed_examples(_feed(spark, options), filters.training_filter(options.minimum_rank, options.patch))
+    rules = _read_fields(options, RunSettings), _read_fields(options, Stopping)
+    return _trained(train.finetune(registry, registry.load(options.model_ref), examples, options.feed, *rules).run)
+
+
+def _refresh(spark: SparkSession, options: Options) -> DataFrame:
+    """Collect, compact, train and score the held-out matches; a restart skips finished stages."""
+    rules = _read_fields(options, RunSettings), _read_fields(options, Stopping)
+    return refresh.refresh(_feed(spark, options), options.output, *rules)
+
+
+def _train_linear(spark: SparkSession, options: Options) -> DataFrame:
+    """Fit the linear model for one or more weight decays and save the best."""
+    examples = read_examples(spark, options.dataset)
+    return train_linear.tune(ModelRegistry(spark, options.models), options.model_ref, examples, options.weight_decay)
+
+
+def _start_sweep(spark: SparkSession, options: Options) -> dict:
+    """Start a search over a grid of settings."""
+    search = options.method, Grid(options.grid), options.seed, options.name, _read_fields(options, Stopping)
+    sweep = Sweep.start(ModelRegistry(spark, options.models), options.dataset, *search)
+    sweep.run(options.count, options.parallel)
+    return {"sweep_id": sweep.sweep_id, "trials": sweep.trials}
+
+
+def _continue_sweep(spark: SparkSession, options: Options) -> DataFrame:
+    """Run more trials of a sweep."""
+    sweep = Sweep(ModelRegistry(spark, options.models), options.sweep_id)
+    sweep.run(options.count, options.parallel)
+    return sweep.results()
+
+
+def _score_draft(spark: SparkSession, options: Options) -> DataFrame:
+    """Give the odds of one draft by hero names."""
+    registry = ModelRegistry(spark, options.models)
+    request = {"request_id": 1, "model_ref": options.model_ref, "hero_names": options.radiant + options.dire}
+    asked = local_rows(spark, [request], TABLES["draft_requests"])
+    resolved = requests.resolve(asked, read_heroes(spark, options.heroes), registry.table("saved_models"))
+    scored = requests.score(resolved, registry.shelves([options.model_ref]))
+    return scored.select("hero_names", "status", "win_probability")
+
+
+def _score_matches(spark: SparkSession, options: Options) -> DataFrame:
+    """Give the odds of every match in the feed."""
+    network = ModelRegistry(spark, options.models).load(options.model_ref)
+    return scoring.match_scores(matches.current_matches(_feed(spark, options)), network)
+
+
+def _stream(spark: SparkSession, options: Options) -> StreamingQuery:
+    """Keep a table up to date as feed rows, batch files or run metrics arrive."""
+    job, table = {
+        "matches": (ingest, "match_feed"),
+        "hero-days": (count_hero_days, "match_feed"),
+        "boundaries": (track_totals, None),
+        "dataset": (compact_files, None),
+        "verdicts": (judge_runs, "run_metrics"),
+    }[options.kind]
+    if table:
+        arrivals = watch_table(spark, options.landing, table, options.files_per_chunk)
+    else:
+        arrivals = watch_files(spark, options.landing, options.files_per_chunk)
+    return job(arrivals, options.output, options.interval)
+
+
+def _stream_requests(spark: SparkSession, options: Options) -> StreamingQuery:
+    """Answer draft requests as they arrive, each once."""
+    arrivals = watch_table(spark, options.landing, "draft_requests", options.files_per_chunk)
+    heroes, registry = read_heroes(spark, options.heroes), ModelRegistry(spark, options.models)
+    return answer_requests(arrivals, heroes, registry, options.output, options.interval)
+
+
+def _report(spark: SparkSession, options: Options) -> DataFrame:
+    """Run one of the ready-made reports."""
+    return reports()[options.name](spark, options.tables)

@@ -49,20 +49,19 @@ def distinct_lineups(drafts: DataFrame, precision_bits: int = 14) -> DataFrame:
 def popular_lineups(drafts: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every lineup that at least ``min_share`` of all teams play, and none below half of that, with estimated counts.
 
-    A frequent-items sketch tracking n items is off by at most 3.5 / n of all teams. It is sized to stay below a
-    quarter of ``min_share``, and the cut lies halfway between the two promises.
+    Each group of tasks fills one frequent-items sketch, and the groups' counts are added up. A sketch that tracks n
+    items miscounts or overlooks at most 5.25 / n of its teams; n keeps that within a quarter of ``min_share``, and the
+    cut lies halfway between the two promises.
     """
-    tracked, reported = math.ceil(16 / min_share), math.ceil(2 / min_share)
-    sketch = F.expr(f"approx_top_k_accumulate(lineup, {tracked})").alias("sketch")
-    rows = lineups(drafts).select("lineup", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group"))
-    parts = rows.groupBy("group").agg(F.count("*").alias("teams"), sketch).drop("group")
-    # Spark can't combine no sketches at all, so an empty one always takes part.
-    empty = rows.where(F.lit(False)).agg(F.count("*").alias("teams"), sketch)
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
+    tracked, reported = math.ceil(21 / min_share), math.ceil(8 / min_share)
     return (
-        parts.unionByName(empty)
-        .agg(F.sum("teams").alias("all_teams"), top.alias("top"))
-        .select(F.inline("top").alias("lineup", "teams"), "all_teams")
+        lineups(drafts)
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .agg(F.count("*").alias("teams"), F.expr(f"approx_top_k(lineup, {reported}, {tracked})").alias("top"))
+        .agg(F.sum("teams").alias("all_teams"), F.flatten(F.collect_list("top")).alias("top"))
+        .select("all_teams", F.inline("top").alias("lineup", "teams"))
+        .groupBy("lineup")
+        .agg(F.sum("teams").alias("teams"), F.max("all_teams").alias("all_teams"))
         .where(F.col("teams") >= 0.75 * min_share * F.col("all_teams"))
     )
 

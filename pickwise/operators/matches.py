@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions import filters, teams
+from pickwise.functions.splits import SplitRatios
 from pickwise.game import NUM_HEROES
 from pickwise.operators.columns import evaluate_once
 from pickwise.operators.ordering import in_batches, latest
@@ -59,6 +60,11 @@ def to_examples(matches: DataFrame, match_filter: Column | None = None, num_hero
     return scorable_drafts(matches.where(filters.has_outcome() & keep), num_heroes).select("*", label())
 
 
+def feed_examples(feed: DataFrame, match_filter: Column, ratios: SplitRatios = SplitRatios()) -> DataFrame:
+    """Examples straight from the feed's current matches, each with the ``split`` that compaction would give it."""
+    return to_examples(current_matches(feed), match_filter).withColumn("split", ratios.assign(F.col("match_id")))
+
+
 def find_match(feed: DataFrame, match_id: int) -> DataFrame:
     """The current version of one match. Parquet statistics skip the row groups that can't hold it."""
     return current_matches(feed.where(F.col("match_id") == match_id))

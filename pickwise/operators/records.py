@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.json_values import read_as, read_flag
+from pickwise.functions.teams import hero_lists
 from pickwise.operators.columns import evaluate_once
 from pickwise.operators.documents import object_with, with_document
 from pickwise.schemas import CORE_FIELDS, RECORD_FIELDS
@@ -109,6 +110,12 @@ def whole_records(files: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> Data
     return elements.where(F.col("match_id").isNotNull()).withColumnRenamed("raw_text", "record_json")
 
 
+def typed_matches(files: DataFrame) -> DataFrame:
+    """The stored records as a table with parsed teams, for queries that shouldn't parse JSON again."""
+    fields = ("avg_rank_tier", "radiant_win", "start_time", "record_json")
+    return whole_records(files).select("file_name", "element_no", "match_id", *hero_lists(), *fields)
+
+
 def parse_lines(lines: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:
     """Add ``match_id`` and ``fields`` as read from ``line_text``. A line that is no record has a null match_id."""
     parsed = with_document(lines, "_element", F.col("line_text"), object_with("match_id", *fields))

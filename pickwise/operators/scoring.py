@@ -19,6 +19,7 @@ from pickwise.game import DRAFT_SIZE, SIDES, TEAM_SIZE
 from pickwise.model.arrays import CHUNK_DRAFTS, draft_matrix, in_chunks, list_array
 from pickwise.model.network import Network, neighbor_weights, sigmoid
 from pickwise.operators.drafts import picks, with_hero_names
+from pickwise.operators.matches import with_draft
 from pickwise.sources.registry import ModelRegistry, Shelf
 
 _ONLY = "model"
@@ -58,6 +59,11 @@ def with_odds_of_all(drafts: DataFrame, shelves: Sequence[Shelf], both_sides: bo
     return reduce(DataFrame.unionByName, map(score, shelves))
 
 
+def match_scores(matches: DataFrame, network: Network) -> DataFrame:
+    """Radiant's win probability for every match, null where there is no scorable draft."""
+    return with_odds(with_draft(matches), network).select("match_id", "win_probability")
+
+
 def side_bias(drafts: DataFrame, registry: ModelRegistry, tolerance: float = 0.01) -> DataFrame:
     """Per saved model: its mean odds as played and swapped, and the drafts whose two odds don't add up to 1."""
     played, swapped = F.col("win_probability"), F.col("swapped_probability")

@@ -7,9 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickwise.functions import teams
 from pickwise.operators import audits
-from pickwise.operators.records import whole_records
+from pickwise.operators.records import typed_matches
 from pickwise.plans import collect, match_table
 from pickwise.session import materialize, work_folder
 from pickwise.sources.store import MatchStore, read_files, saved_boundaries
@@ -18,17 +17,7 @@ from pickwise.sources.tables import read_table, table_path
 
 def parse_stored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the batch files into a typed Parquet table, which also keeps each record's JSON."""
-    typed = whole_records(_files(spark, data_dir)).select(
-        "file_name",
-        "element_no",
-        "match_id",
-        *teams.hero_lists(),
-        "avg_rank_tier",
-        "radiant_win",
-        "start_time",
-        "record_json",
-    )
-    return materialize(typed, "typed-matches").drop("record_json")
+    return materialize(typed_matches(_files(spark, data_dir)), "typed-matches").drop("record_json")
 
 
 def quarantine_stored_input(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,20 +6,18 @@ of the caller's choice instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions import filters
-from pickwise.functions.splits import SplitRatios
 from pickwise.model.settings import FULL_GRID, Grid
 from pickwise.operators import predictions
-from pickwise.operators.matches import to_examples
+from pickwise.operators.matches import feed_examples
 from pickwise.operators.scoring import with_odds
 from pickwise.plans import train_linear
 from pickwise.plans.refresh import refresh
 from pickwise.plans.sweep import Sweep
 from pickwise.plans.train import finetune, train
-from pickwise.queries import inputs
 from pickwise.queries.scoring import MAIN_MODEL
 from pickwise.session import work_folder
 from pickwise.sources.datasets import read_examples
@@ -43,7 +41,8 @@ def train_win_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finetune_on_new_patch(spark: SparkSession, data_dir: str, model_ref: str = MAIN_MODEL) -> DataFrame:
     """Train a saved network further on the newest patch, and score its validation split before and after."""
-    examples = _feed_examples(spark, data_dir, filters.training_filter(patch=filters.NEWEST_PATCH))
+    feed = read_table(spark, data_dir, "match_feed")
+    examples = feed_examples(feed, filters.training_filter(patch=filters.NEWEST_PATCH))
     base = ModelRegistry(spark, data_dir).load(model_ref)
     trained = finetune(_new_registry(spark), base, examples, table_path(data_dir, "match_feed"))
     tuned = trained.scored("val").withColumnRenamed("win_probability", "tuned_probability")
@@ -110,7 +109,8 @@ def sweep_linear_decay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_patch_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a linear model per game patch, to follow the heroes' strengths over time."""
-    examples = _feed_examples(spark, data_dir, filters.min_rank(filters.TRAINING_RANK)).where(F.col("split") == "train")
+    feed = read_table(spark, data_dir, "match_feed")
+    examples = feed_examples(feed, filters.min_rank(filters.TRAINING_RANK)).where(F.col("split") == "train")
     return train_linear.fit_per_patch(_new_registry(spark), examples, read_table(spark, data_dir, "game_patches"))
 
 
@@ -120,8 +120,3 @@ def _new_registry(spark: SparkSession) -> ModelRegistry:
 
 def _dataset(data_dir: str) -> str:
     return table_path(data_dir, "dataset_lines")
-
-
-def _feed_examples(spark: SparkSession, data_dir: str, match_filter: Column) -> DataFrame:
-    examples = to_examples(inputs.matches(spark, data_dir), match_filter)
-    return examples.withColumn("split", SplitRatios().assign(F.col("match_id")))

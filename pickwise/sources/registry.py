@@ -48,15 +48,15 @@ class ModelRegistry:
         return read_table(self.spark, self.path, name)
 
     def load(self, model_ref: str) -> Network:
-        settings = self._settings(self.table("saved_models").where(F.col("model_ref") == model_ref))
+        settings = self._settings([model_ref])
         if not settings:
             raise KeyError(f"{self.path} has no model {model_ref!r}")
         return self._networks(settings)[model_ref]
 
-    def shelves(self) -> list[Shelf]:
-        """All networks, broadcast in groups of bounded size. A job makes one pass per shelf; most need only one."""
+    def shelves(self, model_refs: Sequence[str] | None = None) -> list[Shelf]:
+        """The named networks, or all, broadcast in groups of bounded size. A job makes one pass per shelf."""
         groups, load = [{}], 0
-        for ref, settings in self._settings(self.table("saved_models")).items():
+        for ref, settings in self._settings(model_refs).items():
             size = Architecture(**settings).size
             if groups[-1] and (load + size > self.shelf_parameters or len(groups[-1]) == SHELF_MODELS):
                 groups.append({})
@@ -100,8 +100,10 @@ class ModelRegistry:
             weights[hero["hero_id"]], picks[hero["hero_id"]] = hero["weight"], hero["picks"]
         return LinearModel(weights, picks, **summary.asDict())
 
-    @staticmethod
-    def _settings(saved: DataFrame) -> dict[str, dict]:
+    def _settings(self, model_refs: Sequence[str] | None) -> dict[str, dict]:
+        saved = self.table("saved_models")
+        if model_refs is not None:
+            saved = saved.where(F.col("model_ref").isin(list(model_refs)))
         return {settings.pop("model_ref"): settings for settings in (row.asDict() for row in saved.collect())}
 
     def _networks(self, settings: Mapping[str, dict]) -> dict[str, Network]:

@@ -15,7 +15,7 @@ from pickwise.functions.times import without_zone
 from pickwise.schemas import TABLES
 from pickwise.session import local_rows, materialize, spread
 from pickwise.sources.folders import Folder
-from pickwise.sources.tables import is_table, read_as
+from pickwise.sources.tables import is_table, read_as, watch_table
 
 STATE_FILE = "cache.json"
 BATCH_FILES = "[0-9]*.json"
@@ -67,6 +67,13 @@ def read_files(spark: SparkSession, source: str) -> DataFrame:
     return MatchStore(spark, source).files("*")
 
 
+def watch_files(spark: SparkSession, source: str, files_per_chunk: int | None = None) -> DataFrame:
+    """Stream the batch files that land in a store folder, or the rows that land in a packed ``.parquet`` table."""
+    if is_table(source):
+        return watch_table(spark, source, "stored_files", files_per_chunk)
+    return MatchStore(spark, source).watch(files_per_chunk)
+
+
 class MatchStore:
     """A store folder. One job at a time may write to it."""
 
