@@ -29,7 +29,7 @@ from pickwise.sources.store import MatchStore, read_files, watch_files
 from pickwise.sources.tables import read_as, watch_table
 from pickwise.streaming.feed import count_hero_days, ingest
 from pickwise.streaming.requests import answer_requests
-from pickwise.streaming.runs import judge_runs
+from pickwise.streaming.runs import track_verdicts
 from pickwise.streaming.store import compact_files, track_totals
 
 Options = argparse.Namespace
@@ -309,7 +309,7 @@ def _stream(spark: SparkSession, options: Options) -> StreamingQuery:
         "hero-days": (count_hero_days, "match_feed"),
         "boundaries": (track_totals, None),
         "dataset": (compact_files, None),
-        "verdicts": (judge_runs, "run_metrics"),
+        "verdicts": (track_verdicts, "run_metrics"),
     }[options.kind]
     if table:
         arrivals = watch_table(spark, options.landing, table, options.files_per_chunk)

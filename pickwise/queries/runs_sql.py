@@ -70,12 +70,12 @@ flagged AS (
     SELECT *, isfinite(val_loss) AND coalesce(val_loss < min(val_loss) OVER earlier, true) AS improves FROM checks
     WINDOW earlier AS (PARTITION BY run_id ORDER BY epoch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
-judged AS (
+assessed AS (
     SELECT *, CASE WHEN NOT isfinite(val_loss) THEN 'diverged' WHEN NOT bool_or(improves) OVER recent THEN 'patience'
               END AS cause
     FROM flagged WINDOW recent AS (PARTITION BY run_id ORDER BY epoch_no ROWS 2 PRECEDING)
 ),
-stopped AS (SELECT *, min(epoch_no) FILTER (cause IS NOT NULL) OVER (PARTITION BY run_id) AS stop_epoch FROM judged),
+stopped AS (SELECT *, min(epoch_no) FILTER (cause IS NOT NULL) OVER (PARTITION BY run_id) AS stop_epoch FROM assessed),
 verdicts AS (
     SELECT run_id, count(*) AS checks, max(epoch_no) AS last_epoch, stop_epoch,
            coalesce(max(cause) FILTER (epoch_no = stop_epoch), 'none') AS reason,

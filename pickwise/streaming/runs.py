@@ -15,28 +15,28 @@ _RUN_RANGE_BITS = 20
 
 
 def verdict_table(spark: SparkSession, output: str) -> BucketedTable:
-    """The table that ``judge_runs`` maintains."""
+    """The table that ``track_verdicts`` maintains."""
     schema = "run_id bigint, checks bigint, last_epoch int, reason string, stop_epoch int"
     return BucketedTable(spark, f"{output}/verdicts", schema, "run_id", _RUN_RANGE_BITS)
 
 
-def judge_runs(
+def track_verdicts(
     metrics: DataFrame, output: str, interval: str | None = None, patience: int = Stopping.patience
 ) -> StreamingQuery:
     """Keep, per run, whether and where early stopping ends it.
 
     A late or corrected row can overturn any verdict, so the epochs are kept and the runs that a chunk mentions are
-    judged afresh. Both steps can be repeated without harm.
+    assessed afresh. Both steps can be repeated without harm.
     """
     spark = metrics.sparkSession
     epochs = BucketedTable(spark, f"{output}/epochs", TABLES["run_metrics"], "run_id", _RUN_RANGE_BITS)
     verdicts = verdict_table(spark, output)
 
-    def judge(chunk: DataFrame, _: int) -> None:
+    def revise(chunk: DataFrame, _: int) -> None:
         buckets, mentioned = epochs.buckets_of(chunk), chunk.select("run_id").distinct()
         upsert(epochs, chunk, buckets, current_epochs)
         standing = verdicts.read(buckets).join(mentioned, "run_id", "left_anti")
         revised = stop_verdicts(epochs.read(buckets).join(mentioned, "run_id", "left_semi"), patience)
         verdicts.replace(buckets, standing.unionByName(revised.select(*standing.columns)))
 
-    return start(metrics.writeStream.foreachBatch(judge), output, interval)
+    return start(metrics.writeStream.foreachBatch(revise), output, interval)

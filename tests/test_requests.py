@@ -16,7 +16,7 @@ from tests import by_hand
 from tests.helpers import assert_same_rows, table_rows, tuples, write_tables
 
 
-class Oracle:
+class HandScorer:
     def __init__(self, folder):
         self.folder, self.networks = folder, by_hand.SlowNetwork.all_in(folder)
         heroes = sorted(table_rows(folder, "heroes"), key=lambda hero: hero["hero_id"])
@@ -56,60 +56,60 @@ class Oracle:
 
 
 @pytest.fixture(scope="module", params=["tiny_dir", "awkward_dir", "empty_dir"])
-def oracle(request):
-    return Oracle(request.getfixturevalue(request.param))
+def scorer(request):
+    return HandScorer(request.getfixturevalue(request.param))
 
 
-def test_score_named_drafts(spark, oracle):
+def test_score_named_drafts(spark, scorer):
     expected = []
-    for request_id, request in oracle.requests.items():
-        status = oracle.status(request)
-        draft = [oracle.ids[name] for name in request["hero_names"]] if status == "ok" else None
-        expected.append((request_id, status, draft, draft and oracle.chance(request["model_ref"], draft)))
-    assert_same_rows(tuples(requests.score_named_drafts(spark, oracle.folder)), expected)
+    for request_id, request in scorer.requests.items():
+        status = scorer.status(request)
+        draft = [scorer.ids[name] for name in request["hero_names"]] if status == "ok" else None
+        expected.append((request_id, status, draft, draft and scorer.chance(request["model_ref"], draft)))
+    assert_same_rows(tuples(requests.score_named_drafts(spark, scorer.folder)), expected)
 
-    tables = [read_table(spark, oracle.folder, name) for name in ("draft_requests", "heroes", "saved_models")]
+    tables = [read_table(spark, scorer.folder, name) for name in ("draft_requests", "heroes", "saved_models")]
     resolved = operators.resolve(operators.distinct_requests(tables[0]), *tables[1:])
-    one_model_per_shelf = ModelRegistry(spark, oracle.folder, shelf_parameters=1).shelves()
+    one_model_per_shelf = ModelRegistry(spark, scorer.folder, shelf_parameters=1).shelves()
     scored = operators.score(resolved, one_model_per_shelf).select("request_id", "status", "hero_ids", "win_probability")
     assert len(one_model_per_shelf) == 4
     assert_same_rows(tuples(scored), expected)
 
 
-def test_pick_contributions(spark, oracle):
+def test_pick_contributions(spark, scorer):
     expected = [
         (
             request_id,
             slot,
             hero,
-            oracle.chance(ref, draft, slot),
-            oracle.chance(ref, [*draft[:slot], 0, *draft[slot + 1 :]], slot),
+            scorer.chance(ref, draft, slot),
+            scorer.chance(ref, [*draft[:slot], 0, *draft[slot + 1 :]], slot),
         )
-        for request_id, ref, draft in oracle.usable()
+        for request_id, ref, draft in scorer.usable()
         if None not in draft
         for slot, hero in enumerate(draft)
     ]
-    assert_same_rows(tuples(requests.pick_contributions(spark, oracle.folder)), expected)
+    assert_same_rows(tuples(requests.pick_contributions(spark, scorer.folder)), expected)
 
 
-def test_suggest_last_pick(spark, oracle):
+def test_suggest_last_pick(spark, scorer):
     expected = [
         (request_id, place, draft.index(None), *pick)
-        for request_id, ref, draft in oracle.usable()
+        for request_id, ref, draft in scorer.usable()
         if draft.count(None) == 1
-        for place, pick in enumerate(oracle.best_picks(ref, draft, draft.index(None))[:5], start=1)
+        for place, pick in enumerate(scorer.best_picks(ref, draft, draft.index(None))[:5], start=1)
     ]
-    assert_same_rows(tuples(requests.suggest_last_pick(spark, oracle.folder)), expected)
+    assert_same_rows(tuples(requests.suggest_last_pick(spark, scorer.folder)), expected)
 
 
-def test_complete_drafts_greedily(spark, oracle):
+def test_complete_drafts_greedily(spark, scorer):
     expected = []
-    for request_id, ref, draft in oracle.usable():
+    for request_id, ref, draft in scorer.usable():
         if open_slots := [slot for slot, hero in enumerate(draft) if hero is None]:
             for slot in open_slots:
-                draft[slot] = next((hero for hero, _ in oracle.best_picks(ref, draft, slot)), 0)
-            expected.append((request_id, len(open_slots), draft, oracle.chance(ref, draft)))
-    assert_same_rows(tuples(requests.complete_drafts_greedily(spark, oracle.folder)), expected)
+                draft[slot] = next((hero for hero, _ in scorer.best_picks(ref, draft, slot)), 0)
+            expected.append((request_id, len(open_slots), draft, scorer.chance(ref, draft)))
+    assert_same_rows(tuples(requests.complete_drafts_greedily(spark, scorer.folder)), expected)
 
 
 def test_ties_go_to_the_lower_id_and_padding_stays_when_heroes_run_out(spark, tmp_path):

@@ -89,7 +89,7 @@ def test_a_revision_takes_back_all_of_a_match(spark, tmp_path):
 
 
 def test_verdicts_equal_those_on_the_whole_log(spark, awkward_dir, tmp_path):
-    landing = Landing(spark, tmp_path, "run_metrics", runs.judge_runs)
+    landing = Landing(spark, tmp_path, "run_metrics", runs.track_verdicts)
     landing.replay(awkward_dir, stops=[1, 2])
     verdicts = runs.verdict_table(spark, landing.output).read()
     expected = stop_verdicts(read_table(spark, awkward_dir, "run_metrics")).select(*verdicts.columns)
@@ -97,7 +97,7 @@ def test_verdicts_equal_those_on_the_whole_log(spark, awkward_dir, tmp_path):
 
 
 def test_a_run_whose_only_check_is_withdrawn_loses_its_verdict(spark, tmp_path):
-    landing = Landing(spark, tmp_path, "run_metrics", runs.judge_runs)
+    landing = Landing(spark, tmp_path, "run_metrics", runs.track_verdicts)
     landing.deliver([{"run_id": run_id, "epoch_no": 1, "val_loss": 0.5, "logged_at": at(0)} for run_id in (1, 2)])
     landing.run()
     landing.deliver([{"run_id": 1, "epoch_no": 1, "val_loss": None, "logged_at": at(1)}])
