@@ -254,7 +254,8 @@ def _train(spark: SparkSession, options: Options) -> dict:
 def _finetune(spark: SparkSession, options: Options) -> dict:
     """Train a saved network further on one patch of the feed."""
     registry = ModelRegistry(spark, options.models)
-    examples = matches.feed_examples(_feed(spark, options), filters.training_filter(options.minimum_rank, options.patch))
+    match_filter = filters.training_filter(options.minimum_rank, options.patch)
+    examples = matches.feed_examples(_feed(spark, options), match_filter)
     rules = _read_fields(options, RunSettings), _read_fields(options, Stopping)
     return _trained(train.finetune(registry, registry.load(options.model_ref), examples, options.feed, *rules).run)
 

@@ -12,7 +12,7 @@ from pickwise.game import DRAFT_SIZE
 OPEN_SLOT = -1
 
 # Drafts per call of a network: few enough for its intermediate values to stay in a core's cache.
-CHUNK_DRAFTS = 128
+CHUNK_DRAFTS = 64
 
 
 def draft_matrix(drafts: pa.Array) -> np.ndarray:

@@ -63,7 +63,9 @@ class Measurement(NamedTuple):
         return self.loss if self.examples else None
 
 
-def measure(examples: DataFrame, probes: Sequence[tuple[str, np.ndarray]], curvature: bool = False) -> list[Measurement]:
+def measure(
+    examples: DataFrame, probes: Sequence[tuple[str, np.ndarray]], curvature: bool = False
+) -> list[Measurement]:
     """Measure every (group, weights) pair of ``probes`` in one pass."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Vectors:
@@ -71,10 +73,9 @@ def measure(examples: DataFrame, probes: Sequence[tuple[str, np.ndarray]], curva
             for group in dict(probes):
                 rows = batch.filter(pc.equal(batch["group"], group))
                 drafts, labels = draft_matrix(rows["draft"]), rows["label"].to_numpy()
-                features, picks = _differences(drafts), np.bincount(drafts.ravel(), minlength=NUM_HEROES)
                 for key, (probed, weights) in enumerate(probes):
                     if probed == group:
-                        yield key, np.concatenate([[len(labels)], picks, *_sums(features, labels, weights, curvature)])
+                        yield key, _sums(drafts, labels, weights, curvature)
 
     sums = sum_over_tasks(examples, summarize)
     nothing = np.zeros(2 + NUM_HEROES * (2 + NUM_HEROES * curvature))
@@ -111,27 +112,30 @@ def fit_linear(
     return [models[key] for key in range(len(fits))]
 
 
-def _differences(drafts: np.ndarray) -> np.ndarray:
-    """Per draft and hero, radiant's picks minus dire's."""
-    features = np.zeros((len(drafts), NUM_HEROES))
-    for slot in range(DRAFT_SIZE):
-        features[np.arange(len(drafts)), drafts[:, slot]] += 1 if slot < TEAM_SIZE else -1
-    features[:, PADDING_ID] = 0
-    return features
+def _sums(drafts: np.ndarray, labels: np.ndarray, weights: np.ndarray, curvature: bool) -> np.ndarray:
+    """The parts of a Measurement, summed over some examples and laid end to end."""
+    sides = drafts[:, :TEAM_SIZE], drafts[:, TEAM_SIZE:]
+    logits = np.subtract(*(weights[side].sum(axis=1) for side in sides))
+    chances = sigmoid(logits)
+    errors = (chances - labels).repeat(TEAM_SIZE)
+    gradient = np.subtract(*(np.bincount(side.ravel(), errors, NUM_HEROES) for side in sides))
+    gradient[PADDING_ID] = 0
+    picks = np.bincount(drafts.ravel(), minlength=NUM_HEROES)
+    second = _curvature(drafts, np.sqrt(chances * (1 - chances))).ravel() if curvature else []
+    return np.concatenate([[len(labels), summed_cross_entropy(logits, labels)], picks, gradient, second])
 
 
-def _sums(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, curvature: bool) -> list:
-    logits = features @ weights
-    chances = sigmoid(logits)
-    sums = [[summed_cross_entropy(logits, labels)], (chances - labels) @ features]
-    if curvature:
-        scaled = features * np.sqrt(chances * (1 - chances))[:, None]
-        sums.append((scaled.T @ scaled).ravel())
-    return sums
+def _curvature(drafts: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """The summed outer products of the drafts' scaled radiant-minus-dire vectors."""
+    vectors = np.zeros((len(drafts), NUM_HEROES))
+    for slot in range(DRAFT_SIZE):
+        vectors[np.arange(len(drafts)), drafts[:, slot]] += scales if slot < TEAM_SIZE else -scales
+    vectors[:, PADDING_ID] = 0
+    return vectors.T @ vectors
 
 
 def _measurement(sums: np.ndarray) -> Measurement:
-    (count,), picks, (loss,), gradient, curvature = np.split(sums, np.cumsum([1, NUM_HEROES, 1, NUM_HEROES]))
+    (count, loss), picks, gradient, curvature = np.split(sums, np.cumsum([2, NUM_HEROES, NUM_HEROES]))
     divisor = max(count, 1)
     curvature = curvature.reshape(-1, NUM_HEROES) / divisor
     return Measurement(int(count), float(loss / divisor), picks.astype(np.int64), gradient / divisor, curvature)

@@ -135,12 +135,12 @@ class Network:
         return self.head(radiant - dire, trace)
 
     def gradient(self, drafts: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-        """The batch's summed cross-entropy, and the gradient of its mean as a flat vector."""
+        """The batch's summed cross-entropy, and its gradient as a flat vector."""
         trace: dict = {}
         logits = self.logits(drafts, trace)
         flat = np.zeros_like(self.parameters)
         gradients = self.architecture.tensors(flat)
-        errors = ((sigmoid(logits) - labels) / len(labels)).astype(flat.dtype)
+        errors = (sigmoid(logits) - labels).astype(flat.dtype)
         self._graph_backward(drafts, self._head_backward(errors, trace, gradients), trace, gradients)
         return summed_cross_entropy(logits, labels), flat
 

@@ -62,7 +62,7 @@ class Stopping:
 
 @dataclass(frozen=True)
 class Halving:
-    """A sweep compares its runs at check ``first_rung`` and at every ``factor``-fold of it; one in ``factor`` goes on."""
+    """A sweep compares its runs at check ``first_rung`` and each ``factor``-fold of it; one in ``factor`` goes on."""
 
     first_rung: int = 5
     factor: int = 3
@@ -93,9 +93,8 @@ class Grid:
         return {name: math.prod(sizes[position + 1 :]) for position, name in enumerate(self.values)}
 
     def point(self, point_no: int) -> dict:
-        return {
-            name: self.values[name][point_no // stride % len(self.values[name])] for name, stride in self.strides.items()
-        }
+        strides = self.strides
+        return {name: options[point_no // strides[name] % len(options)] for name, options in self.values.items()}
 
 
 # The values that sweeps try for each setting unless told otherwise.

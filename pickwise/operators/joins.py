@@ -17,6 +17,12 @@ _PERIOD_SECONDS = 32 * SECONDS_PER_DAY
 _LAST_PERIOD = 2047
 
 
+def as_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
+    """Narrow ``rows``, computed now and marked for broadcast; None if there are more than ``max_rows``."""
+    head = rows.limit(max_rows + 1).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema)) if head.num_rows <= max_rows else None
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
@@ -25,9 +31,8 @@ def join_summary(
     The summary is broadcast if it turns out to have at most ``broadcast_rows`` rows. Beyond that the join is salted:
     the rows of each key are dealt to several tasks, each with its own copy of the key's summary.
     """
-    head = summary.limit(broadcast_rows + 1).toArrow()
-    if head.num_rows <= broadcast_rows:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(keys))
+    if small := as_broadcast(summary, broadcast_rows):
+        return rows.join(small, list(keys))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")

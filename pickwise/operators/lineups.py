@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-import operator
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -69,34 +67,46 @@ def popular_lineups(drafts: DataFrame, min_share: float = 0.001) -> DataFrame:
 def frequent_sets(drafts: DataFrame, one_in: int = 500) -> DataFrame:
     """All sets of two to five heroes contained in at least one in ``one_in`` teams, with exact teams and wins.
 
-    A set can only be frequent if all its pairs are. The first pass finds those pairs: as a team has at most ten pairs,
-    there are at most ``10 * one_in`` of them. The second pass counts only the subsets made of frequent pairs.
+    The first pass counts pairs. As a team has at most ten, at most ``10 * one_in`` pairs are frequent, whatever the
+    data. A larger set can only be frequent if all its pairs are, so the second pass counts just those subsets.
     """
     results = materialize(team_results(drafts).select("heroes", "won"), "teams")
+    counts = [F.count("*").alias("teams"), F.count_if("won").alias("wins")]
     is_frequent = F.col("teams") * one_in >= results.count()
-    hero = [F.get("heroes", position) for position in range(TEAM_SIZE)]
-    pair_keys = [_pair_key(hero[first], hero[second]) for first, second in _POSITION_PAIRS]
 
-    pairs = results.select(F.explode(F.array(*pair_keys)).alias("pair")).dropna()
-    frequent_pairs = pairs.groupBy("pair").agg(F.count("*").alias("teams")).where(is_frequent)
-    keys = ", ".join([*(f"{row['pair']}L" for row in frequent_pairs.collect()), "NULL"])
-
-    keyed = results.withColumns({f"pair_{bit}": key for bit, key in enumerate(pair_keys)})
-    flags = (F.when(F.expr(f"pair_{bit} IN ({keys})"), 1 << bit).otherwise(0) for bit in range(len(pair_keys)))
-    flagged = evaluate_once(keyed, frequent_pairs=reduce(operator.add, flags)).where(F.col("frequent_pairs") > 0)
-
-    subsets = [chosen for size in range(2, TEAM_SIZE + 1) for chosen in combinations(range(TEAM_SIZE), size)]
-    shapes = (F.struct(F.lit(list(chosen)).alias("positions"), _pair_bits(chosen).alias("needs")) for chosen in subsets)
-    subset = F.transform("positions", lambda position: F.get("heroes", position))
-    return (
-        flagged.select("heroes", "won", "frequent_pairs", F.inline(F.array(*shapes)))
-        .where(F.col("frequent_pairs").bitwiseAND(F.col("needs")) == F.col("needs"))
-        .groupBy(subset.alias("subset"))
-        .agg(F.count("*").alias("teams"), F.count_if("won").alias("wins"))
+    first, second = F.col("first"), F.col("second")
+    pairs = (
+        results.select("heroes", "won", F.explode("heroes").alias("first"))
+        .select("first", "won", F.explode("heroes").alias("second"))
+        .where(first < second)
+        .groupBy(first, second)
+        .agg(*counts)
         .where(is_frequent)
-        .select(
-            teams.as_text(F.col("subset")).alias("hero_set"), F.array_size("subset").alias("set_size"), "teams", "wins"
-        )
+        .select(F.array(first, second).alias("subset"), "teams", "wins", _pair_key(first, second).alias("key"))
+        .toArrow()
+    )
+    larger = _connected_subsets(results, pairs["key"].to_pylist()).groupBy("subset").agg(*counts).where(is_frequent)
+    found = larger.unionByName(drafts.sparkSession.createDataFrame(pairs.drop_columns("key")))
+    subset = F.col("subset")
+    return found.select(teams.as_text(subset).alias("hero_set"), F.size(subset).alias("set_size"), "teams", "wins")
+
+
+def _connected_subsets(results: DataFrame, pair_keys: list[int]) -> DataFrame:
+    """Each ``subset`` of three or more of a team's heroes whose pairs are all among ``pair_keys``."""
+    listed = ", ".join([*(f"{key}L" for key in pair_keys), "NULL"])
+    keys = {
+        f"pair_{bit}": _pair_key(F.get("heroes", first), F.get("heroes", second))
+        for bit, (first, second) in enumerate(_POSITION_PAIRS)
+    }
+    has = sum(F.when(F.expr(f"{name} IN ({listed})"), 1 << bit).otherwise(0) for bit, name in enumerate(keys))
+    choices = [chosen for size in range(3, TEAM_SIZE + 1) for chosen in combinations(range(TEAM_SIZE), size)]
+    shapes = (F.struct(F.lit(list(chosen)).alias("positions"), _pair_bits(chosen).alias("needs")) for chosen in choices)
+    return (
+        evaluate_once(results.withColumns(keys), has=has)
+        .where(F.bit_count("has") >= 3)
+        .select("heroes", "won", "has", F.inline(F.array(*shapes)))
+        .where(F.col("has").bitwiseAND(F.col("needs")) == F.col("needs"))
+        .select(F.transform("positions", lambda position: F.get("heroes", position)).alias("subset"), "won")
     )
 
 

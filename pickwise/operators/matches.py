@@ -77,10 +77,15 @@ def find_listed(listing: DataFrame, feed: DataFrame) -> DataFrame:
     return wanted.join(current_matches(feed), "match_id", "left").select("match_id", "listings", found, *CORE_FIELDS)
 
 
-def page_below(matches: DataFrame, cursor: int | None = None, size: int = PAGE_SIZE) -> DataFrame:
-    """The ``size`` highest ids strictly below ``cursor``, with their ``place``. Each task keeps only its own best."""
-    page = between_ids(matches, below=cursor).orderBy(F.desc("match_id")).limit(size)
-    return page.withColumn("place", F.row_number().over(Window.orderBy(F.desc("match_id"))))
+def page_below(feed: DataFrame, cursor: int | None = None, size: int = PAGE_SIZE) -> DataFrame:
+    """The current matches with the ``size`` highest ids strictly below ``cursor``, with their ``place``.
+
+    The page's lowest id is found from the id column alone. Whole rows are then read for that id range only.
+    """
+    newest_first, candidates = F.desc("match_id"), between_ids(feed, below=cursor)
+    lowest = candidates.select("match_id").distinct().orderBy(newest_first).limit(size).agg(F.min("match_id")).scalar()
+    page = current_matches(candidates.where(F.col("match_id") >= lowest)).orderBy(newest_first).limit(size)
+    return page.withColumn("place", F.row_number().over(Window.orderBy(newest_first)))
 
 
 def walk_pages(rows: DataFrame, stop_id: int | None = None, size: int = PAGE_SIZE) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Positions and running totals within groups of any size.
+"""Newest versions, and positions within groups of any size.
 
 A plain window sorts a whole group in one task. Here a group is cut into consecutive slices that are handled in
 parallel, and only one summary row per slice is carried from each slice to the next.
@@ -6,10 +6,9 @@ parallel, and only one summary row per slice is carried from each slice to the n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pickwise.operators.joins import join_summary
@@ -22,11 +21,11 @@ TASK_ROWS = 1_000_000
 def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Per key, the one row that comes last by the ``order`` columns.
 
-    Every task reduces its own rows before the shuffle, so a key with very many versions costs one row per task.
-    Each column is an aggregate of its own, which lets Spark drop the unused ones all the way down to the scan.
+    Spark plans this as a group limit on both sides of the shuffle: each task sends on only its own last row of a key,
+    so a key with very many versions costs one row per task. Unused columns are dropped all the way down to the scan.
     """
-    version = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    return rows.groupBy(*keys).agg(*(F.max_by(name, version).alias(name) for name in rows.columns if name not in keys))
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
 
 
 def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -71,41 +70,6 @@ def in_batches(rows: DataFrame, size: int, order: Sequence[Column | str], keys:
     return ranked(rows, order, keys).withColumn("batch_no", F.expr(f"(place - 1) div {size:d}")).drop("group_size")
 
 
-class Running(NamedTuple):
-    """A running total: ``aggregate`` folds ``value`` over rows, and ``merge`` joins two such results."""
-
-    value: Column
-    aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
-
-
-def running_count() -> Running:
-    return Running(F.lit(1), F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
-
-
-def running_min(value: Column) -> Running:
-    return Running(value, F.min, F.least)
-
-
-def running_max(value: Column) -> Running:
-    return Running(value, F.max, F.greatest)
-
-
-def with_preceding(rows: DataFrame, keys: Sequence[str], order: str, **totals: Running) -> DataFrame:
-    """Add, for each row, ``totals`` over the rows of its group that come strictly before it in ``order``.
-
-    The rows need a ``slice_no`` that never falls along the order and keeps slices small: from ``in_slices``, or from
-    the leading bits of a unique integer.
-    """
-    slice_keys = [*keys, "slice_no"]
-    earlier_rows = Window.partitionBy(*slice_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*keys).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
-
-    within = rows.withColumns({name: total.aggregate(total.value).over(earlier_rows) for name, total in totals.items()})
-    slices = rows.groupBy(*slice_keys).agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-    carried = F.struct(*(total.aggregate(name).over(earlier_slices).alias(name) for name, total in totals.items()))
-    return (
-        within.join(slices.select(*slice_keys, carried.alias("_carried")), slice_keys)
-        .withColumns({name: total.merge(F.col(name), F.col("_carried")[name]) for name, total in totals.items()})
-        .drop("_carried")
-    )
+def earlier(keys: Sequence[str], order: str) -> WindowSpec:
+    """The rows with the same ``keys`` that come strictly before the current one."""
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

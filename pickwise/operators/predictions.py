@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions import filters, metrics
 from pickwise.operators.joins import join_summary
+from pickwise.operators.ordering import earlier
 
 BINS = 10
 
@@ -51,7 +52,9 @@ def quality(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def histogram(predictions: DataFrame, keys: Sequence[str], bins: int = BINS, low: float = 0, high: float = 1) -> DataFrame:
+def histogram(
+    predictions: DataFrame, keys: Sequence[str], bins: int = BINS, low: float = 0, high: float = 1
+) -> DataFrame:
     """Per group, the ``predictions`` in each of ``bins`` equal bins from ``low`` to ``high``; empty bins count 0."""
     bin_no = F.col("bin_no")
     return _count_bins(predictions, keys, metrics.bin_of(_probability(), low, high, bins), bins).select(
@@ -134,8 +137,7 @@ def _merge_ordered(parts: DataFrame, keys: Sequence[str], order: str) -> DataFra
 
     A null ``order``, the range of probability 0, sorts first.
     """
-    lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    outranked = F.col("radiant_wins").cast("double") * F.zeroifnull(F.sum("dire_wins").over(lower))
+    outranked = F.col("radiant_wins").cast("double") * F.zeroifnull(F.sum("dire_wins").over(earlier(keys, order)))
     return (
         parts.withColumn("ordered_pairs", F.col("ordered_pairs") + outranked)
         .groupBy(*keys)

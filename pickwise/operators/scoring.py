@@ -83,8 +83,8 @@ def side_bias(drafts: DataFrame, registry: ModelRegistry, tolerance: float = 0.0
 
 def pick_embeddings(drafts: DataFrame, registry: ModelRegistry, model_ref: str) -> DataFrame:
     """Each pick with its hero's ``embedding``, null for an id outside the model. One embedding is all that is sent."""
-    vectors = registry.hero_vectors().where(F.col("model_ref") == model_ref)
-    return picks(drafts).join(F.broadcast(vectors), "hero_id", "left").select("match_id", "slot", "hero_id", "embedding")
+    vectors = F.broadcast(registry.hero_vectors().where(F.col("model_ref") == model_ref))
+    return picks(drafts).join(vectors, "hero_id", "left").select("match_id", "slot", "hero_id", "embedding")
 
 
 def embedding_report(drafts: DataFrame, registry: ModelRegistry, heroes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pickwise.functions.metrics import is_finite
 from pickwise.model.settings import CONFIG_KEYS, FULL_GRID, Grid, Halving
 from pickwise.operators.ordering import ranked
-from pickwise.operators.runs import best_losses, numbered_checks, with_settings
+from pickwise.operators.runs import best_losses, check_history, with_settings
 from pickwise.session import materialize
 
 # A point needs no further run while it has one in these states.
@@ -94,7 +94,7 @@ def early_terminations(runs: DataFrame, metrics: DataFrame, halving: Halving = H
     rungs = halving.rungs(2**31 - 1)
     loss = F.when(is_finite(F.col("val_loss")), F.col("val_loss")).otherwise(math.inf).alias("loss")
     rung_losses = (
-        numbered_checks(metrics)
+        check_history(metrics)
         .where(F.col("check_no").isin(rungs))
         .groupBy("run_id")
         .agg(F.sort_array(F.collect_list(F.struct("check_no", loss)))["loss"].alias("losses"))

@@ -66,7 +66,9 @@ def fit_per_patch(
     for name, model in models.items():
         registry.export_linear(f"linear:{name}", model)
     report = (
-        {"patch_name": name, "examples": model.examples, **hero} for name, model in models.items() for hero in model.heroes()
+        {"patch_name": name, "examples": model.examples, **hero}
+        for name, model in models.items()
+        for hero in model.heroes()
     )
     schema = "patch_name string, hero_id bigint, examples bigint, picks bigint, weight double"
     return local_rows(registry.spark, report, schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,13 @@ from pickwise.queries import drafts, feed, heroes, predictions, requests, runs,
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the report modules."""
+    return public_functions(feed, store, drafts, heroes, scoring, requests, predictions, runs, training)
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
         name: function
-        for module in (feed, store, drafts, heroes, scoring, requests, predictions, runs, training)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

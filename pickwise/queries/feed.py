@@ -76,10 +76,11 @@ def split_custom_ratios(
 
 def keyset_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest page of matches, and the page just below the store's latest id."""
-    matches = inputs.matches(spark, data_dir).select("match_id", "start_time", "radiant_team", "dire_team")
+    feed = read_table(spark, data_dir, "match_feed")
+    columns = "place", "match_id", "start_time", "radiant_team", "dire_team"
 
     def page(name: str, cursor: int | None) -> DataFrame:
-        return page_below(matches, cursor).select(F.lit(name).alias("page"), "place", *matches.columns)
+        return page_below(feed, cursor).select(F.lit(name).alias("page"), *columns)
 
     return page("newest", None).unionByName(page("below_cursor", _latest_stored_id(spark, data_dir)))
 

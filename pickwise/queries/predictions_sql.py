@@ -23,7 +23,8 @@ SELECT run_id, epoch_no,
        count(*) FILTER (p > 0.5 AND NOT radiant_win) AS false_radiant,
        count(*) FILTER (p <= 0.5 AND NOT radiant_win) AS true_dire,
        count(*) FILTER (p <= 0.5 AND radiant_win) AS false_dire,
-       avg(hit) AS accuracy, list_avg([avg(hit) FILTER (radiant_win), avg(hit) FILTER (NOT radiant_win)]) AS macro_accuracy
+       avg(hit) AS accuracy,
+       list_avg([avg(hit) FILTER (radiant_win), avg(hit) FILTER (NOT radiant_win)]) AS macro_accuracy
 FROM (SELECT *, CAST((p > 0.5) = radiant_win AS DOUBLE) AS hit FROM logged WHERE usable) GROUP BY 1, 2"""
 
 EPOCH_HISTOGRAMS = f"""

@@ -2,7 +2,8 @@
 
 HERO_NAME_USAGE = """
 WITH entries AS (
-    SELECT request_id, unnest(hero_names) AS requested_name FROM (SELECT DISTINCT request_id, hero_names FROM draft_requests)
+    SELECT request_id, unnest(hero_names) AS requested_name
+    FROM (SELECT DISTINCT request_id, hero_names FROM draft_requests)
 ),
 used AS (
     SELECT requested_name, count(*) AS uses, count(DISTINCT request_id) AS requests

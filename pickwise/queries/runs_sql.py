@@ -55,7 +55,7 @@ _GRID = f"grid AS (SELECT CAST(range AS INT) AS point_no, {_POINT_SETTINGS} FROM
 
 _CHECKS = """checks AS (
     SELECT run_id, epoch_no, val_loss, row_number() OVER (PARTITION BY run_id ORDER BY epoch_no) AS check_no
-    FROM (SELECT * FROM run_metrics QUALIFY row_number() OVER (PARTITION BY run_id, epoch_no ORDER BY logged_at DESC) = 1)
+    FROM (SELECT DISTINCT ON (run_id, epoch_no) * FROM run_metrics ORDER BY logged_at DESC)
     WHERE val_loss IS NOT NULL
 )"""
 

@@ -46,8 +46,8 @@ def finetune_on_new_patch(spark: SparkSession, data_dir: str, model_ref: str = M
     base = ModelRegistry(spark, data_dir).load(model_ref)
     trained = finetune(_new_registry(spark), base, examples, table_path(data_dir, "match_feed"))
     tuned = trained.scored("val").withColumnRenamed("win_probability", "tuned_probability")
-    base_probability = F.col("win_probability").alias("base_probability")
-    return with_odds(tuned, base).select("match_id", "label", base_probability, "tuned_probability", "swapped_probability")
+    both = with_odds(tuned, base).withColumnRenamed("win_probability", "base_probability")
+    return both.select("match_id", "label", "base_probability", "tuned_probability", "swapped_probability")
 
 
 def refresh_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

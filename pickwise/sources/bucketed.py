@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from pickwise.session import local_rows
 from pickwise.sources.folders import Folder
 
 POINTER_FILE = "_current.json"
@@ -22,6 +21,9 @@ POINTER_FILE = "_current.json"
 # Ranges wrap around after this many, which bounds the pointer file and every list of buckets.
 MAX_BUCKETS = 4096
 
+# A bucket that appends have given this many folders is gathered into one by the next change.
+MAX_FOLDERS = 16
+
 # Match ids rise with time, so fresh matches fall into few buckets. This width suits up to about 10^12 ids; narrower
 # buckets make each change cheaper and the table's files more numerous.
 MATCH_RANGE_BITS = 28
@@ -36,7 +38,7 @@ class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str, range_bits: int):
         self.spark = spark
         self.folder = Folder.at(spark, path)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.column = column
         self.range_bits = self._pointer().get("range_bits", range_bits)
 
@@ -45,8 +47,7 @@ class BucketedTable:
 
     def has_chunk(self, chunk_no: int) -> bool:
         """Whether a stream's chunk is already in the table, as after a stop just before the stream noted it."""
-        last = self._pointer().get("chunk_no")
-        return last is not None and chunk_no == last
+        return self._pointer().get("chunk_no") == chunk_no
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
@@ -56,22 +57,25 @@ class BucketedTable:
         folders = self._folders()
         chosen = folders if buckets is None else buckets
         paths = [(self.folder / name).uri for bucket in chosen for name in folders.get(bucket, [])]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else local_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, buckets: Sequence[int], rows: DataFrame, chunk_no: int | None = None) -> None:
         """In one step, drop what ``buckets`` hold and add ``rows``."""
-        change = uuid.uuid4().hex
-        placed = rows.select(*StructType.fromDDL(self.schema).names, self._bucket().alias("bucket"))
+        folders = {bucket: names for bucket, names in self._folders().items() if bucket not in buckets}
+        rows = rows.select(*self.schema.names)
+        if crowded := [bucket for bucket, names in folders.items() if len(names) >= MAX_FOLDERS]:
+            rows = rows.unionByName(self.read(crowded))
+            folders = {bucket: names for bucket, names in folders.items() if bucket not in crowded}
+
+        change, placed = uuid.uuid4().hex, rows.withColumn("bucket", self._bucket())
         # Rebalancing gathers a small bucket into one file and splits a large one over many tasks.
         placed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet((self.folder / change).uri)
-
-        folders = {bucket: names for bucket, names in self._folders().items() if bucket not in buckets}
         for name in self._written(change):
             folders.setdefault(int(name.rpartition("=")[2]), []).append(name)
         self.folder.write_json(POINTER_FILE, {"range_bits": self.range_bits, "chunk_no": chunk_no, "folders": folders})
 
-    def append(self, rows: DataFrame, chunk_no: int | None = None) -> None:
-        self.replace([], rows, chunk_no)
+    def append(self, rows: DataFrame) -> None:
+        self.replace([], rows)
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire while no change is being written."""
@@ -80,7 +84,7 @@ class BucketedTable:
         return [(self.folder / name).uri for change in changes for name in self._written(change) if name not in used]
 
     def _bucket(self) -> Column:
-        is_date = StructType.fromDDL(self.schema)[self.column].dataType == DateType()
+        is_date = self.schema[self.column].dataType == DateType()
         value = F.unix_date(self.column) if is_date else F.col(self.column)
         return F.pmod(F.shiftright(F.zeroifnull(value).cast("bigint"), self.range_bits), F.lit(MAX_BUCKETS))
 

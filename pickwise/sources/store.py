@@ -20,6 +20,8 @@ from pickwise.sources.tables import is_table, read_as, watch_table
 STATE_FILE = "cache.json"
 BATCH_FILES = "[0-9]*.json"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Boundaries(NamedTuple):
     """The least and greatest match id collected; None where unknown."""
@@ -109,7 +111,11 @@ class MatchStore:
 
     def watch(self, files_per_chunk: int | None = None) -> DataFrame:
         """Stream batch files as they land. Each name is read once, and a file of no length is never seen."""
+        self.folder.create()
         limits = {"maxFilesPerTrigger": files_per_chunk} if files_per_chunk else {}
+        # Unless told otherwise, Spark looks up each of a chunk's small files in a task of its own.
+        if self.spark.conf.get(_LISTING_TASKS, None) is None:
+            self.spark.conf.set(_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
         # Backfilled files may carry old modification times, so no file is too old to be read.
         reader = self.spark.readStream.options(maxFileAge="36500d", **limits)
         return _describe_files(reader.text(self.folder.uri, wholetext=True, pathGlobFilter=BATCH_FILES))

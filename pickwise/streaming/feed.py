@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pickwise.functions import filters
 from pickwise.functions.times import day_of
 from pickwise.operators.heroes import team_results
-from pickwise.operators.matches import current_matches, valid_drafts
+from pickwise.operators.matches import valid_drafts
 from pickwise.schemas import TABLES, record_schema
 from pickwise.session import cached
 from pickwise.sources.bucketed import MATCH_RANGE_BITS, BucketedTable
-from pickwise.streaming.chunks import start, upsert
+from pickwise.streaming.chunks import newer_rows, start, upsert
 
+_KEYS = ("match_id",)
 _COUNTED_FIELDS = ("radiant_team", "dire_team", "radiant_win", "start_time")
 
 
@@ -30,7 +31,8 @@ def ingest(
     table = match_table(feed.sparkSession, output, range_bits)
 
     def merge(chunk: DataFrame, _: int) -> None:
-        upsert(table, chunk, table.buckets_of(chunk), current_matches)
+        with cached(newer_rows(table, chunk, _KEYS, "fetched_at")) as newer:
+            upsert(table, newer, _KEYS)
 
     return start(feed.writeStream.foreachBatch(merge), output, interval)
 
@@ -55,40 +57,35 @@ def count_hero_days(
     counted = BucketedTable(spark, f"{output}/counted_matches", schema, "match_id", range_bits)
 
     def merge(chunk: DataFrame, chunk_no: int) -> None:
-        buckets = counted.buckets_of(chunk)
-        if not counts.has_chunk(chunk_no):
-            with cached(_count_changes(counted.read(buckets), current_matches(chunk))) as changes:
-                days = counts.buckets_of(changes)
-                totals = _sum_counts(counts.read(days).unionByName(changes))
-                counts.replace(days, totals.where(F.col("picks") > 0), chunk_no)
-        upsert(counted, chunk, buckets, current_matches)
+        with cached(newer_rows(counted, chunk, _KEYS, "fetched_at")) as newer:
+            if not counts.has_chunk(chunk_no):
+                _add_to_counts(counts, newer, chunk_no)
+            upsert(counted, newer, _KEYS)
 
     return start(feed.writeStream.foreachBatch(merge), output, interval)
 
 
-def _count_changes(counted: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What newer versions add to the counts, less what the versions they replace had added."""
-
-    def version(name: str, sign: int) -> list:
-        return ["match_id", F.struct("fetched_at", *_COUNTED_FIELDS, F.lit(sign).alias("sign")).alias(name)]
-
+def _add_to_counts(counts: BucketedTable, newer: DataFrame, chunk_no: int) -> None:
+    """Add what the newer versions count for, and subtract what the versions they replace did."""
     sign = F.col("sign")
+    added = F.struct(*_COUNTED_FIELDS, F.lit(1).alias("sign"))
+    withdrawn = F.struct(*(f"replaces.{field}" for field in _COUNTED_FIELDS), F.lit(-1).alias("sign"))
     versions = (
-        counted.select(*version("old", -1))
-        .join(arrived.select(*version("new", 1)), "match_id", "right")
-        .where(F.col("old").isNull() | (F.col("new.fetched_at") > F.col("old.fetched_at")))
-        .select(F.inline(F.array("old", "new")))
+        newer.select(F.inline(F.array(added, withdrawn)))
         .where(filters.has_outcome() & F.col("start_time").isNotNull())
+        .withColumn("match_day", day_of(F.col("start_time")))
     )
-    return _sum_counts(
-        team_results(valid_drafts(versions)).select(
-            day_of(F.col("start_time")).alias("match_day"),
-            F.explode(F.col("heroes").cast("array<bigint>")).alias("hero_id"),
-            sign.alias("picks"),
-            F.when(F.col("won"), sign).otherwise(0).alias("wins"),
-        )
+    changes = team_results(valid_drafts(versions)).select(
+        "match_day",
+        F.explode(F.col("heroes").cast("array<bigint>")).alias("hero_id"),
+        sign.alias("picks"),
+        F.when(F.col("won"), sign).otherwise(0).alias("wins"),
     )
-
-
-def _sum_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("match_day", "hero_id").agg(F.sum("picks").alias("picks"), F.sum("wins").alias("wins"))
+    buckets = counts.buckets_of(versions)
+    totals = (
+        counts.read(buckets)
+        .unionByName(changes)
+        .groupBy("match_day", "hero_id")
+        .agg(F.sum("picks").alias("picks"), F.sum("wins").alias("wins"))
+    )
+    counts.replace(buckets, totals.where(F.col("picks") > 0), chunk_no)

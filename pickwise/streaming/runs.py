@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.model.settings import Stopping
-from pickwise.operators.runs import current_epochs, stop_verdicts
+from pickwise.operators.runs import stop_verdicts
 from pickwise.schemas import TABLES
+from pickwise.session import cached
 from pickwise.sources.bucketed import BucketedTable
-from pickwise.streaming.chunks import start, upsert
+from pickwise.streaming.chunks import newer_rows, start, upsert
 
+_KEYS = ("run_id", "epoch_no")
 _RUN_RANGE_BITS = 20
 
 
@@ -34,7 +36,8 @@ def track_verdicts(
 
     def revise(chunk: DataFrame, _: int) -> None:
         buckets, mentioned = epochs.buckets_of(chunk), chunk.select("run_id").distinct()
-        upsert(epochs, chunk, buckets, current_epochs)
+        with cached(newer_rows(epochs, chunk, _KEYS, "logged_at")) as newer:
+            upsert(epochs, newer, _KEYS)
         standing = verdicts.read(buckets).join(mentioned, "run_id", "left_anti")
         revised = stop_verdicts(epochs.read(buckets).join(mentioned, "run_id", "left_semi"), patience)
         verdicts.replace(buckets, standing.unionByName(revised.select(*standing.columns)))

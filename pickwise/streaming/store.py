@@ -27,7 +27,8 @@ def track_totals(files: DataFrame, output: str, interval: str | None = None) ->
         (row,) = totals.collect()
         folder.write_json(STATE_FILE, row.asDict())
 
-    return start(store_totals(files).writeStream.outputMode("complete").foreachBatch(write_state), output, interval)
+    writer = store_totals(files).writeStream.outputMode("complete").foreachBatch(write_state)
+    return start(writer, output, interval)
 
 
 def tracked_totals(spark: SparkSession, output: str) -> DataFrame:

@@ -26,7 +26,14 @@ BAD_TEAMS = [
     "1,2,- 3,4,5",
     ",".join(["7"] * 3000),
 ]
-ODD_TEAMS = [" 1 , +2,3 ,004,5 ", "0,0,0,0,0", "-0,3,3,3,7", "-4,1,2,3,5", "139,1,2,3,5", "999999999,-999999999,1,2,138"]
+ODD_TEAMS = [
+    " 1 , +2,3 ,004,5 ",
+    "0,0,0,0,0",
+    "-0,3,3,3,7",
+    "-4,1,2,3,5",
+    "139,1,2,3,5",
+    "999999999,-999999999,1,2,138",
+]
 PATCH_EDGES = [edge + step for edge in (1664236800, 1669680000, 1678060800) for step in (-1, 0, 1)]
 HERO_NAMES = {hero_id: f"Hero {hero_id}" for hero_id in range(1, 11)} | {11: "Twin", 12: "Twin", 13: "twin", 150: "Néw"}
 
@@ -110,7 +117,7 @@ def _store(draw):
 
 
 def _dataset(draw):
-    sizes = {"train-2.txt": 4000, "train-10.txt": 300, "training": 50, "val-0.txt": 400, "test-0.txt": 200, "Train.txt": 9}
+    sizes = {"train-2.txt": 4000, "train-10.txt": 300, "training": 50, "val.txt": 400, "test.txt": 200, "Train.txt": 9}
     broken = ["", " ", '{"match_id": 1', '{"match_id": 1} x', '{"match_id": 1}, {"match_id": 2}']
     return [
         {

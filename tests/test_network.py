@@ -32,7 +32,7 @@ def random_network(architecture):
 def test_batches_score_like_single_slots(architecture):
     network = random_network(architecture)
     slow = SlowNetwork(asdict(architecture), network.tensors)
-    assert sigmoid(network.logits(DRAFTS)) == pytest.approx([slow.win_probability(draft) for draft in DRAFTS], abs=1e-12)
+    assert sigmoid(network.logits(DRAFTS)) == pytest.approx(list(map(slow.win_probability, DRAFTS)), abs=1e-12)
 
 
 @pytest.mark.parametrize("architecture", ARCHITECTURES)
@@ -49,7 +49,7 @@ def test_gradient_equals_finite_differences(architecture):
     total, gradient = network.gradient(DRAFTS, LABELS)
     assert total / len(LABELS) == pytest.approx(loss(network.parameters))
     assert np.abs(architecture.tensors(gradient)["embedding"]).max() > 1e-4
-    assert gradient == pytest.approx(expected, abs=1e-7)
+    assert gradient / len(LABELS) == pytest.approx(expected, abs=1e-7)
 
 
 @pytest.mark.parametrize("is_symmetric", [True, False])

@@ -5,9 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pickwise.operators import ordering
+from pickwise.operators.audits import gaps
 from pickwise.operators.joins import join_summary
 from pickwise.queries import runs, runs_sql
-from tests.helpers import assert_matches_sql, assert_same_rows, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, stored_file, tuples
 
 
 @pytest.fixture
@@ -35,19 +36,18 @@ def test_only_the_last_batch_is_short(spark):
     assert sorted(tuples(summary)) == [(0, 1002, 250), (1, 752, 250), (2, 502, 250), (3, 252, 250), (4, 2, 3)]
 
 
-def test_running_totals_carry_across_slices(skewed):
-    value = F.when(F.col("score").isNotNull(), F.hash("id"))
-    totals = ordering.with_preceding(
-        skewed.withColumn("slice_no", F.shiftright("id", 7)),
-        ["key"],
-        "id",
-        before=ordering.running_count(),
-        low=ordering.running_min(value),
-        high=ordering.running_max(value),
-    )
-    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    expected = skewed.select("id", F.count("*").over(earlier), F.min(value).over(earlier), F.max(value).over(earlier))
-    assert_same_rows(tuples(totals.select("id", "before", "low", "high")), tuples(expected))
+@pytest.mark.parametrize(
+    ("stored", "expected"),
+    [
+        ([], [(1, 1000, 1000, None, None)]),
+        ([1, 1000, 5000], [(2, 999, 998, 1, 1000)]),
+        (range(100, 901), [(1, 99, 99, None, 100), (901, 1000, 100, 900, None)]),
+        (range(1, 1001), []),
+    ],
+)
+def test_gaps_reach_across_slices(spark, stored, expected):
+    files = frame(spark, "stored_files", [stored_file("1.json", [{"match_id": match_id} for match_id in stored])])
+    assert_same_rows(tuples(gaps(spark.range(1, 1001).toDF("match_id"), files)), expected)
 
 
 @pytest.mark.parametrize("broadcast_rows", [10, 1000])

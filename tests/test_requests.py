@@ -71,9 +71,9 @@ def test_score_named_drafts(spark, scorer):
     tables = [read_table(spark, scorer.folder, name) for name in ("draft_requests", "heroes", "saved_models")]
     resolved = operators.resolve(operators.distinct_requests(tables[0]), *tables[1:])
     one_model_per_shelf = ModelRegistry(spark, scorer.folder, shelf_parameters=1).shelves()
-    scored = operators.score(resolved, one_model_per_shelf).select("request_id", "status", "hero_ids", "win_probability")
+    scored = operators.score(resolved, one_model_per_shelf)
     assert len(one_model_per_shelf) == 4
-    assert_same_rows(tuples(scored), expected)
+    assert_same_rows(tuples(scored.select("request_id", "status", "hero_ids", "win_probability")), expected)
 
 
 def test_pick_contributions(spark, scorer):
@@ -115,7 +115,7 @@ def test_complete_drafts_greedily(spark, scorer):
 def test_ties_go_to_the_lower_id_and_padding_stays_when_heroes_run_out(spark, tmp_path):
     architecture = Architecture(2, (2,), (2,))
     ModelRegistry(spark, tmp_path).export("undecided", Network(architecture, np.zeros(architecture.size)))
-    heroes = [{"hero_id": hero_id, "hero_name": name, "localized_name": name} for hero_id, name in zip((9, 4, 6), "abc")]
+    heroes = [{"hero_id": hero, "hero_name": name, "localized_name": name} for hero, name in zip((9, 4, 6), "abc")]
     drafts = [["a"] * 9 + [None], [None] + ["a"] * 7 + [None, None], ["a", "b", "c"] * 3 + [None]]
     asked = [{"request_id": n, "model_ref": "undecided", "hero_names": names} for n, names in enumerate(drafts)]
     folder = write_tables(tmp_path, {"heroes": heroes, "draft_requests": asked})
@@ -131,4 +131,5 @@ def test_ties_go_to_the_lower_id_and_padding_stays_when_heroes_run_out(spark, tm
 def test_the_served_hero_list_reads_as_the_heroes_table(spark, tmp_path):
     served = [{"id": 3, "name": "river_warden", "localized_name": "River Warden", "roles": ["Support"], "legs": 2}]
     (tmp_path / "heroes.json").write_text(json.dumps(served, indent=2))
-    assert tuples(read_heroes(spark, tmp_path / "heroes.json")) == [(3, "river_warden", "River Warden", None, ["Support"])]
+    heroes = read_heroes(spark, tmp_path / "heroes.json")
+    assert tuples(heroes) == [(3, "river_warden", "River Warden", None, ["Support"])]

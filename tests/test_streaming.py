@@ -15,6 +15,7 @@ from pickwise.operators.runs import stop_verdicts
 from pickwise.plans.compact import compact
 from pickwise.queries import inputs
 from pickwise.queries.requests import score_named_drafts
+from pickwise.sources import bucketed
 from pickwise.sources.bucketed import BucketedTable
 from pickwise.sources.datasets import read_lines
 from pickwise.sources.registry import ModelRegistry
@@ -142,3 +143,13 @@ def test_files_are_compacted_as_they_land(spark, awkward_dir, tmp_path):
     streamed, expected = (read_lines(spark, path) for path in (store.dataset_path(output), tmp_path / "batch"))
     assert expected.count() > 100
     assert_same_rows(tuples(streamed.drop("file_name")), tuples(expected.drop("file_name")))
+
+
+def test_new_and_repeated_matches_rewrite_nothing_until_a_bucket_is_crowded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "MAX_FOLDERS", 3)
+    landing = Landing(spark, tmp_path, "match_feed", feed.ingest)
+    table = feed.match_table(spark, landing.output)
+    for match_id, superseded in [(1, 0), (2, 0), (3, 0), (4, 3)]:
+        landing.deliver([served(1), served(match_id)])
+        landing.run()
+        assert (table.read().count(), len(table.superseded())) == (match_id, superseded)

@@ -53,7 +53,8 @@ def test_bayesian_search_finds_lower_losses_than_random_search():
             tried |= {point: loss(point) for point in METHODS[method](FULL_GRID, seed, tried, 3)}
         return min(tried.values())
 
-    assert fmean(best_found("bayes", seed) for seed in range(5)) < fmean(best_found("random", seed) for seed in range(5))
+    bayes, random = (fmean(best_found(method, seed) for seed in range(5)) for method in ("bayes", "random"))
+    assert bayes < random
 
 
 def test_continuing_neither_repeats_nor_changes_trials(spark, small_dir, tmp_path, monkeypatch):
