@@ -115,8 +115,8 @@ def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> N
         sub.add_argument("--patch", choices=filters.PATCHES, default=patch)
         sub.add_argument("--minimum-rank", type=int, default=filters.TRAINING_RANK)
     for sub in (training, tuning, command("refresh", _refresh, "feed", "output", gives_rows=True)):
-        _add_fields(sub, RunSettings)
-        _add_fields(sub, Stopping)
+        _add_fields(sub, train.FINETUNE_SETTINGS if sub is tuning else RunSettings())
+        _add_fields(sub, Stopping())
 
     sub = command("train-linear", _train_linear, "dataset", "models", gives_rows=True)
     sub.add_argument("--model-ref", default="linear", help="what to save the best model as")
@@ -128,7 +128,7 @@ def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     starting.add_argument("--seed", type=int, default=RunSettings.seed)
     starting.add_argument("--grid", type=json.loads, default=FULL_GRID.values, help='as JSON: {"setting": [values]}')
     starting.add_argument("--count", type=int, default=0, help="trials to run right away")
-    _add_fields(starting, Stopping)
+    _add_fields(starting, Stopping())
     continuing = command("sweep-continue", _continue_sweep, "models", gives_rows=True)
     continuing.add_argument("sweep_id", type=int)
     continuing.add_argument("count", type=int, help="trials to run")
@@ -152,9 +152,9 @@ def _add_serving_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     command("report", _report, "tables", gives_rows=True).add_argument("name", choices=sorted(reports()))
 
 
-def _add_fields(parser: argparse.ArgumentParser, settings: type) -> None:
+def _add_fields(parser: argparse.ArgumentParser, defaults: RunSettings | Stopping) -> None:
     """One option per field of a dataclass, typed by its default."""
-    for name, default in asdict(settings()).items():
+    for name, default in asdict(defaults).items():
         if isinstance(default, bool):
             kind = {"action": argparse.BooleanOptionalAction}
         else:
@@ -289,12 +289,11 @@ def _continue_sweep(spark: SparkSession, options: Options) -> DataFrame:
 
 def _score_draft(spark: SparkSession, options: Options) -> DataFrame:
     """Give the odds of one draft by hero names."""
-    registry = ModelRegistry(spark, options.models)
+    shelves = ModelRegistry(spark, options.models).shelves([options.model_ref])
     request = {"request_id": 1, "model_ref": options.model_ref, "hero_names": options.radiant + options.dire}
     asked = local_rows(spark, [request], TABLES["draft_requests"])
-    resolved = requests.resolve(asked, read_heroes(spark, options.heroes), registry.table("saved_models"))
-    scored = requests.score(resolved, registry.shelves([options.model_ref]))
-    return scored.select("hero_names", "status", "win_probability")
+    resolved = requests.resolve(asked, read_heroes(spark, options.heroes), shelves)
+    return requests.score(resolved, shelves).select("hero_names", "status", "win_probability")
 
 
 def _score_matches(spark: SparkSession, options: Options) -> DataFrame:

@@ -48,5 +48,5 @@ def macro_accuracy() -> Column:
 
 def bin_of(value: Column, low: Column | float, high: Column | float, bins: int) -> Column:
     """The equal-width bin of ``value``, from 0. The last bin includes ``high``; values outside and NaN give null."""
-    position = F.floor(bins * (value - low) / (high - low))
+    position = F.floor(F.try_divide(bins * (value - low), F.lit(high - low)))
     return F.when(value.between(low, high), F.least(position, F.lit(bins - 1)).cast("int"))

@@ -26,4 +26,4 @@ def with_document(rows: DataFrame, name: str, text: Column, shape: str) -> DataF
 
 def object_with(*keys: str) -> str:
     """The shape of a JSON object of which only ``keys`` are wanted. An absent key is SQL null, unlike a JSON null."""
-    return "struct<" + ", ".join(f"`{key}`: variant" for key in keys) + ">"
+    return "struct<" + ", ".join(f"`{key}`: variant" for key in dict.fromkeys(keys)) + ">"

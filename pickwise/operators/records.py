@@ -6,7 +6,7 @@ and spoils nothing else. Callers name the fields they need, because each one cos
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ def file_ids(files: DataFrame) -> DataFrame:
     )
 
 
-def file_elements(files: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:
+def file_elements(files: DataFrame, fields: Collection[str] = CORE_FIELDS) -> DataFrame:
     """Everything that files hold, usable or not: ``element_no``, ``match_id``, ``fields`` and the ``raw_text``.
 
     A stray or unreadable file gives a single row, with element_no -1 and the payload as its text.
@@ -94,17 +94,22 @@ def unusable_reason() -> Column:
     return F.when(F.col("element_no") < 0, whole_file).when(F.col("match_id").isNull(), "not_a_record")
 
 
-def stored_records(files: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:
+def stored_records(files: DataFrame, fields: Collection[str] = CORE_FIELDS) -> DataFrame:
     """The records of readable batch files: the file's columns, ``element_no``, ``match_id`` and ``fields``."""
+    return payload_records(files.where(is_batch_file()), fields)
+
+
+def payload_records(files: DataFrame, fields: Collection[str]) -> DataFrame:
+    """Like ``stored_records``, whatever the files are called."""
     exploded = (
-        with_elements(files.where(is_batch_file()), object_with("match_id", *fields))
+        with_document(files, "elements", F.col("payload"), f"array<{object_with('match_id', *fields)}>")
         .select("*", F.posexplode("elements").alias("element_no", "_element"))
         .drop("payload", "elements")
     )
     return _with_fields(exploded, F.col("_element"), fields).where(F.col("match_id").isNotNull()).drop("_element")
 
 
-def whole_records(files: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:
+def whole_records(files: DataFrame, fields: Collection[str] = CORE_FIELDS) -> DataFrame:
     """``stored_records`` plus ``record_json``: the record on one line, with all its keys, known or not."""
     elements = file_elements(files.where(is_batch_file()), fields)
     return elements.where(F.col("match_id").isNotNull()).withColumnRenamed("raw_text", "record_json")
@@ -116,11 +121,11 @@ def typed_matches(files: DataFrame) -> DataFrame:
     return whole_records(files).select("file_name", "element_no", "match_id", *hero_lists(), *fields)
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: Collection[str] = CORE_FIELDS) -> DataFrame:
     """Add ``match_id`` and ``fields`` as read from ``line_text``. A line that is no record has a null match_id."""
     parsed = with_document(lines, "_element", F.col("line_text"), object_with("match_id", *fields))
     return _with_fields(parsed, F.col("_element"), fields).drop("_element")
 
 
-def _with_fields(rows: DataFrame, element: Column, fields: Sequence[str]) -> DataFrame:
+def _with_fields(rows: DataFrame, element: Column, fields: Collection[str]) -> DataFrame:
     return evaluate_once(rows, **{field: record_field(element, field) for field in ("match_id", *fields)})

@@ -99,28 +99,25 @@ def early_terminations(runs: DataFrame, metrics: DataFrame, halving: Halving = H
         .groupBy("run_id")
         .agg(F.sort_array(F.collect_list(F.struct("check_no", loss)))["loss"].alias("losses"))
     )
-    reached = F.zeroifnull(F.array_size("losses"))
-    alive = materialize(swept(runs).select("run_id", "sweep_id").join(rung_losses, "run_id", "left"), "rung-losses")
+    reached, ended_at = F.zeroifnull(F.array_size("losses")), F.col("ended_at_check")
+    entrants = swept(runs).select("run_id", "sweep_id", F.lit(None).cast("int").alias("ended_at_check"))
+    standings = materialize(entrants.join(rung_losses, "run_id", "left"), "rung-losses")
     largest_sweep, rungs_reached = (
-        alive.groupBy("sweep_id")
+        standings.groupBy("sweep_id")
         .agg(F.count("*").alias("runs"), F.max(reached).alias("reached"))
         .agg(F.max("runs"), F.zeroifnull(F.max("reached")))
         .first()
     )
 
-    def outcome(rows: DataFrame, passed: Column, ended_at: int | None) -> DataFrame:
-        ended = F.lit(ended_at).cast("int").alias("ended_at_check")
-        return rows.select("run_id", "sweep_id", passed.alias("rungs_passed"), ended)
-
-    outcomes = []
     for rung_no, check_no in enumerate(rungs[:rungs_reached]):
-        contenders = alive.where(reached > rung_no).withColumn("loss", F.get("losses", rung_no))
-        placed = ranked(contenders, ["loss", "run_id"], ["sweep_id"], largest_sweep)
-        goes_on = (F.col("place") - 1) * halving.factor < F.col("group_size")
-        outcomes.append(outcome(alive.where(reached == rung_no), reached, None))
-        outcomes.append(outcome(placed.where(~goes_on), F.lit(rung_no), check_no))
-        alive = placed.where(goes_on).select(*alive.columns)
-    return reduce(DataFrame.unionByName, outcomes, outcome(alive, reached, None))
+        at_rung = {"contends": ended_at.isNull() & (reached > rung_no), "loss": F.get("losses", rung_no)}
+        placed = ranked(standings.withColumns(at_rung), ["loss", "run_id"], ["sweep_id", "contends"], largest_sweep)
+        lags = F.col("contends") & ((F.col("place") - 1) * halving.factor >= F.col("group_size"))
+        standings = placed.withColumn("ended_at_check", F.when(lags, check_no).otherwise(ended_at))
+        standings = standings.drop(*at_rung, "place", "group_size")
+
+    passed = F.coalesce(F.array_position(F.lit(rungs), ended_at) - 1, reached).cast("int")
+    return standings.select("run_id", "sweep_id", passed.alias("rungs_passed"), ended_at)
 
 
 def _options(grid: Grid, name: str) -> Column:

@@ -89,7 +89,9 @@ def descend(
     """
     run_id = new_id() if run_id is None else run_id
     folder, name = registry.folder / "checkpoints", f"{run_id}.json"
-    saved = folder.read_json(name)
+    saved, rates = folder.read_json(name), [learning_rate, weight_decay]
+    if saved and saved["rates"] != rates:
+        raise ValueError(f"run {run_id} was started with the learning rate and weight decay {saved['rates']}")
     optimizer = Adam(np.array(saved["state"])) if saved else Adam.starting_at(np.zeros(NUM_HEROES))
     log = saved["epochs"] if saved else []
 
@@ -108,7 +110,7 @@ def descend(
                 }
             )
             publish_epochs(registry, run_id, log)
-            folder.write_json(name, {"state": optimizer.state.tolist(), "epochs": log})
+            folder.write_json(name, {"rates": rates, "state": optimizer.state.tolist(), "epochs": log})
     return local_rows(registry.spark, log, "epoch_no int, weights array<double>, train_loss double, val_loss double")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.operators import requests
-from pickwise.sources.registry import ModelRegistry
+from pickwise.sources.registry import ModelRegistry, Shelf
 from pickwise.sources.tables import read_table
 
 
@@ -16,31 +16,29 @@ def resolve_hero_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_named_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's odds under the model it asks for, or the reason why it can't be scored."""
-    scored = requests.score(_resolved(spark, data_dir), ModelRegistry(spark, data_dir).shelves())
-    return scored.select("request_id", "status", "hero_ids", "win_probability")
+    return requests.score(*_resolved(spark, data_dir)).select("request_id", "status", "hero_ids", "win_probability")
 
 
 def pick_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each complete request by a side's odds with and without each of its picks."""
-    return requests.contributions(_resolved(spark, data_dir), ModelRegistry(spark, data_dir).shelves())
+    return requests.contributions(*_resolved(spark, data_dir))
 
 
 def suggest_last_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best heroes for the one open slot of a request."""
-    shelves, heroes = ModelRegistry(spark, data_dir).shelves(), read_table(spark, data_dir, "heroes")
-    return requests.last_pick_suggestions(_resolved(spark, data_dir), shelves, heroes)
+    return requests.last_pick_suggestions(*_resolved(spark, data_dir), read_table(spark, data_dir, "heroes"))
 
 
 def complete_drafts_greedily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill all open slots of a request, one after another, each with the best hero for the side that picks."""
-    shelves, heroes = ModelRegistry(spark, data_dir).shelves(), read_table(spark, data_dir, "heroes")
-    return requests.greedy_completions(_resolved(spark, data_dir), shelves, heroes)
+    return requests.greedy_completions(*_resolved(spark, data_dir), read_table(spark, data_dir, "heroes"))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.distinct_requests(read_table(spark, data_dir, "draft_requests"))
 
 
-def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    heroes, saved_models = read_table(spark, data_dir, "heroes"), read_table(spark, data_dir, "saved_models")
-    return requests.resolve(_requests(spark, data_dir), heroes, saved_models)
+def _resolved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Shelf]]:
+    """The requests with their names resolved, and the models to answer them with."""
+    shelves = ModelRegistry(spark, data_dir).shelves()
+    return requests.resolve(_requests(spark, data_dir), read_table(spark, data_dir, "heroes"), shelves), shelves

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(app_name: str = "pickwise") -> SparkSession:
     """A session for the command line. Master, memory and ``spark.checkpoint.dir`` come from the cluster's settings."""
@@ -47,7 +49,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions; lost blocks are computed again."""
-    rows.persist()
+    # By default a cached plan keeps all its shuffle partitions, however small, and every later pass pays for each.
+    conf = rows.sparkSession.conf
+    before = conf.get(_MERGE_CACHED_PARTITIONS)
+    conf.set(_MERGE_CACHED_PARTITIONS, "true")
+    try:
+        rows.persist()
+    finally:
+        conf.set(_MERGE_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:

@@ -61,6 +61,6 @@ def read_examples(
 
     ``match_filter`` may test any known field of a record; the default is the training filter.
     """
-    fields = CORE_FIELDS if match_filter is None else [field for field in RECORD_FIELDS if field != "match_id"]
+    fields = CORE_FIELDS if match_filter is None else RECORD_FIELDS
     records = parse_lines(read_lines(spark, dataset, splits), fields).where(F.col("match_id").isNotNull())
     return to_examples(records, match_filter, num_heroes).drop("line_text")

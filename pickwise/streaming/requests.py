@@ -35,7 +35,7 @@ def answer_requests(
     """
     spark = deliveries.sparkSession
     answers, rejects = answer_table(spark, output), reject_table(spark, output)
-    saved_models, shelves = registry.table("saved_models"), registry.shelves()
+    shelves = registry.shelves()
 
     def answer(chunk: DataFrame, _: int) -> None:
         buckets = answers.buckets_of(chunk)
@@ -44,7 +44,7 @@ def answer_requests(
             return requests.join(table.read(buckets), "request_id", "left_anti")
 
         is_good = F.col("status") == "ok"
-        with cached(resolve(distinct_requests(chunk), heroes, saved_models)) as resolved:
+        with cached(resolve(distinct_requests(chunk), heroes, shelves)) as resolved:
             answers.append(score(unseen(resolved.where(is_good), answers), shelves))
             rejects.append(unseen(resolved.where(~is_good), rejects))
 

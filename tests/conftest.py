@@ -9,9 +9,12 @@ from tests.helpers import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that is far from UTC and never merges small partitions, so that neither hides a mistake."""
+    """A session that is far from UTC and never merges small partitions, so that neither hides a mistake.
+
+    As on a cluster, a failed task gets another attempt.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -68,9 +68,9 @@ def test_score_named_drafts(spark, scorer):
         expected.append((request_id, status, draft, draft and scorer.chance(request["model_ref"], draft)))
     assert_same_rows(tuples(requests.score_named_drafts(spark, scorer.folder)), expected)
 
-    tables = [read_table(spark, scorer.folder, name) for name in ("draft_requests", "heroes", "saved_models")]
-    resolved = operators.resolve(operators.distinct_requests(tables[0]), *tables[1:])
+    deliveries, heroes = (read_table(spark, scorer.folder, name) for name in ("draft_requests", "heroes"))
     one_model_per_shelf = ModelRegistry(spark, scorer.folder, shelf_parameters=1).shelves()
+    resolved = operators.resolve(operators.distinct_requests(deliveries), heroes, one_model_per_shelf)
     scored = operators.score(resolved, one_model_per_shelf)
     assert len(one_model_per_shelf) == 4
     assert_same_rows(tuples(scored.select("request_id", "status", "hero_ids", "win_probability")), expected)
@@ -128,6 +128,20 @@ def test_ties_go_to_the_lower_id_and_padding_stays_when_heroes_run_out(spark, tm
     ]
 
 
+def test_each_model_decides_which_heroes_it_knows(spark, tmp_path):
+    for model_ref, num_heroes in [("old", 5), ("new", 200)]:
+        architecture = Architecture(2, (2,), (2,), num_heroes=num_heroes)
+        ModelRegistry(spark, tmp_path).export(model_ref, Network(architecture, np.zeros(architecture.size)))
+    heroes = [{"hero_id": hero, "hero_name": name, "localized_name": name} for hero, name in zip((1, 150), "ab")]
+    wishes = [(model_ref, ["a"] * 9 + [last]) for last in ("b", None) for model_ref in ("old", "new")]
+    asked = [{"request_id": n, "model_ref": ref, "hero_names": names} for n, (ref, names) in enumerate(wishes)]
+    folder = write_tables(tmp_path, {"heroes": heroes, "draft_requests": asked})
+
+    statuses = [row[1] for row in sorted(tuples(requests.score_named_drafts(spark, folder)))]
+    assert statuses == ["hero_not_in_model", "ok", "open_slot", "open_slot"]
+    assert tuples(requests.suggest_last_pick(spark, folder)) == [(3, 1, 9, 150, 0.5)]
+
+
 def test_the_served_hero_list_reads_as_the_heroes_table(spark, tmp_path):
     served = [{"id": 3, "name": "river_warden", "localized_name": "River Warden", "roles": ["Support"], "legs": 2}]
     (tmp_path / "heroes.json").write_text(json.dumps(served, indent=2))
