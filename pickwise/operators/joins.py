@@ -26,7 +26,7 @@ def as_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame |
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
-    """Inner-join ``rows`` to a narrow ``summary`` with one row per key.
+    """Inner-join ``rows`` to a narrow ``summary`` with one row per key; null keys match nothing.
 
     The summary is broadcast if it turns out to have at most ``broadcast_rows`` rows. Beyond that the join is salted:
     the rows of each key are dealt to several tasks, each with its own copy of the key's summary.

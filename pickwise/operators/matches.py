@@ -9,15 +9,21 @@ from pickwise.functions import filters, teams
 from pickwise.functions.splits import SplitRatios
 from pickwise.game import NUM_HEROES
 from pickwise.operators.columns import evaluate_once
+from pickwise.operators.joins import as_broadcast
 from pickwise.operators.ordering import in_batches, latest
 from pickwise.schemas import CORE_FIELDS
 
 PAGE_SIZE = 100
 
 
-def current_matches(feed: DataFrame) -> DataFrame:
-    """Each match once, as it was served last. Only conditions on match_id may be applied before this."""
-    return latest(feed, ["match_id"], "fetched_at")
+def current_matches(feed: DataFrame, keep: Column | None = None) -> DataFrame:
+    """Each match once, as it was served last. Only conditions on match_id may be applied before this.
+
+    ``keep`` filters the result. It is worked out before the shuffle, so the columns it tests needn't be shuffled.
+    """
+    if keep is None:
+        return latest(feed, ["match_id"], "fetched_at")
+    return current_matches(feed.withColumn("_keep", keep)).where("_keep").drop("_keep")
 
 
 def between_ids(rows: DataFrame, above: int | None = None, below: int | None = None) -> DataFrame:
@@ -73,6 +79,8 @@ def find_match(feed: DataFrame, match_id: int) -> DataFrame:
 def find_listed(listing: DataFrame, feed: DataFrame) -> DataFrame:
     """Each listed id once, with the number of its ``listings``, whether it was ``found``, and its current fields."""
     wanted = listing.groupBy("match_id").agg(F.count("*").alias("listings"))
+    if few := as_broadcast(wanted.select("match_id")):
+        feed = feed.join(few, "match_id", "left_semi")
     found = F.col("fetched_at").isNotNull().alias("found")
     return wanted.join(current_matches(feed), "match_id", "left").select("match_id", "listings", found, *CORE_FIELDS)
 

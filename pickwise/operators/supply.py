@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pickwise.functions import filters
 from pickwise.functions.splits import SplitRatios
 from pickwise.functions.times import day_of, epoch_seconds
-from pickwise.operators.columns import evaluate_once
+from pickwise.operators.matches import current_matches
 from pickwise.operators.records import id_range
 
 
@@ -26,13 +26,13 @@ def summarize_splits(matches: DataFrame, ratios: SplitRatios = SplitRatios()) ->
     )
 
 
-def funnel(matches: DataFrame) -> DataFrame:
-    """Per server cluster, the matches left after each step of the compaction and training filters."""
+def funnel(feed: DataFrame) -> DataFrame:
+    """Per server cluster, the current matches left after each step of the compaction and training filters."""
     valid = F.col("is_valid")
     trainable = valid & filters.min_rank(filters.TRAINING_RANK)
     training = trainable & filters.in_patch(filters.TRAINING_PATCH)
     return (
-        evaluate_once(matches, is_valid=filters.valid_draft())
+        current_matches(feed.withColumn("is_valid", filters.valid_draft()))
         .groupBy("cluster_id")
         .agg(
             F.count("*").alias("matches"),

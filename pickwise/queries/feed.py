@@ -42,16 +42,14 @@ def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """An evaluation set: valid drafts of high rank or from the newest patch, but not from the training patch."""
     high_rank, recent = filters.min_rank(filters.COMPACTION_RANK), filters.in_patch(filters.NEWEST_PATCH)
-    return (
-        inputs.matches(spark, data_dir)
-        .where((high_rank | recent) & ~filters.in_patch(filters.TRAINING_PATCH) & filters.valid_draft())
-        .select("match_id", high_rank.alias("high_rank"), recent.alias("recent"))
-    )
+    wanted = (high_rank | recent) & ~filters.in_patch(filters.TRAINING_PATCH) & filters.valid_draft()
+    chosen = inputs.matches(spark, data_dir, wanted)
+    return chosen.select("match_id", high_rank.alias("high_rank"), recent.alias("recent"))
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server cluster, how many matches survive each step of the compaction and training filters."""
-    return supply.funnel(inputs.matches(spark, data_dir))
+    return supply.funnel(read_table(spark, data_dir, "match_feed"))
 
 
 def label_patches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +60,7 @@ def label_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train, validation and test sets that compaction would make of the whole feed."""
-    return supply.summarize_splits(inputs.matches(spark, data_dir).where(filters.compaction_filter()))
+    return supply.summarize_splits(inputs.matches(spark, data_dir, filters.compaction_filter()))
 
 
 def split_custom_ratios(

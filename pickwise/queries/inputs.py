@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pickwise.functions import filters
 from pickwise.operators.matches import current_matches, scorable_drafts, valid_drafts
 from pickwise.sources.tables import read_table
 
 
-def matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match of the feed in its newest version."""
-    return current_matches(read_table(spark, data_dir, "match_feed"))
+def matches(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
+    """The matches of the feed in their newest versions: all, or those that then pass ``keep``."""
+    return current_matches(read_table(spark, data_dir, "match_feed"), keep)
 
 
 def drafts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,13 @@ def train_win_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumns({"best_epoch": F.lit(best.epoch_no), "val_loss": F.lit(best.val_loss)})
 
 
+def validation_output_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the network while logging its outputs, and show how they spread over 0..1 from check to check."""
+    registry = _new_registry(spark)
+    train(registry, _dataset(data_dir), log_outputs=True)
+    return predictions.histogram(registry.table("prediction_log"), ["epoch_no"])
+
+
 def finetune_on_new_patch(spark: SparkSession, data_dir: str, model_ref: str = MAIN_MODEL) -> DataFrame:
     """Train a saved network further on the newest patch, and score its validation split before and after."""
     feed = read_table(spark, data_dir, "match_feed")

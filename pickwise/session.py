@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Streams and training loops build the same plans over and over: keep their generated code, and don't record a call
+# site for every Column.
+_TUNING = {
+    "spark.app.name": "pickwise",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
-def build_session(app_name: str = "pickwise") -> SparkSession:
-    """A session for the command line. Master, memory and ``spark.checkpoint.dir`` come from the cluster's settings."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session tuned for these jobs. Master, memory and ``spark.checkpoint.dir`` come from the cluster's settings.
+
+    The library works with any other session too.
+    """
+    return SparkSession.builder.config(map={**_TUNING, **(settings or {})}).getOrCreate()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

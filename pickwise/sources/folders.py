@@ -54,6 +54,10 @@ class Folder:
         system, root = self._location
         return system.get_file_info(fs.FileSelector(root, allow_not_found=True))
 
+    def exists(self) -> bool:
+        system, root = self._location
+        return system.get_file_info(root).type == fs.FileType.Directory
+
     def create(self) -> None:
         system, root = self._location
         system.create_dir(root)

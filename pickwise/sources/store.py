@@ -64,9 +64,12 @@ def read_files(spark: SparkSession, source: str) -> DataFrame:
     if is_table(source):
         return spread(read_as(spark, source, "stored_files"))
     folder, _, pattern = str(source).rpartition("/")
-    if pattern.endswith(".json") or any(wildcard in pattern for wildcard in "*?["):
-        return MatchStore(spark, folder or ".").files(pattern)
-    return MatchStore(spark, source).files("*")
+    if not pattern.endswith(".json") and not any(wildcard in pattern for wildcard in "*?["):
+        folder, pattern = source, "*"
+    store = MatchStore(spark, folder or ".")
+    if not store.folder.exists():
+        raise FileNotFoundError(f"there is no folder {store.folder.uri}; only file names may hold a pattern")
+    return store.files(pattern)
 
 
 def watch_files(spark: SparkSession, source: str, files_per_chunk: int | None = None) -> DataFrame:
@@ -126,6 +129,7 @@ class MatchStore:
         Tasks write their own files, each atomically, so a task that is lost or run twice leaves the same store.
         """
         folder = self.folder
+        folder.create()
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

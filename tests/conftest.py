@@ -1,8 +1,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from pickwise.session import build_session
 from tests import awkward
 from tests.helpers import write_tables
 
@@ -13,16 +13,17 @@ def spark(tmp_path_factory):
 
     As on a cluster, a failed task gets another attempt.
     """
-    session = (
-        SparkSession.builder.master("local[*, 2]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*, 2]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

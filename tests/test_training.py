@@ -30,6 +30,13 @@ def test_the_network_learns_to_predict_held_out_matches(spark, large_dir):
     assert loss_of(rows) < 0.65
 
 
+def test_every_check_logs_one_output_per_validation_example(spark, awkward_dir):
+    bins = training.validation_output_histograms(spark, awkward_dir)
+    checks = sorted(tuples(bins.groupBy("epoch_no").agg(F.count("*"), F.sum("predictions"))))
+    examples = len(by_hand.dataset_examples(awkward_dir, "val"))
+    assert len(checks) >= 4 and checks == [(2 * number + 1, 10, examples) for number in range(len(checks))]
+
+
 def test_finetuning_beats_the_saved_model_on_the_new_patch(spark, large_dir):
     rows = dicts(training.finetune_on_new_patch(spark, large_dir))
     assert all(row["tuned_probability"] + row["swapped_probability"] == pytest.approx(1) for row in rows)
@@ -124,6 +131,7 @@ def test_a_refresh_goes_on_after_its_last_finished_stage(spark, small_dir, tmp_p
     ("report", "rows"),
     [
         (training.train_win_network, 0),
+        (training.validation_output_histograms, 0),
         (training.finetune_on_new_patch, 0),
         (training.refresh_model_end_to_end, 0),
         (training.sweep_grid_search, 4),
