@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -55,7 +56,7 @@ class Architecture:
     def links(self) -> list[str]:
         return ["self"] + ["teammate"] * self.teammate_connections + ["opponent"] * self.opponent_connections
 
-    @property
+    @cached_property
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """Tensor shapes by name, in the order they have in a flat parameter vector."""
         shapes = {"embedding": (self.num_heroes, self.embedding_size)}

@@ -63,6 +63,25 @@ def file_ids(files: DataFrame) -> DataFrame:
     )
 
 
+def file_checksums(files: DataFrame) -> DataFrame:
+    """Per file, whatever its name: the number of its ``matches``, their id range and their ``rank_sum``."""
+    kept = F.col("_kept")
+
+    def typed(element: Column) -> Column:
+        return F.struct(*(record_field(element, field).alias(field) for field in ("match_id", "avg_rank_tier")))
+
+    parsed = with_document(files, "_elements", F.col("payload"), f"array<{object_with('match_id', 'avg_rank_tier')}>")
+    matches = F.filter(F.transform("_elements", typed), lambda match: match["match_id"].isNotNull())
+    rank_sum = F.aggregate(kept["avg_rank_tier"], F.lit(0).cast("bigint"), lambda sum_, rank: sum_ + F.zeroifnull(rank))
+    return evaluate_once(parsed, _kept=F.coalesce(matches, F.array())).select(
+        *files.drop("payload").columns,
+        F.array_size(kept).cast("bigint").alias("matches"),
+        F.array_min(kept["match_id"]).alias("min_match_id"),
+        F.array_max(kept["match_id"]).alias("max_match_id"),
+        rank_sum.alias("rank_sum"),
+    )
+
+
 def file_elements(files: DataFrame, fields: Collection[str] = CORE_FIELDS) -> DataFrame:
     """Everything that files hold, usable or not: ``element_no``, ``match_id``, ``fields`` and the ``raw_text``.
 
@@ -96,13 +115,8 @@ def unusable_reason() -> Column:
 
 def stored_records(files: DataFrame, fields: Collection[str] = CORE_FIELDS) -> DataFrame:
     """The records of readable batch files: the file's columns, ``element_no``, ``match_id`` and ``fields``."""
-    return payload_records(files.where(is_batch_file()), fields)
-
-
-def payload_records(files: DataFrame, fields: Collection[str]) -> DataFrame:
-    """Like ``stored_records``, whatever the files are called."""
     exploded = (
-        with_document(files, "elements", F.col("payload"), f"array<{object_with('match_id', *fields)}>")
+        with_elements(files.where(is_batch_file()), object_with("match_id", *fields))
         .select("*", F.posexplode("elements").alias("element_no", "_element"))
         .drop("payload", "elements")
     )

@@ -32,7 +32,8 @@ def read_lines(spark: SparkSession, dataset: str, splits: Sequence[str] | None =
     """A dataset's lines (file_name, line_text, split), by default all of them. Other splits' files aren't opened.
 
     ``dataset`` is one of: the output of a compaction; a folder of text files whose names start with their split, such
-    as ``train-00007.txt``; a ``.parquet`` table of such files' lines, which also gives each ``line_no``.
+    as ``train-00007.txt``; a pattern of such files, like ``dataset/*-000?.txt``; a ``.parquet`` table of their lines,
+    which also gives each ``line_no``.
     """
     if is_table(dataset):
         lines = read_as(spark, dataset, "dataset_lines")

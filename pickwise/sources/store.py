@@ -8,8 +8,9 @@ from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pickwise.functions.times import without_zone
 from pickwise.schemas import TABLES
@@ -18,8 +19,12 @@ from pickwise.sources.folders import Folder
 from pickwise.sources.tables import is_table, read_as, watch_table
 
 STATE_FILE = "cache.json"
-BATCH_FILES = "[0-9]*.json"
 
+# Digits and nothing else, up to the longest file name; globs can't repeat. Strays must never get past the listing:
+# given a name like "3[1].json", Spark's file stream reads the other files of that chunk twice.
+_BATCH_FILES = "[0-9]" + "{,[0-9]" * 249 + "}" * 249 + ".json"
+
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -97,7 +102,7 @@ class MatchStore:
             self.folder.write_json(STATE_FILE, merged._asdict())
         return merged
 
-    def files(self, pattern: str = BATCH_FILES) -> DataFrame:
+    def files(self, pattern: str = "[0-9]*.json") -> DataFrame:
         """The files whose names match ``pattern``; none if the store doesn't exist yet."""
         entries = self.folder.entries()
         # Spark's readers pass over files of no length, but an empty batch file is a fault worth reporting.
@@ -109,8 +114,7 @@ class MatchStore:
         files = local_rows(self.spark, empty, TABLES["stored_files"])
         if not entries:
             return files
-        texts = self.spark.read.text(self.folder.uri, wholetext=True, pathGlobFilter=pattern)
-        return _describe_files(texts).unionByName(files.coalesce(1))
+        return self._load(self.spark.read, pattern).unionByName(files.coalesce(1))
 
     def watch(self, files_per_chunk: int | None = None) -> DataFrame:
         """Stream batch files as they land. Each name is read once, and a file of no length is never seen."""
@@ -121,7 +125,7 @@ class MatchStore:
             self.spark.conf.set(_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
         # Backfilled files may carry old modification times, so no file is too old to be read.
         reader = self.spark.readStream.options(maxFileAge="36500d", **limits)
-        return _describe_files(reader.text(self.folder.uri, wholetext=True, pathGlobFilter=BATCH_FILES))
+        return self._load(reader, _BATCH_FILES)
 
     def write(self, files: DataFrame) -> DataFrame:
         """Write each row's ``payload`` under its ``file_name``, replacing a namesake; returns the other columns.
@@ -153,10 +157,10 @@ class MatchStore:
         schema = names.withColumn("payload", F.lit(None).cast("binary")).schema
         return dealt.mapInArrow(read_named_files, schema).withColumn("payload", F.col("payload").cast("string"))
 
-
-def _describe_files(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("payload"),
-        without_zone(F.col("_metadata.file_modification_time")).alias("written_at"),
-    )
+    def _load(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+        """Whole files. A filter on file_name applies to the listing, so the files it rules out are never opened."""
+        return reader.load(self.folder.uri, "binaryFile", _WHOLE_FILES, pathGlobFilter=pattern).select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("content").cast("string").alias("payload"),
+            without_zone(F.col("modificationTime")).alias("written_at"),
+        )

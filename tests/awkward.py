@@ -6,7 +6,7 @@ import math
 import random
 
 from pickwise.model.settings import CONFIG_KEYS, FULL_GRID
-from tests.helpers import IN_TRAINING_PATCH, at, stored_file
+from tests.helpers import IN_TRAINING_PATCH, at, record, stored_file
 
 BAD_TEAMS = [
     None,
@@ -110,7 +110,8 @@ def _store(draw):
     files = [stored_file(f"{number}.json", batch, draw.choice([0, 1300, 9000])) for number, batch in enumerate(batches)]
     broken = ["", "null", '{"match_id": 1}', '[{"match_id": 1}', '[{"match_id": 1}] x', '[{"match_id": 1}],[]', "[]]"]
     files += [stored_file(f"{100 + number}.json", payload) for number, payload in enumerate(broken)]
-    files += [stored_file(name, [{"match_id": 3}]) for name in ("3.json.bak", "x3.json", "3.JSON", "-3.json", ".json")]
+    strays = ["3.json.bak", "x3.json", "3.JSON", "-3.json", ".json", "3[1].json", "3*.json", "3 at 12:30.json"]
+    files += [stored_file(name, [record(3)]) for name in strays]
     tidy = json.dumps([{"match_id": 900}, {"match_id": 899}], indent=2)
     state = {"earliest": 500, "latest": 2**33 + 900}
     return [*files, stored_file("900.json", tidy), stored_file("0900.json", tidy), stored_file("cache.json", state)]
