@@ -111,8 +111,8 @@ def _connected_subsets(results: DataFrame, pair_keys: list[int]) -> DataFrame:
 
 
 def _pair_key(first: Column, second: Column) -> Column:
-    """Two 32-bit ids as one number."""
-    return F.shiftleft(first.cast("bigint"), 32) + second
+    """Two ids of up to nine digits as one number. With a power of two as the factor, small ids' hashes collide."""
+    return first.cast("bigint") * 2_000_000_011 + second
 
 
 def _pair_bits(positions: tuple[int, ...]) -> Column:

@@ -52,5 +52,6 @@ def compact_files(
     """Append the records that compaction keeps, whole, to their split. Spark's file sink commits each chunk once."""
     kept = whole_records(files, FILTER_FIELDS).where(filters.compaction_filter(minimum_rank))
     lines = kept.select(ratios.assign(F.col("match_id")).alias("split"), F.col("record_json").alias("value"))
-    writer = lines.writeStream.format("text").partitionBy("split").option("path", dataset_path(output))
-    return start(writer, output, interval)
+    # Many small batch files make many tasks; rebalancing keeps each from writing three small files of its own.
+    writer = lines.hint("rebalance").writeStream.format("text").partitionBy("split")
+    return start(writer.option("path", dataset_path(output)), output, interval)
