@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 
@@ -51,6 +52,8 @@ _PATHS = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("pickwise").setLevel(logging.INFO)
     result = options.job(spark or build_session(), options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -107,7 +110,7 @@ def _add_store_commands(command: Callable[..., argparse.ArgumentParser]) -> None
 
 def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     training = command("train", _train, "dataset", "models")
-    training.add_argument("--run-id", type=int, help="continue this stopped run")
+    training.add_argument("--run-id", type=int, help="an id for the run; a stopped run with this id goes on")
     training.add_argument("--log-outputs", action="store_true", help="record every check's predictions")
     tuning = command("finetune", _finetune, "feed", "models")
     tuning.add_argument("--model-ref", required=True, help="the saved model to start from")
@@ -149,7 +152,10 @@ def _add_serving_commands(command: Callable[..., argparse.ArgumentParser]) -> No
         streaming.add_argument("--interval", help="such as '1 minute'; without it the job ends when it has caught up")
         streaming.add_argument("--files-per-chunk", type=int)
 
-    command("report", _report, "tables", gives_rows=True).add_argument("name", choices=sorted(reports()))
+    sub = command("report", _report, "tables", gives_rows=True)
+    sub.add_argument("name", choices=reports(), metavar="NAME", help="one of the reports below")
+    sub.epilog = "\n".join(f"{name}\n    {inspect.getdoc(report)}" for name, report in reports().items())
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
 
 
 def _add_fields(parser: argparse.ArgumentParser, defaults: RunSettings | Stopping) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from pickwise.session import local_rows
 from pickwise.sources.folders import Folder
 
 POINTER_FILE = "_current.json"
@@ -57,6 +58,9 @@ class BucketedTable:
         folders = self._folders()
         chosen = folders if buckets is None else buckets
         paths = [(self.folder / name).uri for bucket in chosen for name in folders.get(bucket, [])]
+        if not paths:
+            # Unlike a scan of no files, this is known to be empty, so Spark drops the joins with it.
+            return local_rows(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, buckets: Sequence[int], rows: DataFrame, chunk_no: int | None = None) -> None:

@@ -16,14 +16,18 @@ _KEYS = ("run_id", "epoch_no")
 _RUN_RANGE_BITS = 20
 
 
-def verdict_table(spark: SparkSession, output: str) -> BucketedTable:
+def verdict_table(spark: SparkSession, output: str, range_bits: int = _RUN_RANGE_BITS) -> BucketedTable:
     """The table that ``track_verdicts`` maintains."""
     schema = "run_id bigint, checks bigint, last_epoch int, reason string, stop_epoch int"
-    return BucketedTable(spark, f"{output}/verdicts", schema, "run_id", _RUN_RANGE_BITS)
+    return BucketedTable(spark, f"{output}/verdicts", schema, "run_id", range_bits)
 
 
 def track_verdicts(
-    metrics: DataFrame, output: str, interval: str | None = None, patience: int = Stopping.patience
+    metrics: DataFrame,
+    output: str,
+    interval: str | None = None,
+    patience: int = Stopping.patience,
+    range_bits: int = _RUN_RANGE_BITS,
 ) -> StreamingQuery:
     """Keep, per run, whether and where early stopping ends it.
 
@@ -31,8 +35,8 @@ def track_verdicts(
     assessed afresh. Both steps can be repeated without harm.
     """
     spark = metrics.sparkSession
-    epochs = BucketedTable(spark, f"{output}/epochs", TABLES["run_metrics"], "run_id", _RUN_RANGE_BITS)
-    verdicts = verdict_table(spark, output)
+    epochs = BucketedTable(spark, f"{output}/epochs", TABLES["run_metrics"], "run_id", range_bits)
+    verdicts = verdict_table(spark, output, epochs.range_bits)
 
     def revise(chunk: DataFrame, _: int) -> None:
         buckets, mentioned = epochs.buckets_of(chunk), chunk.select("run_id").distinct()
