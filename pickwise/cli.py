@@ -16,7 +16,7 @@ from pickwise.functions import filters
 from pickwise.functions.splits import SplitRatios
 from pickwise.game import TEAM_SIZE
 from pickwise.model.search import METHODS
-from pickwise.model.settings import FULL_GRID, Grid, RunSettings, Stopping
+from pickwise.model.settings import CONFIG_KEYS, FULL_GRID, Grid, RunSettings, Stopping
 from pickwise.operators import audits, matches, records, requests, scoring
 from pickwise.plans import collect, compact, match_table, refresh, train, train_linear
 from pickwise.plans.sweep import Sweep
@@ -159,13 +159,14 @@ def _add_serving_commands(command: Callable[..., argparse.ArgumentParser]) -> No
 
 
 def _add_fields(parser: argparse.ArgumentParser, defaults: RunSettings | Stopping) -> None:
-    """One option per field of a dataclass, typed by its default."""
+    """One option per field of a dataclass, typed by its default. A setting also goes by its key in recorded configs."""
     for name, default in asdict(defaults).items():
         if isinstance(default, bool):
             kind = {"action": argparse.BooleanOptionalAction}
         else:
             kind = {"type": int, "nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
-        parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **kind)
+        flags = [name.replace("_", "-")] + ([CONFIG_KEYS[name].key] if name in CONFIG_KEYS else [])
+        parser.add_argument(*(f"--{flag}" for flag in flags), default=default, help="default: %(default)s", **kind)
 
 
 def _read_fields(options: Options, settings: type):

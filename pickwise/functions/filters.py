@@ -41,10 +41,12 @@ def valid_draft() -> Column:
 
 
 def has_outcome() -> Column:
+    """The winner is known."""
     return F.col("radiant_win").isNotNull()
 
 
 def min_rank(minimum: int) -> Column:
+    """The players' average rank tier is at least ``minimum``."""
     rank = F.col("avg_rank_tier")
     return rank.isNotNull() & (rank >= minimum)
 
@@ -61,14 +63,17 @@ def date_range(start: date | None = None, end: date | None = None) -> Column:
 
 
 def in_patch(name: str) -> Column:
+    """The match began in one of the ``PATCHES``. Neighbouring patches share one second."""
     return date_range(*PATCHES[name])
 
 
 def compaction_filter(minimum_rank: int = COMPACTION_RANK) -> Column:
+    """What a dataset keeps: finished drafts of skilled players."""
     return min_rank(minimum_rank) & valid_draft()
 
 
 def training_filter(minimum_rank: int = TRAINING_RANK, patch: str = TRAINING_PATCH) -> Column:
+    """What a model learns from: finished drafts of one patch, since hero strengths change with every update."""
     return min_rank(minimum_rank) & in_patch(patch) & valid_draft()
 
 

@@ -1,7 +1,8 @@
 """Applying networks to the scorable drafts in a ``draft`` column.
 
 Weights are broadcast and every task multiplies whole Arrow batches of its own drafts. A draft's ten slots stay in one
-row, so no step of the network needs a join or a shuffle.
+row, so no step of the network needs a join or a shuffle. Even plain sums and means of vectors go this way: as Spark
+array expressions they take from about twice to over ten times as long.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions import teams
-from pickwise.game import DRAFT_SIZE, SIDES, TEAM_SIZE
-from pickwise.model.arrays import CHUNK_DRAFTS, draft_matrix, in_chunks, list_array
-from pickwise.model.network import Network, neighbor_weights, sigmoid
+from pickwise.game import SIDES, TEAM_SIZE
+from pickwise.model.advice import odds
+from pickwise.model.arrays import CHUNK_DRAFTS, draft_matrix, list_array
+from pickwise.model.network import Network, neighbor_weights
 from pickwise.operators.drafts import picks, with_hero_names
 from pickwise.operators.matches import with_draft
 from pickwise.sources.registry import ModelRegistry, Shelf
@@ -25,18 +27,6 @@ from pickwise.sources.registry import ModelRegistry, Shelf
 _ONLY = "model"
 
 
-def odds(network: Network, drafts: np.ndarray, both_sides: bool = False) -> np.ndarray:
-    """Radiant's win probability per draft, in one column; ``both_sides`` adds one for the teams exchanged."""
-
-    def score(chunk: np.ndarray) -> np.ndarray:
-        radiant, dire = network.team_vectors(chunk)
-        differences = [radiant - dire, dire - radiant] if both_sides else [radiant - dire]
-        return sigmoid(np.column_stack([network.head(difference) for difference in differences]))
-
-    # With each team sorted, not even rounding depends on the order of its picks.
-    return in_chunks(score, np.sort(drafts.reshape(-1, TEAM_SIZE)).reshape(-1, DRAFT_SIZE))
-
-
 def with_odds(drafts: DataFrame, network: Network, both_sides: bool = False) -> DataFrame:
     """Add ``win_probability``, null unless the draft is scorable.
 

@@ -21,6 +21,7 @@ COVERING_STATES = ("finished", "running")
 
 
 def swept(runs: DataFrame) -> DataFrame:
+    """The runs that belong to a sweep, not those started by hand."""
     return runs.where(F.col("sweep_id").isNotNull())
 
 

@@ -48,6 +48,7 @@ class ModelRegistry:
         return read_table(self.spark, self.path, name)
 
     def load(self, model_ref: str) -> Network:
+        """Build a saved network from its settings and tensors, checking that they fit each other."""
         settings = self._settings([model_ref])
         if not settings:
             raise KeyError(f"{self.path} has no model {model_ref!r}")

@@ -35,7 +35,8 @@ ODD_TEAMS = [
     "999999999,-999999999,1,2,138",
 ]
 PATCH_EDGES = [edge + step for edge in (1664236800, 1669680000, 1678060800) for step in (-1, 0, 1)]
-HERO_NAMES = {hero_id: f"Hero {hero_id}" for hero_id in range(1, 11)} | {11: "Twin", 12: "Twin", 13: "twin", 150: "Néw"}
+ODD_HEROES = {-4: "Below", 0: "Nobody", 11: "Twin", 12: "Twin", 13: "twin", 150: "Néw", 2**40: "Beyond"}
+HERO_NAMES = {hero_id: f"Hero {hero_id}" for hero_id in range(1, 11)} | ODD_HEROES
 
 
 def tables():
@@ -132,14 +133,14 @@ def _dataset(draw):
 
 
 def _requests(draw):
-    known = [name for hero_id, name in HERO_NAMES.items() if hero_id < 139]
+    known = [name for hero_id, name in HERO_NAMES.items() if 0 <= hero_id < 139]
     rows = []
     for request_id in range(120):
         names = draw.sample(known, 10) if request_id % 3 else known[:10]
         for slot in draw.sample(range(10), draw.choice([0, 0, 0, 1, 1, 1, 2, 10])):
             names[slot] = None
         if draw.random() < 0.25:
-            names[draw.randrange(10)] = draw.choice(["hero 1", "Hero 1 ", "", "Néw", "Hero 2"])
+            names[draw.randrange(10)] = draw.choice(["hero 1", "Hero 1 ", "", "Néw", "Below", "Beyond", "Hero 2"])
         if draw.random() < 0.1:
             names = draw.choice([None, [], names[:9], [*names, "Twin"]])
         model_ref = draw.choice([None, "model:v0", *(f"model:v{number}" for number in (1, 1, 2, 2, 3, 3, 4, 4))])

@@ -7,7 +7,7 @@ from pickwise.streaming.feed import match_table
 from pickwise.streaming.requests import answer_table
 from tests.helpers import table_rows
 
-QUICK = "--embedding-size 8 --graph-layers 8 8 --dense-layers 4 --max-epochs 2"
+QUICK = "--embedding-size 8 --graph-layers 8 8 --model.layers 4 --max-epochs 2"
 
 
 @pytest.fixture

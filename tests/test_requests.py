@@ -40,7 +40,7 @@ class HandScorer:
             return "open_slot"
         if any(name not in self.ids for name in names):
             return "unknown_name"
-        return "hero_not_in_model" if any(self.ids[name] > 138 for name in names) else "ok"
+        return "ok" if all(0 <= self.ids[name] <= 138 for name in names) else "hero_not_in_model"
 
     def usable(self):
         for request_id, request in self.requests.items():

@@ -19,7 +19,7 @@ from pickwise.sources import bucketed
 from pickwise.sources.bucketed import BucketedTable
 from pickwise.sources.datasets import read_lines
 from pickwise.sources.registry import ModelRegistry
-from pickwise.sources.store import watch_files
+from pickwise.sources.store import MatchStore, watch_files
 from pickwise.sources.tables import read_table, watch_table
 from pickwise.streaming import feed, requests, runs, store
 from tests.helpers import Stop, assert_same_rows, at, served, table_rows, tuples, write_parquet
@@ -153,3 +153,17 @@ def test_new_and_repeated_matches_rewrite_nothing_until_a_bucket_is_crowded(spar
         landing.deliver([served(1), served(match_id)])
         landing.run()
         assert (table.read().count(), len(table.superseded())) == (match_id, superseded)
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    (tmp_path / "store").mkdir()
+    query = store.track_totals(watch_files(spark, tmp_path / "store"), f"{tmp_path}/output", "100 milliseconds")
+    try:
+        for match_id, totals in [(5, (5, 5, 1, 1, 0)), (2, (2, 5, 2, 2, 0))]:
+            MatchStore(spark, tmp_path / "store").folder.write(f"{match_id}.json", b'[{"match_id": %d}]' % match_id)
+            # The second wait covers a listing that was already under way when the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert tuples(store.tracked_totals(spark, f"{tmp_path}/output")) == [totals]
+    finally:
+        query.stop()
