@@ -115,4 +115,5 @@ def descend(
 
 
 def _grouped(examples: DataFrame, column: str) -> DataFrame:
-    return examples.select(F.col(column).alias("group"), "draft", "label")
+    """Just what a pass needs. That is far less than the source, so it is gathered into fewer, even partitions."""
+    return examples.select(F.col(column).alias("group"), "draft", "label").hint("rebalance")
