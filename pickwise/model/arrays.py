@@ -12,7 +12,16 @@ from pickwise.game import DRAFT_SIZE
 OPEN_SLOT = -1
 
 # Drafts per call of a network: few enough for its intermediate values to stay in a core's cache.
-CHUNK_DRAFTS = 64
+CHUNK_DRAFTS = 128
+
+
+def keep_freed_memory() -> None:
+    """Have this process reuse the memory of temporary arrays, which saves about a quarter of a network's time.
+
+    The C library returns freed memory to the system, to be faulted in again for the next chunk, unless it has seen a
+    larger block freed before. The block is never touched, so it costs nothing.
+    """
+    np.empty(30 * 2**20, np.uint8)
 
 
 def draft_matrix(drafts: pa.Array) -> np.ndarray:
@@ -30,3 +39,11 @@ def in_chunks(compute: Callable[[np.ndarray], np.ndarray], drafts: np.ndarray) -
     """``compute`` of all drafts, a chunk at a time; its results have one entry per draft."""
     starts = range(0, max(len(drafts), 1), CHUNK_DRAFTS)
     return np.concatenate([compute(drafts[start : start + CHUNK_DRAFTS]) for start in starts])
+
+
+def sum_by_key(rows: np.ndarray, keys: np.ndarray, key_count: int) -> np.ndarray:
+    """For each key below ``key_count``, the sum of the matrix's rows that have it."""
+    width = rows.shape[1]
+    sums = np.zeros(key_count * width, rows.dtype)
+    np.add.at(sums, (keys[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+    return sums.reshape(key_count, width)

@@ -14,6 +14,7 @@ from functools import cached_property
 import numpy as np
 
 from pickwise.game import DRAFT_SIZE, NUM_HEROES, PADDING_ID, TEAM_SIZE
+from pickwise.model.arrays import keep_freed_memory, sum_by_key
 
 
 def neighbor_weights(link: str) -> np.ndarray:
@@ -90,6 +91,7 @@ class Network:
     """
 
     def __init__(self, architecture: Architecture, parameters: np.ndarray):
+        keep_freed_memory()
         self.architecture = architecture
         self.parameters = parameters
         self.tensors = architecture.tensors(parameters)
@@ -178,7 +180,7 @@ class Network:
             gradients[f"graph.{block}.mix.bias"][:] = errors.sum()
             errors = (self._mixer(block).T @ errors).reshape(len(links), -1, width)
             if block == 0:
-                errors = np.eye(len(rows), dtype=rows.dtype)[drafts.T.ravel()].T @ errors
+                errors = np.stack([sum_by_key(part, drafts.T.ravel(), len(rows)) for part in errors])
             errors *= activations > 0
             errors = sum(
                 self._layer_backward(f"graph.{block}.{link}", rows, part, gradients)

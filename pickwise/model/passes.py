@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ from pickwise.model.arrays import list_array
 
 Vectors = Iterable[tuple[int, np.ndarray]]
 
-# The most partial sums that the application receives per pass; more tasks get a merging stage in between.
+# About the most partial sums that one task, or the application, receives; more are added up in a tree of stages.
 FAN_IN = 32
 _SCHEMA = "key int, vector array<double>"
 
@@ -22,8 +23,10 @@ def sum_over_tasks(
 ) -> dict[int, np.ndarray]:
     """Add up, per key, the vectors that ``summarize`` yields for each partition of ``rows``."""
     partial = rows.mapInArrow(lambda batches: _encode(_add(summarize(batches))), _SCHEMA)
-    if rows.rdd.getNumPartitions() > fan_in:
-        partial = partial.repartition(fan_in).mapInArrow(lambda batches: _encode(_add(_decode(batches))), _SCHEMA)
+    tasks = rows.rdd.getNumPartitions()
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
+        partial = partial.repartition(tasks).mapInArrow(lambda batches: _encode(_add(_decode(batches))), _SCHEMA)
     return _add(_decode(partial.toArrow().to_batches()))
 
 

@@ -8,9 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.times import SECONDS_PER_DAY, midnight
+from pickwise.session import cached, materialize
 
+# The most that is ever broadcast for a join.
 BROADCAST_ROWS = 100_000
-SALTS = 64
+BROADCAST_BYTES = 64 * 2**20
+
+# A key with more rows than this is spread over up to SALTS tasks. Only the HOT_KEYS largest are: every other key
+# then holds less than one in HOT_KEYS of the rows, and is joined in the ordinary way.
+HOT_ROWS = 1_000_000
+HOT_KEYS = 2048
+SALTS = 2048
 
 # Time is cut into periods of 32 days from 1970 to about 2150; anything outside counts to the first or last one.
 _PERIOD_SECONDS = 32 * SECONDS_PER_DAY
@@ -18,24 +26,46 @@ _LAST_PERIOD = 2047
 
 
 def as_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """Narrow ``rows``, computed now and marked for broadcast; None if there are more than ``max_rows``."""
+    """Narrow ``rows``, computed now and marked for broadcast; None if they are too many or too large."""
     head = rows.limit(max_rows + 1).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema)) if head.num_rows <= max_rows else None
+    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS, how: str = "inner"
 ) -> DataFrame:
-    """Inner-join ``rows`` to a narrow ``summary`` with one row per key; null keys match nothing.
+    """Join ``rows`` to a narrow ``summary`` with one row per key; null keys match nothing.
+
+    The summary is computed once. It is broadcast if it turns out to have at most ``broadcast_rows`` rows, and
+    otherwise written out and joined by ``join_skewed``.
+    """
+    with cached(summary):
+        if small := as_broadcast(summary, broadcast_rows):
+            return rows.join(small, list(keys), how)
+        large = materialize(summary, "summary")
+    return join_skewed(rows, large, keys, how)
+
+
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An 'inner' or 'left' join to a ``lookup`` of any size with one row per key. No task gets a whole hot key.
 
-    The summary is broadcast if it turns out to have at most ``broadcast_rows`` rows. Beyond that the join is salted:
-    the rows of each key are dealt to several tasks, each with its own copy of the key's summary.
+    A first pass over the keys alone finds the hot ones. Their rows are salted, and only their lookup rows are copied.
+    The salt is the partition that a row comes from: unlike a hash of the row it tells exact copies apart, and unlike a
+    random number it is the same when a task is run again.
     """
-    if small := as_broadcast(summary, broadcast_rows):
-        return rows.join(small, list(keys))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    fingerprint = F.xxhash64(*keys)
+    sizes = rows.groupBy(fingerprint).count().where(F.col("count") > HOT_ROWS)
+    hot = [key for key, _ in sizes.orderBy(F.desc("count")).head(HOT_KEYS)]
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    # Equal keys of different types have different hashes.
+    lookup_fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    salt = F.when(fingerprint.isin(hot), F.spark_partition_id() % SALTS).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(lookup_fingerprint.isin(hot), SALTS - 1).otherwise(0))
+    salted, copies = rows.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(salts))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_patch(matches: DataFrame, patches: DataFrame, how: str = "inner") -> DataFrame:

@@ -15,6 +15,9 @@ from pickwise.schemas import CORE_FIELDS
 
 PAGE_SIZE = 100
 
+# A page is first located among blocks of 2 ** _BLOCK_BITS consecutive ids.
+_BLOCK_BITS = 18
+
 
 def current_matches(feed: DataFrame, keep: Column | None = None) -> DataFrame:
     """Each match once, as it was served last. Only conditions on match_id may be applied before this.
@@ -88,10 +91,12 @@ def find_listed(listing: DataFrame, feed: DataFrame) -> DataFrame:
 def page_below(feed: DataFrame, cursor: int | None = None, size: int = PAGE_SIZE) -> DataFrame:
     """The current matches with the ``size`` highest ids strictly below ``cursor``, with their ``place``.
 
-    The page's lowest id is found from the id column alone. Whole rows are then read for that id range only.
+    The page lies within the ``size`` highest blocks of ids that hold any match. Tasks find those from the id column
+    alone and shuffle only block numbers. Whole rows are then read for that id range only.
     """
     newest_first, candidates = F.desc("match_id"), between_ids(feed, below=cursor)
-    lowest = candidates.select("match_id").distinct().orderBy(newest_first).limit(size).agg(F.min("match_id")).scalar()
+    blocks = candidates.select(F.shiftright("match_id", _BLOCK_BITS).alias("block")).distinct()
+    lowest = blocks.orderBy(F.desc("block")).limit(size).agg(F.shiftleft(F.min("block"), _BLOCK_BITS)).scalar()
     page = current_matches(candidates.where(F.col("match_id") >= lowest)).orderBy(newest_first).limit(size)
     return page.withColumn("place", F.row_number().over(Window.orderBy(newest_first)))
 

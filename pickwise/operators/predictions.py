@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions import filters, metrics
-from pickwise.operators.joins import join_summary
+from pickwise.operators.joins import join_skewed, join_summary
 from pickwise.operators.ordering import earlier
 
 BINS = 10
@@ -110,18 +110,15 @@ def last_passes(log: DataFrame) -> DataFrame:
 def calibration(predictions: DataFrame, matches: DataFrame, bins: int = BINS) -> DataFrame:
     """Predicted against observed win rates of usable predictions, per rank band of the match and probability bin."""
     bin_no = metrics.bin_of(_probability(), 0, 1, bins).alias("bin_no")
-    # Summing first leaves a match that was logged over and over with one row per run and bin for the join.
-    sums = predictions.groupBy("match_id", "run_id", bin_no).agg(
-        F.count("*").alias("rows"), F.sum(_probability()).alias("expected"), F.count_if("radiant_win").alias("observed")
-    )
+    binned = predictions.select("match_id", "run_id", bin_no, "win_probability", "radiant_win")
     return (
-        sums.join(matches.select("match_id", filters.rank_band()), "match_id", "left")
+        join_skewed(binned, matches.select("match_id", filters.rank_band()), ["match_id"], "left")
         .groupBy("rank_band", "bin_no")
         .agg(
-            F.sum("rows").alias("predictions"),
+            F.count("*").alias("predictions"),
             F.count_distinct("run_id").alias("runs"),
-            (F.sum("expected") / F.sum("rows")).alias("mean_probability"),
-            (F.sum("observed") / F.sum("rows")).alias("radiant_win_rate"),
+            F.avg(_probability()).alias("mean_probability"),
+            F.avg(F.col("radiant_win").cast("double")).alias("radiant_win_rate"),
         )
     )
 

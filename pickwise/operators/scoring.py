@@ -21,6 +21,7 @@ from pickwise.model.advice import odds
 from pickwise.model.arrays import CHUNK_DRAFTS, draft_matrix, list_array
 from pickwise.model.network import Network, neighbor_weights
 from pickwise.operators.drafts import picks, with_hero_names
+from pickwise.operators.joins import join_summary
 from pickwise.operators.matches import with_draft
 from pickwise.sources.registry import ModelRegistry, Shelf
 
@@ -72,9 +73,10 @@ def side_bias(drafts: DataFrame, registry: ModelRegistry, tolerance: float = 0.0
 
 
 def pick_embeddings(drafts: DataFrame, registry: ModelRegistry, model_ref: str) -> DataFrame:
-    """Each pick with its hero's ``embedding``, null for an id outside the model. One embedding is all that is sent."""
-    vectors = F.broadcast(registry.hero_vectors().where(F.col("model_ref") == model_ref))
-    return picks(drafts).join(vectors, "hero_id", "left").select("match_id", "slot", "hero_id", "embedding")
+    """Each pick with its hero's ``embedding``, null for an id outside the model."""
+    vectors = registry.hero_vectors().where(F.col("model_ref") == model_ref).drop("model_ref")
+    slots = picks(drafts).select("match_id", "slot", "hero_id")
+    return join_summary(slots, vectors, ["hero_id"], how="left").select(*slots.columns, "embedding")
 
 
 def embedding_report(drafts: DataFrame, registry: ModelRegistry, heroes: DataFrame) -> DataFrame:

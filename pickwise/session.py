@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
@@ -79,6 +80,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def in_tasks(table: DataFrame, rows_per_task: int) -> DataFrame:
+    """Deal out a written table whose rows are small but each stand for much work, so that bytes are no guide.
+
+    The number of tasks follows from the rows, not just from the cores that the cluster happens to have now: a lost
+    task is then cheap to repeat, and executors that join later find work.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(max(cores, math.ceil(table.count() / rows_per_task)))
+
+
 def arrow_rows(rows: Iterable[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pickwise.functions.times import without_zone
 from pickwise.schemas import TABLES
-from pickwise.session import local_rows, materialize, spread
+from pickwise.session import in_tasks, local_rows, materialize, spread
 from pickwise.sources.folders import Folder
 from pickwise.sources.tables import is_table, read_as, watch_table
 
@@ -27,6 +27,9 @@ _BATCH_FILES = "[0-9]" + "{,[0-9]" * 249 + "}" * 249 + ".json"
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Full batch files that add up to about the size of an input split.
+_FILES_PER_TASK = 500
+
 
 class Boundaries(NamedTuple):
     """The least and greatest match id collected; None where unknown."""
@@ -152,8 +155,7 @@ class MatchStore:
                 for row, name in enumerate(batch["file_name"].to_pylist()):
                     yield batch.slice(row, 1).append_column("payload", pa.array([folder.read(name)], pa.binary()))
 
-        # Names are tiny next to the files behind them, so their own size says nothing about the tasks needed.
-        dealt = names.repartition(self.spark.sparkContext.defaultParallelism)
+        dealt = in_tasks(names, _FILES_PER_TASK)
         schema = names.withColumn("payload", F.lit(None).cast("binary")).schema
         return dealt.mapInArrow(read_named_files, schema).withColumn("payload", F.col("payload").cast("string"))
 

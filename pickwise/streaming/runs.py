@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.model.settings import Stopping
+from pickwise.operators.joins import join_summary
 from pickwise.operators.runs import stop_verdicts
 from pickwise.schemas import TABLES
 from pickwise.session import cached
@@ -43,7 +44,7 @@ def track_verdicts(
         with cached(newer_rows(epochs, chunk, _KEYS, "logged_at")) as newer:
             upsert(epochs, newer, _KEYS)
         standing = verdicts.read(buckets).join(mentioned, "run_id", "left_anti")
-        revised = stop_verdicts(epochs.read(buckets).join(mentioned, "run_id", "left_semi"), patience)
+        revised = stop_verdicts(join_summary(epochs.read(buckets), mentioned, ["run_id"]), patience)
         verdicts.replace(buckets, standing.unionByName(revised.select(*standing.columns)))
 
     return start(metrics.writeStream.foreachBatch(revise), output, interval)

@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pickwise.operators import ordering
+from pickwise.operators import joins, ordering
 from pickwise.operators.audits import gaps
 from pickwise.operators.joins import join_summary
-from pickwise.queries import runs, runs_sql
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, stored_file, tuples
+from pickwise.operators.matches import page_below
+from pickwise.queries import predictions, predictions_sql, runs, runs_sql
+from pickwise.session import in_tasks
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, served, stored_file, tuples
 
 
 @pytest.fixture
@@ -57,6 +59,50 @@ def test_summary_join_is_the_same_broadcast_or_salted(skewed, broadcast_rows):
     assert_same_rows(tuples(joined), tuples(skewed.join(summary, "key")))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_salting_hot_keys_changes_no_row(spark, skewed, monkeypatch, how, key_type):
+    monkeypatch.setattr(joins, "HOT_ROWS", 39)
+    monkeypatch.setattr(joins, "HOT_KEYS", 20)
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(3)))
+    lookup = spark.range(5, 40).select(F.col("id").cast(key_type).alias("key"), (F.col("id") * 2).alias("double"))
+    assert_same_rows(tuples(joins.join_skewed(rows, lookup, ["key"], how)), tuples(rows.join(lookup, "key", how)))
+
+
+def test_exact_copies_of_a_hot_row_are_joined_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 100)
+    copies = spark.range(0, 6400, numPartitions=64).select(F.floor(F.col("id") / 10_000).alias("key"))
+    joined = joins.join_skewed(copies, spark.range(10).toDF("key").hint("merge"), ["key"])
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 6400 and max(sizes) < 6400 / 3
+
+
+def test_calibration_of_matches_that_are_logged_very_often(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 1)
+    monkeypatch.setattr(joins, "SALTS", 4)
+    result = predictions.calibration_by_rank(spark, awkward_dir)
+    assert_matches_sql(result, predictions_sql.CALIBRATION_BY_RANK, awkward_dir)
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    assert joins.as_broadcast(spark.range(3)) is not None
+    assert joins.as_broadcast(spark.range(3).withColumn("text", F.repeat(F.lit("x"), 500))) is None
+
+
+def test_costly_rows_get_more_tasks_than_there_are_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    tasks = [in_tasks(spark.range(rows), 10).rdd.getNumPartitions() for rows in (cores, 30 * cores + 1)]
+    assert tasks == [cores, 3 * cores + 1]
+
+
+@pytest.mark.parametrize("step", [1, 2**17, 2**40])
+def test_a_page_is_found_among_dense_and_sparse_ids(spark, step):
+    feed = frame(spark, "match_feed", [served(number * step, version) for number in range(1, 30) for version in (0, 1)])
+    page = page_below(feed, cursor=20 * step, size=4).select("place", "match_id")
+    assert sorted(tuples(page)) == [(place, (20 - place) * step) for place in range(1, 5)]
+
+
 def test_halving_of_sweeps_too_large_for_a_task(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(ordering, "TASK_ROWS", 5)
     assert_matches_sql(runs.sweep_early_termination(spark, awkward_dir), runs_sql.EARLY_TERMINATIONS, awkward_dir)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pickwise.model import training as epochs
 from pickwise.model.settings import RunSettings, Stopping
 from pickwise.plans import refresh as refresh_job
 from pickwise.plans import train as train_job
@@ -30,6 +31,20 @@ def test_the_network_learns_to_predict_held_out_matches(spark, large_dir):
     assert loss_of(rows) < 0.65
 
 
+def test_the_segments_of_an_epoch_hold_every_example_once(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(epochs, "MIN_SHARD_EXAMPLES", {"train": 600, "val": 600})
+    monkeypatch.setattr(epochs, "SEGMENT_EXAMPLES", 250)
+    examples = read_examples(spark, f"{small_dir}/dataset_lines.parquet")
+    run = Run(ModelRegistry(spark, tmp_path), "dataset", SMALL, Stopping(max_epochs=4))
+    with epochs.training_data(examples, seed=1) as data:
+        assert len(data.train_segments) > 2
+        held = [row for segment in data.train_segments for row in tuples(segment)]
+        assert_same_rows(held, tuples(examples.where("split = 'train'").select("draft", "label")))
+        train_job.fit([run], data)
+    losses = [epoch["train_loss"] for epoch in run.epochs]
+    assert losses[0] == pytest.approx(math.log(2), abs=0.02) and losses[-1] < losses[0] - 0.02
+
+
 def test_every_check_logs_one_output_per_validation_example(spark, awkward_dir):
     bins = training.validation_output_histograms(spark, awkward_dir)
     checks = sorted(tuples(bins.groupBy("epoch_no").agg(F.count("*"), F.sum("predictions"))))
