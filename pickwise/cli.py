@@ -93,6 +93,7 @@ def _add_store_commands(command: Callable[..., argparse.ArgumentParser]) -> None
         sub.add_argument("--batch-size", type=int, default=collect.BATCH_SIZE, help="matches per file")
     collecting.add_argument("--limit", type=int, default=collect.RUN_LIMIT, help="end with the batch that reaches it")
 
+    command("fill-holes", _fill_holes, "feed", "store")
     command("repack", _repack, "input", "store")
     command("repair-state", _repair_state, "store", gives_rows=True)
     command("convert", _convert, "input", gives_rows=True)
@@ -112,6 +113,8 @@ def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     training = command("train", _train, "dataset", "models")
     training.add_argument("--run-id", type=int, help="an id for the run; a stopped run with this id goes on")
     training.add_argument("--log-outputs", action="store_true", help="record every check's predictions")
+    training.add_argument("--log-embeddings", action="store_true", help="record the hero vectors at every check")
+    training.add_argument("--run-name", help="a name to record with the run's settings")
     tuning = command("finetune", _finetune, "feed", "models")
     tuning.add_argument("--model-ref", required=True, help="the saved model to start from")
     for sub, patch in ((training, filters.TRAINING_PATCH), (tuning, filters.NEWEST_PATCH)):
@@ -131,10 +134,12 @@ def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     starting.add_argument("--seed", type=int, default=RunSettings.seed)
     starting.add_argument("--grid", type=json.loads, default=FULL_GRID.values, help='as JSON: {"setting": [values]}')
     starting.add_argument("--count", type=int, default=0, help="trials to run right away")
+    starting.add_argument("--workers", type=int, default=1, help="applications that may continue the sweep at once")
     _add_fields(starting, Stopping())
     continuing = command("sweep-continue", _continue_sweep, "models", gives_rows=True)
     continuing.add_argument("sweep_id", type=int)
     continuing.add_argument("count", type=int, help="trials to run")
+    continuing.add_argument("--worker", type=int, default=0, help="this application's number, from 0")
     for sub in (starting, continuing):
         sub.add_argument("--parallel", type=int, default=4, help="trials that share each pass over the examples")
 
@@ -199,6 +204,11 @@ def _backfill(spark: SparkSession, options: Options) -> dict:
     return _collected(collect.backfill(_feed(spark, options), store, start_id, batch_size=options.batch_size))
 
 
+def _fill_holes(spark: SparkSession, options: Options) -> dict:
+    """Store just the matches that are missing from the id range a store claims."""
+    return _collected(collect.fill_holes(_feed(spark, options), MatchStore(spark, options.store)))
+
+
 def _repack(spark: SparkSession, options: Options) -> dict:
     """Copy batch files into a new store of full batches, each match once."""
     return _collected(collect.repack(read_files(spark, options.input), MatchStore(spark, options.store)))
@@ -252,8 +262,10 @@ def _train(spark: SparkSession, options: Options) -> dict:
         _read_fields(options, RunSettings),
         _read_fields(options, Stopping),
         filters.training_filter(options.minimum_rank, options.patch),
-        options.run_id,
-        options.log_outputs,
+        run_id=options.run_id,
+        log_outputs=options.log_outputs,
+        log_embeddings=options.log_embeddings,
+        name=options.run_name,
     )
     return _trained(trained.run)
 
@@ -282,14 +294,14 @@ def _train_linear(spark: SparkSession, options: Options) -> DataFrame:
 def _start_sweep(spark: SparkSession, options: Options) -> dict:
     """Start a search over a grid of settings."""
     search = options.method, Grid(options.grid), options.seed, options.name, _read_fields(options, Stopping)
-    sweep = Sweep.start(ModelRegistry(spark, options.models), options.dataset, *search)
+    sweep = Sweep.start(ModelRegistry(spark, options.models), options.dataset, *search, workers=options.workers)
     sweep.run(options.count, options.parallel)
     return {"sweep_id": sweep.sweep_id, "trials": sweep.trials}
 
 
 def _continue_sweep(spark: SparkSession, options: Options) -> DataFrame:
     """Run more trials of a sweep."""
-    sweep = Sweep(ModelRegistry(spark, options.models), options.sweep_id)
+    sweep = Sweep(ModelRegistry(spark, options.models), options.sweep_id, options.worker)
     sweep.run(options.count, options.parallel)
     return sweep.results()
 

@@ -20,8 +20,6 @@ from pickwise.game import SIDES, TEAM_SIZE
 from pickwise.model.advice import odds
 from pickwise.model.arrays import CHUNK_DRAFTS, draft_matrix, list_array
 from pickwise.model.network import Network, neighbor_weights
-from pickwise.operators.drafts import picks, with_hero_names
-from pickwise.operators.joins import join_summary
 from pickwise.operators.matches import with_draft
 from pickwise.sources.registry import ModelRegistry, Shelf
 
@@ -72,32 +70,6 @@ def side_bias(drafts: DataFrame, registry: ModelRegistry, tolerance: float = 0.0
     return models.join(measured, "model_ref", "left").fillna(0, ["matches", "side_dependent"])
 
 
-def pick_embeddings(drafts: DataFrame, registry: ModelRegistry, model_ref: str) -> DataFrame:
-    """Each pick with its hero's ``embedding``, null for an id outside the model."""
-    vectors = registry.hero_vectors().where(F.col("model_ref") == model_ref).drop("model_ref")
-    slots = picks(drafts).select("match_id", "slot", "hero_id")
-    return join_summary(slots, vectors, ["hero_id"], how="left").select(*slots.columns, "embedding")
-
-
-def embedding_report(drafts: DataFrame, registry: ModelRegistry, heroes: DataFrame) -> DataFrame:
-    """Every saved model's hero vectors with their names and lengths, and the ``picks`` that back each."""
-    counts = picks(drafts).groupBy("hero_id").agg(F.count("*").alias("picks"))
-    vectors = registry.hero_vectors().join(registry.table("saved_models"), "model_ref", "left_semi")
-    squares = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-    return (
-        with_hero_names(vectors, heroes)
-        .join(counts, "hero_id", "left")
-        .select(
-            "model_ref",
-            "hero_id",
-            "localized_name",
-            "embedding",
-            F.sqrt(squares).alias("vector_length"),
-            F.zeroifnull("picks").alias("picks"),
-        )
-    )
-
-
 def team_differences(drafts: DataFrame, network: Network) -> DataFrame:
     """Per match, radiant's summed hero embeddings minus dire's."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pickwise.functions import filters
 from pickwise.model.settings import FULL_GRID, Grid
-from pickwise.operators import predictions
+from pickwise.operators import embeddings, predictions
 from pickwise.operators.matches import feed_examples
 from pickwise.operators.scoring import with_odds
 from pickwise.plans import train_linear
@@ -46,6 +46,13 @@ def validation_output_histograms(spark: SparkSession, data_dir: str) -> DataFram
     return predictions.histogram(registry.table("prediction_log"), ["epoch_no"])
 
 
+def hero_vector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the network while logging its embedding, and show which heroes' vectors settle and which keep moving."""
+    registry = _new_registry(spark)
+    trained = train(registry, _dataset(data_dir), log_embeddings=True)
+    return embeddings.drift(registry.table("embedding_log"), trained.data.split("train")).drop("run_id")
+
+
 def finetune_on_new_patch(spark: SparkSession, data_dir: str, model_ref: str = MAIN_MODEL) -> DataFrame:
     """Train a saved network further on the newest patch, and score its validation split before and after."""
     feed = read_table(spark, data_dir, "match_feed")

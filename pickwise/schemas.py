@@ -35,6 +35,7 @@ TABLES = {
         "run_id bigint, epoch_no int, match_id bigint, win_probability float, radiant_win boolean, "
         "logged_at timestamp_ntz"
     ),
+    "embedding_log": "run_id bigint, epoch_no int, hero_id bigint, embedding array<float>",
     "heroes": "hero_id bigint, hero_name string, localized_name string, primary_attr string, hero_roles array<string>",
     "game_patches": "patch_name string, start_date date, end_date date",
     "saved_models": (

@@ -45,6 +45,7 @@ def test_store_maintenance(run, tiny_dir, tmp_path):
     feed, packed = f"--feed {tiny_dir}/match_feed.parquet", f"--input {tiny_dir}/stored_files.parquet"
     state = json.loads(run(f"repack {packed} --store {tmp_path}/store"))
     assert str(state["latest"]) in run(f"repair-state --store {tmp_path}/store")
+    assert json.loads(run(f"fill-holes {feed} --store {tmp_path}/store"))["matches"] > 0
     assert "record_json" in run(f"convert {packed}")
     assert "reason" in run(f"quarantine {packed}")
     assert json.loads(run(f"merge {feed} {packed} --table {tmp_path}/table"))["inserted"] > 0

@@ -1,5 +1,6 @@
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 from statistics import fmean
 
 import pytest
@@ -76,6 +77,20 @@ def test_continuing_neither_repeats_nor_changes_trials(spark, small_dir, tmp_pat
     assert tuples(winner) == tuples(continued.results().where("is_best").select("run_id", "val_loss"))
 
 
+def test_workers_share_a_sweep_without_repeating_each_other(spark, tiny_dir, tmp_path):
+    first = start(spark, tiny_dir, tmp_path, stopping=Stopping(max_epochs=2), workers=2)
+    second = Sweep(first.registry, first.sweep_id, worker=1)
+    with ThreadPoolExecutor() as applications:
+        list(applications.map(lambda sweep: sweep.run(10), [first, second]))
+
+    alone = list(enumerate(at_random(SMALL_GRID, 1, {}, 3), start=1))
+    for sweep in (first, second):
+        assert tuples(sweep.results().select("trial_no", "point_no")) == alone
+    assert (len(first.trials), len(second.trials)) == (2, 1)
+    with pytest.raises(ValueError, match="workers 0..1"):
+        Sweep(first.registry, first.sweep_id, worker=2)
+
+
 @pytest.mark.parametrize(("parallel", "checks"), [(3, [2, 4, 2]), (1, [4, 4, 2])])
 def test_lagging_trials_end_at_a_rung(spark, small_dir, tmp_path, parallel, checks):
     sweep = start(spark, small_dir, tmp_path, method="grid", stopping=Stopping(max_epochs=8), halving=Halving(2))

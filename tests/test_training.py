@@ -1,4 +1,6 @@
+import json
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pickwise.model import training as epochs
 from pickwise.model.settings import RunSettings, Stopping
+from pickwise.operators.embeddings import drift
 from pickwise.plans import refresh as refresh_job
 from pickwise.plans import train as train_job
 from pickwise.plans.train import Run, finetune, train
@@ -52,6 +55,22 @@ def test_every_check_logs_one_output_per_validation_example(spark, awkward_dir):
     assert len(checks) >= 4 and checks == [(2 * number + 1, 10, examples) for number in range(len(checks))]
 
 
+def test_logged_hero_vectors_are_those_of_the_start_and_of_every_check(spark, awkward_dir, tmp_path):
+    registry, dataset = ModelRegistry(spark, tmp_path), f"{awkward_dir}/dataset_lines.parquet"
+    run, data = train(registry, dataset, SMALL, Stopping(max_epochs=4), log_embeddings=True, name="first try")
+    assert json.loads(table_rows(tmp_path, "training_runs")[0]["config_json"])["run_name"] == "first try"
+
+    networks = [epochs.initial_network(SMALL), *(registry.load(f"run-{run.run_id}:epoch{n}") for n in (1, 3))]
+    vectors = [network.tensors["embedding"].tolist() for network in networks]
+    picks = Counter(hero_id for (draft,) in tuples(data.split("train").select("draft")) for hero_id in draft)
+    expected = [
+        (run.run_id, epoch_no, hero, picks[hero], math.hypot(*vector), before and math.dist(vector, before[hero]))
+        for epoch_no, now, before in zip((-1, 1, 3), vectors, [None, *vectors])
+        for hero, vector in enumerate(now)
+    ]
+    assert_same_rows(tuples(drift(registry.table("embedding_log"), data.split("train"))), expected)
+
+
 def test_finetuning_beats_the_saved_model_on_the_new_patch(spark, large_dir):
     rows = dicts(training.finetune_on_new_patch(spark, large_dir))
     assert all(row["tuned_probability"] + row["swapped_probability"] == pytest.approx(1) for row in rows)
@@ -147,6 +166,7 @@ def test_a_refresh_goes_on_after_its_last_finished_stage(spark, small_dir, tmp_p
     [
         (training.train_win_network, 0),
         (training.validation_output_histograms, 0),
+        (training.hero_vector_drift, 2 * 139),
         (training.finetune_on_new_patch, 0),
         (training.refresh_model_end_to_end, 0),
         (training.sweep_grid_search, 4),
