@@ -25,6 +25,7 @@ from pickwise.schemas import TABLES
 from pickwise.session import build_session, local_rows
 from pickwise.sources.datasets import read_examples
 from pickwise.sources.heroes import read_heroes
+from pickwise.sources.listing import pages_at, read_listing
 from pickwise.sources.registry import ModelRegistry
 from pickwise.sources.store import MatchStore, read_files, watch_files
 from pickwise.sources.tables import read_as, watch_table
@@ -93,6 +94,11 @@ def _add_store_commands(command: Callable[..., argparse.ArgumentParser]) -> None
         sub.add_argument("--batch-size", type=int, default=collect.BATCH_SIZE, help="matches per file")
     collecting.add_argument("--limit", type=int, default=collect.RUN_LIMIT, help="end with the batch that reaches it")
 
+    sub = command("fetch", _fetch, "store")
+    sub.add_argument("--url", required=True, help="the service's listing, with {cursor} for the id to stay below")
+    sub.add_argument("--stop-id", type=int, default=0, help="for a new store, take only the matches above this id")
+    sub.add_argument("--tasks", type=int, default=8, help="requests that may be open at once")
+
     command("fill-holes", _fill_holes, "feed", "store")
     command("repack", _repack, "input", "store")
     command("repair-state", _repair_state, "store", gives_rows=True)
@@ -197,6 +203,13 @@ def _collect(spark: SparkSession, options: Options) -> dict:
     return _collected(collect.collect(_feed(spark, options), store, *limits, resume=options.resume))
 
 
+def _fetch(spark: SparkSession, options: Options) -> dict:
+    """Store the new matches straight from the match service's paged listing."""
+    store = MatchStore(spark, options.store)
+    feed = read_listing(spark, pages_at(options.url), store.boundaries().latest or options.stop_id, tasks=options.tasks)
+    return _collected(collect.collect(feed, store, limit=None, resume=True))
+
+
 def _backfill(spark: SparkSession, options: Options) -> dict:
     """Store all matches below a start id, by default the store's latest."""
     store = MatchStore(spark, options.store)

@@ -16,7 +16,7 @@ BROADCAST_BYTES = 64 * 2**20
 
 # A key with more rows than this is spread over up to SALTS tasks. Only the HOT_KEYS largest are: every other key
 # then holds less than one in HOT_KEYS of the rows, and is joined in the ordinary way.
-HOT_ROWS = 1_000_000
+HOT_ROWS = 20_000
 HOT_KEYS = 2048
 SALTS = 2048
 
@@ -52,8 +52,8 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """An 'inner' or 'left' join to a ``lookup`` of any size with one row per key. No task gets a whole hot key.
 
     A first pass over the keys alone finds the hot ones. Their rows are salted, and only their lookup rows are copied.
-    The salt is the partition that a row comes from: unlike a hash of the row it tells exact copies apart, and unlike a
-    random number it is the same when a task is run again.
+    The salt is a hash of the row and of the partition it comes from. That spreads even exact copies and, unlike a
+    random number, is the same when a task is run again.
     """
     fingerprint = F.xxhash64(*keys)
     sizes = rows.groupBy(fingerprint).count().where(F.col("count") > HOT_ROWS)
@@ -62,7 +62,7 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(lookup, list(keys), how)
     # Equal keys of different types have different hashes.
     lookup_fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salt = F.when(fingerprint.isin(hot), F.spark_partition_id() % SALTS).otherwise(0)
+    salt = F.when(fingerprint.isin(hot), F.pmod(F.hash(F.spark_partition_id(), "*"), SALTS)).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(lookup_fingerprint.isin(hot), SALTS - 1).otherwise(0))
     salted, copies = rows.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(salts))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -40,5 +40,5 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _resolved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Shelf]]:
     """The requests with their names resolved, and the models to answer them with."""
-    shelves = ModelRegistry(spark, data_dir).shelves()
+    shelves = ModelRegistry(spark, data_dir).shelves_for(read_table(spark, data_dir, "draft_requests"))
     return requests.resolve(_requests(spark, data_dir), read_table(spark, data_dir, "heroes"), shelves), shelves

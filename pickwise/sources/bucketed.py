@@ -7,8 +7,10 @@ Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ MAX_BUCKETS = 4096
 # A bucket that appends have given this many folders is gathered into one by the next change.
 MAX_FOLDERS = 16
 
+# The most value ranges that a lookup hands to the scan.
+MAX_RANGES = 16
+
 # Match ids rise with time, so fresh matches fall into few buckets. This width suits up to about 10^12 ids; narrower
 # buckets make each change cheaper and the table's files more numerous.
 MATCH_RANGE_BITS = 28
@@ -63,6 +68,20 @@ class BucketedTable:
             return local_rows(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Part of the table that has every row whose integer ``column`` occurs in ``rows``.
+
+        Only their buckets are opened, and files are sorted by the column, so the scan skips the row groups outside
+        their ranges. Looking up ids above all stored ones reads nothing but footers.
+        """
+        if not self._folders():
+            return self.read([])
+        extremes = F.min(self.column).alias("low"), F.max(self.column).alias("high")
+        spans = rows.groupBy(self._bucket().alias("bucket")).agg(*extremes).collect()
+        groups = batched(sorted(spans, key=lambda span: span.low), math.ceil(len(spans) / MAX_RANGES) or 1)
+        ranges = [f"{self.column} BETWEEN {group[0].low} AND {max(span.high for span in group)}" for group in groups]
+        return self.read([span.bucket for span in spans]).where(" OR ".join(ranges) or "false")
+
     def replace(self, buckets: Sequence[int], rows: DataFrame, chunk_no: int | None = None) -> None:
         """In one step, drop what ``buckets`` hold and add ``rows``."""
         folders = {bucket: names for bucket, names in self._folders().items() if bucket not in buckets}
@@ -73,7 +92,8 @@ class BucketedTable:
 
         change, placed = uuid.uuid4().hex, rows.withColumn("bucket", self._bucket())
         # Rebalancing gathers a small bucket into one file and splits a large one over many tasks.
-        placed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet((self.folder / change).uri)
+        ordered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.column)
+        ordered.write.partitionBy("bucket").parquet((self.folder / change).uri)
         for name in self._written(change):
             folders.setdefault(int(name.rpartition("=")[2]), []).append(name)
         self.folder.write_json(POINTER_FILE, {"range_bits": self.range_bits, "chunk_no": chunk_no, "folders": folders})

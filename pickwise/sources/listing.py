@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Iterator, Sequence
+from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,35 @@ from pickwise.session import materialize
 # Gives the matches with the highest ids below a cursor, or the newest ones for None; nothing when they have run out.
 PageReader = Callable[[int | None], Sequence[dict]]
 
+_TIMEOUT_SECONDS = 60
+
+
+def pages_at(url: str, pauses: Sequence[float] = (1, 5, 30, 60)) -> PageReader:
+    """Read pages from a ``url`` that answers with a JSON array, such as ``https://host/matches?below={cursor}``.
+
+    ``{cursor}`` is left empty for the newest page. A failed request is repeated after each of the ``pauses``, which
+    outlasts a rate limit. After that it fails the task: an error must never pass for the end of the listing.
+    """
+
+    def request(cursor: int | None) -> Sequence[dict]:
+        with urlopen(url.replace("{cursor}", "" if cursor is None else str(cursor)), timeout=_TIMEOUT_SECONDS) as reply:
+            page = json.load(reply)
+        if not isinstance(page, list):
+            raise ValueError(f"the answer for the cursor {cursor} is no page: {page!r:.200}")
+        return page
+
+    def read_page(cursor: int | None) -> Sequence[dict]:
+        for pause in pauses:
+            try:
+                return request(cursor)
+            except (OSError, ValueError):
+                time.sleep(pause)
+        return request(cursor)
+
+    if "{cursor}" not in url:
+        raise ValueError("the listing's address needs a {cursor} placeholder")
+    return read_page
+
 
 def read_listing(
     spark: SparkSession, read_page: PageReader, above: int | None = None, below: int | None = None, tasks: int = 8

@@ -56,15 +56,18 @@ class ModelRegistry:
 
     def shelves(self, model_refs: Sequence[str] | None = None) -> list[Shelf]:
         """The named networks, or all, broadcast in groups of bounded size. A job makes one pass per shelf."""
-        groups, load = [{}], 0
-        for ref, settings in self._settings(model_refs).items():
-            size = Architecture(**settings).size
-            if groups[-1] and (load + size > self.shelf_parameters or len(groups[-1]) == SHELF_MODELS):
-                groups.append({})
-                load = 0
-            groups[-1][ref] = settings
-            load += size
-        return [Shelf(self.spark, self._networks(group)) for group in groups]
+        return self._shelve(self._settings(model_refs))
+
+    def shelves_for(self, requests: DataFrame) -> list[Shelf]:
+        """Shelves with every saved network that a request names in its ``model_ref``.
+
+        Sweeps leave thousands of models that nobody asks for, so a large registry is first narrowed to those named.
+        """
+        settings = self._settings(None)
+        if len(settings) > SHELF_MODELS:
+            named = requests.select("model_ref").distinct().join(self.table("saved_models"), "model_ref", "left_semi")
+            settings = self._settings([ref for (ref,) in named.collect()])
+        return self._shelve(settings)
 
     def export(self, model_ref: str, network: Network) -> None:
         """Save a network in single precision. Its settings come last, so a listed model always has its tensors."""
@@ -107,6 +110,17 @@ class ModelRegistry:
             saved = saved.where(F.col("model_ref").isin(list(model_refs)))
         return {settings.pop("model_ref"): settings for settings in (row.asDict() for row in saved.collect())}
 
+    def _shelve(self, settings: Mapping[str, dict]) -> list[Shelf]:
+        groups, load = [{}], 0
+        for ref, values in settings.items():
+            size = Architecture(**values).size
+            if groups[-1] and (load + size > self.shelf_parameters or len(groups[-1]) == SHELF_MODELS):
+                groups.append({})
+                load = 0
+            groups[-1][ref] = values
+            load += size
+        return [Shelf(self.spark, self._networks(group)) for group in groups]
+
     def _networks(self, settings: Mapping[str, dict]) -> dict[str, Network]:
         tensors = self._tensors(list(settings))
         networks = {}

@@ -21,11 +21,11 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
 def newer_rows(table: BucketedTable, chunk: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The chunk's rows that would change the table, each with the stored row it ``replaces``, or null for a new key.
 
-    Only the chunk's buckets are read, and they aren't shuffled if the chunk is small enough for Spark to broadcast.
+    Only the chunk's id ranges are read, and they aren't shuffled if the chunk is small enough for Spark to broadcast.
     A chunk that is in the table already gives no rows.
     """
     arrived = latest(chunk.select(*table.schema.names), keys, version)
-    stored = table.read(table.buckets_of(chunk)).join(arrived, list(keys), "left_semi")
+    stored = table.read_around(chunk).join(arrived, list(keys), "left_semi")
     paired = arrived.join(stored.select(*keys, F.struct("*").alias("replaces")), list(keys), "left")
     return paired.where(F.col("replaces").isNull() | (F.col(version) > F.col("replaces")[version]))
 

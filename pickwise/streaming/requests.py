@@ -31,17 +31,15 @@ def answer_requests(
     """Append each request once, however often it is delivered: to the answers, or with its status to the rejects.
 
     Requests are answered by the models that were saved when the query started. Earlier deliveries are looked up only
-    in the buckets that the chunk's ids fall into.
+    in the id ranges that the chunk covers.
     """
     spark = deliveries.sparkSession
     answers, rejects = answer_table(spark, output), reject_table(spark, output)
     shelves = registry.shelves()
 
     def answer(chunk: DataFrame, _: int) -> None:
-        buckets = answers.buckets_of(chunk)
-
         def unseen(requests: DataFrame, table: BucketedTable) -> DataFrame:
-            return requests.join(table.read(buckets), "request_id", "left_anti")
+            return requests.join(table.read_around(chunk), "request_id", "left_anti")
 
         is_good = F.col("status") == "ok"
         with cached(resolve(distinct_requests(chunk), heroes, shelves)) as resolved:

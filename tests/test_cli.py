@@ -5,7 +5,7 @@ import pytest
 from pickwise.cli import main
 from pickwise.streaming.feed import match_table
 from pickwise.streaming.requests import answer_table
-from tests.helpers import table_rows
+from tests.helpers import record, table_rows
 
 QUICK = "--embedding-size 8 --graph-layers 8 8 --model.layers 4 --max-epochs 2"
 
@@ -41,6 +41,19 @@ def test_from_the_feed_to_the_odds_of_a_named_draft(run, tiny_dir, tmp_path):
     assert str(trained["run_id"]) in run(f"report best_checkpoints --tables {tmp_path}/models")
 
 
+def test_new_matches_are_fetched_page_by_page(run, tmp_path):
+    def publish(newest):
+        """Files that stand in for a service: one page of three matches per cursor."""
+        for cursor in ["", *range(1, newest + 2)]:
+            ids = range((cursor or newest + 1) - 1, 0, -1)[:3]
+            (tmp_path / f"below-{cursor}.json").write_text(json.dumps([record(match_id) for match_id in ids]))
+
+    fetch = f"fetch --url file://{tmp_path}/below-{{cursor}}.json --store {tmp_path}/store --stop-id 4 --tasks 2"
+    for newest, matches in [(20, 16), (25, 5), (25, 0)]:
+        publish(newest)
+        assert json.loads(run(fetch)) == {"matches": matches, "earliest": 5, "latest": newest}
+
+
 def test_store_maintenance(run, tiny_dir, tmp_path):
     feed, packed = f"--feed {tiny_dir}/match_feed.parquet", f"--input {tiny_dir}/stored_files.parquet"
     state = json.loads(run(f"repack {packed} --store {tmp_path}/store"))

@@ -147,3 +147,9 @@ def test_the_served_hero_list_reads_as_the_heroes_table(spark, tmp_path):
     (tmp_path / "heroes.json").write_text(json.dumps(served, indent=2))
     heroes = read_heroes(spark, tmp_path / "heroes.json")
     assert tuples(heroes) == [(3, "river_warden", "River Warden", None, ["Support"])]
+
+
+def test_a_large_registry_loads_only_the_models_that_are_asked_for(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr("pickwise.sources.registry.SHELF_MODELS", 1)
+    asked = spark.createDataFrame([("model:v2",), ("model:v2",), ("unsaved",), (None,)], "model_ref string")
+    assert [list(shelf.architectures) for shelf in ModelRegistry(spark, tiny_dir).shelves_for(asked)] == [["model:v2"]]

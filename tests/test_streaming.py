@@ -155,6 +155,17 @@ def test_new_and_repeated_matches_rewrite_nothing_until_a_bucket_is_crowded(spar
         assert (table.read().count(), len(table.superseded())) == (match_id, superseded)
 
 
+@pytest.mark.parametrize(("max_ranges", "between"), [(16, {6}), (2, {*range(64), 128, 129, *range(502, 512)})])
+def test_a_lookup_finds_its_ids_and_little_else(spark, tmp_path, monkeypatch, max_ranges, between):
+    monkeypatch.setattr(bucketed, "MAX_RANGES", max_ranges)
+    wanted = {-(2**63) + 700, 5, 7, 130, 500, 501, 2**63 - 1}
+    ids = spark.createDataFrame([(value,) for value in wanted], "id bigint")
+    table = BucketedTable(spark, tmp_path, "id bigint", "id", range_bits=6)
+    table.append(spark.range(600).union(ids))
+    assert {value for (value,) in tuples(table.read_around(ids))} == wanted | between
+    assert tuples(table.read_around(ids.limit(0))) == []
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     (tmp_path / "store").mkdir()
     query = store.track_totals(watch_files(spark, tmp_path / "store"), f"{tmp_path}/output", "100 milliseconds")

@@ -140,6 +140,18 @@ def test_a_stopped_run_goes_on_to_the_same_result(spark, small_dir, tmp_path, mo
         Run(ModelRegistry(spark, tmp_path), "another dataset", SMALL, run_id=1)
 
 
+def test_a_check_that_is_made_again_logs_its_predictions_once(spark, awkward_dir, tmp_path, monkeypatch):
+    def run():
+        registry, dataset = ModelRegistry(spark, tmp_path), f"{awkward_dir}/dataset_lines.parquet"
+        return train(registry, dataset, SMALL, Stopping(max_epochs=4), run_id=1, log_outputs=True, log_embeddings=True)
+
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(train_job, "log_hero_vectors", lambda checked: checked.epochs and stop())
+        run()
+    examples = run().data.val_examples
+    assert Counter(row["epoch_no"] for row in table_rows(tmp_path, "prediction_log")) == {1: examples, 3: examples}
+
+
 def test_a_refresh_goes_on_after_its_last_finished_stage(spark, small_dir, tmp_path, monkeypatch):
     feed = read_table(spark, small_dir, "match_feed")
     with monkeypatch.context() as patched, pytest.raises(Stop):
