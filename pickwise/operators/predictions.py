@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pickwise.functions import filters, metrics
 from pickwise.operators.joins import join_skewed, join_summary
 from pickwise.operators.ordering import earlier
+from pickwise.session import materialize
 
 BINS = 10
 
@@ -110,7 +111,8 @@ def last_passes(log: DataFrame) -> DataFrame:
 def calibration(predictions: DataFrame, matches: DataFrame, bins: int = BINS) -> DataFrame:
     """Predicted against observed win rates of usable predictions, per rank band of the match and probability bin."""
     bin_no = metrics.bin_of(_probability(), 0, 1, bins).alias("bin_no")
-    binned = predictions.select("match_id", "run_id", bin_no, "win_probability", "radiant_win")
+    # The join reads these twice, the first time to find the matches that were logged over and over.
+    binned = materialize(predictions.select("match_id", "run_id", bin_no, "win_probability", "radiant_win"), "binned")
     return (
         join_skewed(binned, matches.select("match_id", filters.rank_band()), ["match_id"], "left")
         .groupBy("rank_band", "bin_no")

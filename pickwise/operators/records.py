@@ -36,9 +36,19 @@ def record_field(element: Column, field: str) -> Column:
     return read_flag(element[field]) if field == "radiant_win" else read_as(element[field], RECORD_FIELDS[field])
 
 
-def record_json() -> Column:
-    """A typed match as a JSON object, nulls included."""
-    return F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"})
+def batch_payload(columns: Collection[str], order: str) -> Column:
+    """The aggregate that turns a batch's rows, in ``order``, into one JSON array.
+
+    Rows whose ``columns`` include ``record_json`` give that text. Typed rows become objects, nulls included, and only
+    once they have been gathered: they are smaller to shuffle than their text.
+    """
+
+    def gathered(member: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(order, member.alias("member"))))["member"]
+
+    if "record_json" in columns:
+        return F.concat(F.lit("["), F.array_join(gathered(F.col("record_json")), ","), F.lit("]"))
+    return F.to_json(gathered(F.struct(*RECORD_FIELDS)), {"ignoreNullFields": "false"})
 
 
 def key_names(record: Column) -> Column:
