@@ -62,6 +62,11 @@ class Folder:
         system, root = self._location
         system.create_dir(root)
 
+    def open(self, name: str) -> pa.NativeFile:
+        """A seekable stream over a file that may be too large to read at once."""
+        system, root = self._location
+        return system.open_input_file(f"{root}/{name}")
+
     def read(self, name: str) -> bytes | None:
         """A file's content, or None if there is no such file."""
         system, root = self._location
