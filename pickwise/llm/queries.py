@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.llm.contamination import with_contamination
+from pickwise.llm.minhash import Similarity
+from pickwise.llm.near_copies import near_copy_groups
 from pickwise.llm.packing import pack_documents
+from pickwise.llm.passages import remove_repeated_passages
 from pickwise.llm.quality import MIN_QUALITY, fit_quality_rules, with_quality
 from pickwise.llm.secret_scan import KNOWN_FORMS, with_secrets
-from pickwise.llm.tables import is_label_held_out, read_table, training_labels
+from pickwise.llm.suffix_tree import fit_suffix_tree
+from pickwise.llm.tables import in_fold, is_label_held_out, read_table, training_labels
 from pickwise.llm.tasks import ids_and_texts
+from pickwise.llm.toxicity import MIN_TOXICITY, class_prior, fit_toxicity, with_toxicity
 from pickwise.llm.warc import read_archives, write_archives
 from pickwise.session import spread, work_folder
 
@@ -29,6 +34,27 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 chance under a suffix tree learnt from six sevenths of them, and under its unigrams."""
+    docs, is_held_out = _documents(spark, data_dir), in_fold(2, 7)
+    tree = fit_suffix_tree(spread(docs.where(~is_held_out)))
+    train_tokens = F.lit(tree.train_tokens).cast("bigint").alias("train_tokens")
+    return tree.score(docs).select(
+        "doc_id", is_held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to earlier 50-word passages, with a digest of what it keeps."""
+    cleaned = remove_repeated_passages(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a Jaccard similarity of 0.8 over four-word shingles."""
+    return near_copy_groups(spread(_documents(spark, data_dir)), Similarity(shingle_words=4))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets, with the counts and a digest of those that have a known form."""
 
@@ -47,6 +73,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the confirmed cases among four fifths of the labels."""
+    docs, labels = spread(_documents(spark, data_dir)), training_labels(spark, data_dir, "toxic")
+    model = fit_toxicity(docs, labels.where(F.col("label") == 1), class_prior(labels))
+    return _predictions(with_toxicity(docs, model, "score"), MIN_TOXICITY)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and list their records as read back. A damaged record is an error."""
     archives = write_archives(read_table(spark, data_dir, "pages"), work_folder(spark, "archives"))

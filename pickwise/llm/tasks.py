@@ -29,6 +29,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
+def spare_name(rows: DataFrame) -> str:
+    """A column name that ``rows`` can't have: it is longer than all of theirs."""
+    return "_" * (1 + max(map(len, rows.columns)))
+
+
 def portions(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut items into runs whose sizes add up to about ``limit``. No item is cut, and no items are one empty run."""
     starts = np.flatnonzero(changes(bounds_of(sizes)[:-1] // limit))
