@@ -107,7 +107,7 @@ def _by_rarest_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _mark_cores(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Compare each block and its cluster's anchor. Adds the smallest id reached as ``other_id``, and ``in_core``."""
+    """Compare each block and its cluster's anchor. Adds ``in_core``, and as ``other_id`` one reached in the block."""
     anchor = F.max(F.struct("typicality", "doc_id", "text")).alias("anchor")
     heads = settle(members.groupBy("cluster").agg(_blocks(block_bytes, F.lit(True)).alias("blocks"), anchor), "anchors")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
@@ -116,8 +116,9 @@ def _mark_cores(members: DataFrame, similarity: Similarity, block_bytes: int) ->
 
     def mark(block: pa.Table) -> pa.Table:
         roots, is_anchor = _smallest_reached(block, similarity), block["is_anchor"].to_numpy()
+        in_core, anchor_id = roots == roots[is_anchor], block["doc_id"].to_numpy()[is_anchor]
         kept = {name: block[name] for name in ("cluster", "text", "doc_id")}
-        return pa.table(kept | {"other_id": roots, "in_core": roots == roots[is_anchor][0]}).filter(~is_anchor)
+        return pa.table(kept | {"other_id": np.where(in_core, anchor_id, roots), "in_core": in_core}).filter(~is_anchor)
 
     blocks = anchors.union(dealt).groupBy("cluster", "block")
     return settle(blocks.applyInArrow(mark, f"cluster bigint, text string, {LINKS}, in_core boolean"), "cores")
