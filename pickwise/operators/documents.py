@@ -1,18 +1,33 @@
-"""Strict JSON parsing on the JVM, through the VARIANT type."""
+"""Strict JSON parsing, through the VARIANT type.
+
+The JVM parses each text once. It refuses keys over 50,000 characters, numbers over 1,000 digits and nesting over 1,000
+levels, so a long text that it refuses is read again in Python before it counts as broken. No other text goes there.
+"""
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from pickwise.operators.columns import evaluate_once
+from pickwise.operators.exact_json import laid_out, members
+
+_WITHIN_ALL_LIMITS = 1000
+_SPLIT_DEPTH = 8
 
 
-def with_document(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
+def with_document(rows: DataFrame, name: str, text: Column, shape: str, sources: str | None = None) -> DataFrame:
     """Add the column ``name``: ``text`` parsed as one JSON value and laid out as the SQL type ``shape``.
 
     It is null unless the whole text is one value of that shape; an array element of another shape is null by itself.
     Of a repeated key the last counts, which takes a setting of the session.
+
+    For an array, the column ``sources`` gets each element's text as it was written, but for spaces instead of line
+    breaks. Nothing is serialised anew, so every number keeps all its digits.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after the first value and overlooks what follows. So the text is wrapped in an array and
@@ -20,10 +35,47 @@ def with_document(rows: DataFrame, name: str, text: Column, shape: str) -> DataF
     seal = F.xxhash64(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     is_whole = F.try_variant_get("_wrapped", "$[1]", "bigint") == seal
-    document = F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", shape))
-    return evaluate_once(evaluate_once(rows, _wrapped=wrapped), **{name: document}).drop("_wrapped")
+    readings = {name: F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", shape))}
+    is_refused = F.col("_wrapped").isNull() & (F.octet_length(text) > _WITHIN_ALL_LIMITS)
+    is_doubtful = F.col("_refused")
+    if sources:
+        one_line = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+        readings[sources] = F.when(is_whole, F.regexp_extract_all(one_line, F.lit(_element_pattern()), 1))
+        is_doubtful |= F.array_size(sources) != F.array_size(name)
+
+    parsed = evaluate_once(evaluate_once(rows, _wrapped=wrapped), _refused=is_refused, **readings).drop("_wrapped")
+    reread = parsed.withColumn("_exact", _read_exactly(F.when(is_doubtful, F.make_valid_utf8(text)), shape))
+    exact = dict(zip(readings, ["_exact.document", "_exact.sources"]))
+    return reread.withColumns({column: F.coalesce(exact[column], column) for column in exact}).drop("_refused", "_exact")
 
 
 def object_with(*keys: str) -> str:
     """The shape of a JSON object of which only ``keys`` are wanted. An absent key is SQL null, unlike a JSON null."""
     return "struct<" + ", ".join(f"`{key}`: variant" for key in dict.fromkeys(keys)) + ">"
+
+
+def _element_pattern() -> str:
+    """Matches the elements of a valid array one after the other, up to the first that is nested too deeply."""
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    nested = "(?!)"
+    for _ in range(_SPLIT_DEPTH):
+        nested = rf'[\[{{](?:{string}|[^"\[\]{{}}]++|{nested})*+[\]}}]'
+    return rf'\G\s*+[\[,]\s*+({nested}|{string}|[^"\[\]{{}},\s]++)'
+
+
+def _read_exactly(text: Column, shape: str) -> Column:
+    result = StructType.fromDDL(f"document {shape}, sources array<string>")
+
+    def read(texts: pa.Array) -> pa.Array:
+        readings, positions = [None], [0] * len(texts)
+        for row in pc.indices_nonzero(texts.is_valid()).to_pylist():
+            try:
+                found = members(whole := texts[row].as_py())
+            except ValueError:
+                continue
+            sources = [source.replace("\n", " ").replace("\r", " ") for _, source in found]
+            positions[row] = len(readings)
+            readings.append({"document": laid_out(whole, result["document"].dataType), "sources": sources})
+        return pa.array(readings, to_arrow_type(result)).take(positions)
+
+    return F.arrow_udf(read, result)(text)

@@ -51,14 +51,9 @@ def batch_payload(columns: Collection[str], order: str) -> Column:
     return F.to_json(gathered(F.struct(*RECORD_FIELDS)), {"ignoreNullFields": "false"})
 
 
-def key_names(record: Column) -> Column:
-    """The distinct top-level keys of a record's JSON text, sorted."""
-    return F.sort_array(F.array_distinct(F.json_object_keys(record)))
-
-
-def with_elements(files: DataFrame, shape: str) -> DataFrame:
+def with_elements(files: DataFrame, shape: str, sources: str | None = None) -> DataFrame:
     """Add ``elements``, a batch file's array with each element as ``shape``; null for stray and unreadable files."""
-    return with_document(files, "elements", F.when(is_batch_file(), F.col("payload")), f"array<{shape}>")
+    return with_document(files, "elements", F.when(is_batch_file(), F.col("payload")), f"array<{shape}>", sources)
 
 
 def file_ids(files: DataFrame) -> DataFrame:
@@ -99,17 +94,12 @@ def file_elements(files: DataFrame, fields: Collection[str] = CORE_FIELDS) -> Da
     """
     unread = F.col("elements").isNull()
     exploded = (
-        with_elements(files, object_with("match_id", *fields))
+        with_elements(files, object_with("match_id", *fields), sources="texts")
         .where(unread | (F.array_size("elements") > 0))
-        .withColumns(
-            {
-                "texts": F.when(~unread, F.from_json("payload", "array<string>")),
-                "payload": F.when(unread, F.col("payload")),
-            }
-        )
+        .withColumn("payload", F.when(unread, F.col("payload")))
         .select(*files.columns, F.posexplode_outer(F.arrays_zip("elements", "texts")).alias("element_no", "_element"))
     )
-    raw_text = F.coalesce("payload", "_element.texts", F.lit("null"))
+    raw_text = F.coalesce("payload", "_element.texts")
     return (
         _with_fields(exploded, F.col("_element.elements"), fields)
         .withColumns({"element_no": F.coalesce("element_no", F.lit(-1)), "raw_text": raw_text})
@@ -134,7 +124,7 @@ def stored_records(files: DataFrame, fields: Collection[str] = CORE_FIELDS) -> D
 
 
 def whole_records(files: DataFrame, fields: Collection[str] = CORE_FIELDS) -> DataFrame:
-    """``stored_records`` plus ``record_json``: the record on one line, with all its keys, known or not."""
+    """``stored_records`` plus ``record_json``: the record's own text on one line, unknown keys included."""
     elements = file_elements(files.where(is_batch_file()), fields)
     return elements.where(F.col("match_id").isNotNull()).withColumnRenamed("raw_text", "record_json")
 
@@ -145,9 +135,15 @@ def typed_matches(files: DataFrame) -> DataFrame:
     return whole_records(files).select("file_name", "element_no", "match_id", *hero_lists(), *fields)
 
 
-def parse_lines(lines: DataFrame, fields: Collection[str] = CORE_FIELDS) -> DataFrame:
-    """Add ``match_id`` and ``fields`` as read from ``line_text``. A line that is no record has a null match_id."""
-    parsed = with_document(lines, "_element", F.col("line_text"), object_with("match_id", *fields))
+def parse_lines(lines: DataFrame, fields: Collection[str] = CORE_FIELDS, key_names: bool = False) -> DataFrame:
+    """Add ``match_id`` and ``fields`` as read from ``line_text``. A line that is no record has a null match_id.
+
+    With ``key_names``, a column of that name gets the line's distinct top-level keys, sorted.
+    """
+    shape = "map<string, variant>" if key_names else object_with("match_id", *fields)
+    parsed = with_document(lines, "_element", F.col("line_text"), shape)
+    if key_names:
+        parsed = parsed.withColumn("key_names", F.sort_array(F.map_keys("_element")))
     return _with_fields(parsed, F.col("_element"), fields).drop("_element")
 
 

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from pickwise.operators import records
 from pickwise.queries import drafts, feed, runs, scoring, store
 from pickwise.queries.requests import score_named_drafts
 from pickwise.session import materialize, work_folder
 from pickwise.sources.folders import Folder
+from pickwise.sources.tables import read_table
 
 
 @pytest.fixture
@@ -44,10 +46,13 @@ def test_work_within_a_match_adds_no_shuffle_and_no_nested_loop(plan, report):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(steps)
 
 
-def test_json_is_parsed_once_and_without_python(plan):
-    for report in (store.uncollected_matches, runs.resolve_run_configs):
+def test_json_is_parsed_once_even_where_whole_records_are_kept(plan):
+    def whole(spark, folder):
+        return records.whole_records(read_table(spark, folder, "stored_files"))
+
+    for report in (store.uncollected_matches, runs.resolve_run_configs, whole):
         text = plan(report)
-        assert text.count("parseJson") == 1 and "Python" not in text
+        assert text.count("parseJson") == 1 and "from_json" not in text and "BatchEvalPython" not in text
 
 
 def test_named_drafts_are_scored_once_and_never_regrouped(plan):

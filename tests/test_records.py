@@ -2,14 +2,17 @@
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pickwise.operators import records
+from pickwise.operators import documents, records
+from pickwise.operators.audits import key_profile
+from pickwise.operators.exact_json import members
 from pickwise.operators.runs import with_settings
 from pickwise.schemas import CORE_FIELDS
 from tests import by_hand
-from tests.helpers import assert_same_rows, dicts, frame, stored_file, tuples
+from tests.helpers import assert_same_rows, dicts, frame, stop, stored_file, tuples
 
 FIELDS = ("match_id", *CORE_FIELDS)
 
@@ -44,6 +47,14 @@ TEXTS = [
     '{"match_id": 1, "remark": "' + "x" * 300_000 + '"}',
 ]
 
+# Members that are valid JSON but beyond a limit of the JVM's parser, and one that is only too deep to split there.
+EXTREMES = {
+    "long key": '"' + "k" * 60_000 + '": 1',
+    "deep": '"deep": ' + '[{"a":' * 550 + "1" + "}]" * 550,
+    "long number": '"number": ' + "9" * 1100,
+    "nested": '"nested": ' + "[" * 12 + "]" * 12,
+}
+
 scalars = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text()
 values = st.recursive(scalars, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner), max_leaves=4)
 objects = st.dictionaries(st.sampled_from(FIELDS) | st.text(), values, max_size=6)
@@ -57,16 +68,52 @@ def test_lines_are_read_as_strict_json(spark):
     assert_same_rows(tuples(parsed), [(number, *match.values()) for number, match in expected if match])
 
 
-def test_batch_files_are_read_as_strict_json(spark):
-    files = [stored_file(f"{number}.json", f'[{text}, {{"match_id": 7}}]') for number, text in enumerate(TEXTS)]
+@pytest.mark.parametrize("extreme", [None, *EXTREMES])
+def test_batch_files_are_read_as_strict_json(spark, extreme):
+    last = '{"match_id": 7, %s}' % EXTREMES.get(extreme, '"plain": 1')
+    files = [stored_file(f"{number}.json", f"[{text}, {last}]") for number, text in enumerate(TEXTS)]
     expected = [
         (file["file_name"], position, *match.values())
         for file in files
         for position, match in enumerate(map(by_hand.read_record, by_hand.parse_json(file["payload"]) or []))
         if match
     ]
-    parsed = records.stored_records(frame(spark, "stored_files", files))
-    assert_same_rows(tuples(parsed.select("file_name", "element_no", *FIELDS)), expected)
+    for parse in (records.stored_records, records.whole_records):
+        parsed = parse(frame(spark, "stored_files", files))
+        assert_same_rows(tuples(parsed.select("file_name", "element_no", *FIELDS)), expected)
+
+
+def test_no_limit_of_the_parser_costs_a_line_a_key_or_a_config(spark):
+    texts = ['{"match_id": 7, %s, "model.layers": {"value": [3, 4]}}' % member for member in EXTREMES.values()]
+    lines = records.parse_lines(frame(spark, "dataset_lines", [{"line_text": text} for text in texts]), key_names=True)
+    assert tuples(lines.select("match_id", "key_names")) == [(7, sorted(json.loads(text))) for text in texts]
+
+    configs = with_settings(frame(spark, "training_runs", [{"config_json": text} for text in texts]))
+    assert tuples(configs.select("dense_layers", "seed")) == [([3, 4], 1)] * 4
+
+    files = frame(spark, "stored_files", [stored_file("7.json", "[\n%s\r\n]" % " ,\n".join(texts))])
+    assert [text for (text,) in tuples(records.whole_records(files).select("record_json"))] == texts
+    profile = dict(tuples(key_profile(files).select("key_name", "json_type")))
+    assert [profile[key] for key in ("k" * 60_000, "deep", "number")] == ["number", "array", "number"]
+
+
+def test_ordinary_texts_never_leave_the_jvm(spark, monkeypatch):
+    monkeypatch.setattr(documents, "members", stop)
+    valid = [text for text in TEXTS if by_hand.parse_json(text)]
+    files = frame(spark, "stored_files", [stored_file("1.json", "[%s, null, -1.5, []]" % ",".join(valid))])
+    raw_texts = [text for (text,) in tuples(records.file_elements(files).select("raw_text"))]
+    assert raw_texts == [*map(str.strip, valid), "null", "-1.5", "[]"]
+
+
+@settings(max_examples=2000, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from([*"[[]]{},,: \n1-.e", '"a":', '"a"', '"\\"', "null", "0"]), max_size=9).map("".join))
+def test_the_second_reading_accepts_just_what_is_json(inner):
+    for text in (f"[{inner}]", f"{{{inner}}}"):
+        if (value := by_hand.parse_json(text)) is None:
+            pytest.raises(ValueError, members, text)
+        else:
+            found = [(key, json.loads(source)) for key, source in members(text)]
+            assert value == (dict(found) if text[0] == "{" else [member for _, member in found])
 
 
 @settings(max_examples=25, deadline=None, derandomize=True, database=None)
