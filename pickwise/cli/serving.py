@@ -49,11 +49,11 @@ def add_commands(command: AddCommand) -> None:
 
 def _score_draft(spark: SparkSession, options: Options) -> DataFrame:
     """Give the odds of one draft by hero names."""
-    shelves = ModelRegistry(spark, options.models).shelves([options.model_ref])
     request = {"request_id": 1, "model_ref": options.model_ref, "hero_names": options.radiant + options.dire}
     asked = local_rows(spark, [request], TABLES["draft_requests"])
-    resolved = requests.resolve(asked, read_heroes(spark, options.heroes), shelves)
-    return requests.score(resolved, shelves).select("hero_names", "status", "win_probability")
+    shelf = ModelRegistry(spark, options.models).shelf(asked)
+    resolved = requests.resolve(asked, read_heroes(spark, options.heroes), shelf)
+    return requests.score(resolved, shelf).select("hero_names", "status", "win_probability")
 
 
 def _score_matches(spark: SparkSession, options: Options) -> DataFrame:

@@ -43,6 +43,18 @@ def best_last_picks(
     return np.where(np.isnan(chances), PADDING_ID, candidates[best]), chances
 
 
+def place_of_played(network: Network, drafts: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per side, not heroes but its last pick's place among the candidates, or 0; and its chance, then the best one's."""
+    places, chances = [], []
+    for slot in (TEAM_SIZE - 1, DRAFT_SIZE - 1):
+        reopened = np.where(np.arange(DRAFT_SIZE) == slot, OPEN_SLOT, drafts)
+        ranking, ranked_chances = best_last_picks(network, reopened, candidates, len(candidates))
+        is_played = (ranking == drafts[:, slot, None]) & (ranking != PADDING_ID)
+        places.append(is_played.any(axis=1) * (is_played.argmax(axis=1) + 1))
+        chances += [ranked_chances.sum(axis=1, where=is_played), ranked_chances[:, 0]]
+    return np.column_stack(places).astype(np.int32), np.column_stack(chances)
+
+
 def complete_greedily(network: Network, drafts: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The drafts with their open slots filled in order, and radiant's chance then."""
     drafts = drafts.copy()

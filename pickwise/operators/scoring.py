@@ -1,6 +1,6 @@
 """Applying networks to the scorable drafts in a ``draft`` column.
 
-Weights are broadcast and every task multiplies whole Arrow batches of its own drafts. A draft's ten slots stay in one
+Tasks get the weights, and each multiplies whole Arrow batches of its own drafts. A draft's ten slots stay in one
 row, so no step of the network needs a join or a shuffle. Even plain sums and means of vectors go this way: as Spark
 array expressions they take from about twice to over ten times as long.
 """
@@ -8,7 +8,6 @@ array expressions they take from about twice to over ten times as long.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +20,9 @@ from pickwise.model.advice import odds
 from pickwise.model.arrays import CHUNK_DRAFTS, draft_matrix, list_array
 from pickwise.model.network import Network, neighbor_weights
 from pickwise.operators.matches import with_draft
-from pickwise.sources.registry import ModelRegistry, Shelf
-
-_ONLY = "model"
+from pickwise.operators.predictions import BINS, histogram
+from pickwise.sources.registry import ModelRegistry
+from pickwise.sources.shelf import Shelf
 
 
 def with_odds(drafts: DataFrame, network: Network, both_sides: bool = False) -> DataFrame:
@@ -31,21 +30,29 @@ def with_odds(drafts: DataFrame, network: Network, both_sides: bool = False) ->
 
     ``both_sides`` also adds ``swapped_probability``, for the teams exchanged; the graph stack is run only once.
     """
-    scored = drafts.withColumn("_odds", _odds(Shelf(drafts.sparkSession, {_ONLY: network}), _ONLY, both_sides))
+    exact, num_heroes = _broadcast(drafts, network), network.architecture.num_heroes
+    score = F.arrow_udf(lambda batch: _odds(exact(), batch, both_sides), _odds_type(both_sides))
+    scored = drafts.withColumn("_odds", score(F.when(teams.is_scorable(F.col("draft"), num_heroes), F.col("draft"))))
     return scored.select(*drafts.columns, "_odds.*")
 
 
-def with_odds_of_all(drafts: DataFrame, shelves: Sequence[Shelf], both_sides: bool = False) -> DataFrame:
-    """Like ``with_odds``, with one row per draft and ``model_ref``."""
+def with_odds_of_all(drafts: DataFrame, shelf: Shelf, keep: Sequence[str] = (), both_sides: bool = False) -> DataFrame:
+    """Per valid draft and ``model_ref``: the columns to ``keep``, and those of ``with_odds``. It takes one pass."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for model_ref in shelf.architectures:
+                scored = batch.select(keep).append_column("model_ref", pa.repeat(model_ref, len(batch)))
+                yield scored.append_column("_odds", _odds(shelf[model_ref], batch["draft"], both_sides))
+
+    added = F.lit(None).cast("string").alias("model_ref"), F.lit(None).cast(_odds_type(both_sides)).alias("_odds")
+    scored = drafts.select(*keep, "draft").mapInArrow(score, drafts.select(*keep, *added).schema)
+    return scored.select(*keep, "model_ref", "_odds.*")
 
-    def score(shelf: Shelf) -> DataFrame:
-        models = (
-            F.struct(F.lit(ref).alias("model_ref"), _odds(shelf, ref, both_sides).alias("_odds"))
-            for ref in shelf.architectures
-        )
-        return drafts.select("*", F.inline(F.array(*models))).select(*drafts.columns, "model_ref", "_odds.*")
 
-    return reduce(DataFrame.unionByName, map(score, shelves))
+def output_histograms(scored: DataFrame, bins: int = BINS, low: float = 0, high: float = 1) -> DataFrame:
+    """Per ``model_ref`` and ``split``, the ``outputs`` in each of ``bins`` equal bins from ``low`` to ``high``."""
+    return histogram(scored, ["model_ref", "split"], bins, low, high).withColumnRenamed("predictions", "outputs")
 
 
 def match_scores(matches: DataFrame, network: Network) -> DataFrame:
@@ -57,7 +64,7 @@ def side_bias(drafts: DataFrame, registry: ModelRegistry, tolerance: float = 0.0
     """Per saved model: its mean odds as played and swapped, and the drafts whose two odds don't add up to 1."""
     played, swapped = F.col("win_probability"), F.col("swapped_probability")
     measured = (
-        with_odds_of_all(drafts, registry.shelves(), both_sides=True)
+        with_odds_of_all(drafts, registry.shelf(), both_sides=True)
         .groupBy("model_ref")
         .agg(
             F.count(played).alias("matches"),
@@ -101,18 +108,29 @@ def team_vectors(drafts: DataFrame, network: Network) -> DataFrame:
     return vectors.withColumn("side", F.lit(list(SIDES))[F.col("side")])
 
 
-def _odds(shelf: Shelf, model_ref: str, both_sides: bool) -> Column:
-    names = ["win_probability", "swapped_probability"] if both_sides else ["win_probability"]
+def _broadcast(rows: DataFrame, network: Network) -> Callable[[], Network]:
+    """A function that gives tasks the network in double precision."""
+    architecture, parameters = network.architecture, rows.sparkSession.sparkContext.broadcast(network.parameters)
+    return lambda: Network(architecture, parameters.value.astype(np.float64))
+
+
+def _odds_names(both_sides: bool) -> list[str]:
+    return ["win_probability", "swapped_probability"] if both_sides else ["win_probability"]
+
+
+def _odds_type(both_sides: bool) -> str:
+    return f"struct<{', '.join(f'{name} double' for name in _odds_names(both_sides))}>"
 
-    @F.arrow_udf(", ".join(f"{name} double" for name in names))
-    def score_drafts(drafts: pa.Array) -> pa.Array:
-        missing = drafts.is_null().to_numpy(zero_copy_only=False)
-        chances = np.zeros((len(drafts), len(names)))
-        chances[~missing] = odds(shelf[model_ref], draft_matrix(drafts), both_sides)
-        return pa.StructArray.from_arrays([pa.array(column, mask=missing) for column in chances.T], names)
 
-    draft = F.col("draft")
-    return score_drafts(F.when(teams.is_scorable(draft, shelf.architectures[model_ref].num_heroes), draft))
+def _odds(network: Network, drafts: pa.Array, both_sides: bool) -> pa.StructArray:
+    """The odds of each draft; they are null if it is, or if it has a hero that the network doesn't know."""
+    matrix, names = draft_matrix(drafts), _odds_names(both_sides)
+    is_known = ((matrix >= 0) & (matrix < network.architecture.num_heroes)).all(axis=1)
+    missing = drafts.is_null().to_numpy(zero_copy_only=False)
+    missing[~missing] = ~is_known
+    chances = np.zeros((len(drafts), len(names)))
+    chances[~missing] = odds(network, matrix[is_known], both_sides)
+    return pa.StructArray.from_arrays([pa.array(column, mask=missing) for column in chances.T], names)
 
 
 def _vectors(
@@ -123,10 +141,10 @@ def _vectors(
     names: Sequence[str],
 ) -> DataFrame:
     """Unfold the arrays of shape (parts, drafts, width) that ``compute`` returns into rows of match_id and ``part``."""
-    shelf = Shelf(drafts.sparkSession, {_ONLY: network})
+    in_double_precision = _broadcast(drafts, network)
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        exact = shelf[_ONLY]
+        exact = in_double_precision()
         for batch in batches:
             match_ids, matrix = batch["match_id"].to_numpy(), draft_matrix(batch["draft"])
             for start in range(0, len(matrix), CHUNK_DRAFTS):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.operators.audits import newest_copies
@@ -30,24 +30,21 @@ def load(table: BucketedTable, files: DataFrame) -> None:
 def merge(table: BucketedTable, feed: DataFrame) -> None:
     """Insert the feed's new matches, and update those it served later with other fields.
 
-    Only the buckets that the feed touches are rewritten, and they change in one step. Merging the same feed again, or
-    an older one, changes nothing.
+    Only the matches that the feed has served later than the table knew are written, all in one step. Merging the same
+    feed again, or an older one, writes no row.
     """
-    buckets = table.buckets_of(feed)
     fields = F.struct(*CORE_FIELDS)
-    stored = table.read(buckets).select("match_id", fields.alias("stored"), "action", "as_of")
+    stored = table.read_around(feed).select("match_id", fields.alias("stored"), "action", "as_of")
     served = current_matches(feed).select("match_id", fields.alias("served"), "fetched_at")
 
     inserted = F.col("as_of").isNull()
-    updated = (F.col("fetched_at") > F.col("as_of")) & ~F.col("served").eqNullSafe(F.col("stored"))
-
-    def field(name: str) -> Column:
-        return F.when(inserted | updated, F.col("served")[name]).otherwise(F.col("stored")[name]).alias(name)
-
-    merged = stored.join(served, "match_id", "full").select(
+    updated = ~F.col("served").eqNullSafe(F.col("stored"))
+    newer = served.join(stored, "match_id", "left").where(inserted | (F.col("fetched_at") > F.col("as_of")))
+    merged = newer.select(
         "match_id",
-        *map(field, CORE_FIELDS),
+        "served.*",
         F.when(inserted, "inserted").when(updated, "updated").otherwise(F.col("action")).alias("action"),
-        F.greatest("as_of", "fetched_at").alias("as_of"),
+        F.col("fetched_at").alias("as_of"),
+        inserted.alias("is_new"),
     )
-    table.replace(buckets, merged)
+    table.upsert(merged, is_new=F.col("is_new"))

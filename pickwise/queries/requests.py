@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.operators import requests
-from pickwise.sources.registry import ModelRegistry, Shelf
-from pickwise.sources.tables import read_table
+from pickwise.queries.scoring import MAIN_MODEL
+from pickwise.session import local_rows
+from pickwise.sources.datasets import read_examples
+from pickwise.sources.registry import ModelRegistry
+from pickwise.sources.shelf import Shelf
+from pickwise.sources.tables import read_table, table_path
 
 
 def resolve_hero_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +38,18 @@ def complete_drafts_greedily(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.greedy_completions(*_resolved(spark, data_dir), read_table(spark, data_dir, "heroes"))
 
 
+def backtest_pick_suggestions(spark: SparkSession, data_dir: str, model_ref: str = MAIN_MODEL) -> DataFrame:
+    """On held-out matches: do teams win more often when the hero they played stands high among the suggestions?"""
+    examples = read_examples(spark, table_path(data_dir, "dataset_lines"), splits=["test"])
+    shelf = ModelRegistry(spark, data_dir).shelf(local_rows(spark, [{"model_ref": model_ref}], "model_ref string"))
+    return requests.suggestion_backtest(examples, shelf, model_ref, read_table(spark, data_dir, "heroes"))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.distinct_requests(read_table(spark, data_dir, "draft_requests"))
 
 
-def _resolved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Shelf]]:
+def _resolved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Shelf]:
     """The requests with their names resolved, and the models to answer them with."""
-    shelves = ModelRegistry(spark, data_dir).shelves_for(read_table(spark, data_dir, "draft_requests"))
-    return requests.resolve(_requests(spark, data_dir), read_table(spark, data_dir, "heroes"), shelves), shelves
+    shelf = ModelRegistry(spark, data_dir).shelf(read_table(spark, data_dir, "draft_requests"))
+    return requests.resolve(_requests(spark, data_dir), read_table(spark, data_dir, "heroes"), shelf), shelf

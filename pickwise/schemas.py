@@ -26,6 +26,10 @@ def record_schema(*fields: str) -> str:
 TABLES = {
     "match_feed": f"{record_schema(*RECORD_FIELDS)}, fetched_at timestamp_ntz",
     "stored_files": "file_name string, payload string, written_at timestamp_ntz",
+    "arrivals": (
+        "file_name string, payload string, written_at timestamp_ntz, length bigint, version_no int, "
+        "was_readable boolean"
+    ),
     "dataset_lines": "file_name string, line_no bigint, line_text string",
     "parsed_listing": "match_id bigint, listed_at timestamp_ntz",
     "draft_requests": "request_id bigint, model_ref string, hero_names array<string>, requested_at timestamp_ntz",
@@ -43,6 +47,10 @@ TABLES = {
         "embedding_size int, graph_layers array<int>, dense_layers array<int>"
     ),
     "model_weights": "model_ref string, tensor_name string, dims array<int>, weights array<float>",
+    "model_versions": "model_ref string, run_id bigint, epoch_no int, val_loss double, config_json string",
+    "histogram_log": (
+        "model_ref string, split string, bin_no int, lower_edge double, upper_edge double, outputs bigint"
+    ),
     "linear_models": "model_ref string, weight_decay double, examples bigint, train_loss double, val_loss double",
     "hero_weights": "model_ref string, hero_id bigint, picks bigint, weight double",
     "dataset_manifests": (

@@ -1,8 +1,8 @@
 """Parquet tables that can be updated without a transactional table format.
 
-Rows are grouped into buckets by a range of one integer or date column. A change writes new folders for the buckets
-it touches and then switches one small pointer file, so readers see the table before or after it, never between.
-Nothing is overwritten or deleted.
+Rows are grouped into buckets by a range of one integer or date column. A change writes its own rows as new parts of
+their buckets and then switches one small pointer file, so readers see the table before or after it, never between.
+Rows that replace others lie in parts of their own, which readers lay over the rest. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -10,12 +10,14 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from pickwise.operators.ordering import latest
 from pickwise.session import local_rows
 from pickwise.sources.folders import Folder
 
@@ -24,29 +26,47 @@ POINTER_FILE = "_current.json"
 # Ranges wrap around after this many, which bounds the pointer file and every list of buckets.
 MAX_BUCKETS = 4096
 
-# A bucket that appends have given this many folders is gathered into one by the next change.
-MAX_FOLDERS = 16
+# Once a bucket has this many parts, the next change gathers the smaller half of them.
+MAX_PARTS = 16
+
+# A bucket is rewritten once its revisions have this many bytes and half the size of its other rows. That costs at most
+# three times what was written anyway.
+MIN_REWRITE_BYTES = 2**20
 
 # The most value ranges that a lookup hands to the scan.
 MAX_RANGES = 16
 
 # Match ids rise with time, so fresh matches fall into few buckets. This width suits up to about 10^12 ids; narrower
-# buckets make each change cheaper and the table's files more numerous.
+# buckets make each lookup cheaper and the table's files more numerous.
 MATCH_RANGE_BITS = 28
 
 
+class Part(NamedTuple):
+    """A folder of one bucket's rows: either of those with new keys, or of those that revise earlier ones."""
+
+    bucket: int
+    size: int
+    revises: bool
+    name: str
+
+
 class BucketedTable:
     """A table whose buckets each hold ``2 ** range_bits`` consecutive values of ``column``. It has one writer.
 
-    ``range_bits`` only applies to a new table; an existing one keeps the width it was created with.
+    A row is identified by ``column`` and any ``more_keys``. ``range_bits`` only applies to a new table; an existing one
+    keeps the width it was created with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, column: str, range_bits: int):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, column: str, range_bits: int, more_keys: Sequence[str] = ()
+    ):
         self.spark = spark
         self.folder = Folder.at(spark, path)
         self.schema = StructType.fromDDL(schema)
-        self.column = column
+        self.column, self.keys = column, [column, *more_keys]
         self.range_bits = self._pointer().get("range_bits", range_bits)
+        # A row with a new key has no revision number.
+        self._stored_schema = f"{schema}, _revision bigint, _is_gone boolean"
 
     def exists(self) -> bool:
         return bool(self._pointer())
@@ -59,14 +79,16 @@ class BucketedTable:
         return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The table as it is now, or only some of its buckets."""
-        folders = self._folders()
-        chosen = folders if buckets is None else buckets
-        paths = [(self.folder / name).uri for bucket in chosen for name in folders.get(bucket, [])]
-        if not paths:
-            # Unlike a scan of no files, this is known to be empty, so Spark drops the joins with it.
-            return local_rows(self.spark, [], self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        """The table as it is now, or only some of its buckets. Buckets without revisions are a plain scan."""
+        parts = self._parts(buckets)
+        revised = {part.bucket for part in parts if part.revises}
+        rows = self._scan([part for part in parts if part.bucket not in revised])
+        if revised:
+            revisions = self._scan([part for part in parts if part.revises])
+            earlier = self._scan([part for part in parts if part.bucket in revised and not part.revises])
+            newest = latest(revisions, self.keys, "_revision").where(~F.col("_is_gone"))
+            rows = rows.unionByName(earlier.join(revisions, self.keys, "left_anti")).unionByName(newest)
+        return rows.select(*self.schema.names)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Part of the table that has every row whose integer ``column`` occurs in ``rows``.
@@ -74,7 +96,7 @@ class BucketedTable:
         Only their buckets are opened, and files are sorted by the column, so the scan skips the row groups outside
         their ranges. Looking up ids above all stored ones reads nothing but footers.
         """
-        if not self._folders():
+        if not self._parts():
             return self.read([])
         extremes = F.min(self.column).alias("low"), F.max(self.column).alias("high")
         spans = rows.groupBy(self._bucket().alias("bucket")).agg(*extremes).collect()
@@ -82,30 +104,40 @@ class BucketedTable:
         ranges = [f"{self.column} BETWEEN {group[0].low} AND {max(span.high for span in group)}" for group in groups]
         return self.read([span.bucket for span in spans]).where(" OR ".join(ranges) or "false")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys the table has never had."""
+        self.replace([], rows)
+
+    def upsert(self, rows: DataFrame, is_new: Column | bool = False, is_gone: Column | bool = False) -> None:
+        """Let each row take the place of the one with its key or, if it ``is_gone``, remove that. No others are written.
+
+        A caller that knows that a key ``is_new`` spares readers some work by saying so.
+        """
+        revision = F.when(~F.lit(is_new), F.lit(self._pointer().get("changes", 0)).cast("bigint"))
+        self.commit([], rows.select(*self.schema.names, revision.alias("_revision"), F.lit(is_gone).alias("_is_gone")))
+
     def replace(self, buckets: Sequence[int], rows: DataFrame, chunk_no: int | None = None) -> None:
         """In one step, drop what ``buckets`` hold and add ``rows``."""
-        folders = {bucket: names for bucket, names in self._folders().items() if bucket not in buckets}
-        rows = rows.select(*self.schema.names)
-        if crowded := [bucket for bucket, names in folders.items() if len(names) >= MAX_FOLDERS]:
-            rows = rows.unionByName(self.read(crowded))
-            folders = {bucket: names for bucket, names in folders.items() if bucket not in crowded}
+        self.commit(buckets, rows.select(*self.schema.names), chunk_no)
 
-        change, placed = uuid.uuid4().hex, rows.withColumn("bucket", self._bucket())
-        # Rebalancing gathers a small bucket into one file and splits a large one over many tasks.
-        ordered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.column)
-        ordered.write.partitionBy("bucket").parquet((self.folder / change).uri)
-        for name in self._written(change):
-            folders.setdefault(int(name.rpartition("=")[2]), []).append(name)
-        self.folder.write_json(POINTER_FILE, {"range_bits": self.range_bits, "chunk_no": chunk_no, "folders": folders})
+    def commit(self, dropped_buckets: Sequence[int], rows: DataFrame, chunk_no: int | None = None) -> None:
+        """Write a change, along with any tidying that is due, and switch the pointer."""
+        kept, gathered, rewritten = _tidied(sorted(set(self._parts()) - set(self._parts(dropped_buckets))))
+        for more in (self._scan(gathered), self.read(rewritten)):
+            rows = rows.unionByName(more, allowMissingColumns=True)
 
-    def append(self, rows: DataFrame) -> None:
-        self.replace([], rows)
+        change, place = uuid.uuid4().hex, {"bucket": self._bucket(), "revises": F.col("_revision").isNotNull()}
+        # Rebalancing gathers a small bucket into one file and splits a large one over many tasks.
+        ordered = rows.withColumns(place).hint("rebalance", "bucket").sortWithinPartitions(*place, self.column)
+        ordered.write.partitionBy(*place).parquet((self.folder / change).uri)
+        pointer = {"range_bits": self.range_bits, "chunk_no": chunk_no, "parts": kept + self._written(change)}
+        self.folder.write_json(POINTER_FILE, pointer | {"changes": self._pointer().get("changes", 0) + 1})
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire while no change is being written."""
-        used = {name for names in self._folders().values() for name in names}
         changes = [entry.base_name for entry in self.folder.entries() if not entry.is_file]
-        return [(self.folder / name).uri for change in changes for name in self._written(change) if name not in used]
+        unused = {part for change in changes for part in self._written(change)} - set(self._parts())
+        return [(self.folder / part.name).uri for part in sorted(unused)]
 
     def _bucket(self) -> Column:
         is_date = self.schema[self.column].dataType == DateType()
@@ -115,9 +147,36 @@ class BucketedTable:
     def _pointer(self) -> dict:
         return self.folder.read_json(POINTER_FILE) or {}
 
-    def _folders(self) -> dict[int, list[str]]:
-        return {int(bucket): names for bucket, names in self._pointer().get("folders", {}).items()}
+    def _parts(self, buckets: Sequence[int] | None = None) -> list[Part]:
+        parts, wanted = map(Part._make, self._pointer().get("parts", [])), set(buckets or ())
+        return [part for part in parts if buckets is None or part.bucket in wanted]
 
-    def _written(self, change: str) -> list[str]:
-        names = (entry.base_name for entry in (self.folder / change).entries())
-        return [f"{change}/{name}" for name in names if name.startswith("bucket=")]
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            # Unlike a scan of no files, this is known to be empty, so Spark drops the joins with it.
+            return local_rows(self.spark, [], self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(*((self.folder / part.name).uri for part in parts))
+
+    def _written(self, change: str) -> list[Part]:
+        def part(bucket: str, kind: str) -> Part:
+            name = f"{change}/{bucket}/{kind}"
+            size = sum(file.size for file in (self.folder / name).entries())
+            return Part(int(bucket.removeprefix("bucket=")), size, kind == "revises=true", name)
+
+        root = self.folder / change
+        buckets = [entry.base_name for entry in root.entries() if entry.base_name.startswith("bucket=")]
+        return [part(bucket, kind.base_name) for bucket in buckets for kind in (root / bucket).entries()]
+
+
+def _tidied(parts: Sequence[Part]) -> tuple[list[Part], list[Part], list[int]]:
+    """Of sorted parts: those that stay, small ones to copy into fewer files, and the buckets to rewrite."""
+    kept, gathered, rewritten = [], [], []
+    for bucket, (*own,) in groupby(parts, key=lambda part: part.bucket):
+        revised_size = sum(part.size for part in own if part.revises)
+        if revised_size >= max(MIN_REWRITE_BYTES, sum(part.size for part in own) / 3):
+            rewritten.append(bucket)
+        else:
+            small = len(own) // 2 + 1 if len(own) >= MAX_PARTS else 0
+            gathered += own[:small]
+            kept += own[small:]
+    return kept, gathered, rewritten

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote
@@ -54,6 +55,10 @@ class Folder:
         system, root = self._location
         return system.get_file_info(fs.FileSelector(root, allow_not_found=True))
 
+    def describe(self, names: Sequence[str]) -> list[fs.FileInfo]:
+        system, root = self._location
+        return system.get_file_info([f"{root}/{name}" for name in names])
+
     def exists(self) -> bool:
         system, root = self._location
         return system.get_file_info(root).type == fs.FileType.Directory
@@ -89,6 +94,11 @@ class Folder:
         if staged:
             system.move(staged, target)
 
+    def remove(self, name: str) -> None:
+        """Take back a file that the caller has just written."""
+        system, root = self._location
+        system.delete_file(f"{root}/{name}")
+
     def read_json(self, name: str) -> dict | None:
         content = self.read(name)
         return None if content is None else json.loads(content)
@@ -96,6 +106,11 @@ class Folder:
     def write_json(self, name: str, document: dict) -> None:
         self.write(name, json.dumps(document).encode())
 
+    def read_parquet(self) -> pa.Table:
+        """The rows of all Parquet files directly inside."""
+        names = [entry.base_name for entry in self.entries() if entry.extension == "parquet"]
+        return pa.concat_tables(pq.ParquetFile(pa.BufferReader(self.read(name))).read() for name in names)
+
     def write_parquet(self, name: str, table: pa.Table) -> None:
         buffer = pa.BufferOutputStream()
         pq.write_table(table, buffer)

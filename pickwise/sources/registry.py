@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Mapping
 from dataclasses import asdict
 from functools import cached_property
 
@@ -14,31 +15,17 @@ from pickwise.game import NUM_HEROES
 from pickwise.model.linear import LinearModel
 from pickwise.model.network import Architecture, Network
 from pickwise.sources.folders import Folder
-from pickwise.sources.tables import put_rows, read_table
-
-# What one broadcast may hold: 128 MB of weights, and no more models than fit side by side in a plan.
-SHELF_PARAMETERS = 32_000_000
-SHELF_MODELS = 32
-
-
-class Shelf:
-    """Networks that were broadcast together. Indexing by model_ref gives one in double precision, in tasks too."""
-
-    def __init__(self, spark: SparkSession, networks: Mapping[str, Network]):
-        self.architectures = {ref: network.architecture for ref, network in networks.items()}
-        self._parameters = spark.sparkContext.broadcast({ref: network.parameters for ref, network in networks.items()})
-
-    def __getitem__(self, model_ref: str) -> Network:
-        return Network(self.architectures[model_ref], self._parameters.value[model_ref].astype(np.float64))
+from pickwise.sources.shelf import Shelf, assemble, tensors_of
+from pickwise.sources.tables import put_rows, read_table, table_path
+from pickwise.sources.versions import claim_version
 
 
 class ModelRegistry:
     """The models saved in a folder."""
 
-    def __init__(self, spark: SparkSession, path: str, shelf_parameters: int = SHELF_PARAMETERS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self.shelf_parameters = shelf_parameters
 
     @cached_property
     def folder(self) -> Folder:
@@ -47,27 +34,47 @@ class ModelRegistry:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path, name)
 
+    def has_table(self, name: str) -> bool:
+        return Folder(table_path(self.folder.uri, name)).exists()
+
     def load(self, model_ref: str) -> Network:
         """Build a saved network from its settings and tensors, checking that they fit each other."""
-        settings = self._settings([model_ref])
+        is_wanted = F.col("model_ref") == model_ref
+        settings = _settings(self.table("saved_models").where(is_wanted))
         if not settings:
             raise KeyError(f"{self.path} has no model {model_ref!r}")
-        return self._networks(settings)[model_ref]
+        tensors = tensors_of(self.table("model_weights").where(is_wanted).toArrow())
+        architecture = Architecture(**settings[model_ref], num_heroes=len(tensors.get("embedding", ())))
+        return assemble(model_ref, architecture, tensors, np.float32)
+
+    def shelf(self, requests: DataFrame | None = None) -> Shelf:
+        """All networks saved by now, or just those that ``requests`` name in their ``model_ref``."""
+        saved = self.table("saved_models")
+        if requests is not None:
+            saved = saved.join(requests.select("model_ref").distinct(), "model_ref")
+        return Shelf(_settings(saved), self.table("model_weights"))
 
-    def shelves(self, model_refs: Sequence[str] | None = None) -> list[Shelf]:
-        """The named networks, or all, broadcast in groups of bounded size. A job makes one pass per shelf."""
-        return self._shelve(self._settings(model_refs))
+    def copy_from(self, other: ModelRegistry) -> None:
+        """Start this registry with the networks of another."""
+        for table in ("model_weights", "saved_models"):
+            other.table(table).write.parquet(table_path(self.path, table))
 
-    def shelves_for(self, requests: DataFrame) -> list[Shelf]:
-        """Shelves with every saved network that a request names in its ``model_ref``.
+    def publish(self, name: str, network: Network, origin: Mapping) -> str:
+        """Save a checkpoint as ``name``:vN, the next version of that name, and return this reference.
 
-        Sweeps leave thousands of models that nobody asks for, so a large registry is first narrowed to those named.
+        ``origin`` is its row of ``model_versions``. Publishing the same run and epoch again gives the same version.
         """
-        settings = self._settings(None)
-        if len(settings) > SHELF_MODELS:
-            named = requests.select("model_ref").distinct().join(self.table("saved_models"), "model_ref", "left_semi")
-            settings = self._settings([ref for (ref,) in named.collect()])
-        return self._shelve(settings)
+        if not re.fullmatch(r"[\w-]+", name):
+            raise ValueError(f"a model's name may hold letters, digits, _ and -, got {name!r}")
+        greatest = 0
+        if self.has_table("saved_models"):
+            number = F.regexp_extract("model_ref", rf"\A{name}:v([0-9]+)\z", 1).try_cast("bigint")
+            greatest = self.table("saved_models").agg(F.zeroifnull(F.max(number))).first()[0]
+        owner = f"{origin['run_id']}_{origin['epoch_no']}"
+        model_ref = f"{name}:v{claim_version(self.folder / f'versions/{name}', owner, greatest)}"
+        put_rows(self.folder, "model_versions", model_ref, [{"model_ref": model_ref, **origin}])
+        self.export(model_ref, network)
+        return model_ref
 
     def export(self, model_ref: str, network: Network) -> None:
         """Save a network in single precision. Its settings come last, so a listed model always has its tensors."""
@@ -104,37 +111,6 @@ class ModelRegistry:
             weights[hero["hero_id"]], picks[hero["hero_id"]] = hero["weight"], hero["picks"]
         return LinearModel(weights, picks, **summary.asDict())
 
-    def _settings(self, model_refs: Sequence[str] | None) -> dict[str, dict]:
-        saved = self.table("saved_models")
-        if model_refs is not None:
-            saved = saved.where(F.col("model_ref").isin(list(model_refs)))
-        return {settings.pop("model_ref"): settings for settings in (row.asDict() for row in saved.collect())}
-
-    def _shelve(self, settings: Mapping[str, dict]) -> list[Shelf]:
-        groups, load = [{}], 0
-        for ref, values in settings.items():
-            size = Architecture(**values).size
-            if groups[-1] and (load + size > self.shelf_parameters or len(groups[-1]) == SHELF_MODELS):
-                groups.append({})
-                load = 0
-            groups[-1][ref] = values
-            load += size
-        return [Shelf(self.spark, self._networks(group)) for group in groups]
-
-    def _networks(self, settings: Mapping[str, dict]) -> dict[str, Network]:
-        tensors = self._tensors(list(settings))
-        networks = {}
-        for ref, values in settings.items():
-            architecture = Architecture(**values, num_heroes=len(tensors[ref].get("embedding", ())))
-            if {name: tensor.shape for name, tensor in tensors[ref].items()} != architecture.shapes:
-                raise ValueError(f"the tensors of {ref!r} don't fit its settings")
-            parameters = np.concatenate([tensors[ref][name].ravel() for name in architecture.shapes])
-            networks[ref] = Network(architecture, parameters)
-        return networks
-
-    def _tensors(self, refs: Sequence[str]) -> dict[str, dict[str, np.ndarray]]:
-        rows = self.table("model_weights").where(F.col("model_ref").isin(refs)).toArrow()
-        tensors = {ref: {} for ref in refs}
-        for row, weights in zip(rows.drop_columns("weights").to_pylist(), rows["weights"]):
-            tensors[row["model_ref"]][row["tensor_name"]] = weights.values.to_numpy().reshape(row["dims"])
-        return tensors
+
+def _settings(saved: DataFrame) -> dict[str, dict]:
+    return {settings.pop("model_ref"): settings for settings in (row.asDict() for row in saved.collect())}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,20 +16,18 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
 
 
-def newer_rows(table: BucketedTable, chunk: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def newer_rows(table: BucketedTable, chunk: DataFrame, version: str) -> DataFrame:
     """The chunk's rows that would change the table, each with the stored row it ``replaces``, or null for a new key.
 
     Only the chunk's id ranges are read, and they aren't shuffled if the chunk is small enough for Spark to broadcast.
     A chunk that is in the table already gives no rows.
     """
-    arrived = latest(chunk.select(*table.schema.names), keys, version)
-    stored = table.read_around(chunk).join(arrived, list(keys), "left_semi")
-    paired = arrived.join(stored.select(*keys, F.struct("*").alias("replaces")), list(keys), "left")
+    arrived = latest(chunk.select(*table.schema.names), table.keys, version)
+    stored = table.read_around(chunk).join(arrived, table.keys, "left_semi")
+    paired = arrived.join(stored.select(*table.keys, F.struct("*").alias("replaces")), table.keys, "left")
     return paired.where(F.col("replaces").isNull() | (F.col(version) > F.col("replaces")[version]))
 
 
-def upsert(table: BucketedTable, newer: DataFrame, keys: Sequence[str]) -> None:
-    """Put ``newer_rows`` into the table. New keys are appended; only buckets with a replaced row are rewritten."""
-    revised = table.buckets_of(newer.where(F.col("replaces").isNotNull()))
-    standing = table.read(revised).join(newer, list(keys), "left_anti")
-    table.replace(revised, standing.unionByName(newer.select(*standing.columns)))
+def upsert(table: BucketedTable, newer: DataFrame) -> None:
+    """Put ``newer_rows`` into the table. No row that stays as it is gets written again."""
+    table.upsert(newer, is_new=F.col("replaces").isNull())

@@ -15,7 +15,6 @@ from pickwise.session import cached
 from pickwise.sources.bucketed import MATCH_RANGE_BITS, BucketedTable
 from pickwise.streaming.chunks import newer_rows, start, upsert
 
-_KEYS = ("match_id",)
 _COUNTED_FIELDS = ("radiant_team", "dire_team", "radiant_win", "start_time")
 
 
@@ -31,8 +30,7 @@ def ingest(
     table = match_table(feed.sparkSession, output, range_bits)
 
     def merge(chunk: DataFrame, _: int) -> None:
-        with cached(newer_rows(table, chunk, _KEYS, "fetched_at")) as newer:
-            upsert(table, newer, _KEYS)
+        upsert(table, newer_rows(table, chunk, "fetched_at"))
 
     return start(feed.writeStream.foreachBatch(merge), output, interval)
 
@@ -40,7 +38,7 @@ def ingest(
 def hero_day_table(spark: SparkSession, output: str) -> BucketedTable:
     """The table that ``count_hero_days`` maintains, in buckets of 64 days."""
     schema = "match_day date, hero_id bigint, picks bigint, wins bigint"
-    return BucketedTable(spark, f"{output}/hero_days", schema, "match_day", range_bits=6)
+    return BucketedTable(spark, f"{output}/hero_days", schema, "match_day", range_bits=6, more_keys=["hero_id"])
 
 
 def count_hero_days(
@@ -57,10 +55,10 @@ def count_hero_days(
     counted = BucketedTable(spark, f"{output}/counted_matches", schema, "match_id", range_bits)
 
     def merge(chunk: DataFrame, chunk_no: int) -> None:
-        with cached(newer_rows(counted, chunk, _KEYS, "fetched_at")) as newer:
+        with cached(newer_rows(counted, chunk, "fetched_at")) as newer:
             if not counts.has_chunk(chunk_no):
                 _add_to_counts(counts, newer, chunk_no)
-            upsert(counted, newer, _KEYS)
+            upsert(counted, newer)
 
     return start(feed.writeStream.foreachBatch(merge), output, interval)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.operators.requests import distinct_requests, resolve, score
-from pickwise.session import cached
+from pickwise.session import materialize
 from pickwise.sources.bucketed import BucketedTable
 from pickwise.sources.registry import ModelRegistry
 from pickwise.streaming.chunks import start
@@ -30,20 +30,20 @@ def answer_requests(
 ) -> StreamingQuery:
     """Append each request once, however often it is delivered: to the answers, or with its status to the rejects.
 
-    Requests are answered by the models that were saved when the query started. Earlier deliveries are looked up only
-    in the id ranges that the chunk covers.
+    Each chunk is answered by the models saved by then. If a rejected request comes again and can now be answered, its
+    reject is withdrawn first, so no request is ever in both tables. Earlier deliveries are looked up only in the id
+    ranges that the chunk covers.
     """
     spark = deliveries.sparkSession
     answers, rejects = answer_table(spark, output), reject_table(spark, output)
-    shelves = registry.shelves()
 
     def answer(chunk: DataFrame, _: int) -> None:
-        def unseen(requests: DataFrame, table: BucketedTable) -> DataFrame:
-            return requests.join(table.read_around(chunk), "request_id", "left_anti")
-
-        is_good = F.col("status") == "ok"
-        with cached(resolve(distinct_requests(chunk), heroes, shelves)) as resolved:
-            answers.append(score(unseen(resolved.where(is_good), answers), shelves))
-            rejects.append(unseen(resolved.where(~is_good), rejects))
+        shelf, is_good = registry.shelf(chunk), F.col("status") == "ok"
+        unanswered = distinct_requests(chunk).join(answers.read_around(chunk), "request_id", "left_anti")
+        rejected = rejects.read_around(chunk).select("request_id", F.col("status").alias("earlier_status"))
+        resolved = materialize(resolve(unanswered, heroes, shelf).join(rejected, "request_id", "left"), "requests")
+        changes = resolved.where(is_good == F.col("earlier_status").isNotNull())
+        rejects.upsert(changes, is_gone=is_good)
+        answers.append(score(resolved.where(is_good), shelf))
 
     return start(deliveries.writeStream.foreachBatch(answer), output, interval)

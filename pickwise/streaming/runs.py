@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.model.settings import Stopping
 from pickwise.operators.joins import join_summary
 from pickwise.operators.runs import stop_verdicts
 from pickwise.schemas import TABLES
-from pickwise.session import cached
 from pickwise.sources.bucketed import BucketedTable
 from pickwise.streaming.chunks import newer_rows, start, upsert
 
-_KEYS = ("run_id", "epoch_no")
-_RUN_RANGE_BITS = 20
+# A run logs many rows, so a bucket holds few consecutive runs.
+_RUN_RANGE_BITS = 7
 
 
 def verdict_table(spark: SparkSession, output: str, range_bits: int = _RUN_RANGE_BITS) -> BucketedTable:
@@ -36,15 +36,13 @@ def track_verdicts(
     assessed afresh. Both steps can be repeated without harm.
     """
     spark = metrics.sparkSession
-    epochs = BucketedTable(spark, f"{output}/epochs", TABLES["run_metrics"], "run_id", range_bits)
+    epochs = BucketedTable(spark, f"{output}/epochs", TABLES["run_metrics"], "run_id", range_bits, ["epoch_no"])
     verdicts = verdict_table(spark, output, epochs.range_bits)
 
     def revise(chunk: DataFrame, _: int) -> None:
-        buckets, mentioned = epochs.buckets_of(chunk), chunk.select("run_id").distinct()
-        with cached(newer_rows(epochs, chunk, _KEYS, "logged_at")) as newer:
-            upsert(epochs, newer, _KEYS)
-        standing = verdicts.read(buckets).join(mentioned, "run_id", "left_anti")
-        revised = stop_verdicts(join_summary(epochs.read(buckets), mentioned, ["run_id"]), patience)
-        verdicts.replace(buckets, standing.unionByName(revised.select(*standing.columns)))
+        upsert(epochs, newer_rows(epochs, chunk, "logged_at"))
+        mentioned = chunk.select("run_id").distinct()
+        revised = stop_verdicts(join_summary(epochs.read_around(chunk), mentioned, ["run_id"]), patience)
+        verdicts.upsert(mentioned.join(revised, "run_id", "left"), is_gone=F.col("checks").isNull())
 
     return start(metrics.writeStream.foreachBatch(revise), output, interval)

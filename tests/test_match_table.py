@@ -21,12 +21,14 @@ def ranks(table):
     return sorted(tuples(table.read().select("match_id", "avg_rank_tier", "action")))
 
 
-def test_merging_twice_changes_nothing_more(table):
+def test_merging_twice_changes_nothing_more(table, tmp_path):
     feed = [served(1, 11, avg_rank_tier=None), served(2, 10, avg_rank_tier=5), served(3, 11), served(4, 0)]
     expected = [(1, None, "updated"), (2, 70, "kept"), (3, 70, "kept"), (4, 70, "inserted"), (100, 70, "kept")]
-    for _ in range(2):
-        merge(table, *feed)
-        assert ranks(table) == expected
+    merge(table, *feed)
+    files = set(tmp_path.rglob("*.parquet"))
+    assert ranks(table) == expected
+    merge(table, *feed)
+    assert ranks(table) == expected and set(tmp_path.rglob("*.parquet")) == files
 
 
 def test_an_older_version_never_undoes_a_confirmed_one(table):
@@ -45,12 +47,12 @@ def test_a_stop_during_the_merge_leaves_the_old_table(table, monkeypatch):
     assert ranks(table) == sorted([*before, (4, 70, "inserted")])
 
 
-def test_only_touched_buckets_are_rewritten(spark, table, tmp_path):
-    untouched = table.read([100 >> 4]).inputFiles()
+def test_a_merge_rewrites_no_file(spark, table, tmp_path):
+    before, untouched = table.read().inputFiles(), table.read([100 >> 4]).inputFiles()
     reopened = match_table.open_table(spark, tmp_path)
-    merge(reopened, served(4))
+    merge(reopened, served(4), served(1, 11, avg_rank_tier=5))
     assert reopened.read([100 >> 4]).inputFiles() == untouched
-    assert [path.rpartition("/")[2] for path in reopened.superseded()] == ["bucket=0"]
+    assert set(before) < set(reopened.read().inputFiles()) and reopened.superseded() == []
 
 
 def test_a_table_is_loaded_only_once(spark, table):

@@ -1,7 +1,10 @@
 """The answers to named drafts against trying every hero by hand."""
 
 import json
+import pickle
+from collections import defaultdict
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,7 +16,7 @@ from pickwise.sources.heroes import read_heroes
 from pickwise.sources.registry import ModelRegistry
 from pickwise.sources.tables import read_table
 from tests import by_hand
-from tests.helpers import assert_same_rows, table_rows, tuples, write_tables
+from tests.helpers import assert_same_rows, record, table_rows, tuples, write_tables
 
 
 class HandScorer:
@@ -60,7 +63,7 @@ def scorer(request):
     return HandScorer(request.getfixturevalue(request.param))
 
 
-def test_score_named_drafts(spark, scorer):
+def test_score_named_drafts(spark, scorer, monkeypatch):
     expected = []
     for request_id, request in scorer.requests.items():
         status = scorer.status(request)
@@ -68,12 +71,31 @@ def test_score_named_drafts(spark, scorer):
         expected.append((request_id, status, draft, draft and scorer.chance(request["model_ref"], draft)))
     assert_same_rows(tuples(requests.score_named_drafts(spark, scorer.folder)), expected)
 
-    deliveries, heroes = (read_table(spark, scorer.folder, name) for name in ("draft_requests", "heroes"))
-    one_model_per_shelf = ModelRegistry(spark, scorer.folder, shelf_parameters=1).shelves()
-    resolved = operators.resolve(operators.distinct_requests(deliveries), heroes, one_model_per_shelf)
-    scored = operators.score(resolved, one_model_per_shelf)
-    assert len(one_model_per_shelf) == 4
-    assert_same_rows(tuples(scored.select("request_id", "status", "hero_ids", "win_probability")), expected)
+    monkeypatch.setattr("pickwise.sources.shelf.HELD_MODELS", 1)
+    assert_same_rows(tuples(requests.score_named_drafts(spark, scorer.folder)), expected)
+
+
+def test_backtest_pick_suggestions(spark, tiny_dir, empty_dir, tmp_path):
+    scorer = HandScorer(tiny_dir)
+    unlisted = min(set(range(1, 139)) - set(scorer.listed))
+    drafts = [scorer.listed[start : start + 10] for start in (0, 0, 30)]
+    drafts += [[*drafts[0][:4], 0, *drafts[0][5:9], drafts[0][0]], [*drafts[2][:9], unlisted]]
+    matches = [
+        record(1, radiant_win=number % 2 == 0, radiant_team=str(draft[:5])[1:-1], dire_team=str(draft[5:])[1:-1])
+        for number, draft in enumerate(drafts)
+    ]
+    lines = [{"file_name": "test.txt", "line_no": n, "line_text": json.dumps(match)} for n, match in enumerate(matches)]
+    cases = defaultdict(list)
+    for (draft, match), slot in product(zip(drafts, matches), (4, 9)):
+        ranking = scorer.best_picks("model:v1", [*draft[:slot], None, *draft[slot + 1 :]], slot)
+        for place, (hero, chance) in enumerate(ranking, 1):
+            if hero == draft[slot]:
+                cases[place].append((match["radiant_win"] == (slot == 4), chance, ranking[0][1]))
+    expected = [(place, len(own), sum(won for won, *_ in own), *np.mean(own, axis=0)[1:]) for place, own in cases.items()]
+    folder = write_tables(tmp_path, {"dataset_lines": lines}, others_from=tiny_dir)
+    assert sum(map(len, cases.values())) == 7
+    assert_same_rows(tuples(requests.backtest_pick_suggestions(spark, folder)), expected)
+    assert tuples(requests.backtest_pick_suggestions(spark, empty_dir)) == []
 
 
 def test_pick_contributions(spark, scorer):
@@ -149,7 +171,9 @@ def test_the_served_hero_list_reads_as_the_heroes_table(spark, tmp_path):
     assert tuples(heroes) == [(3, "river_warden", "River Warden", None, ["Support"])]
 
 
-def test_a_large_registry_loads_only_the_models_that_are_asked_for(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr("pickwise.sources.registry.SHELF_MODELS", 1)
+def test_only_the_models_asked_for_are_shelved_and_no_weights_reach_the_application(spark, tiny_dir):
     asked = spark.createDataFrame([("model:v2",), ("model:v2",), ("unsaved",), (None,)], "model_ref string")
-    assert [list(shelf.architectures) for shelf in ModelRegistry(spark, tiny_dir).shelves_for(asked)] == [["model:v2"]]
+    registry = ModelRegistry(spark, tiny_dir)
+    shelf = registry.shelf(asked)
+    assert list(shelf.architectures) == ["model:v2"] and len(pickle.dumps(shelf)) < 1000
+    assert np.array_equal(shelf["model:v2"].parameters, registry.load("model:v2").parameters)
