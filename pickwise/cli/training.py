@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.cli.options import AddCommand, Options, add_fields, read_feed, read_fields
 from pickwise.functions import filters
+from pickwise.functions.splits import SPLITS
 from pickwise.model.search import METHODS
 from pickwise.model.settings import FULL_GRID, Grid, RunSettings, Stopping
 from pickwise.operators import matches
-from pickwise.plans import refresh, train, train_linear
+from pickwise.plans import backtest, refresh, train, train_linear
 from pickwise.plans.sweep import Sweep
 from pickwise.sources.datasets import read_examples
 from pickwise.sources.registry import ModelRegistry
@@ -19,16 +21,20 @@ from pickwise.sources.registry import ModelRegistry
 
 def add_commands(command: AddCommand) -> None:
     training = command("train", _train, "dataset", "models")
-    training.add_argument("--run-id", type=int, help="an id for the run; a stopped run with this id goes on")
     training.add_argument("--log-outputs", action="store_true", help="record every check's predictions")
     training.add_argument("--log-embeddings", action="store_true", help="record the hero vectors at every check")
+    training.add_argument("--log-histograms", nargs="+", choices=SPLITS, default=(), help="splits to histogram")
     training.add_argument("--run-name", help="a name to record with the run's settings")
     tuning = command("finetune", _finetune, "feed", "models")
     tuning.add_argument("--model-ref", required=True, help="the saved model to start from")
     for sub, patch in ((training, filters.TRAINING_PATCH), (tuning, filters.NEWEST_PATCH)):
         sub.add_argument("--patch", choices=filters.PATCHES, default=patch)
         sub.add_argument("--minimum-rank", type=int, default=filters.TRAINING_RANK)
-    for sub in (training, tuning, command("refresh", _refresh, "feed", "output", gives_rows=True)):
+        sub.add_argument("--run-id", type=int, help="an id for the run; a stopped run with this id goes on")
+        sub.add_argument("--publish-as", metavar="NAME", help="export the checkpoints as the next versions, NAME:vN")
+    replaying = command("backtest", _backtest, "feed", "models", gives_rows=True)
+    replaying.add_argument("run_dates", type=date.fromisoformat, nargs="+", metavar="YYYY-MM-DD")
+    for sub in (training, tuning, replaying, command("refresh", _refresh, "feed", "output", gives_rows=True)):
         add_fields(sub, train.FINETUNE_SETTINGS if sub is tuning else RunSettings())
         add_fields(sub, Stopping())
 
@@ -64,6 +70,8 @@ def _train(spark: SparkSession, options: Options) -> dict:
         log_outputs=options.log_outputs,
         log_embeddings=options.log_embeddings,
         name=options.run_name,
+        histogram_splits=options.log_histograms,
+        publish_as=options.publish_as,
     )
     return _trained(trained.run)
 
@@ -71,10 +79,25 @@ def _train(spark: SparkSession, options: Options) -> dict:
 def _finetune(spark: SparkSession, options: Options) -> dict:
     """Train a saved network further on one patch of the feed."""
     registry = ModelRegistry(spark, options.models)
-    match_filter = filters.training_filter(options.minimum_rank, options.patch)
-    examples = matches.feed_examples(read_feed(spark, options), match_filter)
+    trained = train.finetune(
+        registry,
+        registry.load(options.model_ref),
+        matches.feed_examples(read_feed(spark, options), filters.valid_draft()),
+        options.feed,
+        read_fields(options, RunSettings),
+        read_fields(options, Stopping),
+        filters.training_filter(options.minimum_rank, options.patch),
+        options.run_id,
+        options.publish_as,
+    )
+    return _trained(trained.run)
+
+
+def _backtest(spark: SparkSession, options: Options) -> DataFrame:
+    """Train on the feed as it stood at each date, and judge each model on the matches played next."""
+    registry, feed = ModelRegistry(spark, options.models), read_feed(spark, options)
     rules = read_fields(options, RunSettings), read_fields(options, Stopping)
-    return _trained(train.finetune(registry, registry.load(options.model_ref), examples, options.feed, *rules).run)
+    return backtest.backtest_training(registry, feed, options.feed, options.run_dates, *rules)
 
 
 def _refresh(spark: SparkSession, options: Options) -> DataFrame:

@@ -12,12 +12,18 @@ from pickwise.model.network import Architecture
 
 @dataclass(frozen=True)
 class RunSettings(Architecture):
-    """A network's architecture, and how it is trained."""
+    """A network's architecture, and how it is trained.
+
+    Examples are dealt into shards of about ``shard_examples``. Up to ``parallel_shards`` of them are learnt from side
+    by side, each with exactly this batch size and learning rate, before the results are averaged.
+    """
 
     batch_size: int = 512
     learning_rate: float = 1e-4
     weight_decay: float = 1e-5
     seed: int = 1
+    shard_examples: int = 4096
+    parallel_shards: int = 256
 
     @property
     def architecture(self) -> Architecture:
@@ -25,7 +31,8 @@ class RunSettings(Architecture):
 
     def as_config(self, dataset: str) -> dict:
         """The settings under the dotted keys of a recorded run."""
-        return {CONFIG_KEYS[name].key: value for name, value in {"artifact_id": dataset, **asdict(self)}.items()}
+        keys = CONFIG_KEYS | SHARDING_KEYS
+        return {keys[name].key: value for name, value in {"artifact_id": dataset, **asdict(self)}.items()}
 
 
 class ConfigKey(NamedTuple):
@@ -49,6 +56,12 @@ CONFIG_KEYS = {
     "opponent_connections": ConfigKey("model.team_convolution.opponent_connections", "boolean"),
 }
 
+# Recorded too, but shared by all trials of a sweep and so left out of the reports on runs.
+SHARDING_KEYS = {
+    "shard_examples": ConfigKey("data.shard_examples", "int"),
+    "parallel_shards": ConfigKey("data.parallel_shards", "int"),
+}
+
 
 @dataclass(frozen=True)
 class Stopping:

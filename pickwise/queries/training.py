@@ -6,15 +6,20 @@ of the caller's choice instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions import filters
-from pickwise.model.settings import FULL_GRID, Grid
-from pickwise.operators import embeddings, predictions
+from pickwise.model.settings import FULL_GRID, Grid, RunSettings
+from pickwise.operators import embeddings, predictions, requests
 from pickwise.operators.matches import feed_examples
-from pickwise.operators.scoring import with_odds
+from pickwise.operators.runs import with_settings
+from pickwise.operators.scoring import with_odds, with_odds_of_all
 from pickwise.plans import train_linear
+from pickwise.plans.backtest import backtest_training
 from pickwise.plans.refresh import refresh
 from pickwise.plans.sweep import Sweep
 from pickwise.plans.train import finetune, train
@@ -26,7 +31,9 @@ from pickwise.sources.tables import read_table, table_path
 
 DECAY_BY_SYMMETRY = Grid({name: FULL_GRID.values[name] for name in ("weight_decay", "is_symmetric")})
 LINEAR_DECAYS = (1e-2, 1e-3, 1e-4, 1e-5)
+RUN_DATES = (date(2022, 12, 1), date(2023, 2, 1), date(2023, 4, 1))
 
+_OPENING_TRIALS = 3
 _BOTH_ODDS = ("match_id", "label", "win_probability", "swapped_probability")
 _TRIAL = ("trial_no", "point_no", *FULL_GRID.values, "checks", "val_loss", "is_best")
 
@@ -55,10 +62,9 @@ def hero_vector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finetune_on_new_patch(spark: SparkSession, data_dir: str, model_ref: str = MAIN_MODEL) -> DataFrame:
     """Train a saved network further on the newest patch, and score its validation split before and after."""
-    feed = read_table(spark, data_dir, "match_feed")
-    examples = feed_examples(feed, filters.training_filter(patch=filters.NEWEST_PATCH))
-    base = ModelRegistry(spark, data_dir).load(model_ref)
-    trained = finetune(_new_registry(spark), base, examples, table_path(data_dir, "match_feed"))
+    examples = feed_examples(read_table(spark, data_dir, "match_feed"), filters.valid_draft())
+    base, newest = ModelRegistry(spark, data_dir).load(model_ref), filters.training_filter(patch=filters.NEWEST_PATCH)
+    trained = finetune(_new_registry(spark), base, examples, table_path(data_dir, "match_feed"), match_filter=newest)
     tuned = trained.scored("val").withColumnRenamed("win_probability", "tuned_probability")
     both = with_odds(tuned, base).withColumnRenamed("win_probability", "base_probability")
     return both.select("match_id", "label", "base_probability", "tuned_probability", "swapped_probability")
@@ -69,6 +75,33 @@ def refresh_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(read_table(spark, data_dir, "match_feed"), work_folder(spark, "refresh"))
 
 
+def publish_model_versions(spark: SparkSession, data_dir: str, seeds: Sequence[int] = (1, 2)) -> DataFrame:
+    """Publish two runs' checkpoints as the next numbered versions, then validate all models and answer the requests."""
+    registry = _new_registry(spark)
+    registry.copy_from(ModelRegistry(spark, data_dir))
+    for seed in seeds:
+        train(registry, _dataset(data_dir), RunSettings(seed=seed), publish_as="model")
+
+    shelf, asked = registry.shelf(), requests.distinct_requests(read_table(spark, data_dir, "draft_requests"))
+    answers = requests.score(requests.resolve(asked, read_table(spark, data_dir, "heroes"), shelf), shelf)
+    validated = with_odds_of_all(read_examples(spark, _dataset(data_dir), ["val"]), shelf, ["radiant_win"])
+    origins = with_settings(registry.table("model_versions"), ["seed"]).withColumnRenamed("val_loss", "logged_loss")
+    return (
+        registry.table("saved_models")
+        .join(origins, "model_ref", "left")
+        .join(predictions.losses(validated, ["model_ref"]), "model_ref", "left")
+        .join(answers.groupBy("model_ref").agg(F.count("win_probability").alias("answered")), "model_ref", "left")
+        .select("model_ref", "seed", "epoch_no", "logged_loss", F.col("cross_entropy").alias("val_loss"), "answered")
+        .fillna(0, ["answered"])
+    )
+
+
+def backtest_scheduled_training(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES) -> DataFrame:
+    """At each date, train on the feed as it stood then, and judge that model and the first on the matches after it."""
+    feed, feed_name = read_table(spark, data_dir, "match_feed"), table_path(data_dir, "match_feed")
+    return backtest_training(_new_registry(spark), feed, feed_name, run_dates).drop("model_ref")
+
+
 def sweep_grid_search(spark: SparkSession, data_dir: str, grid: Grid = DECAY_BY_SYMMETRY) -> DataFrame:
     """Train a network for every point of a grid, and mark the one with the lowest validation loss."""
     sweep = Sweep.start(_new_registry(spark), _dataset(data_dir), "grid", grid)
@@ -87,9 +120,10 @@ def sweep_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep_bayes_search(spark: SparkSession, data_dir: str, trials: int = 6) -> DataFrame:
-    """Search the full grid adaptively: after three random trials, their losses choose the networks to train next."""
+    """Search the full grid adaptively: after three random trials, each next one is chosen by all losses so far."""
     sweep = Sweep.start(_new_registry(spark), _dataset(data_dir), "bayes")
-    sweep.run(trials, parallel=3)
+    sweep.run(min(trials, _OPENING_TRIALS), parallel=_OPENING_TRIALS)
+    sweep.run(trials - _OPENING_TRIALS, parallel=1)
     return sweep.results().select(*_TRIAL)
 
 

@@ -9,7 +9,7 @@ from pickwise.model.search import METHODS, at_random
 from pickwise.model.settings import FULL_GRID, Grid, Halving, Stopping
 from pickwise.plans.sweep import Sweep
 from pickwise.plans.train import Run
-from pickwise.queries import runs
+from pickwise.queries import runs, training
 from pickwise.sources.registry import ModelRegistry
 from tests.helpers import Stop, dicts, stop, table_rows, tuples
 
@@ -106,3 +106,36 @@ def test_unknown_methods_settings_and_ids_are_refused(spark, tmp_path):
         Sweep.start(registry, "dataset", grid=Grid({"dropout": [0.1]}))
     with pytest.raises(KeyError, match="no sweep"):
         Sweep(registry, 1)
+
+
+def checked_trials(rows):
+    """The trials in order, once their points, their settings and the mark of the best have been checked."""
+    trials = sorted(rows, key=lambda trial: trial["trial_no"])
+    assert len({trial["point_no"] for trial in trials}) == len(trials) == trials[-1]["trial_no"]
+    assert all(FULL_GRID.point(trial["point_no"]).items() <= trial.items() for trial in trials)
+    assert [trial for trial in trials if trial["is_best"]] == [min(trials, key=lambda trial: trial["val_loss"])]
+    return trials
+
+
+def test_the_grid_search_report_finds_a_good_network(spark, large_dir):
+    rows = dicts(training.sweep_grid_search(spark, large_dir))
+    (best,) = [row for row in rows if row["is_best"]]
+    assert len({(row["weight_decay"], row["is_symmetric"]) for row in rows}) == len(rows) == 4
+    assert best["train_examples"] >= 20_000 and best["val_loss"] == min(row["val_loss"] for row in rows) < 0.67
+
+
+def test_the_random_search_report_finds_a_good_network(spark, large_dir):
+    trials = checked_trials(dicts(training.sweep_random_search(spark, large_dir)))
+    assert len(trials) == 4 and min(trial["val_loss"] for trial in trials) < 0.69
+
+
+def test_the_bayesian_search_report_adapts_after_every_later_trial(spark, tiny_dir, monkeypatch):
+    choose, losses_known = METHODS["bayes"], []
+
+    def watched_choice(grid, seed, tried, count):
+        losses_known.extend([sum(loss is not None for loss in tried.values())] * count)
+        return choose(grid, seed, tried, count)
+
+    monkeypatch.setitem(METHODS, "bayes", watched_choice)
+    checked_trials(dicts(training.sweep_bayes_search(spark, tiny_dir)))
+    assert losses_known == [0, 0, 0, 3, 4, 5]

@@ -1,18 +1,26 @@
+import datetime as dt
 import json
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from pickwise.functions.filters import training_filter
 from pickwise.model import training as epochs
+from pickwise.model.adam import Adam
+from pickwise.model.advice import odds
 from pickwise.model.settings import RunSettings, Stopping
 from pickwise.operators.embeddings import drift
 from pickwise.plans import refresh as refresh_job
 from pickwise.plans import train as train_job
+from pickwise.plans.backtest import backtest_training
 from pickwise.plans.train import Run, finetune, train
 from pickwise.queries import predictions, runs, training
+from pickwise.session import materialize
 from pickwise.sources.datasets import read_examples
 from pickwise.sources.registry import ModelRegistry
 from pickwise.sources.tables import read_table
@@ -34,18 +42,48 @@ def test_the_network_learns_to_predict_held_out_matches(spark, large_dir):
     assert loss_of(rows) < 0.65
 
 
-def test_the_segments_of_an_epoch_hold_every_example_once(spark, small_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(epochs, "MIN_SHARD_EXAMPLES", {"train": 600, "val": 600})
-    monkeypatch.setattr(epochs, "SEGMENT_EXAMPLES", 250)
-    examples = read_examples(spark, f"{small_dir}/dataset_lines.parquet")
-    run = Run(ModelRegistry(spark, tmp_path), "dataset", SMALL, Stopping(max_epochs=4))
-    with epochs.training_data(examples, seed=1) as data:
-        assert len(data.train_segments) > 2
-        held = [row for segment in data.train_segments for row in tuples(segment)]
+def test_the_segments_of_an_epoch_hold_every_example_once(spark, small_dir, tmp_path):
+    plain = read_examples(spark, f"{small_dir}/dataset_lines.parquet")
+    settings = replace(SMALL, shard_examples=400, parallel_shards=3, batch_size=128)
+    repeated = plain.where("split = 'train'").limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1400))))
+    examples = materialize(plain.union(repeated.drop("copy")), "skewed-examples")
+    run = Run(ModelRegistry(spark, tmp_path), "dataset", settings, Stopping(max_epochs=4))
+    with epochs.training_data(examples, settings) as data:
+        shards = [row["examples"] for segment in data.train_segments for row in dicts(segment)]
+        held = [(one["draft"], one["label"]) for shard in shards for one in shard for _ in range(one["copies"])]
+        assert len(data.train_segments) > 2 and all(sum(one["copies"] for one in shard) < 480 for shard in shards)
         assert_same_rows(held, tuples(examples.where("split = 'train'").select("draft", "label")))
         train_job.fit([run], data)
     losses = [epoch["train_loss"] for epoch in run.epochs]
-    assert losses[0] == pytest.approx(math.log(2), abs=0.02) and losses[-1] < losses[0] - 0.02
+    assert losses[-1] + 0.02 < losses[0] < math.log(2)
+
+
+def test_cores_partitions_and_arrow_batches_change_no_check(spark, small_dir, tmp_path, monkeypatch):
+    examples = materialize(read_examples(spark, f"{small_dir}/dataset_lines.parquet"), "examples")
+    settings, arrow_batch = replace(SMALL, shard_examples=1000), "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def checks(cores, arrow_rows):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        spark.conf.set(arrow_batch, arrow_rows)
+        run = Run(ModelRegistry(spark, tmp_path), "dataset", settings, Stopping(max_epochs=4))
+        with epochs.training_data(examples.repartition(cores), settings) as data:
+            train_job.fit([run], data)
+        return run.checks
+
+    try:
+        assert checks(1, 50) == pytest.approx(checks(7, 10_000), abs=1e-12)
+    finally:
+        spark.conf.unset(arrow_batch)
+
+
+def test_the_recorded_rate_and_batch_size_are_those_applied(monkeypatch):
+    settings, steps = replace(SMALL, batch_size=12_000), []
+    monkeypatch.setattr(epochs.Network, "gradient", lambda _self, drafts, _labels: (0.0, np.array(len(drafts))))
+    monkeypatch.setattr(Adam, "step", lambda _self, gradient, rate, _decay: steps.append((gradient * 12_000, rate)))
+    optimizer = Adam.starting_at(epochs.initial_network(settings).parameters)
+    epochs._descend(settings, optimizer, np.zeros((27_000, 10), int), np.zeros(27_000))
+    rate = settings.as_config("dataset")["model.learning_rate"]
+    assert steps == [(12_000, rate), (12_000, rate), (3000, rate)]
 
 
 def test_every_check_logs_one_output_per_validation_example(spark, awkward_dir):
@@ -124,9 +162,9 @@ def test_the_reports_read_what_a_run_recorded(spark, small_dir, tmp_path):
 
 
 def test_a_stopped_run_goes_on_to_the_same_result(spark, small_dir, tmp_path, monkeypatch):
-    def run(run_id):
+    def run(run_id, match_filter=None):
         dataset, stopping = f"{small_dir}/dataset_lines.parquet", Stopping(max_epochs=4)
-        return train(ModelRegistry(spark, tmp_path), dataset, SMALL, stopping, run_id=run_id).run
+        return train(ModelRegistry(spark, tmp_path), dataset, SMALL, stopping, match_filter, run_id).run
 
     with monkeypatch.context() as patched, pytest.raises(Stop):
         patched.setattr(Run, "record_check", stop)
@@ -138,6 +176,74 @@ def test_a_stopped_run_goes_on_to_the_same_result(spark, small_dir, tmp_path, mo
     assert np.array_equal(resumed.best.parameters, whole.best.parameters)
     with pytest.raises(ValueError, match="other settings"):
         Run(ModelRegistry(spark, tmp_path), "another dataset", SMALL, run_id=1)
+    for other_filter in (training_filter(minimum_rank=70), training_filter(patch="patch_c")):
+        with pytest.raises(ValueError, match="other settings"):
+            run(1, other_filter)
+    assert run(1, training_filter()).checks == whole.checks
+
+
+def test_a_stopped_finetuning_goes_on_to_the_same_result(spark, small_dir, tmp_path, monkeypatch):
+    examples, saved = read_examples(spark, f"{small_dir}/dataset_lines.parquet"), ModelRegistry(spark, small_dir)
+
+    def run(run_id, base=saved.load("model:v2")):
+        registry = ModelRegistry(spark, tmp_path)
+        return finetune(registry, base, examples, "lines", SMALL, Stopping(max_epochs=4), run_id=run_id).run
+
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(Run, "record_check", stop)
+        run(1)
+    resumed, whole = run(1), run(2)
+    assert [checkpoint[:2] for checkpoint in resumed.kept] == [checkpoint[:2] for checkpoint in whole.kept]
+    with pytest.raises(ValueError, match="other settings"):
+        run(1, whole.network)
+
+
+def test_a_run_logs_histograms_of_the_chosen_splits(spark, awkward_dir, tmp_path):
+    dataset, splits = f"{awkward_dir}/dataset_lines.parquet", ["train", "test"]
+    run = train(ModelRegistry(spark, tmp_path), dataset, SMALL, Stopping(max_epochs=2), histogram_splits=splits).run
+    logged = run.registry.table("histogram_log").groupBy("model_ref", "split").agg(F.count("*"), F.sum("outputs"))
+    sizes = {split: len(by_hand.dataset_examples(awkward_dir, split)) for split in splits}
+    assert_same_rows(tuples(logged), [(run.model_refs[0], split, 10, size) for split, size in sizes.items()])
+
+
+def test_heroes_that_are_picked_drift_from_their_start(spark, tiny_dir):
+    rows = dicts(training.hero_vector_drift(spark, tiny_dir))
+    picks = Counter(hero for draft, _ in by_hand.dataset_examples(tiny_dir, "train") for hero in draft)
+    epoch_nos = sorted({row["epoch_no"] for row in rows})
+    assert epoch_nos == list(range(-1, 2 * len(epoch_nos) - 1, 2)) and len(rows) == 139 * len(epoch_nos) >= 139 * 5
+    for epoch_no, hero, count, _, moved in (row.values() for row in rows):
+        assert count == picks[hero] and (moved is None if epoch_no < 0 else moved > 0 or hero == 0 or not count)
+
+
+def test_the_refreshed_model_predicts_the_test_split(spark, large_dir):
+    rows = dicts(training.refresh_model_end_to_end(spark, large_dir))
+    assert rows[0]["collected"] > rows[0]["compacted"] > rows[0]["train_examples"] > 10_000
+    assert all(row["match_id"] % 1000 > 900 for row in rows) and loss_of(rows) < 0.68
+
+
+def test_a_backtest_trains_on_the_past_and_judges_on_what_came_next(spark, small_dir, tmp_path):
+    days, deliveries = [dt.date(2022, 1, 1), dt.date(2022, 12, 1), dt.date(2023, 2, 1)], table_rows(small_dir, "match_feed")
+    feed, registry = read_table(spark, small_dir, "match_feed"), ModelRegistry(spark, tmp_path)
+    assert dicts(backtest_training(registry, feed, "feed", days[:1]))[0]["later_loss"] is None
+    rows = dicts(backtest_training(registry, feed, "feed", days[1:], SMALL, Stopping(max_epochs=2)))
+
+    def is_example(match):
+        return by_hand.is_example(match) and match["avg_rank_tier"] >= 60
+
+    def loss(row, matches):
+        chances = odds(registry.load(row["model_ref"]), np.array(list(map(by_hand.valid_draft, matches))))[:, 0]
+        return pytest.approx(by_hand.mean_loss(zip(chances, (match["radiant_win"] for match in matches))), abs=1e-5)
+
+    starts = [(day - dt.date(1970, 1, 1)).days * 86_400 for day in days[1:]]
+    for row, start, end in zip(rows, starts, [*starts[1:], math.inf], strict=True):
+        earlier = sorted((m for m in deliveries if m["fetched_at"].date() < row["run_date"]), key=lambda m: m["fetched_at"])
+        seen = {match["match_id"]: match for match in earlier}
+        known = list(filter(is_example, seen.values()))
+        val = [match for match in known if 800 < match["match_id"] % 1000 <= 900]
+        unseen = (m for m in by_hand.current_matches(small_dir) if is_example(m) and m["match_id"] not in seen)
+        later = [match for match in unseen if start <= (match["start_time"] or 0) < end]
+        counts = sum(match["match_id"] % 1000 <= 800 for match in known), len(val), len(later)
+        assert tuple(row.values())[1:-1] == (*counts, loss(row, val), loss(row, later), loss(rows[0], later))
 
 
 def test_a_check_that_is_made_again_logs_its_predictions_once(spark, awkward_dir, tmp_path, monkeypatch):
@@ -184,6 +290,7 @@ def test_a_refresh_goes_on_after_its_last_finished_stage(spark, small_dir, tmp_p
         (training.sweep_grid_search, 4),
         (training.sweep_random_search, 4),
         (training.sweep_bayes_search, 6),
+        (training.backtest_scheduled_training, 3),
     ],
 )
 def test_training_without_examples_ends_quietly(spark, empty_dir, report, rows):
