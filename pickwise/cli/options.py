@@ -10,7 +10,7 @@ from dataclasses import asdict, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.model.settings import CONFIG_KEYS, RunSettings, Stopping
-from pickwise.sources.tables import read_as
+from pickwise.sources.tables import read_open_feed
 
 Options = argparse.Namespace
 AddCommand = Callable[..., argparse.ArgumentParser]
@@ -63,4 +63,4 @@ def read_fields(options: Options, settings: type):
 
 
 def read_feed(spark: SparkSession, options: Options) -> DataFrame:
-    return read_as(spark, options.feed, "match_feed")
+    return read_open_feed(spark, options.feed)

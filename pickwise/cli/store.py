@@ -116,4 +116,5 @@ def _register(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _collected(collection: collect.Collection) -> dict:
-    return {"matches": collection.matches, **collection.state._asdict()}
+    skipped = {"skipped": collection.skipped._asdict()} if collection.skipped else {}
+    return {"matches": collection.matches, **collection.state._asdict(), **skipped}

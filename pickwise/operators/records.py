@@ -6,7 +6,7 @@ and spoils nothing else. Callers name the fields they need, because each one cos
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +36,19 @@ def record_field(element: Column, field: str) -> Column:
     return read_flag(element[field]) if field == "radiant_win" else read_as(element[field], RECORD_FIELDS[field])
 
 
-def batch_payload(columns: Collection[str], order: str) -> Column:
-    """The aggregate that turns a batch's rows, in ``order``, into one JSON array.
+def batch_payload(record: Column, order: str, is_text: bool = True) -> Column:
+    """The aggregate that turns a batch's records, in ``order``, into one JSON array.
 
-    Rows whose ``columns`` include ``record_json`` give that text. Typed rows become objects, nulls included, and only
-    once they have been gathered: they are smaller to shuffle than their text.
+    A record ``is_text`` already, or a struct. Structs become objects, nulls included, and only once they have been
+    gathered: they are smaller to shuffle than their text.
     """
-
-    def gathered(member: Column) -> Column:
-        return F.sort_array(F.collect_list(F.struct(order, member.alias("member"))))["member"]
-
-    if "record_json" in columns:
-        return F.concat(F.lit("["), F.array_join(gathered(F.col("record_json")), ","), F.lit("]"))
-    return F.to_json(gathered(F.struct(*RECORD_FIELDS)), {"ignoreNullFields": "false"})
+    gathered = F.transform(
+        F.array_sort(F.collect_list(F.struct(order, record.alias("record"))), _comparing(order)),
+        lambda member: member["record"],
+    )
+    if is_text:
+        return F.concat(F.lit("["), F.array_join(gathered, ","), F.lit("]"))
+    return F.to_json(gathered, {"ignoreNullFields": "false"})
 
 
 def with_elements(files: DataFrame, shape: str, sources: str | None = None) -> DataFrame:
@@ -147,5 +147,16 @@ def parse_lines(lines: DataFrame, fields: Collection[str] = CORE_FIELDS, key_nam
     return _with_fields(parsed, F.col("_element"), fields).drop("_element")
 
 
+def served_records(lines: DataFrame) -> DataFrame:
+    """The records among JSON lines as a feed of their ``record_json``. Later files and lines count as served later."""
+    served = parse_lines(lines, fields=()).where(F.col("match_id").isNotNull())
+    place = F.struct("file_name", "line_no").alias("fetched_at")
+    return served.select("match_id", F.col("line_text").alias("record_json"), place)
+
+
+def _comparing(field: str) -> Callable[[Column, Column], Column]:
+    return lambda one, other: F.signum(one[field] - other[field]).cast("int")
+
+
 def _with_fields(rows: DataFrame, element: Column, fields: Collection[str]) -> DataFrame:
     return evaluate_once(rows, **{field: record_field(element, field) for field in ("match_id", *fields)})

@@ -6,18 +6,20 @@ What they write goes to a new folder under ``spark.checkpoint.dir``; the jobs in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pickwise.operators import audits
-from pickwise.operators.records import typed_matches
+from pickwise.operators import audits, records
 from pickwise.plans import collect, match_table
+from pickwise.plans.compact import compact
 from pickwise.session import materialize, work_folder
+from pickwise.sources.datasets import read_lines
 from pickwise.sources.store import MatchStore, read_files, saved_boundaries
 from pickwise.sources.tables import read_table, table_path
 
 
 def parse_stored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the batch files into a typed Parquet table, which also keeps each record's JSON."""
-    return materialize(typed_matches(_files(spark, data_dir)), "typed-matches").drop("record_json")
+    return materialize(records.typed_matches(_files(spark, data_dir)), "typed-matches").drop("record_json")
 
 
 def quarantine_stored_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,19 @@ def repack_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("file_name", "batch_no", "matches", "min_match_id", "rank_sum")
 
 
+def collect_whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect matches served as open JSON records and compact them, and show each one's text in store and dataset."""
+    store, dataset = MatchStore(spark, work_folder(spark, "store")), work_folder(spark, "dataset")
+    collect.collect(records.served_records(read_lines(spark, table_path(data_dir, "dataset_lines"))), store, limit=None)
+    compact(spark, store.folder.uri, dataset)
+
+    texts = records.whole_records(store.files(), fields=()).select("file_name", F.col("record_json").alias("line_text"))
+    stored = records.parse_lines(texts, fields=(), key_names=True).withColumnRenamed("line_text", "stored_json")
+    lines = records.parse_lines(read_lines(spark, dataset), fields=())
+    compacted = lines.select("match_id", "split", F.col("line_text").alias("compacted_json"))
+    return stored.select("match_id", "file_name", "key_names", "stored_json").join(compacted, "match_id", "left")
+
+
 def upsert_match_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a table of matches from the store, merge the feed into it, and show what became of each match."""
     table = match_table.open_table(spark, work_folder(spark, "match-table"))

@@ -1,0 +1,48 @@
+"""A store's log of arrivals, which streams follow instead of the folder itself.
+
+Spark's file stream would list the whole store at every trigger, remember every name, pass over empty files and never
+look at a replaced one again. The log is a Parquet table in the store's folder with one row per version of a batch file.
+It holds the payloads too, so a chunk that is repeated after a stop reads the same, whatever has been replaced since.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pickwise.operators import records
+from pickwise.operators.ordering import latest
+from pickwise.schemas import CORE_FIELDS
+
+_VERSION = ["file_name", "length", "written_at"]
+
+
+def unlogged(described: DataFrame, log: DataFrame) -> DataFrame:
+    """The files that the log lacks or last saw otherwise, with the ``version_no``, from 1, that they are to get."""
+    last = latest(log.select(*_VERSION, "version_no"), ["file_name"], "version_no")
+    paired = described.join(last.select("file_name", "version_no", F.struct(*_VERSION).alias("seen")), "file_name", "left")
+    changed = paired.where(~F.col("seen").eqNullSafe(F.struct(*_VERSION)))
+    return changed.select(*_VERSION, (F.zeroifnull("version_no") + 1).alias("version_no"))
+
+
+def news_of(replacements: DataFrame, log: DataFrame) -> DataFrame:
+    """Cut each readable ``payload`` down to the records that no earlier version of its file had.
+
+    Records are told apart by their id and core fields, so writing one anew in another layout doesn't repeat it. Adds
+    ``was_readable``, which describes the version before.
+    """
+    earlier = log.join(replacements, "file_name", "left_semi").select("file_name", "version_no", "payload")
+    files = replacements.select("file_name", "payload")
+    identity = F.struct("match_id", *CORE_FIELDS).alias("identity")
+    delivered = records.stored_records(earlier).select("file_name", identity)
+    fresh = records.whole_records(files).select("*", identity).join(delivered, ["file_name", "identity"], "left_anti")
+    news = fresh.groupBy("file_name").agg(records.batch_payload(F.col("record_json"), "element_no").alias("news"))
+
+    before = records.file_ids(latest(earlier, ["file_name"], "version_no"))
+    return (
+        replacements.join(before.select("file_name", F.col("readable").alias("was_readable")), "file_name")
+        .join(records.file_ids(files).select("file_name", "readable"), "file_name")
+        .join(news, "file_name", "left")
+        .withColumn("payload", F.coalesce("news", F.when(F.col("readable"), "[]"), "payload"))
+        .drop("news", "readable")
+    )

@@ -4,28 +4,25 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from pickwise.functions.times import without_zone
-from pickwise.schemas import TABLES
-from pickwise.session import in_tasks, local_rows, materialize, spread
+from pickwise.operators.columns import evaluate_once
+from pickwise.operators.records import is_batch_file
+from pickwise.session import in_tasks, materialize, spread
+from pickwise.sources import arrivals
 from pickwise.sources.folders import Folder
 from pickwise.sources.tables import is_table, read_as, watch_table
 
 STATE_FILE = "cache.json"
-
-# Digits and nothing else, up to the longest file name; globs can't repeat. Strays must never get past the listing:
-# given a name like "3[1].json", Spark's file stream reads the other files of that chunk twice.
-_BATCH_FILES = "[0-9]" + "{,[0-9]" * 249 + "}" * 249 + ".json"
+ARRIVALS_FOLDER = "_arrivals"
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FILE_FACTS = pa.struct({"length": pa.int64(), "written_at": pa.timestamp("us")})
 
 # Full batch files that add up to about the size of an input split.
 _FILES_PER_TASK = 500
@@ -106,29 +103,45 @@ class MatchStore:
         return merged
 
     def files(self, pattern: str = "[0-9]*.json") -> DataFrame:
-        """The files whose names match ``pattern``; none if the store doesn't exist yet."""
-        entries = self.folder.entries()
-        # Spark's readers pass over files of no length, but an empty batch file is a fault worth reporting.
-        empty = (
-            {"file_name": entry.base_name, "payload": "", "written_at": entry.mtime}
-            for entry in entries
-            if entry.size == 0 and fnmatchcase(entry.base_name, pattern)
+        """The files whose names match ``pattern``, from one listing. A filter on file_name keeps files unopened."""
+        listing = self._listing(pattern)
+        filled = listing.select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("content").cast("string").alias("payload"),
+            without_zone(F.col("modificationTime")).alias("written_at"),
         )
-        files = local_rows(self.spark, empty, TABLES["stored_files"])
-        if not entries:
-            return files
-        return self._load(self.spark.read, pattern).unionByName(files.coalesce(1))
+        # Spark lists files of no length but doesn't read them, and an empty batch file is a fault worth reporting.
+        empty = self._described(_listed_names(listing)).where(F.col("length") == 0)
+        return filled.union(empty.select("file_name", F.lit(""), "written_at"))
 
     def watch(self, files_per_chunk: int | None = None) -> DataFrame:
-        """Stream batch files as they land. Each name is read once, and a file of no length is never seen."""
-        self.folder.create()
-        limits = {"maxFilesPerTrigger": files_per_chunk} if files_per_chunk else {}
-        # Unless told otherwise, Spark looks up each of a chunk's small files in a task of its own.
-        if self.spark.conf.get(_LISTING_TASKS, None) is None:
-            self.spark.conf.set(_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
-        # Backfilled files may carry old modification times, so no file is too old to be read.
-        reader = self.spark.readStream.options(maxFileAge="36500d", **limits)
-        return self._load(reader, _BATCH_FILES)
+        """Stream the batch files that are there now and those announced later; of a replaced file, just its news.
+
+        ``files_per_chunk`` counts the files of the log of arrivals, which each hold up to some hundred batch files.
+        """
+        (self.folder / ARRIVALS_FOLDER).create()
+        self.announce()
+        return watch_table(self.spark, (self.folder / ARRIVALS_FOLDER).uri, "arrivals", files_per_chunk)
+
+    def announce(self, names: DataFrame | None = None) -> None:
+        """Tell the streams that watch this store, if any ever did, about its new and changed batch files.
+
+        The collection jobs call this with the ``file_name`` of each file they wrote, so that nothing is listed. Without
+        names, it finds what other programs have put into the folder. Like writing, it is for one job at a time.
+        """
+        location = self.folder / ARRIVALS_FOLDER
+        if not location.exists():
+            return
+        log = read_as(self.spark, location.uri, "arrivals")
+        names = _listed_names(self._listing("[0-9]*.json")) if names is None else names.select("file_name")
+        changed = materialize(arrivals.unlogged(self._described(names.where(is_batch_file())), log), "arrivals")
+        is_first = F.col("version_no") == 1
+        firsts, replacements = changed.agg(F.count_if(is_first), F.count_if(~is_first)).first()
+        if firsts:
+            self.fetch(changed.where(is_first)).dropna().write.mode("append").parquet(location.uri)
+        if replacements:
+            fetched = materialize(self.fetch(changed.where(~is_first)).dropna(), "replacements")
+            arrivals.news_of(fetched, log).write.mode("append").parquet(location.uri)
 
     def write(self, files: DataFrame) -> DataFrame:
         """Write each row's ``payload`` under its ``file_name``, replacing a namesake; returns the other columns.
@@ -159,10 +172,26 @@ class MatchStore:
         schema = names.withColumn("payload", F.lit(None).cast("binary")).schema
         return dealt.mapInArrow(read_named_files, schema).withColumn("payload", F.col("payload").cast("string"))
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-        """Whole files. A filter on file_name applies to the listing, so the files it rules out are never opened."""
-        return reader.load(self.folder.uri, "binaryFile", _WHOLE_FILES, pathGlobFilter=pattern).select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("content").cast("string").alias("payload"),
-            without_zone(F.col("modificationTime")).alias("written_at"),
-        )
+    def _listing(self, pattern: str) -> DataFrame:
+        self.folder.create()
+        return self.spark.read.load(self.folder.uri, "binaryFile", _WHOLE_FILES, pathGlobFilter=pattern)
+
+    def _described(self, names: DataFrame) -> DataFrame:
+        """The ``length`` and ``written_at`` of the named files that exist, looked up by tasks."""
+        folder = self.folder
+
+        def look_up(file_names: pa.Array) -> pa.Array:
+            found = folder.describe(file_names.to_pylist())
+            return pa.array([(file.size, file.mtime) if file.is_file else (None, None) for file in found], _FILE_FACTS)
+
+        facts = F.arrow_udf(look_up, "length bigint, written_at timestamp_ntz")("file_name")
+        return evaluate_once(names, facts=facts).select("file_name", "facts.*").dropna()
+
+
+def _listed_names(listing: DataFrame) -> DataFrame:
+    """The ``file_name`` of all that a scan has listed. The names go from the listing to tasks within the JVM."""
+    spark = listing.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    encoded = F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B"))
+    return DataFrame(strings.toDF(), spark).select(F.url_decode(encoded).alias("file_name"))

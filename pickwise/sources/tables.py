@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pickwise.schemas import TABLES
 from pickwise.session import arrow_rows
@@ -29,6 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, table), table)
 
 
+def read_open_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The match feed with its known columns, and with any further ones that some of its files have."""
+    known = StructType.fromDDL(TABLES["match_feed"])
+    found = spark.read.parquet(str(path), mergeSchema=True).schema
+    further = [field for field in found if field.name.lower() not in known.names]
+    return spark.read.schema(StructType([*known, *further])).parquet(str(path))
+
+
 def watch_table(spark: SparkSession, path: str, table: str, files_per_chunk: int | None = None) -> DataFrame:
     """Stream the Parquet files that land under ``path``, with the layout of ``table``."""
     limits = {"maxFilesPerTrigger": files_per_chunk} if files_per_chunk else {}

@@ -23,7 +23,8 @@ def test_from_the_feed_to_the_odds_of_a_named_draft(run, tiny_dir, tmp_path):
     feed, store, models = f"--feed {tiny_dir}/match_feed.parquet", tmp_path / "store", f"--models {tmp_path}/models"
     matches = len({row["match_id"] for row in table_rows(tiny_dir, "match_feed")})
 
-    assert json.loads(run(f"collect {feed} --store {store} --limit 500 --batch-size 300"))["matches"] == 600
+    collected = json.loads(run(f"collect {feed} --store {store} --limit 500 --batch-size 300"))
+    assert collected["matches"] == 600 and collected["skipped"]["latest"] < collected["earliest"]
     assert json.loads(run(f"backfill {feed} --store {store}"))["matches"] == matches - 1
     assert json.loads(run(f"repack --input {store} --store {tmp_path}/tidy"))["matches"] == matches
     manifest = json.loads(run(f"compact --input {tmp_path}/tidy/*.json --output {tmp_path}/data --minimum-rank 30"))
@@ -31,7 +32,9 @@ def test_from_the_feed_to_the_odds_of_a_named_draft(run, tiny_dir, tmp_path):
     assert "train" in run(f"register --dataset {tmp_path}/data --catalog {tmp_path}/catalog")
 
     trained = json.loads(run(f"train --dataset {tmp_path}/data {models} {QUICK} --no-opponent-connections"))
-    tuned = json.loads(run(f"finetune {feed} {models} --model-ref {trained['model_refs'][0]} --max-epochs 2"))
+    tuning = f"finetune {feed} {models} --model-ref {trained['model_refs'][0]} --max-epochs 2 --publish-as tuned"
+    tuned = json.loads(run(tuning))
+    assert tuned["model_refs"] == ["tuned:v2", "tuned:v1"]
     names = [hero["localized_name"] for hero in table_rows(tiny_dir, "heroes") if hero["hero_id"] < 139]
     draft = ["--radiant", *names[:5], "--dire", *names[5:10]]
     assert "|ok" in run(f"score-draft {tuned['model_refs'][0]} {models} --heroes {tiny_dir}/heroes.parquet", *draft)

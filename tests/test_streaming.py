@@ -1,9 +1,11 @@
 """Each stream against its batch counterpart: rows arrive shuffled, with restarts and with stops inside a chunk."""
 
 import itertools
+import json
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pickwise.functions.times import day_of
 from pickwise.operators.audits import store_totals
 from pickwise.operators.heroes import team_results
 from pickwise.operators.runs import stop_verdicts
+from pickwise.plans.collect import backfill, collect
 from pickwise.plans.compact import compact
 from pickwise.queries import inputs
 from pickwise.queries.requests import score_named_drafts
@@ -22,7 +25,7 @@ from pickwise.sources.registry import ModelRegistry
 from pickwise.sources.store import MatchStore, watch_files
 from pickwise.sources.tables import read_table, watch_table
 from pickwise.streaming import feed, requests, runs, store
-from tests.helpers import Stop, assert_same_rows, at, served, table_rows, tuples, write_parquet
+from tests.helpers import Stop, assert_same_rows, at, frame, record, served, stop, table_rows, tuples, write_parquet
 
 
 class Landing:
@@ -40,15 +43,15 @@ class Landing:
 
     def run_until_commit(self, number):
         """Run, but stop right after the ``number``th change to a table, before the stream has noted its chunk."""
-        replace, commits = BucketedTable.replace, itertools.count(1)
+        commit, commits = BucketedTable.commit, itertools.count(1)
 
-        def replace_then_stop(*args, **kwargs):
-            replace(*args, **kwargs)
+        def commit_then_stop(*args, **kwargs):
+            commit(*args, **kwargs)
             if next(commits) == number:
                 raise Stop
 
         with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException, match="Stop"):
-            patched.setattr(BucketedTable, "replace", replace_then_stop)
+            patched.setattr(BucketedTable, "commit", commit_then_stop)
             self.run()
 
     def replay(self, data_dir, stops=()):
@@ -123,6 +126,60 @@ def test_each_request_is_answered_or_rejected_once(spark, awkward_dir, tmp_path)
         assert_same_rows(tuples(written), tuples(expected.where(status).select("request_id", column)))
 
 
+def test_a_model_exported_midway_answers_the_next_chunk_and_withdraws_its_rejects(spark, tiny_dir, tmp_path):
+    heroes, registry = read_table(spark, tiny_dir, "heroes"), ModelRegistry(spark, tmp_path / "models")
+    network = ModelRegistry(spark, tiny_dir).load("model:v2")
+    registry.export("old", network)
+    names = [hero["localized_name"] for hero in table_rows(tiny_dir, "heroes") if hero["hero_id"] < 139][:10]
+    landing = Landing(spark, tmp_path, "draft_requests", None)
+    landing.folder.mkdir()
+    deliveries = watch_table(spark, landing.folder, "draft_requests")
+    query = requests.answer_requests(deliveries, heroes, registry, landing.output, "100 milliseconds")
+
+    def answered_and_rejected(*asked):
+        rows = [{"request_id": request_id, "model_ref": ref, "hero_names": names} for request_id, ref in asked]
+        write_parquet(tmp_path / "next.parquet", "draft_requests", rows)
+        (tmp_path / "next.parquet").rename(landing.folder / f"{next(landing.file_numbers)}.parquet")
+        query.processAllAvailable()
+        query.processAllAvailable()
+        tables = (table(spark, landing.output).read() for table in (requests.answer_table, requests.reject_table))
+        return [sorted(row[0] for row in tuples(table)) for table in tables]
+
+    try:
+        assert answered_and_rejected((1, "old"), (2, "new"), (3, "new")) == [[1], [2, 3]]
+        registry.export("new", network)
+        assert answered_and_rejected((1, "old"), (2, "new"), (4, "new")) == [[1, 2, 4], [3]]
+    finally:
+        query.stop()
+
+
+def test_totals_of_real_files_count_empty_ones_and_follow_replacements(spark, tmp_path):
+    watched, output = tmp_path / "store", str(tmp_path / "output")
+    watched.mkdir()
+    # The empty, cut-off and stray files are made up for the test.
+    deliveries = [
+        ({"9.json": '[{"match_id": 9}, 5, {"match_id": 9}]', "4.json": "", "3[1].json": "[]"}, (9, 9, 2, 1, 1)),
+        ({"4.json": '[{"match_id": 4}]', "9.json": '[{"match_id":9},{"match_id":8}]', "1.json": "["}, (4, 9, 4, 2, 1)),
+        ({"9.json": "[", "cache.json": '{"latest": 99}'}, (4, 9, 4, 1, 2)),
+        ({"9.json": '[{"match_id": 8}]'}, (4, 9, 4, 2, 1)),
+    ]
+    for files, totals in deliveries:
+        for name, payload in files.items():
+            (watched / name).write_text(payload)
+        store.track_totals(watch_files(spark, watched), output).awaitTermination()
+        assert tuples(store.tracked_totals(spark, output)) == [totals]
+
+
+def test_a_file_that_a_backfill_replaces_adds_only_its_new_records(spark, tmp_path):
+    watched, output = MatchStore(spark, tmp_path / "store"), str(tmp_path / "output")
+    watched.folder.write("9.json", json.dumps([record(9), record(7)]).encode())
+    store.compact_files(watched.watch(), output).awaitTermination()
+    backfill(frame(spark, "match_feed", [served(match_id) for match_id in (9, 8, 7, 6)]), watched, 10)
+    store.compact_files(watched.watch(), output).awaitTermination()
+    lines = tuples(read_lines(spark, store.dataset_path(output)).select("line_text"))
+    assert sorted(json.loads(line)["match_id"] for (line,) in lines) == [6, 7, 8, 9]
+
+
 def test_totals_equal_those_of_the_whole_store(spark, awkward_dir, tmp_path):
     landing = Landing(spark, tmp_path, "stored_files", store.track_totals)
     assert tuples(store.tracked_totals(spark, landing.output)) == [(None, None, 0, 0, 0)]
@@ -145,14 +202,48 @@ def test_files_are_compacted_as_they_land(spark, awkward_dir, tmp_path):
     assert_same_rows(tuples(streamed.drop("file_name")), tuples(expected.drop("file_name")))
 
 
-def test_new_and_repeated_matches_rewrite_nothing_until_a_bucket_is_crowded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(bucketed, "MAX_FOLDERS", 3)
-    landing = Landing(spark, tmp_path, "match_feed", feed.ingest)
-    table = feed.match_table(spark, landing.output)
-    for match_id, superseded in [(1, 0), (2, 0), (3, 0), (4, 3)]:
-        landing.deliver([served(1), served(match_id)])
+def rows_on_disk(table):
+    files = Path(table.folder.uri.removeprefix("file://")).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_one_revision_per_bucket_writes_one_row_per_bucket(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "match_feed", lambda rows, output: feed.ingest(rows, output, range_bits=8))
+    revisions = [served(match_id, 5, avg_rank_tier=11) for match_id in range(0, 1024, 256)]
+    for rows, written in [([served(match_id) for match_id in range(1024)], 1024), (revisions, 1028), (revisions, 1028)]:
+        landing.deliver(rows)
         landing.run()
-        assert (table.read().count(), len(table.superseded())) == (match_id, superseded)
+        assert rows_on_disk(feed.match_table(spark, landing.output)) == written
+    ranks = feed.match_table(spark, landing.output).read().groupBy("avg_rank_tier").count()
+    assert sorted(tuples(ranks)) == [(11, 4), (70, 1020)]
+
+
+def test_a_crowded_bucket_gathers_only_its_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "MAX_PARTS", 3)
+    table = BucketedTable(spark, tmp_path, "id bigint", "id", range_bits=20)
+    table.append(spark.range(5000))
+    table.append(spark.range(5000, 5001))
+    table.upsert(spark.range(1), is_gone=True)
+    assert (rows_on_disk(table), table.superseded()) == (5002, [])
+    table.append(spark.range(5001, 5002))
+    assert (rows_on_disk(table), len(table.superseded())) == (5005, 2)
+    assert sorted(tuples(table.read())) == [(value,) for value in range(1, 5002)]
+
+
+def test_a_bucket_is_rewritten_once_much_of_it_is_revised(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "MIN_REWRITE_BYTES", 0)
+    table = BucketedTable(spark, tmp_path, "id bigint, version int", "id", range_bits=20)
+    for version, count, written in [(0, 5000, 5000), (1, 10, 5010), (2, 4000, 9010), (3, 1, 14_011)]:
+        table.upsert(spark.range(count).withColumn("version", F.lit(version)), is_new=version == 0)
+        assert rows_on_disk(table) == written
+    assert sorted(tuples(table.read().groupBy("version").count())) == [(0, 1000), (2, 3999), (3, 1)]
+
+
+def test_run_logs_are_spread_over_buckets(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "run_metrics", runs.track_verdicts)
+    landing.deliver([{"run_id": run_id, "epoch_no": 1, "val_loss": 0.5, "logged_at": at(0)} for run_id in range(1000)])
+    landing.run()
+    assert len(list(Path(landing.output, "epochs").glob("*/bucket=*"))) == 8
 
 
 @pytest.mark.parametrize(("max_ranges", "between"), [(16, {6}), (2, {*range(64), 128, 129, *range(502, 512)})])
@@ -166,12 +257,13 @@ def test_a_lookup_finds_its_ids_and_little_else(spark, tmp_path, monkeypatch, ma
     assert tuples(table.read_around(ids.limit(0))) == []
 
 
-def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+def test_a_running_stream_sees_each_collection_without_a_listing(spark, tmp_path, monkeypatch):
     (tmp_path / "store").mkdir()
     query = store.track_totals(watch_files(spark, tmp_path / "store"), f"{tmp_path}/output", "100 milliseconds")
+    monkeypatch.setattr(MatchStore, "_listing", stop)
     try:
         for match_id, totals in [(5, (5, 5, 1, 1, 0)), (2, (2, 5, 2, 2, 0))]:
-            MatchStore(spark, tmp_path / "store").folder.write(f"{match_id}.json", b'[{"match_id": %d}]' % match_id)
+            collect(frame(spark, "match_feed", [served(match_id)]), MatchStore(spark, tmp_path / "store"), start_id=9)
             # The second wait covers a listing that was already under way when the file landed.
             query.processAllAvailable()
             query.processAllAvailable()
