@@ -6,7 +6,7 @@ block instead of once per candidate pair, and only enough links to span each gro
 That would be quadratic for a huge cluster. Such clusters have two causes, and each has an exact, linear remedy:
 
 - Texts that merely share boilerplate. Alike texts must share one of their rarest shingles (the prefix filter), so the
-  cluster is formed anew from those alone, and falls apart.
+  cluster is formed anew from those alone, and falls apart. Texts with too much of their own then drop out by size.
 - One text in very many variants. Every block is first compared with the cluster's most typical text. All members that
   reach it form the core; they are connected already, so that only the rest needs comparing with anything.
 """
@@ -99,11 +99,26 @@ def _by_rarest_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     )
     # A text can lack this many of its shared shingles in a partner, beside all those that no other text has.
     spare = F.size("rarest") - F.ceil(F.col("size") * similarity.percent / 100)
-    keys, typicality = F.slice("rarest.shingle", 1, (spare + 1).cast("int")), F.col("total") / F.col("size")
-    prefixes = shared.where(spare >= 0).select("doc_id", "variant", keys.alias("keys"), typicality.alias("typicality"))
+    prefixes = shared.where(spare >= 0).select(
+        "doc_id",
+        "variant",
+        "size",
+        F.size("rarest").cast("bigint").alias("shared"),
+        (F.col("total") / F.col("size")).alias("typicality"),
+        F.slice("rarest.shingle", 1, (spare + 1).cast("int")).alias("keys"),
+    )
     prefixes = settle(prefixes, "prefixes")
     clusters = key_clusters(prefixes, prefixes.agg(F.sum(F.size("keys"))).first()[0] or 0)
-    return settle(crowd.join(prefixes.drop("keys").join(clusters, "doc_id"), ["doc_id", "variant"]), "candidates")
+    members = _with_possible_partner(prefixes.join(clusters, "doc_id"), similarity)
+    return settle(crowd.join(members, ["doc_id", "variant"]), "candidates")
+
+
+def _with_possible_partner(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the texts that would fall short even if their cluster's smallest had all their shared shingles."""
+    smallest = settle(members.groupBy("cluster").agg(F.min("size").alias("smallest")), "sizes")
+    least_union = F.col("size") + F.col("smallest") - F.col("shared")
+    possible = members.join(smallest, "cluster").where(100 * F.col("shared") >= similarity.percent * least_union)
+    return possible.select("doc_id", "variant", "cluster", "typicality")
 
 
 def _mark_cores(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:

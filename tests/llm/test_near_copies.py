@@ -12,7 +12,7 @@ from pickwise.llm.minhash import Similarity, band_hashes, signatures
 from pickwise.llm.near_copies import TensoredBanding, drop_near_copies, near_copy_groups
 from tests.helpers import assert_same_rows, tuples
 from tests.llm import by_hand
-from tests.llm.samples import ODD_ROWS, edited, frame, prose
+from tests.llm.samples import ODD_ROWS, edited, frame, prose, words
 
 
 def numbered(count):
@@ -37,15 +37,22 @@ def test_a_cluster_of_any_size_loses_no_link(spark, texts_per_block):
     twins = [(doc_id + 500, f"{text} more") for doc_id, text in VARIANTS[5::7] + BOILERPLATE[60::3]]
     rows = AT_THE_THRESHOLD + VARIANTS + BOILERPLATE + twins
     members = frame(spark, rows).select(F.lit(0).cast("bigint").alias("cluster"), "doc_id", "text")
-    smallest = by_hand.components(tuples(verification.confirmed_links(members, Similarity(4), texts_per_block * 17_000)))
+    links = verification.confirmed_links(members, Similarity(4), texts_per_block * 17_000)
+    smallest = by_hand.components(tuples(links))
     assert [smallest.get(doc_id, doc_id) for doc_id, _ in rows] == [row[2] for row in by_hand.groups(rows, 4)]
 
 
 def test_variants_of_one_text_and_mere_boilerplate_need_no_pair_of_blocks(spark, monkeypatch):
-    rows = [(seed, edited(prose(200, 1), 1, seed)) for seed in range(150)] + BOILERPLATE[40:]
+    too_different = [(200 + seed, " ".join(prose(200, 1).split()[:170] + words(30, 200 + seed))) for seed in range(60)]
+    rows = [(seed, edited(prose(200, 1), 1, seed)) for seed in range(150)] + too_different + BOILERPLATE[40:]
     members = frame(spark, rows).select(F.lit(0).cast("bigint").alias("cluster"), "doc_id", "text")
     compare, compared = verification._compare_blocks, []
-    monkeypatch.setattr(verification, "_compare_blocks", lambda *args: compared.append(args[0].count()) or compare(*args))
+
+    def count_and_compare(texts, similarity):
+        compared.append(texts.count())
+        return compare(texts, similarity)
+
+    monkeypatch.setattr(verification, "_compare_blocks", count_and_compare)
     links = tuples(verification.confirmed_links(members, Similarity(), 10 * 17_000))
     assert by_hand.components(links) == dict.fromkeys(range(150), 0) and compared == [0, 0]
 
