@@ -56,7 +56,7 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets, with the counts and a digest of those that have a known form."""
+    """Every document's secrets and their highest novelty, with the counts and a digest of those of a known form."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -70,6 +70,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KNOWN_FORMS),
         F.sha2(listed(of_kinds(*KNOWN_FORMS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        F.array_max("secrets.novelty").alias("max_novelty"),
     )
 
 

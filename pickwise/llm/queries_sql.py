@@ -25,7 +25,9 @@ judged AS (
            len(phrase) = 50 AND min(doc_id) OVER (PARTITION BY array_to_string(phrase, ' ')) < doc_id AS is_later
     FROM placed
 ),
-kept AS (SELECT * FROM judged QUALIFY NOT bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING)),
+kept AS (
+    SELECT * FROM judged QUALIFY NOT bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING)
+),
 joined AS (SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text FROM kept GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
        sha256(coalesce(text, '')) AS kept_sha256

@@ -53,7 +53,8 @@ def groups(rows, size, percent=80):
 
 
 def runs(places):
-    starts, ends = sorted(p for p in places if p - 1 not in places), sorted(p + 1 for p in places if p + 1 not in places)
+    starts = sorted(place for place in places if place - 1 not in places)
+    ends = sorted(place + 1 for place in places if place + 1 not in places)
     return [{"start": start, "end": end} for start, end in zip(starts, ends)]
 
 

@@ -38,4 +38,5 @@ def test_groups_from_joined_bands_equal_brute_force(spark):
 
 
 def test_no_documents_give_no_fingerprints_and_no_groups(spark):
-    assert tuples(frame(spark, []).select(fingerprint(F.col("text")))) == tuples(matching_groups(frame(spark, []))) == []
+    assert tuples(frame(spark, []).select(fingerprint(F.col("text")))) == []
+    assert tuples(matching_groups(frame(spark, []))) == []

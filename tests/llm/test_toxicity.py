@@ -64,5 +64,5 @@ def test_the_prior_ignores_null_labels_and_is_never_certain(spark):
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, large_dir):
     rows = {row["doc_id"]: row for row in dicts(queries.toxicity_scores(spark, large_dir))}
     held_out = [label for label in table_rows(large_dir, "labels") if rows[label["doc_id"]]["held_out"]]
-    flagged = [np.mean([rows[row["doc_id"]]["predicted"] for row in held_out if row["toxic"] == mark]) for mark in (0, 1)]
-    assert flagged[0] < 0.005 and flagged[1] > 0.9
+    clean, toxic = ([rows[row["doc_id"]]["predicted"] for row in held_out if row["toxic"] == mark] for mark in (0, 1))
+    assert np.mean(clean) < 0.005 and np.mean(toxic) > 0.9

@@ -34,7 +34,7 @@ PAGES = [
 def records_by_hand(pages, min_revisit_bytes=0):
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        first = min((other for other, _, same in pages if (same or "") == (html or "") and other is not None), default=None)
+        first = min({other for other, _, same in pages if (same or "") == (html or "")} - {None}, default=None)
         is_revisit = len(payload) >= min_revisit_bytes and first not in (None, page_id)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         yield page_id, len(payload), digest, *(("revisit", first) if is_revisit else ("response", None))
@@ -54,9 +54,10 @@ def test_archives_hold_one_gzip_member_per_record_and_each_payload_once(spark, t
     manifest = write_archives(frame(spark, PAGES, TABLES["pages"]), folder, 1, archive_bytes=600, captured_at=noon)
     records = dicts(read_archives(list_archives(spark, folder)))
     assert sum(count for (count,) in tuples(manifest.select("n_records"))) == len(records) > manifest.count() > 3
+    expected = zip(records_by_hand(PAGES, 1), ((html or "").encode() for _, _, html in PAGES))
     assert_same_rows(
         [(row["page_id"], row["record_type"], row["payload"]) for row in records],
-        [(row[0], row[3], b"" if row[4] else (page[2] or "").encode()) for row, page in zip(records_by_hand(PAGES, 1), PAGES)],
+        [(row[0], row[3], payload if row[3] == "response" else b"") for row, payload in expected],
     )
     assert {"about:blank", "http://a.example/3%20x%0D%0AWARC-Type:%20evil"} < {row["url"] for row in records}
 
@@ -93,7 +94,8 @@ def test_damage_is_named_and_hides_no_later_record(monkeypatch, step_bytes):
 
 
 def test_records_of_other_writers_are_read():
-    head = f"WARC/1.0\r\nwarc-type:warcinfo\r\nNote: one\r\n\ttwo\r\nWARC-Block-Digest: SHA-256:{hashlib.sha256(b'ab').hexdigest()}"
+    digest = hashlib.sha256(b"ab").hexdigest()
+    head = f"WARC/1.0\r\nwarc-type:warcinfo\r\nNote: one\r\n\ttwo\r\nWARC-Block-Digest: SHA-256:{digest}"
     (record,) = read(gzip.compress(f"{head}\r\ncontent-length: 2\r\n\r\nab\r\n\r\n".encode()))
     assert (record.fault, record.payload, record.headers["note"]) == (None, b"ab", "one two")
 
