@@ -6,6 +6,8 @@ lost executor never costs more than one stage. All stages but the last return th
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from pickwise.llm.quality import MIN_QUALITY, fit_quality_rules, with_quality
 from pickwise.llm.secret_scan import redact_secrets
 from pickwise.llm.tables import read_table, training_labels
 from pickwise.llm.tasks import settle, spare_name
-from pickwise.session import spread
+from pickwise.session import build_session, spread
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder with documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet table for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
