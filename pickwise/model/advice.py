@@ -1,6 +1,6 @@
 """What a network says about one batch of drafts: their odds, what each pick adds, and the best picks for open slots.
 
-Except for ``odds``, the functions return two matrices with one row per draft: hero ids, and probabilities.
+Except for ``odds``, the functions return two matrices with one row per draft: hero ids or places, and probabilities.
 ``candidates`` are ascending hero ids, so that ties go to the lower id.
 """
 
@@ -44,7 +44,7 @@ def best_last_picks(
 
 
 def place_of_played(network: Network, drafts: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per side, not heroes but its last pick's place among the candidates, or 0; and its chance, then the best one's."""
+    """Per side: its last pick's place among the candidates (0: none), and the chances with it and with the best."""
     places, chances = [], []
     for slot in (TEAM_SIZE - 1, DRAFT_SIZE - 1):
         reopened = np.where(np.arange(DRAFT_SIZE) == slot, OPEN_SLOT, drafts)

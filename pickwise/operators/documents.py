@@ -45,8 +45,8 @@ def with_document(rows: DataFrame, name: str, text: Column, shape: str, sources:
 
     parsed = evaluate_once(evaluate_once(rows, _wrapped=wrapped), _refused=is_refused, **readings).drop("_wrapped")
     reread = parsed.withColumn("_exact", _read_exactly(F.when(is_doubtful, F.make_valid_utf8(text)), shape))
-    exact = dict(zip(readings, ["_exact.document", "_exact.sources"]))
-    return reread.withColumns({column: F.coalesce(exact[column], column) for column in exact}).drop("_refused", "_exact")
+    best = {column: F.coalesce(exact, column) for column, exact in zip(readings, ["_exact.document", "_exact.sources"])}
+    return reread.withColumns(best).drop("_refused", "_exact")
 
 
 def object_with(*keys: str) -> str:

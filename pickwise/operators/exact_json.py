@@ -20,7 +20,7 @@ _FIELD_DEPTH = 2
 
 
 def members(text: str) -> list[tuple[str | None, str]]:
-    """The key, or None, and the source text of each member of an object or array. Raises ValueError unless it is JSON."""
+    """The key, or None, and the source text of each member of an object or array. Broken JSON is a ValueError."""
     found, closers, place = [], [], len(text) - len(text.lstrip(_SPACE))
     while True:
         name = None

@@ -20,8 +20,8 @@ _VERSION = ["file_name", "length", "written_at"]
 def unlogged(described: DataFrame, log: DataFrame) -> DataFrame:
     """The files that the log lacks or last saw otherwise, with the ``version_no``, from 1, that they are to get."""
     last = latest(log.select(*_VERSION, "version_no"), ["file_name"], "version_no")
-    paired = described.join(last.select("file_name", "version_no", F.struct(*_VERSION).alias("seen")), "file_name", "left")
-    changed = paired.where(~F.col("seen").eqNullSafe(F.struct(*_VERSION)))
+    seen = last.select("file_name", "version_no", F.struct(*_VERSION).alias("seen"))
+    changed = described.join(seen, "file_name", "left").where(~F.col("seen").eqNullSafe(F.struct(*_VERSION)))
     return changed.select(*_VERSION, (F.zeroifnull("version_no") + 1).alias("version_no"))
 
 

@@ -109,9 +109,9 @@ class BucketedTable:
         self.replace([], rows)
 
     def upsert(self, rows: DataFrame, is_new: Column | bool = False, is_gone: Column | bool = False) -> None:
-        """Let each row take the place of the one with its key or, if it ``is_gone``, remove that. No others are written.
+        """Let each row take the place of the one with its key or, if it ``is_gone``, remove that.
 
-        A caller that knows that a key ``is_new`` spares readers some work by saying so.
+        No other row is written. A caller that knows that a key ``is_new`` spares readers some work by saying so.
         """
         revision = F.when(~F.lit(is_new), F.lit(self._pointer().get("changes", 0)).cast("bigint"))
         self.commit([], rows.select(*self.schema.names, revision.alias("_revision"), F.lit(is_gone).alias("_is_gone")))

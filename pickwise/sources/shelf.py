@@ -33,8 +33,8 @@ class Shelf:
         if settings:
             observed = wanted.observe(embeddings, F.collect_list(size).alias("sizes"))
             observed.write.partitionBy("model").parquet(self._folder.uri)
-        num_heroes = dict(embeddings.get["sizes"]) if settings else {}
-        self.architectures = {ref: Architecture(**own, num_heroes=num_heroes.get(ref, 0)) for ref, own in settings.items()}
+        heroes = dict(embeddings.get["sizes"]) if settings else {}
+        self.architectures = {ref: Architecture(**own, num_heroes=heroes.get(ref, 0)) for ref, own in settings.items()}
 
     def __getitem__(self, model_ref: str) -> Network:
         if model_ref not in self._held:

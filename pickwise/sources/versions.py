@@ -16,7 +16,7 @@ PATIENCE_SECONDS = 60.0
 
 
 def claim_version(folder: Folder, owner: str, above: int) -> int:
-    """The next number after ``above`` and after all given out in ``folder``; for the same ``owner``, always the same."""
+    """The next number after ``above`` and after all given out in ``folder``; an ``owner`` always gets the same."""
     number, since = above + 1, time.monotonic()
     while True:
         marks = _marks(folder)

@@ -91,7 +91,7 @@ def test_backtest_pick_suggestions(spark, tiny_dir, empty_dir, tmp_path):
         for place, (hero, chance) in enumerate(ranking, 1):
             if hero == draft[slot]:
                 cases[place].append((match["radiant_win"] == (slot == 4), chance, ranking[0][1]))
-    expected = [(place, len(own), sum(won for won, *_ in own), *np.mean(own, axis=0)[1:]) for place, own in cases.items()]
+    expected = [(key, len(own), sum(won for won, *_ in own), *np.mean(own, axis=0)[1:]) for key, own in cases.items()]
     folder = write_tables(tmp_path, {"dataset_lines": lines}, others_from=tiny_dir)
     assert sum(map(len, cases.values())) == 7
     assert_same_rows(tuples(requests.backtest_pick_suggestions(spark, folder)), expected)

@@ -222,7 +222,8 @@ def test_the_refreshed_model_predicts_the_test_split(spark, large_dir):
 
 
 def test_a_backtest_trains_on_the_past_and_judges_on_what_came_next(spark, small_dir, tmp_path):
-    days, deliveries = [dt.date(2022, 1, 1), dt.date(2022, 12, 1), dt.date(2023, 2, 1)], table_rows(small_dir, "match_feed")
+    days = [dt.date(2022, 1, 1), dt.date(2022, 12, 1), dt.date(2023, 2, 1)]
+    deliveries = sorted(table_rows(small_dir, "match_feed"), key=lambda match: match["fetched_at"])
     feed, registry = read_table(spark, small_dir, "match_feed"), ModelRegistry(spark, tmp_path)
     assert dicts(backtest_training(registry, feed, "feed", days[:1]))[0]["later_loss"] is None
     rows = dicts(backtest_training(registry, feed, "feed", days[1:], SMALL, Stopping(max_epochs=2)))
@@ -236,8 +237,7 @@ def test_a_backtest_trains_on_the_past_and_judges_on_what_came_next(spark, small
 
     starts = [(day - dt.date(1970, 1, 1)).days * 86_400 for day in days[1:]]
     for row, start, end in zip(rows, starts, [*starts[1:], math.inf], strict=True):
-        earlier = sorted((m for m in deliveries if m["fetched_at"].date() < row["run_date"]), key=lambda m: m["fetched_at"])
-        seen = {match["match_id"]: match for match in earlier}
+        seen = {match["match_id"]: match for match in deliveries if match["fetched_at"].date() < row["run_date"]}
         known = list(filter(is_example, seen.values()))
         val = [match for match in known if 800 < match["match_id"] % 1000 <= 900]
         unseen = (m for m in by_hand.current_matches(small_dir) if is_example(m) and m["match_id"] not in seen)

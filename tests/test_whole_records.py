@@ -3,7 +3,6 @@
 import json
 from decimal import Decimal
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pickwise.cli import main
@@ -46,10 +45,8 @@ def test_compaction_repacking_and_streaming_change_no_value(spark, tmp_path):
 
 
 def test_further_feed_columns_survive_collection_and_compaction(spark, tmp_path):
-    further = {"place": pa.array(["Oslo"]), "bans": pa.array([[("first", [7, None])]], pa.map_(pa.string(), pa.list_(pa.int8())))}
-    newer = arrow_rows([served(2)], TABLES["match_feed"])
-    for name, column in further.items():
-        newer = newer.append_column(name, column)
+    wider = f"{TABLES['match_feed']}, place string, bans map<string, array<int>>"
+    newer = arrow_rows([served(2, place="Oslo", bans={"first": [7, None]})], wider)
     (tmp_path / "feed").mkdir()
     pq.write_table(arrow_rows([served(1)], TABLES["match_feed"]), tmp_path / "feed" / "1.parquet")
     pq.write_table(newer, tmp_path / "feed" / "2.parquet")
@@ -65,7 +62,8 @@ def test_served_records_reach_store_and_dataset_whole(spark, awkward_dir, empty_
     lines = [{"file_name": "zz", "line_no": number, "line_text": text} for number, text in enumerate(texts)]
     lines += table_rows(awkward_dir, "dataset_lines")
     in_order = (line["line_text"] for line in sorted(lines, key=lambda line: (line["file_name"], line["line_no"])))
-    newest = {match["match_id"]: (match, text) for text in in_order if (match := by_hand.read_record(by_hand.parse_json(text)))}
+    parsed = ((by_hand.read_record(by_hand.parse_json(text)), text) for text in in_order)
+    newest = {match["match_id"]: (match, text) for match, text in parsed if match}
 
     rows = dicts(collect_whole_records(spark, write_tables(tmp_path, {"dataset_lines": lines})))
     rows.sort(key=lambda row: -row["match_id"])
