@@ -63,10 +63,17 @@ def key_clusters(keyed: DataFrame, n_keys: int) -> DataFrame:
 
     def link(bucket: pa.Table) -> pa.Table:
         _, _, ids, roots = _link_holders(flat(bucket["keys"]), flat(bucket["holders"]))
+        addresses, contents = parcels(bucket_of(scramble(ids), buckets), ids=ids, roots=roots)
+        return pa.table({"bucket": addresses, **contents})
+
+    def thin_out(bucket: pa.Table) -> pa.Table:
+        """Alike documents meet under many keys. All links of one have come together here, and one is enough."""
+        ids, roots = _spanning_links(flat(bucket["ids"]), flat(bucket["roots"]))
         return pa.table({"doc_id": ids, "other_id": roots})
 
     sent = keyed.select("doc_id", "keys").mapInArrow(send, "bucket bigint, keys array<bigint>, holders array<bigint>")
-    return connected_components(sent.groupBy("bucket").applyInArrow(link, LINKS)).toDF("doc_id", "cluster")
+    met = sent.groupBy("bucket").applyInArrow(link, "bucket bigint, ids array<bigint>, roots array<bigint>")
+    return connected_components(met.groupBy("bucket").applyInArrow(thin_out, LINKS)).toDF("doc_id", "cluster")
 
 
 def local_components(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,13 +89,19 @@ def local_components(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
     return ids, ids[roots]
 
 
+def _spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that connect the same ids: from each to the smallest it reaches."""
+    ids, roots = local_components(left, right)
+    return ids[ids != roots], roots[ids != roots]
+
+
 def _link_holders(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys with their smallest holders, then the ``local_components`` of holders that share keys."""
+    """The distinct keys with their smallest holders, then the ``_spanning_links`` of holders that share keys."""
     distinct, places = np.unique(keys, return_inverse=True)
     firsts = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(firsts, places, holders)
     is_later = holders != firsts[places]
-    return distinct, firsts, *local_components(holders[is_later], firsts[places[is_later]])
+    return distinct, firsts, *_spanning_links(holders[is_later], firsts[places[is_later]])
 
 
 def _settle_links(links: DataFrame) -> DataFrame:
