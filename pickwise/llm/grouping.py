@@ -61,6 +61,7 @@ def alike_groups(
     keyed = copies.where("doc_id = other_id").select("doc_id", banding.table_keys(F.col("bands")).alias("keys"))
     clusters = key_clusters(keyed, firsts.count() * banding.tables)
     candidates = sieve(docs.dropna(), clusters).distinct().join(clusters, "doc_id")
-    links = confirmed_links(candidates, similarity, block_bytes).union(copies.select("doc_id", "other_id"))
+    later_copies = copies.where("doc_id != other_id").select("doc_id", "other_id").distinct()
+    links = confirmed_links(candidates, similarity, block_bytes).union(later_copies)
     grouped = sketches.join(connected_components(links), "doc_id", "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -23,9 +23,9 @@ from pickwise.llm.components import LINKS, key_clusters, local_components
 from pickwise.llm.minhash import Similarity
 from pickwise.llm.tasks import per_text, settle
 
-# A block has about this many bytes, where a text counts _TEXT_BYTES more than it has: at most some 128 texts.
+# A block has about this many bytes, where a text counts _TEXT_BYTES more than it has: at most some 64 texts.
 BLOCK_BYTES = 2 * 2**20
-_TEXT_BYTES = 2**14
+_TEXT_BYTES = 2**15
 _MAX_PLAIN_BLOCKS = 4
 
 
@@ -74,7 +74,7 @@ def _compare_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     def link(pair: pa.Table) -> pa.Table:
         return pa.table({"doc_id": pair["doc_id"], "other_id": _smallest_reached(pair, similarity)})
 
-    return paired.groupBy("cluster", "low", "high").applyInArrow(link, LINKS)
+    return paired.groupBy("cluster", "low", "high").applyInArrow(link, LINKS).where("doc_id != other_id").distinct()
 
 
 def _smallest_reached(members: pa.Table, similarity: Similarity) -> np.ndarray:

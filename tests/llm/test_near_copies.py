@@ -37,7 +37,7 @@ def test_a_cluster_of_any_size_loses_no_link(spark, texts_per_block):
     twins = [(doc_id + 500, f"{text} more") for doc_id, text in VARIANTS[5::7] + BOILERPLATE[60::3]]
     rows = AT_THE_THRESHOLD + VARIANTS + BOILERPLATE + twins
     members = frame(spark, rows).select(F.lit(0).cast("bigint").alias("cluster"), "doc_id", "text")
-    links = verification.confirmed_links(members, Similarity(4), texts_per_block * 17_000)
+    links = verification.confirmed_links(members, Similarity(4), texts_per_block * 33_400)
     smallest = by_hand.components(tuples(links))
     assert [smallest.get(doc_id, doc_id) for doc_id, _ in rows] == [row[2] for row in by_hand.groups(rows, 4)]
 
@@ -53,7 +53,7 @@ def test_variants_of_one_text_and_mere_boilerplate_need_no_pair_of_blocks(spark,
         return compare(texts, similarity)
 
     monkeypatch.setattr(verification, "_compare_blocks", count_and_compare)
-    links = tuples(verification.confirmed_links(members, Similarity(), 10 * 17_000))
+    links = tuples(verification.confirmed_links(members, Similarity(), 10 * 33_400))
     assert by_hand.components(links) == dict.fromkeys(range(150), 0) and compared == [0, 0]
 
 
