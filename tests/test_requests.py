@@ -10,11 +10,9 @@ import numpy as np
 import pytest
 
 from pickwise.model.network import Architecture, Network
-from pickwise.operators import requests as operators
 from pickwise.queries import requests
 from pickwise.sources.heroes import read_heroes
 from pickwise.sources.registry import ModelRegistry
-from pickwise.sources.tables import read_table
 from tests import by_hand
 from tests.helpers import assert_same_rows, record, table_rows, tuples, write_tables
 
