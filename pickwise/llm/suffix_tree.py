@@ -29,7 +29,7 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 _SHARD_BYTES = 6 * 2**20
 _BUCKET_TOKENS = 2**20
 _TOKEN_BYTES = 7
-_ROWS_PER_BUCKET = 2**11
+_COUNTS_PER_ROW = 256
 
 
 @dataclass(frozen=True)
@@ -184,7 +184,8 @@ def _count_followers(texts: DataFrame, contexts: Contexts, lanes: np.ndarray) ->
         return rows_of(lane["bucket"][0].as_py(), Counts.of(lane), 1)
 
     def add_bucket(bucket: pa.Table) -> pa.Table:
-        return rows_of(bucket["bucket"][0].as_py(), Counts.of(bucket).with_suffixes(contexts), _ROWS_PER_BUCKET)
+        seen = Counts.of(bucket).with_suffixes(contexts)
+        return rows_of(bucket["bucket"][0].as_py(), seen, math.ceil(len(seen.counts) / _COUNTS_PER_ROW))
 
     def rows_of(bucket: int, seen: Counts, rows: int) -> pa.Table:
         addresses = bucket_of(seen.symbols, len(lanes) * rows)
