@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from pickwise.llm.arrays import bounds_of, lists
 from pickwise.llm.words import cut, utf8
 
 _WORDS_PER_CALL = 512
+_PUNCTUATION = ".,:;!?"
+# Latin or Cyrillic letters after at most one space: a byte-level tokenizer never splits that before it merges.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others as the characters from 256 on.
+_IS_HIDDEN = np.array([byte == ord(" ") or not chr(byte).isprintable() for byte in range(256)])
+_SPELLINGS = np.where(_IS_HIDDEN, 255 + np.cumsum(_IS_HIDDEN), np.arange(256)).astype("<u2")
+
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class TextEncoder:
@@ -27,13 +36,13 @@ class TextEncoder:
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
         splitter = tokenizer.pre_tokenizer
-        # Such a tokenizer spells out every byte, and never joins a word to the white space after it.
+        # Such a tokenizer spells out every byte, and never joins a word to the white space or punctuation after it.
         self._by_word = (
             tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added.values())
+            and all(map(_stays_within_a_word, added.values()))
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,29 +51,54 @@ class TextEncoder:
             encodings = [self._ids(text or "") for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(encodings), np.uint32), bounds_of(list(map(len, encodings)))
         words, bounds = _spaced_words(texts)
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        distinct = words.dictionary.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        plain, others = pc.if_else(is_plain, distinct, ""), pc.if_else(is_plain, "", distinct)
+        ids = pc.if_else(is_plain, self._merge(plain), self._split_and_merge(others)).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        calls = batched(words.cast(pa.large_string()).to_pylist(), _WORDS_PER_CALL)
+    def _merge(self, plain_words: pa.Array) -> pa.ListArray:
+        """Plain words go straight to the tokenizer's model, which takes a quarter of the time."""
+        data, bounds = utf8(plain_words)
+        spelled = _SPELLINGS[np.frombuffer(data, np.uint8)].tobytes().decode("utf-16-le")
+        tokenize = self._tokenizer.model.tokenize
+        ids = [token.id for start, end in pairwise(bounds.tolist()) for token in tokenize(spelled[start:end])]
+        return self._by_spelling(np.array(ids, np.uint32), bounds)
+
+    def _split_and_merge(self, words: pa.Array) -> pa.ListArray:
+        calls = batched(words.filter(pc.not_equal(words, "")).to_pylist(), _WORDS_PER_CALL)
         ids = np.fromiter(chain.from_iterable(self._ids(list(call)) for call in calls), np.uint32)
-        word_bounds = bounds_of(pc.binary_length(words).to_numpy())
-        return lists(np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds), ids)
+        return self._by_spelling(ids, utf8(words)[1])
+
+    def _by_spelling(self, ids: np.ndarray, byte_bounds: np.ndarray) -> pa.ListArray:
+        return lists(np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds), ids)
 
     def _ids(self, text: str | list[str]) -> list[int]:
         in_words = isinstance(text, list)
         return self._tokenizer.encode_batch_fast([text], is_pretokenized=in_words, add_special_tokens=False)[0].ids
 
 
+def _stays_within_a_word(token: AddedToken) -> bool:
+    """Whether no cut can fall into an added token or take its white space away, and no plain word can hold it."""
+    may_be_cut = any(character.isspace() or character in _PUNCTUATION for character in token.content)
+    return not (may_be_cut or token.lstrip or token.rstrip or token.content.isalpha())
+
+
 def _spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut into words, each with the white space before it, and each text's bounds among them."""
+    """The texts cut into words, each with the space before it, and each text's bounds among them."""
     data, offsets = utf8(texts)
-    codes = np.frombuffer(data, np.uint8)
-    last, second_last, third_last = codes[2:-1], codes[1:-2], codes[:-3]
-    is_cut = np.zeros(len(codes) + 1, bool)
-    is_cut[3:-1] = (codes[3:] == ord(" ")) | (codes[3:] == ord("\n"))
+    codes, is_cut = np.frombuffer(data + bytes(3), np.uint8), np.zeros(len(data) + 1, bool)
+
+    spaces = _places_of(data, " \n")
     # No cut after a character that may be white space itself; outside ASCII those begin with C2, E1, E2 or E3.
-    is_cut[3:-1] &= (last > ord(" ")) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
-    is_cut[offsets] = True
+    spaces = spaces[(codes[spaces - 1] > ord(" ")) & (codes[spaces - 2] != 0xC2)]
+    spaces = spaces[(codes[spaces - 3] < 0xE1) | (codes[spaces - 3] > 0xE3)]
+    line_starts, marks = spaces[codes[spaces] == ord("\n")] + 1, _places_of(data, _PUNCTUATION)
+    for places in (offsets, spaces, line_starts[_IS_LETTER[codes[line_starts]]], marks[_IS_LETTER[codes[marks - 1]]]):
+        is_cut[places] = True
     cuts = np.flatnonzero(is_cut)
     return pc.dictionary_encode(cut(data, cuts)), np.searchsorted(cuts, offsets)
+
+
+def _places_of(data: bytes, characters: str) -> np.ndarray:
+    return np.flatnonzero(np.frombuffer(data.translate(bytes(chr(byte) in characters for byte in range(256))), bool))

@@ -17,7 +17,7 @@ from pickwise.llm.tokens import TextEncoder
 from tests.helpers import assert_same_rows, dicts, table_rows, tuples
 from tests.llm.samples import ODD_ROWS, frame
 
-FRAGMENTS = [*" \n\t\r\x1c\x85   　aZ7.é😀中", "  ", "'s", "'", "ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85   　aZ7.,!é×ɏЯí😀中", "  ", "'s", "'", "ll", "word", "<|endoftext|>"]
 
 
 def tokenizer_json(name="byte_bpe_50k.json"):
@@ -53,7 +53,7 @@ def checked_sequences(pieces, capacity=Capacity()):
     return sequences
 
 
-@settings(max_examples=300, derandomize=True, database=None, deadline=None)
+@settings(max_examples=500, derandomize=True, database=None, deadline=None)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
 def test_encoding_gives_the_ids_of_the_whole_text(encoders, texts):
     encoder, plain = encoders
