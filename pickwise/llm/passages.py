@@ -34,7 +34,7 @@ from pickwise.llm.arrays import (
     parcels,
     scramble,
 )
-from pickwise.llm.tasks import Shards, group_count, settle
+from pickwise.llm.tasks import Shards, group_count
 from pickwise.llm.words import Words, sequence_hashes
 
 _LISTED = "bucket bigint, shard bigint, keys array<bigint>, first_ids array<bigint>, in_several array<boolean>"
@@ -71,10 +71,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
     anchors = anchors.applyInArrow(lambda listed: _recurring(listed, later_only=False), _RECURRING)
     windows = shards.each_with(anchors.select("shard", "keys"), steps.list_windows, _LISTED).groupBy("bucket")
     windows = windows.applyInArrow(lambda listed: _recurring(listed, later_only=True), _RECURRING)
-    wanted = settle(shards.each_with(windows, steps.choose_passages, _WANTED), "passages")
+    chosen = shards.each_with(windows, steps.choose_passages, _WANTED)
+    wanted = chosen.where("first_id IS NOT NULL AND key IS NOT NULL").repartition("first_id", "key")
 
     # A passage is quoted once, however many shards want it.
-    quoted = shards.each_with(wanted.drop("reader").distinct(), steps.quote_passages, _QUOTED)
+    quoted = shards.each_with(wanted.groupBy("shard", "first_id", "key").min("reader"), steps.quote_passages, _QUOTED)
     passages = wanted.join(quoted, ["first_id", "key"]).selectExpr("reader AS shard", "first_id", "passage")
     cleaned = shards.each_with(passages, steps.remove_passages, _RESULT)
     return cleaned.withColumn("kept_text", cleaned["kept_text"].cast("string"))

@@ -70,7 +70,10 @@ def group_count(spark: SparkSession, amount: float, per_group: int) -> int:
 
 @dataclass(frozen=True)
 class Shards:
-    """Documents dealt into groups that each fit a task. All steps of one Spark job share one shuffle of the texts."""
+    """Documents dealt into groups that each fit a task. All steps of one query share one shuffle of the texts.
+
+    Shard numbers mean nothing outside that query: another may split the input differently, as after a lost executor.
+    """
 
     rows: DataFrame
     count: int
