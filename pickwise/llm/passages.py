@@ -39,8 +39,9 @@ from pickwise.llm.words import Words, sequence_hashes
 
 _LISTED = "bucket bigint, shard bigint, keys array<bigint>, first_ids array<bigint>, in_several array<boolean>"
 _RECURRING = "shard bigint, keys array<bigint>, first_ids array<bigint>, first_shards array<int>"
+_SOURCE = ["shard", "first_id", "key"]
 _WANTED = "shard bigint, first_id bigint, key bigint, reader bigint"
-_QUOTED = "first_id bigint, key bigint, passage binary"
+_QUOTED = "shard bigint, first_id bigint, key bigint, passage binary"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start bigint, end bigint>>, kept_text binary"
 )
@@ -72,11 +73,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
     windows = shards.each_with(anchors.select("shard", "keys"), steps.list_windows, _LISTED).groupBy("bucket")
     windows = windows.applyInArrow(lambda listed: _recurring(listed, later_only=True), _RECURRING)
     chosen = shards.each_with(windows, steps.choose_passages, _WANTED)
-    wanted = chosen.where("first_id IS NOT NULL AND key IS NOT NULL").repartition("first_id", "key")
+    # Both uses of these rows read the same columns under the same filter, and so share one shuffle of them.
+    wanted = chosen.where(" AND ".join(f"{name} IS NOT NULL" for name in _SOURCE)).repartition(*_SOURCE)
 
     # A passage is quoted once, however many shards want it.
-    quoted = shards.each_with(wanted.groupBy("shard", "first_id", "key").min("reader"), steps.quote_passages, _QUOTED)
-    passages = wanted.join(quoted, ["first_id", "key"]).selectExpr("reader AS shard", "first_id", "passage")
+    quoted = shards.each_with(wanted.groupBy(*_SOURCE).min("reader"), steps.quote_passages, _QUOTED)
+    passages = wanted.join(quoted, _SOURCE).selectExpr("reader AS shard", "first_id", "passage")
     cleaned = shards.each_with(passages, steps.remove_passages, _RESULT)
     return cleaned.withColumn("kept_text", cleaned["kept_text"].cast("string"))
 
@@ -122,7 +124,7 @@ class _Steps:
         found, firsts = np.unique(entries[own], return_index=True)
         places = starts[own[firsts], None] + np.arange(self.window)
         passages = _joined(words, places.ravel(), np.full(len(found), self.window))
-        return wanted.select(["first_id", "key"]).take(found).append_column("passage", passages)
+        return wanted.select(_SOURCE).take(found).append_column("passage", passages)
 
     def remove_passages(self, _shard: int, docs: pa.Table, passages: pa.Table) -> pa.Table:
         words = Words.of(docs["text"].combine_chunks())
