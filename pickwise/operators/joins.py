@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -48,22 +49,27 @@ def join_summary(
     return join_skewed(rows, large, keys, how)
 
 
-def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
     """An 'inner' or 'left' join to a ``lookup`` of any size with one row per key. No task gets a whole hot key.
 
     A first pass over the keys alone finds the hot ones. Their rows are salted, and only their lookup rows are copied.
     The salt is a hash of the row and of the partition it comes from. That spreads even exact copies and, unlike a
     random number, is the same when a task is run again.
+
+    A caller that has the ``count`` of rows for each of the ``keys`` may give those ``sizes``, and save the first pass.
     """
     fingerprint = F.xxhash64(*keys)
-    sizes = rows.groupBy(fingerprint).count().where(F.col("count") > HOT_ROWS)
-    hot = [key for key, _ in sizes.orderBy(F.desc("count")).head(HOT_KEYS)]
-    if not hot:
+    sizes = rows.groupBy(fingerprint).count() if sizes is None else sizes.select(fingerprint, "count")
+    largest = sizes.where(F.col("count") > HOT_ROWS).orderBy(F.desc("count")).head(HOT_KEYS)
+    if not largest:
         return rows.join(lookup, list(keys), how)
+    hot, n_salts = [key for key, _ in largest], min(SALTS, math.ceil(largest[0]["count"] / HOT_ROWS))
     # Equal keys of different types have different hashes.
     lookup_fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salt = F.when(fingerprint.isin(hot), F.pmod(F.hash(F.spark_partition_id(), "*"), SALTS)).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(lookup_fingerprint.isin(hot), SALTS - 1).otherwise(0))
+    salt = F.when(fingerprint.isin(hot), F.pmod(F.hash(F.spark_partition_id(), "*"), n_salts)).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(lookup_fingerprint.isin(hot), n_salts - 1).otherwise(0))
     salted, copies = rows.withColumn("_salt", salt), lookup.withColumn("_salt", F.explode(salts))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

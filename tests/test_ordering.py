@@ -69,10 +69,12 @@ def test_salting_hot_keys_changes_no_row(spark, skewed, monkeypatch, how, key_ty
     assert_same_rows(tuples(joins.join_skewed(rows, lookup, ["key"], how)), tuples(rows.join(lookup, "key", how)))
 
 
-def test_exact_copies_of_a_hot_row_are_joined_in_several_tasks(spark, monkeypatch):
+@pytest.mark.parametrize("is_counted", [False, True])
+def test_exact_copies_of_a_hot_row_are_joined_in_several_tasks(spark, monkeypatch, is_counted):
     monkeypatch.setattr(joins, "HOT_ROWS", 100)
     copies = spark.range(0, 6400, numPartitions=64).select(F.floor(F.col("id") / 10_000).alias("key"))
-    joined = joins.join_skewed(copies, spark.range(10).toDF("key").hint("merge"), ["key"])
+    counts = copies.groupBy("key").count() if is_counted else None
+    joined = joins.join_skewed(copies, spark.range(10).toDF("key").hint("merge"), ["key"], sizes=counts)
     sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 6400 and max(sizes) < 6400 / 3
 
