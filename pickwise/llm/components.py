@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pickwise.llm.arrays import bucket_of, factorize, flat, list_sizes, parcels, scramble
 from pickwise.llm.tasks import group_count, settle
+from pickwise.operators.joins import join_skewed
 
 LINKS = "doc_id bigint, other_id bigint"
 
@@ -23,23 +24,23 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     """``doc_id`` and ``component_id``, the smallest id it reaches, for every id that ``LINKS`` join to another.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node moves into the neighbour, itself included,
-    with the least hash. That shrinks any graph by a constant factor, and needs only aggregates and joins, so a node may
-    have any number of links. Once no more than ``task_links`` links are left, one task finishes.
+    with the least hash. That shrinks any graph by a constant factor, and needs only aggregates and salted joins, so a
+    node may have any number of links. Once no more than ``task_links`` links are left, one task finishes.
     """
     links, all_moves = _settle_links(links), []
     while links.count() > task_links:
         both_ways = links.union(links.select("other_id", "doc_id"))
         ranked = [F.struct(F.xxhash64(end, F.lit(len(all_moves))), F.col(end).alias("id")) for end in links.columns]
         moves = settle(both_ways.groupBy("doc_id").agg(F.min(F.least(*ranked))["id"].alias("other_id")), "moves")
-        links = _settle_links(_follow(_follow(links, "doc_id", moves), "other_id", moves))
+        links = _settle_links(_follow(links, moves, "doc_id", "other_id"))
         all_moves.append(moves)
 
     labels = settle(links.coalesce(1).mapInArrow(_label_all, LINKS), "components")
     for moves in reversed(all_moves):
-        labels = settle(_follow(moves, "other_id", labels), "components")
+        labels = settle(_follow(moves, labels, "other_id"), "components")
     if all_moves:
         smallest = settle(labels.groupBy("other_id").agg(F.min("doc_id").alias("smallest")), "components")
-        labels = settle(_follow(labels, "other_id", smallest), "components")
+        labels = settle(_follow(labels, smallest, "other_id"), "components")
     return labels.select("doc_id", F.col("other_id").alias("component_id"))
 
 
@@ -109,10 +110,13 @@ def _settle_links(links: DataFrame) -> DataFrame:
     return settle(ordered.where(F.col("doc_id") != F.col("other_id")).distinct(), "links")
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the ids in ``column`` that are in the first column of ``moves`` by those in its second."""
-    joined = rows.join(moves.toDF(column, "target"), column, "left")
-    return joined.withColumn(column, F.coalesce("target", column)).select(rows.columns)
+def _follow(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
+    """Replace the ids in ``columns`` that are in the first column of ``moves`` by those in its second."""
+    moved = rows
+    for column in columns:
+        joined = join_skewed(moved, moves.toDF(column, "target"), [column], "left", rows.groupBy(column).count())
+        moved = joined.withColumn(column, F.coalesce("target", column)).select(rows.columns)
+    return moved
 
 
 def _label_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

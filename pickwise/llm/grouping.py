@@ -16,6 +16,7 @@ from pickwise.llm.components import connected_components, key_clusters
 from pickwise.llm.minhash import Similarity, band_hashes, signatures
 from pickwise.llm.tasks import ids_and_texts, per_text, settle, sieve
 from pickwise.llm.verification import BLOCK_BYTES, confirmed_links
+from pickwise.operators.joins import join_skewed
 
 
 class Banding(Protocol):
@@ -55,13 +56,20 @@ def alike_groups(
     sketched = per_text(F.col("text"), sketch, "n_shingles bigint, digest binary, bands array<bigint>")
     sketches = settle(docs.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*"), "sketches")
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    firsts = settle(linkable.groupBy("digest").agg(F.min("doc_id").alias("other_id")), "originals")
-    copies = linkable.join(firsts, "digest")
+    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
+    firsts = settle(firsts, "originals")
 
-    keyed = copies.where("doc_id = other_id").select("doc_id", banding.table_keys(F.col("bands")).alias("keys"))
+    originals = linkable.join(firsts, ["digest", "doc_id"], "left_semi")
+    keyed = originals.select("doc_id", banding.table_keys(F.col("bands")).alias("keys"))
     clusters = key_clusters(keyed, firsts.count() * banding.tables)
     candidates = sieve(docs.dropna(), clusters).distinct().join(clusters, "doc_id")
-    later_copies = copies.where("doc_id != other_id").select("doc_id", "other_id").distinct()
-    links = confirmed_links(candidates, similarity, block_bytes).union(later_copies)
-    grouped = sketches.join(connected_components(links), "doc_id", "left")
+    links = confirmed_links(candidates, similarity, block_bytes).union(_links_to_firsts(linkable, firsts))
+    grouped = join_skewed(sketches.select("doc_id", "n_shingles"), connected_components(links), ["doc_id"], "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _links_to_firsts(sketches: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Link each document to the first with the same set. The copies of a common set are spread over many tasks."""
+    repeated = firsts.where(F.col("count") > 1).select("digest", F.col("doc_id").alias("other_id"))
+    copies = join_skewed(sketches.select("digest", "doc_id"), repeated, ["digest"], sizes=firsts)
+    return copies.select("doc_id", "other_id")

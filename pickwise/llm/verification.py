@@ -9,6 +9,8 @@ That would be quadratic for a huge cluster. Such clusters have two causes, and e
   cluster is formed anew from those alone, and falls apart. Texts with too much of their own then drop out by size.
 - One text in very many variants. Every block is first compared with the cluster's most typical text. All members that
   reach it form the core; they are connected already, so that only the rest needs comparing with anything.
+
+Every join on a cluster or a shingle is salted where the key is common, so no task receives a whole cluster.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pickwise.llm.arrays import lists
 from pickwise.llm.components import LINKS, key_clusters, local_components
 from pickwise.llm.minhash import Similarity
 from pickwise.llm.tasks import per_text, settle
+from pickwise.operators.joins import join_skewed
 
 # A block has about this many bytes, where a text counts _TEXT_BYTES more than it has: at most some 64 texts.
 BLOCK_BYTES = 2 * 2**20
@@ -34,17 +37,29 @@ def confirmed_links(members: DataFrame, similarity: Similarity, block_bytes: int
     members = settle(members, "candidates").withColumn("in_core", F.lit(False))
     sizes = _block_counts(members, block_bytes)
     is_huge = F.col("rest_blocks") > _MAX_PLAIN_BLOCKS
-    links = _compare_blocks(members.join(sizes.where(~is_huge), "cluster"), similarity)
+    links = _compare_blocks(_by_cluster(members, sizes.where(~is_huge), sizes), similarity)
     if sizes.where(is_huge).isEmpty():
         return links
 
-    crowd = members.join(sizes.where(is_huge), "cluster", "left_semi").select("doc_id", "text")
+    crowd = _by_cluster(members, sizes.where(is_huge), sizes).select("doc_id", "text")
     marked = _mark_cores(_by_rarest_shingles(crowd, similarity), similarity, block_bytes)
-    unsettled = _block_counts(marked, block_bytes).where("rest_blocks > 0 AND rest_blocks + core_blocks > 1")
-    across_blocks = _compare_blocks(marked.join(unsettled, "cluster"), similarity)
+    sizes = _block_counts(marked, block_bytes)
+    unsettled = sizes.where("rest_blocks > 0 AND rest_blocks + core_blocks > 1")
+    across_blocks = _compare_blocks(_by_cluster(marked, unsettled, sizes), similarity)
     return links.union(marked.select("doc_id", "other_id")).union(across_blocks)
 
 
+def _by_cluster(members: DataFrame, facts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The members of the clusters in ``facts``, with those facts. ``sizes`` has the ``count`` of every cluster."""
+    return join_skewed(members, facts.drop("count"), ["cluster"], sizes=sizes)
+
+
+def _per_cluster(members: DataFrame, **facts: Column) -> DataFrame:
+    """A table of each cluster's ``count`` of members, and of these aggregates."""
+    named = (fact.alias(name) for name, fact in facts.items())
+    return settle(members.groupBy("cluster").agg(F.count("*").alias("count"), *named), "clusters")
+
+
 def _blocks(block_bytes: int, chosen: Column) -> Column:
     return F.ceil(F.sum(F.when(chosen, F.octet_length("text") + _TEXT_BYTES).otherwise(0)) / block_bytes)
 
@@ -55,7 +70,7 @@ def _one_of(blocks: str) -> Column:
 
 def _block_counts(members: DataFrame, block_bytes: int) -> DataFrame:
     rest, core = _blocks(block_bytes, ~F.col("in_core")), _blocks(block_bytes, F.col("in_core"))
-    return settle(members.groupBy("cluster").agg(rest.alias("rest_blocks"), core.alias("core_blocks")), "blocks")
+    return _per_cluster(members, rest_blocks=rest, core_blocks=core)
 
 
 def _compare_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -93,7 +108,7 @@ def _by_rarest_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     )
     counts = settle(held.groupBy("shingle").count().where(F.col("count") > 1), "shingles")
     shared = (
-        held.join(counts, "shingle")
+        join_skewed(held, counts, ["shingle"], sizes=counts)
         .groupBy("doc_id", "variant", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rarest"), F.sum("count").alias("total"))
     )
@@ -115,19 +130,20 @@ def _by_rarest_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _with_possible_partner(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out the texts that would fall short even if their cluster's smallest had all their shared shingles."""
-    smallest = settle(members.groupBy("cluster").agg(F.min("size").alias("smallest")), "sizes")
+    sizes = _per_cluster(members, smallest=F.min("size"))
     least_union = F.col("size") + F.col("smallest") - F.col("shared")
-    possible = members.join(smallest, "cluster").where(100 * F.col("shared") >= similarity.percent * least_union)
+    possible = _by_cluster(members, sizes, sizes).where(100 * F.col("shared") >= similarity.percent * least_union)
     return possible.select("doc_id", "variant", "cluster", "typicality")
 
 
 def _mark_cores(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Compare each block and its cluster's anchor. Adds ``in_core``, and as ``other_id`` one reached in the block."""
-    anchor = F.max(F.struct("typicality", "doc_id", "text")).alias("anchor")
-    heads = settle(members.groupBy("cluster").agg(_blocks(block_bytes, F.lit(True)).alias("blocks"), anchor), "anchors")
+    anchor = F.max(F.struct("typicality", "doc_id", "text"))
+    heads = _per_cluster(members, blocks=_blocks(block_bytes, F.lit(True)), anchor=anchor)
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     anchors = heads.select("cluster", every_block, "anchor.doc_id", "anchor.text", F.lit(True).alias("is_anchor"))
-    dealt = members.join(heads, "cluster").select("cluster", _one_of("blocks"), "doc_id", "text", F.lit(False))
+    dealt = _by_cluster(members, heads.drop("anchor"), heads)
+    dealt = dealt.select("cluster", _one_of("blocks"), "doc_id", "text", F.lit(False))
 
     def mark(block: pa.Table) -> pa.Table:
         roots, is_anchor = _smallest_reached(block, similarity), block["is_anchor"].to_numpy()

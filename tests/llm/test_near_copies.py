@@ -10,6 +10,7 @@ from pickwise.llm.arrays import scramble
 from pickwise.llm.components import LINKS, connected_components
 from pickwise.llm.minhash import Similarity, band_hashes, signatures
 from pickwise.llm.near_copies import TensoredBanding, drop_near_copies, near_copy_groups
+from pickwise.operators import joins
 from tests.helpers import assert_same_rows, tuples
 from tests.llm import by_hand
 from tests.llm.samples import ODD_ROWS, edited, frame, prose, words
@@ -25,6 +26,16 @@ VARIANTS = [(1000 + seed, edited(prose(150, 1), 1 + seed % 7, seed)) for seed in
 BOILERPLATE = [(2000 + seed, f"{prose(100, 2)} {prose(4 + seed, 100 + seed)}") for seed in range(90)]
 
 
+@pytest.fixture
+def everything_is_large(spark, monkeypatch):
+    """Joins shuffle, and a key is salted from 50 rows on."""
+    monkeypatch.setattr(joins, "HOT_ROWS", 50)
+    monkeypatch.setattr(joins, "SALTS", 16)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_groups_of_odd_and_borderline_rows_equal_brute_force(spark):
     rows = ODD_ROWS + AT_THE_THRESHOLD + VARIANTS + BOILERPLATE
     groups = tuples(near_copy_groups(frame(spark, rows), Similarity(4)))
@@ -57,7 +68,15 @@ def test_variants_of_one_text_and_mere_boilerplate_need_no_pair_of_blocks(spark,
     assert by_hand.components(links) == dict.fromkeys(range(150), 0) and compared == [0, 0]
 
 
-def test_components_are_the_same_when_no_task_may_hold_the_links(spark):
+def test_a_third_of_all_rows_may_be_copies_or_variants_when_nothing_is_broadcast(spark, everything_is_large):
+    copies = [(5000 + number, prose(40, 5)) for number in range(300)]
+    variants = [(seed, edited(prose(120, 1), 1 + seed % 3, seed)) for seed in range(100, 400)]
+    rows = copies + variants + [(None, "no id")] * 100 + AT_THE_THRESHOLD + BOILERPLATE
+    groups = near_copy_groups(frame(spark, rows), Similarity(4)).drop("kept")
+    assert_same_rows(tuples(groups), by_hand.groups(rows, 4))
+
+
+def test_components_are_the_same_when_no_task_may_hold_the_links(spark, everything_is_large):
     ids = random.Random(1).sample(range(-(10**12), 10**12), 700)
     links = [*pairwise(ids[:200]), *((ids[200], leaf) for leaf in ids[201:600]), *zip(ids[600:650], ids[650:])]
     labels = connected_components(frame(spark, [*links, *links[:9], (5, 5)], LINKS), task_links=40)
