@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ from pickwise.llm.wu_manber import WuManber
 from pickwise.session import work_folder
 from pickwise.sources.folders import Folder
 
+# Texts are searched in portions. A benchmark of several blocks is loaded once for so many of them.
 _SEARCHED_BYTES = 4 * 2**20
+_PORTIONS_PER_LOAD = 16
 _FINDINGS = (
     "n_words bigint, n_hit bigint, hits array<struct<start bigint, end bigint>>, item_ids array<string>,"
     " contaminated boolean"
@@ -56,8 +59,10 @@ def with_contamination(
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         held = list(load()) if len(names) == 1 else None
         for texts in batches:
-            parts = text_portions(texts, _SEARCHED_BYTES)
-            yield pa.concat_arrays([_findings(texts[rows], held or load(), min_percent) for rows in parts])
+            portions = (texts[rows] for rows in text_portions(texts, _SEARCHED_BYTES))
+            groups = batched(portions, 1 if held else _PORTIONS_PER_LOAD)
+            searched = (hits for group in groups for hits in _search(group, held or load()))
+            yield pa.concat_arrays([hits.findings(min_percent) for hits in searched])
 
     return docs.withColumn(column, F.arrow_udf(search, _FINDINGS).asNondeterministic()(F.col("text").cast("string")))
 
@@ -106,24 +111,38 @@ class _Windows:
         return np.unique(self._items[ranges(self._firsts[patterns], self._sizes[patterns])]).tolist()
 
 
-def _findings(texts: pa.Array, blocks: Iterable[_Block], min_percent: int) -> pa.StructArray:
-    words = Words.of(texts, LETTERS_AND_DIGITS, lower=True)
-    is_hit, item_ids = np.zeros(len(words), bool), [set() for _ in range(len(texts))]
-    for block in blocks:
+class _Hits:
+    """What has been found so far in a portion of texts."""
+
+    def __init__(self, texts: pa.Array):
+        self._words = Words.of(texts, LETTERS_AND_DIGITS, lower=True)
+        self._is_hit, self._item_ids = np.zeros(len(self._words), bool), [set() for _ in range(len(texts))]
+
+    def add(self, block: _Block) -> None:
         for windows in block.tables:
-            starts, patterns = windows.matcher.search(words)
-            is_hit |= covered(len(words), starts, starts + windows.matcher.length)
+            starts, patterns = windows.matcher.search(self._words)
+            self._is_hit |= covered(len(self._words), starts, starts + windows.matcher.length)
             order = np.argsort(starts)
-            bounds = np.searchsorted(starts[order], words.bounds)
+            bounds = np.searchsorted(starts[order], self._words.bounds)
             for row in np.flatnonzero(np.diff(bounds)).tolist():
                 items = windows.items_of(patterns[order[bounds[row] : bounds[row + 1]]])
-                item_ids[row].update(block.item_ids[item] for item in items)
-    n_hit = words.count_where(is_hit)
-    fields = {
-        "n_words": words.counts,
-        "n_hit": n_hit,
-        "hits": words.runs(is_hit),
-        "item_ids": pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string())),
-        "contaminated": (n_hit > 0) & (100 * n_hit >= min_percent * words.counts),
-    }
-    return pa.record_batch(fields).to_struct_array()
+                self._item_ids[row].update(block.item_ids[item] for item in items)
+
+    def findings(self, min_percent: int) -> pa.StructArray:
+        n_words, n_hit = self._words.counts, self._words.count_where(self._is_hit)
+        fields = {
+            "n_words": n_words,
+            "n_hit": n_hit,
+            "hits": self._words.runs(self._is_hit),
+            "item_ids": pa.array([sorted(ids - {None}) for ids in self._item_ids], pa.list_(pa.string())),
+            "contaminated": (n_hit > 0) & (100 * n_hit >= min_percent * n_words),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+
+def _search(portions: Iterable[pa.Array], blocks: Iterable[_Block]) -> list[_Hits]:
+    found = [_Hits(texts) for texts in portions]
+    for block in blocks:
+        for hits in found:
+            hits.add(block)
+    return found

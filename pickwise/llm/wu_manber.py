@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow.compute as pc
 
-from pickwise.llm.arrays import combine, ranges
+from pickwise.llm.arrays import combine, covered, ranges
 from pickwise.llm.tasks import portions
 from pickwise.llm.words import Words
 
@@ -25,8 +25,11 @@ class WuManber:
 
         # How far a window may move on, given its last block, without passing an occurrence.
         self._shifts = np.full(self._slots, min(self._suffix + 1, 255), np.uint8)
+        # Overlapping patterns share their blocks, so each block is hashed once.
+        places = np.flatnonzero(covered(len(source), starts, starts + self._suffix + 1))
+        slots, firsts = self._slot(source, places), np.searchsorted(places, np.sort(starts))
         for place in range(self._suffix + 1):
-            self._shifts[self._slot(source, starts + place)] = min(self._suffix - place, 255)
+            self._shifts[slots[firsts + place]] = min(self._suffix - place, 255)
 
         keys = self._bucket_keys(source, starts)
         self._by_key = np.argsort(keys)
