@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.llm.arrays import bounds_of, bucket_of, flat, list_sizes, lists, parcels, scramble
+from pickwise.llm.arrays import bounds_of, bucket_of, flat, index_in, list_sizes, lists, parcels, scramble
 from pickwise.llm.contexts import ROOT, Contexts, Counts, Pairs, Smoothing, frequent_contexts, symbols, tokenize
 from pickwise.llm.tasks import Shards, chunks, group_count, settle
 from pickwise.model.passes import sum_over_tasks
@@ -48,6 +48,22 @@ class TreeSettings:
     strength: float = 10.0
 
 
+@dataclass(frozen=True)
+class Lanes:
+    """How many tasks share the work of each of the ``buckets``: ``copies``, or for a ``crowded`` one a multiple.
+
+    Only the buckets of common words are listed, so this stays as small as the tree in a corpus of any size.
+    """
+
+    buckets: int
+    crowded: np.ndarray
+    multiples: np.ndarray
+    copies: int = 1
+
+    def of(self, buckets: np.ndarray) -> np.ndarray:
+        return self.copies * np.append(self.multiples, 1)[index_in(buckets, self.crowded)]
+
+
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted model. ``suffixes`` maps each candidate state to its longest retained suffix."""
@@ -55,7 +71,7 @@ class SuffixTree:
     smoothing: Smoothing
     suffixes: np.ndarray
     counts: DataFrame
-    lanes: np.ndarray
+    lanes: Lanes
 
     @property
     def train_tokens(self) -> int:
@@ -70,8 +86,8 @@ class SuffixTree:
         """
         smoothing, suffixes = self.smoothing, self.suffixes
         shards = Shards.of(docs, shard_bytes)
-        copies = math.ceil(max(1, shards.n_bytes / _TOKEN_BYTES / (2 * _BUCKET_TOKENS * len(self.lanes))))
-        lanes = self.lanes * copies
+        copies = math.ceil(max(1, shards.n_bytes / _TOKEN_BYTES / (2 * _BUCKET_TOKENS * self.lanes.buckets)))
+        lanes = replace(self.lanes, copies=copies)
 
         def pairs_of(docs: pa.Table) -> tuple[Pairs, np.ndarray]:
             tokens, bounds = tokenize(docs["text"].combine_chunks())
@@ -156,21 +172,23 @@ def _candidates(texts: DataFrame, settings: TreeSettings) -> pa.Table:
     return most.filter(counts >= half * counts.max(initial=0))
 
 
-def _lanes(texts: DataFrame, candidates: pa.Table) -> np.ndarray:
-    """For each bucket, the number of tasks that share its work: the more, the commoner its words are."""
+def _lanes(texts: DataFrame, candidates: pa.Table) -> Lanes:
+    """The commoner a bucket's words are, the more tasks share its work."""
     counts, is_word = candidates["count"].to_numpy(), candidates["depth"].to_numpy() == 1
     n_tokens = counts.max(initial=1)
     buckets = group_count(texts.sparkSession, n_tokens, _BUCKET_TOKENS)
-    common = np.bincount(bucket_of(candidates["key"].to_numpy()[is_word], buckets), counts[is_word], buckets)
-    return 1 + (common * buckets // n_tokens).astype(np.int64)
+    listed, places = np.unique(bucket_of(candidates["key"].to_numpy()[is_word], buckets), return_inverse=True)
+    multiples = 1 + (np.bincount(places, counts[is_word]) * buckets // n_tokens).astype(np.int64)
+    return Lanes(buckets, listed[multiples > 1], multiples[multiples > 1])
 
 
-def _to_lanes(pairs: Pairs, lanes: np.ndarray, sender: int, **more: np.ndarray) -> dict:
-    buckets, entries = parcels(bucket_of(pairs.symbols, len(lanes)), symbols=pairs.symbols, states=pairs.states, **more)
-    return {"bucket": buckets, "lane": sender % lanes[buckets], **entries}
+def _to_lanes(pairs: Pairs, lanes: Lanes, sender: int, **more: np.ndarray) -> dict:
+    addresses = bucket_of(pairs.symbols, lanes.buckets)
+    buckets, entries = parcels(addresses, symbols=pairs.symbols, states=pairs.states, **more)
+    return {"bucket": buckets, "lane": sender % lanes.of(buckets), **entries}
 
 
-def _count_followers(texts: DataFrame, contexts: Contexts, lanes: np.ndarray) -> DataFrame:
+def _count_followers(texts: DataFrame, contexts: Contexts, lanes: Lanes) -> DataFrame:
     """How often each symbol follows each context. A row holds some hundred counts, and all those of its symbols."""
     entries = f"{_PAIRS}, counts array<bigint>"
 
@@ -188,10 +206,10 @@ def _count_followers(texts: DataFrame, contexts: Contexts, lanes: np.ndarray) ->
         return rows_of(bucket["bucket"][0].as_py(), seen, math.ceil(len(seen.counts) / _COUNTS_PER_ROW))
 
     def rows_of(bucket: int, seen: Counts, rows: int) -> pa.Table:
-        addresses = bucket_of(seen.symbols, len(lanes) * rows)
+        addresses = bucket_of(seen.symbols, lanes.buckets * rows)
         addresses, contents = parcels(addresses, symbols=seen.symbols, states=seen.states, counts=seen.counts)
         buckets = np.full(len(addresses), bucket)
-        return pa.table({"bucket": buckets, "lanes": lanes[buckets], **contents})
+        return pa.table({"bucket": buckets, "lanes": lanes.of(buckets), **contents})
 
     per_chunk = texts.mapInArrow(count, f"bucket bigint, lane bigint, {entries}")
     per_lane = per_chunk.groupBy("bucket", "lane").applyInArrow(add_lane, f"bucket bigint, lanes bigint, {entries}")
