@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pickwise.llm import queries, queries_sql
+from pickwise.llm import contamination, queries, queries_sql
 from pickwise.llm.contamination import with_contamination
 from pickwise.llm.words import Words
 from pickwise.llm.wu_manber import WuManber
@@ -75,7 +75,10 @@ def test_most_words_are_skipped(monkeypatch):
 
 
 @pytest.mark.parametrize("block_bytes", [2**20, 300])
-def test_findings_in_odd_rows_equal_brute_force(spark, block_bytes):
+@pytest.mark.parametrize("searched_bytes", [2**22, 50])
+def test_findings_in_odd_rows_equal_brute_force(spark, monkeypatch, block_bytes, searched_bytes):
+    monkeypatch.setattr(contamination, "_SEARCHED_BYTES", searched_bytes)
+    monkeypatch.setattr(contamination, "_PORTIONS_PER_LOAD", 3)
     docs = frame(spark, DOCS)
     searched = with_contamination(docs, frame(spark, BENCHMARK, ITEMS), block_bytes=block_bytes, column="block")
     found = tuples(searched.select("doc_id", "block.*"))
