@@ -5,10 +5,12 @@ import re
 import pytest
 
 from pickwise.operators import records
+from pickwise.plans.collect import collect
 from pickwise.queries import drafts, feed, runs, scoring, store
 from pickwise.queries.requests import score_named_drafts
 from pickwise.session import materialize, work_folder
 from pickwise.sources.folders import Folder
+from pickwise.sources.store import MatchStore
 from pickwise.sources.tables import read_table
 
 
@@ -60,6 +62,22 @@ def test_named_drafts_are_scored_once_and_never_regrouped(plan):
     assert (steps.count("ArrowEvalPython"), steps.count("Exchange")) == (1, 1)
 
 
+def test_collection_shuffles_records_twice_and_never_reads_those_beyond_its_limit(spark, tiny_dir, tmp_path, capsys):
+    class ExplainingStore(MatchStore):
+        def write(self, files):
+            files.explain("formatted")
+            return super().write(files)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    target = ExplainingStore(session, str(tmp_path))
+    collection = collect(read_table(session, tiny_dir, "match_feed"), target, limit=200, batch_size=100)
+    text = capsys.readouterr().out
+    versions, places, batches = re.findall(r"^\(\d+\) Exchange\nInput.*", text, re.MULTILINE)
+    assert "radiant_team" in versions and "place" in places and "record" not in places and "batch_no" in batches
+    assert re.search(rf"PushedFilters: .*GreaterThan\(match_id,{collection.skipped.latest}\).*\n.*radiant_team", text)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     written = materialize(spark.range(3), "numbers")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
