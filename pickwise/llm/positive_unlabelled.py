@@ -28,8 +28,20 @@ class Examples:
     columns: np.ndarray
     values: np.ndarray
 
+    def with_columns(self, is_kept: np.ndarray) -> Examples:
+        """The same examples with only these columns, numbered anew."""
+        cells, numbers = is_kept[self.columns], np.cumsum(is_kept) - 1
+        return Examples(self.size, self.rows[cells], numbers[self.columns[cells]], self.values[cells])
+
+    def column_sums(self, n_columns: int) -> np.ndarray:
+        return np.bincount(self.columns, self.values, n_columns).astype(float)
+
+    def weighed(self, weights: np.ndarray) -> np.ndarray:
+        """Each example's sum of values times the weights of their columns."""
+        return np.bincount(self.rows, self.values * weights[self.columns], self.size)
+
     def chances(self, parameters: np.ndarray) -> np.ndarray:
-        return sigmoid(parameters[-1] + np.bincount(self.rows, self.values * parameters[self.columns], self.size))
+        return sigmoid(parameters[-1] + self.weighed(parameters))
 
     def loss_as_negatives(self, parameters: np.ndarray) -> np.ndarray:
         """The gradient of the summed sigmoid loss if all examples were negative, and last that loss."""

@@ -23,9 +23,12 @@ MIN_TOXICITY = 0.5
 # A term is a word, or its first so many bytes, which its inflected forms share.
 _STEM_BYTES = (5, 7)
 _CANDIDATE_TERMS = 100_000
-_MIN_EVIDENCE = 4.5
 _COUNTED_BYTES = 4 * 2**20
 
+# Log likelihood ratios from which a term is considered at all, and from which it is taken for sure.
+_MIN_EVIDENCE = 1.5
+_SURE_EVIDENCE = 3.5
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -55,7 +58,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` is ``confirmed`` as toxic, and from all ``docs`` as unlabelled data.
 
-    At most ``max_positives`` confirmed documents are used, chosen by a hash of their ids. The model weighs the
+    At most ``max_positives`` confirmed documents are used, chosen by a hash of their ids. The model weighs up to
     ``max_terms`` terms that stand out most in them. Term counts and each of the ``passes`` cover the whole corpus; the
     passes read a small table of features, not the texts.
 
@@ -69,9 +72,11 @@ def fit_toxicity(
     if toxic.isEmpty():
         return ToxicityModel(np.zeros(0, np.int64), np.array([math.log(prior / (1 - prior))]))
 
-    terms = _telling_terms(toxic.select("text").distinct(), docs.select("text"), prior, max_terms)
+    terms, is_sure = _telling_terms(toxic.select("text").distinct(), docs.select("text"), prior, max_terms)
     positives = toxic.select("doc_id", _features(terms)).select("doc_id", "features.*")
-    positives = positives.orderBy(F.xxhash64(*positives.columns)).limit(max_positives).toArrow()
+    positives = _stored_examples(positives.orderBy(F.xxhash64(*positives.columns)).limit(max_positives).toArrow())
+    is_needed = is_sure | _explains_more(positives, is_sure)
+    terms, positives = terms[is_needed], positives.with_columns(is_needed)
     unlabelled = settle(docs.select(_features(terms)).select("features.*"), "features")
     n_unlabelled = unlabelled.count()
 
@@ -81,7 +86,7 @@ def fit_toxicity(
 
         return sum_over_tasks(unlabelled, losses)[0] / n_unlabelled
 
-    return ToxicityModel(terms, minimise_risk(_stored_examples(positives), unlabelled_loss, len(terms), prior, passes))
+    return ToxicityModel(terms, minimise_risk(positives, unlabelled_loss, len(terms), prior, passes))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
@@ -106,18 +111,18 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes)
 
 
-def _tally(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _strengths(words: Words, rows: np.ndarray, columns: np.ndarray) -> Examples:
+    """A term counts fully from about one word in a hundred on, so that stray ones don't add up in a long text."""
     cells, counts = np.unique(rows << 32 | columns, return_counts=True)
-    return cells >> 32, cells.astype(np.int32), counts
+    rows, columns = cells >> 32, cells.astype(np.int32)
+    return Examples(len(words.counts), rows, columns, np.minimum(100 * counts / (words.counts[rows] + 50), 1))
 
 
 def _examples(texts: pa.Array, terms: np.ndarray) -> Examples:
-    """A term counts fully from about one word in a hundred on, so that stray ones don't add up in a long text."""
     words = Words.of(texts, LETTERS_AND_DIGITS, lower=True)
     rows, hashes = _terms(words)
     columns = index_in(hashes, terms)
-    rows, columns, counts = _tally(rows[columns >= 0], columns[columns >= 0])
-    return Examples(len(texts), rows, columns, np.minimum(100 * counts / (words.counts[rows] + 50), 1))
+    return _strengths(words, rows[columns >= 0], columns[columns >= 0])
 
 
 def _features(terms: np.ndarray) -> Column:
@@ -134,26 +139,44 @@ def _stored_examples(rows: pa.Table | pa.RecordBatch) -> Examples:
     return Examples(len(rows), owners_of(list_sizes(rows["columns"])), flat(rows["columns"]), flat(rows["values"]))
 
 
-def _telling_terms(toxic_texts: DataFrame, all_texts: DataFrame, prior: float, max_terms: int) -> np.ndarray:
-    """The terms whose texts seem to be mostly toxic, by a Poisson test against their share of the whole corpus."""
+def _explains_more(positives: Examples, is_sure: np.ndarray) -> np.ndarray:
+    """Which terms add up to one text's strength in the confirmed texts that the sure terms leave unexplained.
+
+    Any other doubtful term could only help the model to know the confirmed texts by heart.
+    """
+    explained = np.minimum(positives.weighed(is_sure), 1)
+    return np.bincount(positives.columns, positives.values * (1 - explained[positives.rows]), len(is_sure)) >= 1
+
+
+def _telling_terms(
+    toxic_texts: DataFrame, all_texts: DataFrame, prior: float, max_terms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose texts seem to be mostly toxic, and which of them are sure, by a Poisson test against the corpus.
+
+    A text counts by the term's strength in it. Otherwise a few long toxic texts would bring in all their rare words.
+    """
 
     def count_toxic(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _COUNTED_BYTES):
-            rows, hashes = _terms(Words.of(chunk["text"], LETTERS_AND_DIGITS, lower=True))
+            words = Words.of(chunk["text"], LETTERS_AND_DIGITS, lower=True)
+            rows, hashes = _terms(words)
             distinct, columns = factorize(hashes)
-            yield pa.record_batch({"term": distinct, "texts": np.bincount(_tally(rows, columns)[1])})
+            held = _strengths(words, rows, columns)
+            sums = {"texts": np.bincount(held.columns), "strength": held.column_sums(len(distinct))}
+            yield pa.record_batch({"term": distinct, **sums})
 
-    counted = toxic_texts.mapInArrow(count_toxic, "term bigint, texts bigint").groupBy("term").sum("texts")
-    counted = counted.toDF("term", "texts").where(F.col("texts") > 1).orderBy(F.desc("texts"), "term")
-    candidates, found = (column.to_numpy() for column in counted.limit(_CANDIDATE_TERMS).toArrow().columns)
+    counted = toxic_texts.mapInArrow(count_toxic, "term bigint, texts bigint, strength double").groupBy("term")
+    counted = counted.sum("texts", "strength").toDF("term", "texts", "strength").where(F.col("texts") > 1)
+    strongest = counted.orderBy(F.desc("strength"), "term").limit(_CANDIDATE_TERMS).drop("texts").toArrow()
+    candidates, found = (column.to_numpy() for column in strongest.columns)
 
     def count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for chunk in chunks(batches, _COUNTED_BYTES):
-            holders = np.bincount(_examples(chunk["text"], candidates).columns, minlength=len(candidates))
-            yield 0, np.append(holders, len(chunk))
+            yield 0, np.append(_examples(chunk["text"], candidates).column_sums(len(candidates)), len(chunk))
 
     everywhere = sum_over_tasks(all_texts, count_all)[0]
     expected = everywhere[:-1] / everywhere[-1] * toxic_texts.count()
     evidence = np.where(found > expected * max(1, 0.5 / prior), found * np.log(found / expected) - found + expected, 0)
     best = np.argsort(-evidence, kind="stable")[:max_terms]
-    return candidates[best[evidence[best] >= _MIN_EVIDENCE]]
+    best = best[evidence[best] >= _MIN_EVIDENCE]
+    return candidates[best], evidence[best] >= _SURE_EVIDENCE

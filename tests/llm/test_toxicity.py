@@ -42,6 +42,15 @@ def test_unconfirmed_toxic_texts_are_found_among_odd_rows(spark):
     assert scores[1] == scores[2] == min(scores.values()) > 0
 
 
+def test_rare_words_of_long_confirmed_texts_are_not_learnt(spark):
+    long_toxic = [(3000 + number, f"{prose(5000, number)} quillwort {'snorgle ' * 80}") for number in range(6)]
+    confirmed = frame(spark, [(doc_id,) for doc_id, _ in TOXIC[:27] + long_toxic], IDS)
+    model = fit_toxicity(frame(spark, HARMLESS + TOXIC + long_toxic), confirmed, prior=0.23, passes=6)
+    scored = with_toxicity(frame(spark, [(1, ""), (2, "quillwort"), (3, "snorgle")]), model)
+    scores = dict(tuples(scored.select("text", "toxicity")))
+    assert scores[""] == scores["quillwort"] < 0.5 < scores["snorgle"]
+
+
 def test_without_confirmed_cases_every_text_gets_the_prior(spark):
     model = fit_toxicity(frame(spark, []), frame(spark, [], IDS), prior=0.1)
     assert tuples(with_toxicity(frame(spark, [(1, "any")]), model).select("toxicity")) == [(pytest.approx(0.1),)]
