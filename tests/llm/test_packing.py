@@ -1,8 +1,6 @@
 import math
-import os
 import zlib
 from collections import defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +13,11 @@ from pickwise.llm import queries
 from pickwise.llm.packing import Capacity, best_fit, pack_documents, packed_sequences
 from pickwise.llm.tokens import TextEncoder
 from tests.helpers import assert_same_rows, dicts, table_rows, tuples
-from tests.llm.samples import ODD_ROWS, frame
+from tests.llm.samples import ODD_ROWS, frame, tokenizer_json
 
 FRAGMENTS = [*" \n\t\r\x1c\x85   　aZ7.,!é×ɏЯí😀中", "  ", "'s", "'", "ll", "word", "<|endoftext|>"]
 
 
-def tokenizer_json(name="byte_bpe_50k.json"):
-    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-
-
-@pytest.fixture(scope="module")
-def tokenizer():
-    return Tokenizer.from_str(tokenizer_json())
-
-
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     return TextEncoder(tokenizer_json(request.param)), Tokenizer.from_str(tokenizer_json(request.param))

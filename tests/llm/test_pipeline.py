@@ -7,9 +7,7 @@ import corpus_pipeline
 from pickwise.llm.tables import TABLES
 from tests.helpers import assert_same_rows, dicts, tuples
 from tests.llm.samples import ODD_ROWS, edited, frame, prose, write_tables
-from tests.llm.test_packing import checked_sequences, pieces_by_hand, tokenizer
-
-__all__ = ["tokenizer"]
+from tests.llm.test_packing import checked_sequences, pieces_by_hand
 
 ITEM = " ".join(f"q{number}" for number in range(20))
 CLEAN = [(100 + number, prose(150 + number, 100 + number)) for number in range(30)]

@@ -5,6 +5,7 @@ import pytest
 
 from pickwise.llm import queries
 from pickwise.llm.positive_unlabelled import Examples, non_negative_risk
+from pickwise.llm.tables import read_table, training_labels
 from pickwise.llm.toxicity import class_prior, fit_toxicity, with_toxicity
 from tests.helpers import dicts, table_rows, tuples
 from tests.llm.samples import ODD_ROWS, frame, prose
@@ -75,3 +76,12 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
     held_out = [label for label in table_rows(large_dir, "labels") if rows[label["doc_id"]]["held_out"]]
     clean, toxic = ([rows[row["doc_id"]]["predicted"] for row in held_out if row["toxic"] == mark] for mark in (0, 1))
     assert np.mean(clean) < 0.005 and np.mean(toxic) > 0.9
+
+
+def test_a_few_dozen_confirmed_cases_carry_over_to_unseen_texts(spark, small_dir, large_dir):
+    docs, labels = read_table(spark, small_dir, "documents"), training_labels(spark, small_dir, "toxic")
+    model = fit_toxicity(docs, labels.where("label = 1"), class_prior(labels))
+    unseen = read_table(spark, large_dir, "documents").join(docs, "text", "left_anti")
+    scored = with_toxicity(unseen.join(read_table(spark, large_dir, "labels"), "doc_id"), model)
+    flagged = dict(tuples(scored.selectExpr("toxic", "int(toxicity >= 0.5) AS flag").groupBy("toxic").avg("flag")))
+    assert flagged[0] < 0.01 and flagged[1] > 0.75
