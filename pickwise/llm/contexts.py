@@ -156,8 +156,15 @@ class Smoothing:
         chances = self.at_root(counts.at(places, ROOT) - left_out)
         for suffix in reversed(suffixes):
             rows = np.flatnonzero(suffix != ROOT)
-            seen = counts.at(places[rows], suffix[rows]) - left_out
-            spare = self.strength + self.discount * (self.varieties[suffix[rows]] - left_out * (seen == 0))
-            total = self.totals[suffix[rows]] - left_out + self.strength
-            chances[rows] = (np.maximum(seen - self.discount, 0) + spare * chances[rows]) / total
+            seen, nodes = counts.at(places[rows], suffix[rows]), suffix[rows]
+            own, inherited = self.blend(seen, self.totals[nodes], self.varieties[nodes], left_out)
+            chances[rows] = own + inherited * chances[rows]
         return chances
+
+    def blend(
+        self, counts: np.ndarray, totals: np.ndarray, varieties: np.ndarray, left_out: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The chance that a context itself gives to a symbol seen ``counts`` times, and the weight of its parent's."""
+        seen, total = counts - left_out, totals - left_out + self.strength
+        spare = self.strength + self.discount * (varieties - left_out * (seen == 0))
+        return np.maximum(seen - self.discount, 0) / total, spare / total

@@ -18,6 +18,7 @@ Model = RuleEnsemble | ToxicityModel | SuffixTree
 
 _DESCRIPTION = "model.json"
 _COUNTS = "counts.parquet"
+_BRANCHES = "branches.parquet"
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
@@ -36,8 +37,9 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
             described = {"kind": "toxicity", **asdict(model)}
         case SuffixTree():
             model.counts.write.parquet((folder / _COUNTS).uri, compression="zstd")
+            model.branches.write.parquet((folder / _BRANCHES).uri, compression="zstd")
             parts = {"smoothing": asdict(model.smoothing), "suffixes": model.suffixes, "lanes": asdict(model.lanes)}
-            described = {"kind": "suffix_tree", **parts}
+            described = {"kind": "suffix_tree", "max_depth": model.max_depth, **parts}
         case _:
             raise TypeError(f"not a model: {type(model).__name__}")
     folder.write(_DESCRIPTION, json.dumps(described, default=_from_array).encode())
@@ -54,9 +56,10 @@ def load_model(spark: SparkSession, path: str) -> Model:
             return RuleEnsemble(intercept, weights)
         case {"kind": "toxicity", **fields}:
             return ToxicityModel(**fields)
-        case {"kind": "suffix_tree", "smoothing": {"contexts": contexts, **rest}, "suffixes": suffixes, "lanes": lanes}:
-            counts = spark.read.parquet((folder / _COUNTS).uri)
-            return SuffixTree(Smoothing(Contexts(**contexts), **rest), suffixes, counts, Lanes(**lanes))
+        case {"kind": "suffix_tree", "max_depth": max_depth, "smoothing": {"contexts": contexts, **rest}, **parts}:
+            counts, branches = (spark.read.parquet((folder / name).uri) for name in (_COUNTS, _BRANCHES))
+            smoothing = Smoothing(Contexts(**contexts), **rest)
+            return SuffixTree(smoothing, parts["suffixes"], counts, Lanes(**parts["lanes"]), branches, max_depth)
     raise ValueError(f"{folder.uri} holds a model of no known kind")
 
 

@@ -1,15 +1,17 @@
 """A language model with contexts of variable length: a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-Only a context that precedes a fixed share of all tokens can be in the tree, so the tree is small and goes to every
-task. What follows the contexts grows with the corpus. Those counts stay in a table, cut into buckets by the next word;
-a bucket then holds all that the chance of its words depends on. Texts ask the buckets about their distinct pairs of
-word and state.
+The common contexts, which precede a fixed share of all tokens, are few and go to every task. What follows them grows
+with the corpus. Those counts stay in a table, cut into buckets by the next word; a bucket then holds all that the
+chance of its words depends on. Texts ask the buckets about their distinct pairs of word and state.
+
+All other contexts lie on branches that hang from the common ones. They are counted, tested and kept in a second table,
+cut into buckets by branch, which texts ask about their distinct paths.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.llm.arrays import bounds_of, bucket_of, flat, index_in, list_sizes, lists, parcels, scramble
+from pickwise.llm.branches import Departures, Paths, follow, grow, path_columns
 from pickwise.llm.contexts import ROOT, Contexts, Counts, Pairs, Smoothing, frequent_contexts, symbols, tokenize
 from pickwise.llm.tasks import Shards, chunks, group_count, settle
 from pickwise.model.passes import sum_over_tasks
 
 _PAIRS = "symbols array<bigint>, states array<int>"
+_BRANCHES = "bucket bigint, keys array<bigint>, symbols array<bigint>, counts array<bigint>, stems array<int>"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 # The more text is counted at once, the more of its pairs are repeats that needn't be shuffled.
@@ -34,10 +38,12 @@ _COUNTS_PER_ROW = 256
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A context of up to ``max_depth`` tokens is tested if it precedes ``min_share`` and ``min_count`` of all tokens.
+    """A context of up to ``max_depth`` tokens is tested if it precedes at least ``min_count`` tokens.
 
     It is retained if what follows it diverges by ``min_divergence`` nats per token from what follows its parent. That
     is measured leaving each token out of the counts in turn, since sparse counts always look different.
+
+    Contexts that precede ``min_share`` of all tokens go to every task. That divides the work, and changes no result.
     """
 
     max_depth: int = 4
@@ -52,7 +58,7 @@ class TreeSettings:
 class Lanes:
     """How many tasks share the work of each of the ``buckets``: ``copies``, or for a ``crowded`` one a multiple.
 
-    Only the buckets of common words are listed, so this stays as small as the tree in a corpus of any size.
+    Only the buckets of common words are listed, so this stays small in a corpus of any size.
     """
 
     buckets: int
@@ -66,12 +72,17 @@ class Lanes:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. ``suffixes`` maps each candidate state to its longest retained suffix."""
+    """A fitted model. ``suffixes`` maps each common context to its longest retained suffix.
+
+    ``counts`` holds what follows the common contexts, and ``branches`` what follows all other retained ones.
+    """
 
     smoothing: Smoothing
     suffixes: np.ndarray
     counts: DataFrame
     lanes: Lanes
+    branches: DataFrame
+    max_depth: int
 
     @property
     def train_tokens(self) -> int:
@@ -84,40 +95,50 @@ class SuffixTree:
         text is the end token alone. Each row is scored by its text, repeated rows and null ids too. Other columns are
         ignored, and no documents give no rows.
         """
-        smoothing, suffixes = self.smoothing, self.suffixes
+        smoothing, suffixes, max_depth = self.smoothing, self.suffixes, self.max_depth
         shards = Shards.of(docs, shard_bytes)
         copies = math.ceil(max(1, shards.n_bytes / _TOKEN_BYTES / (2 * _BUCKET_TOKENS * self.lanes.buckets)))
         lanes = replace(self.lanes, copies=copies)
 
-        def pairs_of(docs: pa.Table) -> tuple[Pairs, np.ndarray]:
-            tokens, bounds = tokenize(docs["text"].combine_chunks())
-            return Pairs(symbols(tokens), suffixes[smoothing.contexts.states(tokens)]), bounds
+        def at_stems(counts: Counts, asked: Pairs) -> dict[str, np.ndarray]:
+            chances = smoothing.chances(counts, asked.symbols, asked.states).astype(np.float32)
+            return {"seen": counts.at(counts.places(asked.symbols), ROOT), "chances": chances}
 
         def ask(shard: int, docs: pa.Table) -> pa.Table:
-            questions = _to_lanes(pairs_of(docs)[0], lanes, shard)
-            return pa.table(questions | {"shard": np.full(len(questions["bucket"]), shard)})
+            tokens, _ = tokenize(docs["text"].combine_chunks())
+            paths = Departures(tokens, smoothing.contexts.states(tokens), smoothing.contexts, max_depth).paths
+            buckets, entries = parcels(bucket_of(paths.branches, lanes.buckets), **paths.columns())
+            senders = np.full(len(buckets), shard)
+            return pa.table({"bucket": buckets, "lane": senders % copies, "shard": senders, **entries})
 
         def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
-            counts, asked = Counts.of(known), Pairs(flat(questions["symbols"]), flat(questions["states"]))
             bounds = bounds_of(list_sizes(questions["symbols"]))
-            seen = counts.at(counts.places(asked.symbols), ROOT)
-            logs = np.log10(smoothing.chances(counts, asked.symbols, asked.states)).astype(np.float32)
-            answers = {"seen": lists(bounds, seen[asked.codes]), "logs": lists(bounds, logs[asked.codes])}
+            offsets, factors = np.float32(follow(Paths.of(questions, max_depth), known, smoothing))
+            answers = {"offsets": lists(bounds, offsets), "factors": lists(bounds, factors)}
             return pa.table({"shard": questions["shard"], "bucket": questions["bucket"], **answers})
 
         def add_up(_shard: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
-            # Pairs are sorted by symbol and so by bucket: in that order, the answers line up with them.
-            (pairs, bounds), answers = pairs_of(docs), answers.sort_by("bucket")
-            seen, logs = flat(answers["seen"]), flat(answers["logs"]).astype(float)
-            per_pair = {"n_known": np.sign(seen), "base_score": np.log10(smoothing.at_root(seen)), "score": logs}
-            sums = {name: np.add.reduceat(values[pairs.codes], bounds[:-1]) for name, values in per_pair.items()}
+            # Pairs and paths are both sorted by their buckets: in that order, the answers line up with them.
+            (tokens, bounds), answers = tokenize(docs["text"].combine_chunks()), answers.sort_by("bucket")
+            states = smoothing.contexts.states(tokens)
+            pairs = Pairs(symbols(tokens), suffixes[states])
+            leaving = Departures(tokens, states, smoothing.contexts, max_depth)
+            seen, chances = flat(answers["seen"])[pairs.codes], flat(answers["chances"])[pairs.codes].astype(float)
+            offsets, factors = (flat(answers[name])[leaving.codes] for name in ("offsets", "factors"))
+            chances[leaving.places] = offsets + factors * chances[leaving.places]
+            logs = {"base_score": np.log10(smoothing.at_root(seen)), "score": np.log10(chances)}
+            per_token = {"n_known": np.sign(seen), **logs}
+            sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in per_token.items()}
             return pa.table({"doc_id": docs["doc_id"], "n_tokens": np.diff(bounds), **sums})
 
-        questions = shards.each(ask, f"bucket bigint, lane bigint, {_PAIRS}, shard bigint").groupBy("bucket", "lane")
-        known = self.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") * copies - 1)))
-        together = questions.cogroup(known.groupBy("bucket", "lane"))
-        answers = together.applyInArrow(answer, "shard bigint, bucket bigint, seen array<bigint>, logs array<float>")
-        return shards.each_with(answers, add_up, _SCORES)
+        fields = "seen array<bigint>, chances array<float>"
+        common = _ask_counts(shards, self.counts, lanes, smoothing.contexts, suffixes, at_stems, fields)
+        questions = shards.each(ask, f"bucket bigint, lane bigint, shard bigint, {_path_fields(max_depth)}")
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("bigint")))
+        known = self.branches.drop("stems").withColumn("lane", every_lane)
+        together = questions.groupBy("bucket", "lane").cogroup(known.groupBy("bucket", "lane"))
+        rare = together.applyInArrow(answer, "shard bigint, bucket bigint, offsets array<float>, factors array<float>")
+        return shards.each_with(common.unionByName(rare, allowMissingColumns=True), add_up, _SCORES)
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -148,8 +169,81 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
             yield 0, np.bincount(seen.states, seen.counts * np.log(own / parents), len(contexts))
 
     diverges = sum_over_tasks(counts, gains).get(0, nothing) >= settings.min_divergence * totals
-    is_frequent = totals >= max(settings.min_count, settings.min_share * totals[ROOT])
-    return SuffixTree(smoothing, contexts.pruned(diverges & is_frequent), counts, lanes)
+    branches = _grow_branches(docs, smoothing, counts, lanes, settings)
+
+    def stems(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        return ((0, np.bincount(flat(batch["stems"]), minlength=len(contexts))) for batch in batches)
+
+    has_branch = sum_over_tasks(branches.select("stems"), stems).get(0, nothing) > 0
+    suffixes = contexts.pruned(diverges & (totals >= settings.min_count) | has_branch)
+    return SuffixTree(smoothing, suffixes, counts, lanes, branches, settings.max_depth)
+
+
+def _grow_branches(
+    docs: DataFrame, smoothing: Smoothing, counts: DataFrame, lanes: Lanes, settings: TreeSettings
+) -> DataFrame:
+    """Test all contexts beyond the common ones, and keep how often each symbol follows those that are retained."""
+    contexts, max_depth = smoothing.contexts, settings.max_depth
+    shards = Shards.of(docs if "doc_id" in docs.columns else docs.withColumn("doc_id", F.hash("text")), _SHARD_BYTES)
+
+    def at_stems(counts: Counts, asked: Pairs) -> dict[str, np.ndarray]:
+        return {"chances": smoothing.chances(counts, asked.symbols, asked.states, left_out=1)}
+
+    def send(_shard: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, _ = tokenize(docs["text"].combine_chunks())
+        states = contexts.states(tokens)
+        pairs, leaving = Pairs(symbols(tokens), states), Departures(tokens, states, contexts, max_depth)
+        buckets, entries = parcels(
+            bucket_of(leaving.paths.branches, lanes.buckets),
+            **leaving.paths.columns(),
+            counts=np.bincount(leaving.codes).astype(np.int32),
+            stems=states[leaving.examples].astype(np.int32),
+            chances=flat(answers.sort_by("bucket")["chances"])[pairs.codes[leaving.examples]],
+        )
+        return pa.table({"bucket": buckets, **entries})
+
+    def grow_bucket(sent: pa.Table) -> pa.Table:
+        seen = (flat(sent[name]) for name in ("counts", "stems", "chances"))
+        grown = grow(Paths.of(sent, max_depth), *seen, smoothing, settings.min_count, settings.min_divergence)
+        rows, entries = parcels(np.arange(len(grown["keys"])) // _COUNTS_PER_ROW, **grown)
+        return pa.table({"bucket": np.full(len(rows), sent["bucket"][0].as_py()), **entries})
+
+    answers = _ask_counts(shards, counts, lanes, contexts, np.arange(len(contexts)), at_stems, "chances array<double>")
+    fields = f"bucket bigint, {_path_fields(max_depth)}, counts array<int>, stems array<int>, chances array<double>"
+    sent = shards.each_with(answers, send, fields)
+    return settle(sent.groupBy("bucket").applyInArrow(grow_bucket, _BRANCHES), "branches")
+
+
+def _path_fields(max_depth: int) -> str:
+    return ", ".join(f"{name} array<bigint>" for name in path_columns(max_depth))
+
+
+def _ask_counts(
+    shards: Shards,
+    counts: DataFrame,
+    lanes: Lanes,
+    contexts: Contexts,
+    suffixes: np.ndarray,
+    reply: Callable[[Counts, Pairs], dict[str, np.ndarray]],
+    fields: str,
+) -> DataFrame:
+    """Per ``shard`` and ``bucket``, the ``fields`` that ``reply`` gives for the distinct pairs of symbol and suffix."""
+
+    def ask(shard: int, docs: pa.Table) -> pa.Table:
+        tokens, _ = tokenize(docs["text"].combine_chunks())
+        questions = _to_lanes(Pairs(symbols(tokens), suffixes[contexts.states(tokens)]), lanes, shard)
+        return pa.table(questions | {"shard": np.full(len(questions["bucket"]), shard)})
+
+    def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
+        asked = Pairs(flat(questions["symbols"]), flat(questions["states"]))
+        bounds = bounds_of(list_sizes(questions["symbols"]))
+        answers = {name: lists(bounds, values[asked.codes]) for name, values in reply(Counts.of(known), asked).items()}
+        return pa.table({"shard": questions["shard"], "bucket": questions["bucket"], **answers})
+
+    questions = shards.each(ask, f"bucket bigint, lane bigint, {_PAIRS}, shard bigint").groupBy("bucket", "lane")
+    known = counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") * lanes.copies - 1)))
+    together = questions.cogroup(known.groupBy("bucket", "lane"))
+    return together.applyInArrow(answer, f"shard bigint, bucket bigint, {fields}")
 
 
 def _candidates(texts: DataFrame, settings: TreeSettings) -> pa.Table:
