@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pickwise.llm.arrays import factorize, flat, index_in, list_sizes, lists, owners_of
 from pickwise.llm.labels import label_shares, sampled_texts
 from pickwise.llm.positive_unlabelled import Examples, minimise_risk
-from pickwise.llm.tasks import chunks, ids_and_texts, per_text, settle
+from pickwise.llm.tasks import chunks, ids_and_texts, per_text, settle, sieve
 from pickwise.llm.words import LETTERS_AND_DIGITS, Words
 from pickwise.model.passes import sum_over_tasks
 
@@ -72,7 +72,7 @@ def fit_toxicity(
     if toxic.isEmpty():
         return ToxicityModel(np.zeros(0, np.int64), np.array([math.log(prior / (1 - prior))]))
 
-    terms, is_sure = _telling_terms(toxic.select("text").distinct(), docs.select("text"), prior, max_terms)
+    terms, is_sure = _telling_terms(toxic.select("text"), docs.select("text"), prior, max_terms)
     positives = toxic.select("doc_id", _features(terms)).select("doc_id", "features.*")
     positives = _stored_examples(positives.orderBy(F.xxhash64(*positives.columns)).limit(max_positives).toArrow())
     is_needed = is_sure | _explains_more(positives, is_sure)
@@ -148,13 +148,29 @@ def _explains_more(positives: Examples, is_sure: np.ndarray) -> np.ndarray:
     return np.bincount(positives.columns, positives.values * (1 - explained[positives.rows]), len(is_sure)) >= 1
 
 
+def _repeated_texts(texts: DataFrame) -> DataFrame:
+    """Each ``text`` that several rows hold, and its ``count``. They are sought by hash, so few others are shuffled."""
+    hashed, is_repeated = texts.select(F.xxhash64("text").alias("doc_id"), "text"), F.col("count") > 1
+    likely = sieve(hashed, hashed.groupBy("doc_id").count().where(is_repeated))
+    return settle(likely.groupBy("text").count().where(is_repeated), "repeats")
+
+
+def _texts_per_row(sample: DataFrame, repeats: DataFrame) -> float:
+    """How many distinct texts there are for each row of the kind that ``sample`` was drawn from."""
+    digest = F.xxhash64("text").alias("digest")
+    copies = sample.select(digest).join(repeats.select(digest, "count"), "digest", "left")
+    return copies.agg(F.avg(1 / F.coalesce("count", F.lit(1)))).first()[0]
+
+
 def _telling_terms(
     toxic_texts: DataFrame, all_texts: DataFrame, prior: float, max_terms: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The terms whose texts seem to be mostly toxic, and which of them are sure, by a Poisson test against the corpus.
 
     A text counts by the term's strength in it. Otherwise a few long toxic texts would bring in all their rare words.
+    It counts once however many rows hold it: among the toxic texts, in the corpus and in the prior alike.
     """
+    distinct_toxic, repeats = toxic_texts.distinct(), _repeated_texts(all_texts)
 
     def count_toxic(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _COUNTED_BYTES):
@@ -165,18 +181,25 @@ def _telling_terms(
             sums = {"texts": np.bincount(held.columns), "strength": held.column_sums(len(distinct))}
             yield pa.record_batch({"term": distinct, **sums})
 
-    counted = toxic_texts.mapInArrow(count_toxic, "term bigint, texts bigint, strength double").groupBy("term")
+    counted = distinct_toxic.mapInArrow(count_toxic, "term bigint, texts bigint, strength double").groupBy("term")
     counted = counted.sum("texts", "strength").toDF("term", "texts", "strength").where(F.col("texts") > 1)
     strongest = counted.orderBy(F.desc("strength"), "term").limit(_CANDIDATE_TERMS).drop("texts").toArrow()
     candidates, found = (column.to_numpy() for column in strongest.columns)
 
     def count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for chunk in chunks(batches, _COUNTED_BYTES):
-            yield 0, np.append(_examples(chunk["text"], candidates).column_sums(len(candidates)), len(chunk))
-
-    everywhere = sum_over_tasks(all_texts, count_all)[0]
-    expected = everywhere[:-1] / everywhere[-1] * toxic_texts.count()
-    evidence = np.where(found > expected * max(1, 0.5 / prior), found * np.log(found / expected) - found + expected, 0)
+            held, weights = _examples(chunk["text"], candidates), chunk["weight"].to_numpy()
+            strengths = np.bincount(held.columns, held.values * weights[held.rows], len(candidates)).astype(float)
+            yield 0, np.append(strengths, [np.count_nonzero(weights > 0), weights.sum()])
+
+    # Every row is counted, and the surplus copies are taken off again.
+    weighted = all_texts.withColumn("weight", F.lit(1)).union(repeats.select("text", 1 - F.col("count")))
+    summed = sum_over_tasks(weighted, count_all)[0]
+    everywhere, (n_rows, n_texts) = summed[:-2], summed[-2:]
+    expected = everywhere / n_texts * distinct_toxic.count()
+    toxic_share = prior * n_rows * _texts_per_row(toxic_texts, repeats) / n_texts
+    stands_out = found > expected * max(1, 0.5 / toxic_share)
+    evidence = np.where(stands_out, found * np.log(found / expected) - found + expected, 0)
     best = np.argsort(-evidence, kind="stable")[:max_terms]
     best = best[evidence[best] >= _MIN_EVIDENCE]
     return candidates[best], evidence[best] >= _SURE_EVIDENCE

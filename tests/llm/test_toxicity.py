@@ -43,6 +43,16 @@ def test_unconfirmed_toxic_texts_are_found_among_odd_rows(spark):
     assert scores[1] == scores[2] == min(scores.values()) > 0
 
 
+@pytest.mark.parametrize("is_toxic", [True, False])
+def test_a_text_in_a_third_of_the_rows_costs_no_term(spark, is_toxic):
+    copies = [(5000 + number, (TOXIC if is_toxic else HARMLESS)[0][1]) for number in range(150)]
+    docs, toxic = frame(spark, HARMLESS + TOXIC + copies), TOXIC + copies * is_toxic
+    confirmed = frame(spark, [(doc_id,) for doc_id, _ in TOXIC[:27] + copies[:68] * is_toxic], IDS)
+    model = fit_toxicity(docs, confirmed, prior=1.05 * len(toxic) / docs.count(), passes=10)
+    flagged = with_toxicity(docs, model).where("toxicity >= 0.5")
+    assert set(tuples(flagged.select("doc_id", "text"))) == set(toxic)
+
+
 def test_rare_words_of_long_confirmed_texts_are_not_learnt(spark):
     long_toxic = [(3000 + number, f"{prose(5000, number)} quillwort {'snorgle ' * 80}") for number in range(6)]
     confirmed = frame(spark, [(doc_id,) for doc_id, _ in TOXIC[:27] + long_toxic], IDS)
