@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickwise.llm.alignment import align_tokens, count_links, with_link_support
 from pickwise.llm.contamination import with_contamination
+from pickwise.llm.lexical_search import build_index
 from pickwise.llm.minhash import Similarity
 from pickwise.llm.near_copies import near_copy_groups
 from pickwise.llm.packing import pack_documents
 from pickwise.llm.passages import remove_repeated_passages
+from pickwise.llm.personal_data import BASE_KINDS, with_personal_data
 from pickwise.llm.quality import MIN_QUALITY, fit_quality_rules, with_quality
 from pickwise.llm.secret_scan import KNOWN_FORMS, with_secrets
 from pickwise.llm.suffix_tree import fit_suffix_tree
 from pickwise.llm.tables import in_fold, is_label_held_out, read_table, training_labels
-from pickwise.llm.tasks import ids_and_texts
+from pickwise.llm.tasks import ids_and_texts, settle
 from pickwise.llm.toxicity import MIN_TOXICITY, class_prior, fit_toxicity, with_toxicity
 from pickwise.llm.warc import read_archives, write_archives
 from pickwise.session import spread, work_folder
@@ -57,21 +62,9 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets and their highest novelty, with the counts and a digest of those of a known form."""
-
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
-
-    def listed(spans: Column) -> Column:
-        labels = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-        return F.array_join(labels, ",")
-
-    return with_secrets(spread(_documents(spark, data_dir))).select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KNOWN_FORMS),
-        F.sha2(listed(of_kinds(*KNOWN_FORMS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-        F.array_max("secrets.novelty").alias("max_novelty"),
-    )
+    scanned = with_secrets(spread(_documents(spark, data_dir)))
+    novelty = F.array_max("secrets.novelty").alias("max_novelty")
+    return scanned.select("doc_id", *_span_digests(F.col("secrets"), KNOWN_FORMS), novelty)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +100,40 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens line up in two vocabularies, and how usual its links are in the whole corpus."""
+    aligned = align_tokens(spread(_documents(spark, data_dir)), fields=["groups", "links"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = settle(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignments")
+    supported = with_link_support(aligned, count_links(aligned))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "support.*", "groups_sha256")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data, with the counts and a digest of the kinds that are known by their form alone."""
+    scanned = with_personal_data(spread(_documents(spark, data_dir)))
+    return scanned.select("doc_id", *_span_digests(F.col("personal_data"), BASE_KINDS))
+
+
+def benchmark_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents of the whole corpus that match each benchmark item best."""
+    return build_index(spread(_documents(spark, data_dir))).search(read_table(spark, data_dir, "benchmark"))
+
+
+def _span_digests(spans: Column, base_kinds: Collection[str]) -> list[Column]:
+    """The number of spans of each base kind, a digest of those spans, and all ``spans`` as kind:start:end."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
+    def listed(chosen: Column) -> Column:
+        labels = F.transform(chosen, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(labels, ",")
+
+    counts = [F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds]
+    return [*counts, F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"), listed(spans).alias("spans")]
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids_and_texts(read_table(spark, data_dir, "documents"))
 

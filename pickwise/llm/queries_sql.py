@@ -67,3 +67,21 @@ SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+BENCHMARK_NEIGHBORS = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, unnest({_words(_FOLDED, _LETTERS_AND_DIGITS)}) AS term FROM documents) GROUP BY doc_id, term
+),
+totals AS (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings),
+asked AS (SELECT item_id, unnest({_words(_FOLDED, _LETTERS_AND_DIGITS)}) AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, CAST(sum(
+               CAST(floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1))) AS BIGINT)
+               * (1000000000 * tf // (1000 * tf + 8 * (100 - 75 + 75 * n * n_docs // n_terms)))
+           ) AS BIGINT) AS score
+    FROM asked JOIN postings USING (term), totals GROUP BY item_id, doc_id
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INT) AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""

@@ -19,7 +19,7 @@ _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
 
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others as the characters from 256 on.
 _IS_HIDDEN = np.array([byte == ord(" ") or not chr(byte).isprintable() for byte in range(256)])
-_SPELLINGS = np.where(_IS_HIDDEN, 255 + np.cumsum(_IS_HIDDEN), np.arange(256)).astype("<u2")
+SPELLINGS = np.where(_IS_HIDDEN, 255 + np.cumsum(_IS_HIDDEN), np.arange(256)).astype("<u2")
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
@@ -60,7 +60,7 @@ class TextEncoder:
     def _merge(self, plain_words: pa.Array) -> pa.ListArray:
         """Plain words go straight to the tokenizer's model, which takes a quarter of the time."""
         data, bounds = utf8(plain_words)
-        spelled = _SPELLINGS[np.frombuffer(data, np.uint8)].tobytes().decode("utf-16-le")
+        spelled = SPELLINGS[np.frombuffer(data, np.uint8)].tobytes().decode("utf-16-le")
         tokenize = self._tokenizer.model.tokenize
         ids = [token.id for start, end in pairwise(bounds.tolist()) for token in tokenize(spelled[start:end])]
         return self._by_spelling(np.array(ids, np.uint32), bounds)
