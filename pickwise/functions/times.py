@@ -29,6 +29,26 @@ def epoch_seconds(timestamp: Column) -> Column:
     return F.floor((timestamp - F.expr(_EPOCH)).cast("decimal(20, 6)")).cast("bigint")
 
 
+def epoch_micros(timestamp: Column) -> Column:
+    return ((timestamp - F.expr(_EPOCH)).cast("decimal(20, 6)") * 1_000_000).cast("bigint")
+
+
+def in_utc(moment: dt.datetime) -> dt.datetime:
+    """A moment without its zone. One that has none is in UTC already."""
+    return moment.astimezone(dt.timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def at_time(moment: dt.datetime) -> Column:
+    """A moment as a literal that compares with the tables' timestamps."""
+    return F.lit(in_utc(moment).isoformat()).cast("timestamp_ntz")
+
+
+def in_period(timestamp: Column, since: dt.datetime | None, cutoff: dt.datetime | None) -> Column:
+    """Whether a timestamp is at or after ``since`` and strictly before ``cutoff``. None leaves an end open."""
+    has_begun = F.lit(True) if since is None else timestamp >= at_time(since)
+    return has_begun if cutoff is None else has_begun & (timestamp < at_time(cutoff))
+
+
 def without_zone(instant: Column) -> Column:
     """An instant as the zoneless UTC timestamp that the tables use."""
     return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,9 @@ from pickwise.session import cached, materialize
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 64 * 2**20
 
+# The most keys that a scan is given one by one.
+PUSHED_KEYS = 500
+
 # A key with more rows than this is spread over up to SALTS tasks. Only the HOT_KEYS largest are: every other key
 # then holds less than one in HOT_KEYS of the rows, and is joined in the ordinary way.
 HOT_ROWS = 20_000
@@ -34,6 +38,24 @@ def as_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame |
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``wanted``, at a cost that follows from how many keys that are.
+
+    A few go into the scan as they are, where Parquet's statistics and Bloom filters skip the data that lacks them. Of
+    more, the scan gets the range, and the keys are broadcast; of too many for that, they are joined by a shuffle.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    head = keys.limit(BROADCAST_ROWS + 1).toArrow()
+    if len(head) <= min(PUSHED_KEYS, BROADCAST_ROWS):
+        return rows.where(F.col(key).isin(head[key].to_pylist()))
+    if len(head) <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
+        extremes = pc.min_max(head[key]).as_py().values()
+        keys = F.broadcast(rows.sparkSession.createDataFrame(head, keys.schema))
+    else:
+        extremes = wanted.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(*extremes)).join(keys, key, "left_semi")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS, how: str = "inner"
 ) -> DataFrame:

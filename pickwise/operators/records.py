@@ -17,10 +17,12 @@ from pickwise.operators.columns import evaluate_once
 from pickwise.operators.documents import object_with, with_document
 from pickwise.schemas import CORE_FIELDS, RECORD_FIELDS
 
+# Batch files are named by digits and ".json"; that leaves out the state file and stray copies.
+BATCH_FILE_NAME = r"\A[0-9]+\.json\z"
+
 
 def is_batch_file() -> Column:
-    """Batch files are named by digits and ``.json``; that leaves out the state file and stray copies."""
-    return F.col("file_name").rlike(r"\A[0-9]+\.json\z")
+    return F.col("file_name").rlike(BATCH_FILE_NAME)
 
 
 def batch_file_name(highest_id: Column) -> Column:
@@ -129,6 +131,18 @@ def whole_records(files: DataFrame, fields: Collection[str] = CORE_FIELDS) -> Da
     return elements.where(F.col("match_id").isNotNull()).withColumnRenamed("raw_text", "record_json")
 
 
+def records_or_placeholder(files: DataFrame) -> DataFrame:
+    """As ``whole_records`` without fields, but a batch file that has none gives a row with element_no -1 and nulls."""
+
+    def numbered(element: Column, place: Column) -> Column:
+        match_id, text = record_field(element["elements"], "match_id"), element["texts"]
+        return F.struct(place.alias("element_no"), match_id.alias("match_id"), text.alias("record_json"))
+
+    parsed = with_elements(files.where(is_batch_file()), object_with("match_id"), sources="texts")
+    found = F.filter(F.transform(F.arrays_zip("elements", "texts"), numbered), lambda row: row["match_id"].isNotNull())
+    return parsed.select(*files.drop("payload").columns, F.inline_outer(found)).fillna(-1, ["element_no"])
+
+
 def typed_matches(files: DataFrame) -> DataFrame:
     """The stored records as a table with parsed teams, for queries that shouldn't parse JSON again."""
     fields = ("avg_rank_tier", "radiant_win", "start_time", "record_json")

@@ -9,32 +9,32 @@ from pickwise.operators.audits import newest_copies
 from pickwise.operators.matches import current_matches
 from pickwise.operators.records import stored_records
 from pickwise.schemas import CORE_FIELDS, record_schema
-from pickwise.sources.bucketed import MATCH_RANGE_BITS, BucketedTable
+from pickwise.sources.parts import PartedTable, last_written
 
 # as_of is when the fields were last seen, and action is how they last changed.
 SCHEMA = f"{record_schema('match_id', *CORE_FIELDS)}, action string, as_of timestamp_ntz"
 
 
-def open_table(spark: SparkSession, path: str, range_bits: int = MATCH_RANGE_BITS) -> BucketedTable:
-    return BucketedTable(spark, path, SCHEMA, "match_id", range_bits)
+def open_table(spark: SparkSession, path: str) -> PartedTable:
+    return PartedTable(spark, path, SCHEMA, "match_id", last_written("match_id"))
 
 
-def load(table: BucketedTable, files: DataFrame) -> None:
+def load(table: PartedTable, files: DataFrame) -> None:
     """Start the table with the newest stored copy of every match, marked 'kept'."""
     if table.exists():
         raise ValueError(f"{table.folder.uri} has been loaded already")
     newest = newest_copies(stored_records(files))
-    table.append(newest.withColumns({"action": F.lit("kept"), "as_of": F.col("written_at")}))
+    table.append(newest.select("match_id", *CORE_FIELDS, F.lit("kept"), "written_at").toDF(*table.read().columns))
 
 
-def merge(table: BucketedTable, feed: DataFrame) -> None:
+def merge(table: PartedTable, feed: DataFrame) -> None:
     """Insert the feed's new matches, and update those it served later with other fields.
 
     Only the matches that the feed has served later than the table knew are written, all in one step. Merging the same
     feed again, or an older one, writes no row.
     """
     fields = F.struct(*CORE_FIELDS)
-    stored = table.read_around(feed).select("match_id", fields.alias("stored"), "action", "as_of")
+    stored = table.lookup(feed).select("match_id", fields.alias("stored"), "action", "as_of")
     served = current_matches(feed).select("match_id", fields.alias("served"), "fetched_at")
 
     inserted = F.col("as_of").isNull()
@@ -45,6 +45,5 @@ def merge(table: BucketedTable, feed: DataFrame) -> None:
         "served.*",
         F.when(inserted, "inserted").when(updated, "updated").otherwise(F.col("action")).alias("action"),
         F.col("fetched_at").alias("as_of"),
-        inserted.alias("is_new"),
     )
-    table.upsert(merged, is_new=F.col("is_new"))
+    table.append(merged)

@@ -26,10 +26,6 @@ def record_schema(*fields: str) -> str:
 TABLES = {
     "match_feed": f"{record_schema(*RECORD_FIELDS)}, fetched_at timestamp_ntz",
     "stored_files": "file_name string, payload string, written_at timestamp_ntz",
-    "arrivals": (
-        "file_name string, payload string, written_at timestamp_ntz, length bigint, version_no int, "
-        "was_readable boolean"
-    ),
     "dataset_lines": "file_name string, line_no bigint, line_text string",
     "parsed_listing": "match_id bigint, listed_at timestamp_ntz",
     "draft_requests": "request_id bigint, model_ref string, hero_names array<string>, requested_at timestamp_ntz",
@@ -51,7 +47,13 @@ TABLES = {
     "histogram_log": (
         "model_ref string, split string, bin_no int, lower_edge double, upper_edge double, outputs bigint"
     ),
-    "linear_models": "model_ref string, weight_decay double, examples bigint, train_loss double, val_loss double",
+    "linear_models": (
+        "model_ref string, weight_decay double, examples bigint, train_loss double, val_loss double, l1_penalty double"
+    ),
+    "linear_paths": (
+        "model_ref string, penalty double, l1_ratio double, weights array<double>, nonzero_weights int, "
+        "train_examples bigint, val_examples bigint, val_loss double, is_best boolean"
+    ),
     "hero_weights": "model_ref string, hero_id bigint, picks bigint, weight double",
     "dataset_manifests": (
         "location string, version string, split string, files bigint, line_count bigint, records bigint, "

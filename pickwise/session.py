@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -52,22 +52,46 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_partitions(
+    rows: DataFrame, path: str, columns: Sequence[str], order: str, options: Mapping | None = None
+) -> None:
+    """Write the partitions that ``rows`` have by ``columns``, each sorted by ``order``, and touch no other.
+
+    With dynamic partition overwrite, Spark stages the job in a folder of its own and then moves each partition into
+    place. Unlike an append, that never shows half a partition, nor adopts what a crashed job left behind. Callers
+    include a column with a number that is new, so no existing file is removed.
+    """
+    writer = rows.sortWithinPartitions(*columns, order).write.options(**options or {}).partitionBy(*columns)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder. The result has no lineage and outlives any executor."""
     return write_table(rows, work_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session, and put the earlier ones back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions; lost blocks are computed again."""
     # By default a cached plan keeps all its shuffle partitions, however small, and every later pass pays for each.
-    conf = rows.sparkSession.conf
-    before = conf.get(_MERGE_CACHED_PARTITIONS)
-    conf.set(_MERGE_CACHED_PARTITIONS, "true")
-    try:
+    with configured(rows.sparkSession, {_MERGE_CACHED_PARTITIONS: "true"}):
         rows.persist()
-    finally:
-        conf.set(_MERGE_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:

@@ -55,9 +55,13 @@ class Folder:
         system, root = self._location
         return system.get_file_info(fs.FileSelector(root, allow_not_found=True))
 
-    def describe(self, names: Sequence[str]) -> list[fs.FileInfo]:
-        system, root = self._location
-        return system.get_file_info([f"{root}/{name}" for name in names])
+    def partitions(self, column: str) -> list[str]:
+        """The values in the names of the folders ``<column>=<value>`` directly inside."""
+        names = (entry.base_name.partition("=") for entry in self.entries() if not entry.is_file)
+        return [value for name, _, value in names if name == column]
+
+    def partition_numbers(self, column: str) -> list[int]:
+        return list(map(int, self.partitions(column)))
 
     def exists(self) -> bool:
         system, root = self._location
@@ -106,9 +110,9 @@ class Folder:
     def write_json(self, name: str, document: dict) -> None:
         self.write(name, json.dumps(document).encode())
 
-    def read_parquet(self) -> pa.Table:
-        """The rows of all Parquet files directly inside."""
-        names = [entry.base_name for entry in self.entries() if entry.extension == "parquet"]
+    def read_parquet(self, names: Sequence[str] = ()) -> pa.Table:
+        """The rows of some Parquet files, by default of all that are directly inside."""
+        names = names or [entry.base_name for entry in self.entries() if entry.extension == "parquet"]
         return pa.concat_tables(pq.ParquetFile(pa.BufferReader(self.read(name))).read() for name in names)
 
     def write_parquet(self, name: str, table: pa.Table) -> None:

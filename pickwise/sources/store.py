@@ -4,25 +4,27 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions.times import without_zone
-from pickwise.operators.columns import evaluate_once
-from pickwise.operators.records import is_batch_file
-from pickwise.session import in_tasks, materialize, spread
-from pickwise.sources import arrivals
+from pickwise.operators import records
+from pickwise.operators.matches import between_ids
+from pickwise.schemas import TABLES
+from pickwise.session import in_tasks, local_rows, materialize, spread
 from pickwise.sources.folders import Folder
+from pickwise.sources.pages import ANY_ID, BOUNDS, LISTING, VERSION, read_pages, watch_pages
 from pickwise.sources.tables import is_table, read_as, watch_table
 
 STATE_FILE = "cache.json"
-ARRIVALS_FOLDER = "_arrivals"
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_FACTS = pa.struct({"length": pa.int64(), "written_at": pa.timestamp("us")})
 
 # Full batch files that add up to about the size of an input split.
 _FILES_PER_TASK = 500
@@ -77,11 +79,36 @@ def read_files(spark: SparkSession, source: str) -> DataFrame:
     return store.files(pattern)
 
 
-def watch_files(spark: SparkSession, source: str, files_per_chunk: int | None = None) -> DataFrame:
-    """Stream the batch files that land in a store folder, or the rows that land in a packed ``.parquet`` table."""
+def watch_files(spark: SparkSession, source: str, output: str, files_per_chunk: int | None = None) -> DataFrame:
+    """Stream the batch files that land in a store folder, or the rows that land in a packed ``.parquet`` table.
+
+    ``output`` is that of the job that takes the stream. ``files_per_chunk`` counts the Parquet files of a packed store;
+    of a folder, a chunk has all that one listing found.
+    """
     if is_table(source):
         return watch_table(spark, source, "stored_files", files_per_chunk)
-    return MatchStore(spark, source).watch(files_per_chunk)
+    return MatchStore(spark, source).watch(output)
+
+
+@dataclass(frozen=True)
+class StorePages:
+    """A store's batch files as pages. Their id bounds are known if the ``index`` has them in their present version."""
+
+    folder: Folder
+    index: Folder | None = None
+
+    def listing(self) -> pa.Table:
+        files = [entry for entry in self.folder.entries() if entry.is_file]
+        facts = [[getattr(file, fact) for file in files] for fact in ("base_name", "size", "mtime")]
+        listed = pa.table(facts, schema=pa.schema(map(LISTING.field, VERSION)))
+        listed = listed.filter(pc.match_substring_regex(listed["file_name"], records.BATCH_FILE_NAME))
+        is_indexed = self.index and any(entry.extension == "parquet" for entry in self.index.entries())
+        listed = listed.join(self.index.read_parquet().cast(LISTING) if is_indexed else LISTING.empty_table(), VERSION)
+        bounds = [listed[name].fill_null(widest) for name, widest in zip(BOUNDS, ANY_ID)]
+        return pa.table([*listed.select(VERSION).columns, *bounds], schema=LISTING)
+
+    def fetch(self, name: str) -> bytes | None:
+        return self.folder.read(name)
 
 
 class MatchStore:
@@ -103,45 +130,48 @@ class MatchStore:
         return merged
 
     def files(self, pattern: str = "[0-9]*.json") -> DataFrame:
-        """The files whose names match ``pattern``, from one listing. A filter on file_name keeps files unopened."""
-        listing = self._listing(pattern)
-        filled = listing.select(
+        """The files whose names match ``pattern``. A filter on file_name or written_at keeps files unopened."""
+        self.folder.create()
+        filled = self.spark.read.load(self.folder.uri, "binaryFile", _WHOLE_FILES, pathGlobFilter=pattern).select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("content").cast("string").alias("payload"),
-            without_zone(F.col("modificationTime")).alias("written_at"),
+            without_zone(F.col("_metadata.file_modification_time")).alias("written_at"),
+        )
+        # Spark doesn't read files of no length, and an empty batch file is a fault worth reporting.
+        empty = (
+            {"file_name": entry.base_name, "payload": "", "written_at": entry.mtime}
+            for entry in self.folder.entries()
+            if entry.size == 0 and entry.base_name[0] not in "._" and fnmatchcase(entry.base_name, pattern)
         )
-        # Spark lists files of no length but doesn't read them, and an empty batch file is a fault worth reporting.
-        empty = self._described(_listed_names(listing)).where(F.col("length") == 0)
-        return filled.union(empty.select("file_name", F.lit(""), "written_at"))
+        return filled.union(local_rows(self.spark, empty, TABLES["stored_files"]))
 
-    def watch(self, files_per_chunk: int | None = None) -> DataFrame:
-        """Stream the batch files that are there now and those announced later; of a replaced file, just its news.
+    def watch(self, output: str) -> DataFrame:
+        """Stream the batch files that are there, and every one that any program adds or replaces later.
 
-        ``files_per_chunk`` counts the files of the log of arrivals, which each hold up to some hundred batch files.
+        The folder is listed at each trigger and never changed. The names seen are kept in ``output``, which is the
+        folder of the job that takes the stream.
         """
-        (self.folder / ARRIVALS_FOLDER).create()
-        self.announce()
-        return watch_table(self.spark, (self.folder / ARRIVALS_FOLDER).uri, "arrivals", files_per_chunk)
-
-    def announce(self, names: DataFrame | None = None) -> None:
-        """Tell the streams that watch this store, if any ever did, about its new and changed batch files.
-
-        The collection jobs call this with the ``file_name`` of each file they wrote, so that nothing is listed. Without
-        names, it finds what other programs have put into the folder. Like writing, it is for one job at a time.
+        return watch_pages(self.spark, StorePages(self.folder), f"{output}/listings")
+
+    def update_index(self, index: str) -> None:
+        """Add the id bounds of the new and replaced batch files to the Parquet table ``index``. No other is read."""
+        pages = self._pages(index).where((F.col(BOUNDS[0]) == ANY_ID[0]) & (F.col(BOUNDS[1]) == ANY_ID[1]))
+        # A file without records gets an empty range. One that spans all ids stays unindexed, which means the same.
+        lowest = F.coalesce(F.array_min("match_ids"), F.lit(ANY_ID[1]))
+        highest = F.coalesce(F.array_max("match_ids"), F.lit(ANY_ID[0]))
+        bounded = records.file_ids(pages).where((lowest != ANY_ID[0]) | (highest != ANY_ID[1]))
+        entries = bounded.select(*VERSION, lowest, highest).toDF(*LISTING.names)
+        entries.hint("rebalance").write.mode("append").parquet(str(index))
+
+    def records_between(self, index: str, above: int | None = None, below: int | None = None) -> DataFrame:
+        """The whole records with ids strictly between the bounds. Files that the ``index`` rules out aren't opened.
+
+        File names aren't trusted, and an index that is out of date or missing only makes the read slower.
         """
-        location = self.folder / ARRIVALS_FOLDER
-        if not location.exists():
-            return
-        log = read_as(self.spark, location.uri, "arrivals")
-        names = _listed_names(self._listing("[0-9]*.json")) if names is None else names.select("file_name")
-        changed = materialize(arrivals.unlogged(self._described(names.where(is_batch_file())), log), "arrivals")
-        is_first = F.col("version_no") == 1
-        firsts, replacements = changed.agg(F.count_if(is_first), F.count_if(~is_first)).first()
-        if firsts:
-            self.fetch(changed.where(is_first)).dropna().write.mode("append").parquet(location.uri)
-        if replacements:
-            fetched = materialize(self.fetch(changed.where(~is_first)).dropna(), "replacements")
-            arrivals.news_of(fetched, log).write.mode("append").parquet(location.uri)
+        pages = self._pages(index)
+        pages = pages if above is None else pages.where(F.col("max_match_id") > above)
+        pages = pages if below is None else pages.where(F.col("min_match_id") < below)
+        return between_ids(records.whole_records(pages.select("file_name", "payload", "written_at")), above, below)
 
     def write(self, files: DataFrame) -> DataFrame:
         """Write each row's ``payload`` under its ``file_name``, replacing a namesake; returns the other columns.
@@ -172,26 +202,5 @@ class MatchStore:
         schema = names.withColumn("payload", F.lit(None).cast("binary")).schema
         return dealt.mapInArrow(read_named_files, schema).withColumn("payload", F.col("payload").cast("string"))
 
-    def _listing(self, pattern: str) -> DataFrame:
-        self.folder.create()
-        return self.spark.read.load(self.folder.uri, "binaryFile", _WHOLE_FILES, pathGlobFilter=pattern)
-
-    def _described(self, names: DataFrame) -> DataFrame:
-        """The ``length`` and ``written_at`` of the named files that exist, looked up by tasks."""
-        folder = self.folder
-
-        def look_up(file_names: pa.Array) -> pa.Array:
-            found = folder.describe(file_names.to_pylist())
-            return pa.array([(file.size, file.mtime) if file.is_file else (None, None) for file in found], _FILE_FACTS)
-
-        facts = F.arrow_udf(look_up, "length bigint, written_at timestamp_ntz")("file_name")
-        return evaluate_once(names, facts=facts).select("file_name", "facts.*").dropna()
-
-
-def _listed_names(listing: DataFrame) -> DataFrame:
-    """The ``file_name`` of all that a scan has listed. The names go from the listing to tasks within the JVM."""
-    spark = listing.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing._jdf.inputFiles())
-    strings = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    encoded = F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B"))
-    return DataFrame(strings.toDF(), spark).select(F.url_decode(encoded).alias("file_name"))
+    def _pages(self, index: str) -> DataFrame:
+        return read_pages(self.spark, StorePages(self.folder, Folder.at(self.spark, index)))

@@ -40,11 +40,24 @@ def read_open_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_table(spark: SparkSession, path: str, table: str, files_per_chunk: int | None = None) -> DataFrame:
     """Stream the Parquet files that land under ``path``, with the layout of ``table``."""
-    limits = {"maxFilesPerTrigger": files_per_chunk} if files_per_chunk else {}
-    return spark.readStream.schema(TABLES[table]).options(**limits).parquet(str(path))
+    return _watch(spark, path, TABLES[table], files_per_chunk)
+
+
+def watch_open_feed(spark: SparkSession, path: str, files_per_chunk: int | None = None) -> DataFrame:
+    """Stream the match feed with every column that some of its files have by now.
+
+    A column that comes later is read from the next start on. A feed that must lose no key is best served as JSON.
+    """
+    known = read_as(spark, path, "match_feed")
+    return _watch(spark, path, (known if known.isEmpty() else read_open_feed(spark, path)).schema, files_per_chunk)
 
 
 def put_rows(folder: Folder, table: str, owner: str, rows: Iterable[dict]) -> None:
     """Set the few rows that one ``owner`` (a run, a model) has in a table. They form one file, written atomically."""
     name = hashlib.sha256(owner.encode()).hexdigest()[:32]
     Folder(table_path(folder.uri, table)).write_parquet(f"{name}.parquet", arrow_rows(rows, TABLES[table]))
+
+
+def _watch(spark: SparkSession, path: str, schema: StructType | str, files_per_chunk: int | None) -> DataFrame:
+    limits = {"maxFilesPerTrigger": files_per_chunk} if files_per_chunk else {}
+    return spark.readStream.schema(schema).options(**limits).parquet(str(path))

@@ -3,6 +3,7 @@
 Each takes a streaming DataFrame and one ``output`` folder, which holds its tables and its saved progress, and returns
 the started query. By default a run takes what has arrived and ends; started again, it goes on from there.
 
-Pages arrive newest first, and backfills and corrections months later, so no job uses a watermark. What has to be
-remembered lives in tables rather than in the state store, where it would grow without bound.
+Pages arrive newest first, and backfills and corrections months later, so no job drops a row for its event time. What a
+job has to remember is in Spark's state store, and its docstring says how that grows. The state is cut into as many
+parts as ``spark.sql.shuffle.partitions`` says at the first start.
 """

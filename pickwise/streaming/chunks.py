@@ -1,33 +1,42 @@
-"""What the streaming jobs share: starting a query, and merging a chunk into a table."""
+"""What the streaming jobs share: starting a query, and writing each chunk into a table once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pickwise.operators.ordering import latest
-from pickwise.sources.bucketed import BucketedTable
+from pickwise.session import configured
+from pickwise.sources.parts import PartedTable
 
+_SETTINGS = {
+    # State lies on the executors' disks, not on their heaps, and a checkpoint uploads only what a chunk changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so expired state may as well wait for the next chunk.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
-def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+
+def start(rows: DataFrame, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a query that ends when it has caught up or, given an ``interval`` such as '1 minute', keeps running."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
-
+    with configured(rows.sparkSession, _SETTINGS):
+        return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
 
-def newer_rows(table: BucketedTable, chunk: DataFrame, version: str) -> DataFrame:
-    """The chunk's rows that would change the table, each with the stored row it ``replaces``, or null for a new key.
 
-    Only the chunk's id ranges are read, and they aren't shuffled if the chunk is small enough for Spark to broadcast.
-    A chunk that is in the table already gives no rows.
-    """
-    arrived = latest(chunk.select(*table.schema.names), table.keys, version)
-    stored = table.read_around(chunk).join(arrived, table.keys, "left_semi")
-    paired = arrived.join(stored.select(*table.keys, F.struct("*").alias("replaces")), table.keys, "left")
-    return paired.where(F.col("replaces").isNull() | (F.col(version) > F.col("replaces")[version]))
+def append_once(table: PartedTable, chunk: DataFrame, chunk_no: int) -> None:
+    """Append a chunk unless the table has it from before a stop. It is computed in any case, to bring the state on."""
+    if table.ends_with(chunk_no):
+        chunk.write.format("noop").mode("append").save()
+    else:
+        table.append(chunk, chunk_no)
 
 
-def upsert(table: BucketedTable, newer: DataFrame) -> None:
-    """Put ``newer_rows`` into the table. No row that stays as it is gets written again."""
-    table.upsert(newer, is_new=F.col("replaces").isNull())
+def into_table(
+    rows: DataFrame, table: PartedTable, output: str, interval: str | None, mode: str = "append"
+) -> StreamingQuery:
+    """Start a query that makes one part of ``table`` of each chunk."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda chunk, number: append_once(table, chunk, number))
+    return start(rows, writer, output, interval)

@@ -1,4 +1,4 @@
-"""Streams of the match feed."""
+"""Streams of served matches: rows of the feed, or open JSON records."""
 
 from __future__ import annotations
 
@@ -7,83 +7,88 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.functions import filters
-from pickwise.functions.times import day_of
+from pickwise.functions.times import day_of, epoch_micros
 from pickwise.operators.heroes import team_results
-from pickwise.operators.matches import valid_drafts
-from pickwise.schemas import TABLES, record_schema
-from pickwise.session import cached
-from pickwise.sources.bucketed import MATCH_RANGE_BITS, BucketedTable
-from pickwise.streaming.chunks import newer_rows, start, upsert
+from pickwise.operators.matches import current_matches, valid_drafts
+from pickwise.operators.records import parse_lines
+from pickwise.schemas import TABLES
+from pickwise.sources.parts import PartedTable, last_written
+from pickwise.streaming.chunks import into_table
+from pickwise.streaming.state import first_deliveries, revisions
+
+# How long ingest remembers that it has seen a version of a match.
+MEMORY = "30 days"
+
+# The matches of 2 ** BLOCK_BITS consecutive ids share an entry in the state of the hero counts.
+BLOCK_BITS = 14
 
 _COUNTED_FIELDS = ("radiant_team", "dire_team", "radiant_win", "start_time")
+_NEWEST_RECORD = ("file_name", "line_no", "key_names", "record_json")
 
 
-def match_table(spark: SparkSession, output: str, range_bits: int = MATCH_RANGE_BITS) -> BucketedTable:
+def match_table(spark: SparkSession, output: str) -> PartedTable:
     """The table that ``ingest`` maintains."""
-    return BucketedTable(spark, f"{output}/matches", TABLES["match_feed"], "match_id", range_bits)
+    return PartedTable(spark, f"{output}/matches", TABLES["match_feed"], "match_id", current_matches)
 
 
-def ingest(
-    feed: DataFrame, output: str, interval: str | None = None, range_bits: int = MATCH_RANGE_BITS
-) -> StreamingQuery:
-    """Keep a table with every match of the feed exactly once, in its newest version."""
-    table = match_table(feed.sparkSession, output, range_bits)
+def ingest(feed: DataFrame, output: str, interval: str | None = None, memory: str | None = MEMORY) -> StreamingQuery:
+    """Keep a table with every match exactly once, in its newest version, with all columns that the feed has or gets.
+
+    A chunk writes its versions that are new, and never reads the table. The state holds the id and time of those that
+    arrived within the ``memory``. A repeat that comes even later costs one stored row, and changes no result.
+    """
+    versions = first_deliveries(feed, ["match_id", "fetched_at"], memory)
+    return into_table(versions, match_table(feed.sparkSession, output), output, interval)
+
+
+def record_table(spark: SparkSession, output: str) -> PartedTable:
+    """The table that ``ingest_records`` maintains."""
 
-    def merge(chunk: DataFrame, _: int) -> None:
-        upsert(table, newer_rows(table, chunk, "fetched_at"))
+    def newest(rows: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*_NEWEST_RECORD), F.struct("file_name", "line_no")).alias("last")
+        per_match = rows.groupBy("match_id").agg(F.sum("versions").alias("versions"), last)
+        return per_match.select("match_id", "versions", "last.*")
 
-    return start(feed.writeStream.foreachBatch(merge), output, interval)
+    schema = "match_id bigint, versions bigint, file_name string, line_no bigint, key_names array<string>"
+    return PartedTable(spark, f"{output}/records", f"{schema}, record_json string", "match_id", newest)
 
 
-def hero_day_table(spark: SparkSession, output: str) -> BucketedTable:
-    """The table that ``count_hero_days`` maintains, in buckets of 64 days."""
+def ingest_records(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Keep a table with the newest JSON record of every match, as it was served, and the number of its ``versions``.
+
+    A version is a line of a file; later files and lines are newer. Records stay text, so new keys need no change of
+    schema. Lines that aren't records are skipped. The state holds the file name and line number of every version for
+    good, since the count must survive a repeat however late.
+    """
+    served = parse_lines(lines, fields=(), key_names=True).where(F.col("match_id").isNotNull())
+    once = F.lit(1).cast("bigint").alias("versions")
+    records = served.withColumn("record_json", F.col("line_text")).select("match_id", once, *_NEWEST_RECORD)
+    versions = first_deliveries(records, ["match_id", "file_name", "line_no"])
+    return into_table(versions, record_table(lines.sparkSession, output), output, interval)
+
+
+def hero_day_table(spark: SparkSession, output: str) -> PartedTable:
+    """The table that ``count_hero_days`` maintains."""
     schema = "match_day date, hero_id bigint, picks bigint, wins bigint"
-    return BucketedTable(spark, f"{output}/hero_days", schema, "match_day", range_bits=6, more_keys=["hero_id"])
+    counts = last_written("match_day", "hero_id", exists=F.col("picks") > 0)
+    return PartedTable(spark, f"{output}/hero_days", schema, "match_day", counts)
 
 
 def count_hero_days(
-    feed: DataFrame, output: str, interval: str | None = None, range_bits: int = MATCH_RANGE_BITS
+    feed: DataFrame, output: str, interval: str | None = None, block_bits: int = BLOCK_BITS
 ) -> StreamingQuery:
     """Keep picks and wins per hero and day. A revised match takes back what its earlier version added.
 
-    Counts change by the chunk's differences; no day is counted again. They are committed before the versions that
-    they rest on, together with the chunk's number, so a chunk that is repeated after a stop counts once.
+    Only the counts that a chunk touches are written. The state holds those counts, and about 150 bytes of every match,
+    since any may be revised. ``block_bits`` must stay the same when the stream is started again.
     """
-    spark = feed.sparkSession
-    counts = hero_day_table(spark, output)
-    schema = f"{record_schema('match_id', *_COUNTED_FIELDS)}, fetched_at timestamp_ntz"
-    counted = BucketedTable(spark, f"{output}/counted_matches", schema, "match_id", range_bits)
-
-    def merge(chunk: DataFrame, chunk_no: int) -> None:
-        with cached(newer_rows(counted, chunk, "fetched_at")) as newer:
-            if not counts.has_chunk(chunk_no):
-                _add_to_counts(counts, newer, chunk_no)
-            upsert(counted, newer)
-
-    return start(feed.writeStream.foreachBatch(merge), output, interval)
-
-
-def _add_to_counts(counts: BucketedTable, newer: DataFrame, chunk_no: int) -> None:
-    """Add what the newer versions count for, and subtract what the versions they replace did."""
-    sign = F.col("sign")
-    added = F.struct(*_COUNTED_FIELDS, F.lit(1).alias("sign"))
-    withdrawn = F.struct(*(f"replaces.{field}" for field in _COUNTED_FIELDS), F.lit(-1).alias("sign"))
-    versions = (
-        newer.select(F.inline(F.array(added, withdrawn)))
-        .where(filters.has_outcome() & F.col("start_time").isNotNull())
-        .withColumn("match_day", day_of(F.col("start_time")))
-    )
-    changes = team_results(valid_drafts(versions)).select(
-        "match_day",
-        F.explode(F.col("heroes").cast("array<bigint>")).alias("hero_id"),
-        sign.alias("picks"),
-        F.when(F.col("won"), sign).otherwise(0).alias("wins"),
-    )
-    buckets = counts.buckets_of(versions)
-    totals = (
-        counts.read(buckets)
-        .unionByName(changes)
+    counted, block = feed.select("match_id", "fetched_at", *_COUNTED_FIELDS), F.shiftright("match_id", block_bits)
+    changes = revisions(counted, "match_id", epoch_micros(F.col("fetched_at")), block)
+    teams = team_results(valid_drafts(changes.where(filters.has_outcome() & F.col("start_time").isNotNull())))
+    hero_id = F.explode(F.col("heroes").cast("array<bigint>")).alias("hero_id")
+    counts = (
+        teams.select(day_of(F.col("start_time")).alias("match_day"), hero_id, "sign", "won")
         .groupBy("match_day", "hero_id")
-        .agg(F.sum("picks").alias("picks"), F.sum("wins").alias("wins"))
+        .agg(F.sum("sign").alias("picks"), F.sum(F.col("sign") * F.col("won").cast("int")).alias("wins"))
     )
-    counts.replace(buckets, totals.where(F.col("picks") > 0), chunk_no)
+    return into_table(counts, hero_day_table(feed.sparkSession, output), output, interval, "update")

@@ -8,21 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.operators.requests import distinct_requests, resolve, score
 from pickwise.session import materialize
-from pickwise.sources.bucketed import BucketedTable
+from pickwise.sources.parts import PartedTable, last_written
 from pickwise.sources.registry import ModelRegistry
 from pickwise.streaming.chunks import start
 
-_REQUEST_RANGE_BITS = 28
 
-
-def answer_table(spark: SparkSession, output: str) -> BucketedTable:
+def answer_table(spark: SparkSession, output: str) -> PartedTable:
     schema = "request_id bigint, model_ref string, win_probability double"
-    return BucketedTable(spark, f"{output}/answers", schema, "request_id", _REQUEST_RANGE_BITS)
+    return PartedTable(spark, f"{output}/answers", schema, "request_id", lambda answers: answers)
 
 
-def reject_table(spark: SparkSession, output: str) -> BucketedTable:
+def reject_table(spark: SparkSession, output: str) -> PartedTable:
     schema = "request_id bigint, model_ref string, hero_names array<string>, status string"
-    return BucketedTable(spark, f"{output}/rejects", schema, "request_id", _REQUEST_RANGE_BITS)
+    rejects = last_written("request_id", exists=F.col("status") != "ok")
+    return PartedTable(spark, f"{output}/rejects", schema, "request_id", rejects)
 
 
 def answer_requests(
@@ -31,19 +30,19 @@ def answer_requests(
     """Append each request once, however often it is delivered: to the answers, or with its status to the rejects.
 
     Each chunk is answered by the models saved by then. If a rejected request comes again and can now be answered, its
-    reject is withdrawn first, so no request is ever in both tables. Earlier deliveries are looked up only in the id
-    ranges that the chunk covers.
+    reject is withdrawn first, so no request is ever in both tables. The job has no state but these tables, in which a
+    chunk looks up its own ids.
     """
     spark = deliveries.sparkSession
     answers, rejects = answer_table(spark, output), reject_table(spark, output)
 
     def answer(chunk: DataFrame, _: int) -> None:
         shelf, is_good = registry.shelf(chunk), F.col("status") == "ok"
-        unanswered = distinct_requests(chunk).join(answers.read_around(chunk), "request_id", "left_anti")
-        rejected = rejects.read_around(chunk).select("request_id", F.col("status").alias("earlier_status"))
+        unanswered = distinct_requests(chunk).join(answers.lookup(chunk), "request_id", "left_anti")
+        rejected = rejects.lookup(chunk).select("request_id", F.col("status").alias("earlier_status"))
         resolved = materialize(resolve(unanswered, heroes, shelf).join(rejected, "request_id", "left"), "requests")
         changes = resolved.where(is_good == F.col("earlier_status").isNotNull())
-        rejects.upsert(changes, is_gone=is_good)
-        answers.append(score(resolved.where(is_good), shelf))
+        rejects.append(changes.select("request_id", "model_ref", "hero_names", "status"))
+        answers.append(score(resolved.where(is_good), shelf).select("request_id", "model_ref", "win_probability"))
 
-    return start(deliveries.writeStream.foreachBatch(answer), output, interval)
+    return start(deliveries, deliveries.writeStream.foreachBatch(answer), output, interval)

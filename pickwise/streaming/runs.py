@@ -7,42 +7,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.model.settings import Stopping
-from pickwise.operators.joins import join_summary
+from pickwise.operators.joins import having_keys
+from pickwise.operators.ordering import latest
 from pickwise.operators.runs import stop_verdicts
 from pickwise.schemas import TABLES
-from pickwise.sources.bucketed import BucketedTable
-from pickwise.streaming.chunks import newer_rows, start, upsert
+from pickwise.sources.parts import PartedTable, last_written
+from pickwise.streaming.chunks import append_once, start
 
-# A run logs many rows, so a bucket holds few consecutive runs.
-_RUN_RANGE_BITS = 7
 
+def epoch_table(spark: SparkSession, output: str) -> PartedTable:
+    """The last row logged for each run and epoch, which ``track_verdicts`` keeps."""
+    return PartedTable(spark, f"{output}/epochs", TABLES["run_metrics"], "run_id", _last_logged)
 
-def verdict_table(spark: SparkSession, output: str, range_bits: int = _RUN_RANGE_BITS) -> BucketedTable:
+
+def verdict_table(spark: SparkSession, output: str) -> PartedTable:
     """The table that ``track_verdicts`` maintains."""
     schema = "run_id bigint, checks bigint, last_epoch int, reason string, stop_epoch int"
-    return BucketedTable(spark, f"{output}/verdicts", schema, "run_id", range_bits)
+    verdicts = last_written("run_id", exists=F.col("checks").isNotNull())
+    return PartedTable(spark, f"{output}/verdicts", schema, "run_id", verdicts)
 
 
 def track_verdicts(
-    metrics: DataFrame,
-    output: str,
-    interval: str | None = None,
-    patience: int = Stopping.patience,
-    range_bits: int = _RUN_RANGE_BITS,
+    metrics: DataFrame, output: str, interval: str | None = None, patience: int = Stopping.patience
 ) -> StreamingQuery:
     """Keep, per run, whether and where early stopping ends it.
 
-    A late or corrected row can overturn any verdict, so the epochs are kept and the runs that a chunk mentions are
-    assessed afresh. Both steps can be repeated without harm.
+    A late or corrected row can overturn any verdict, so the runs that a chunk mentions are assessed afresh. Their
+    epochs are kept in a table and not in keyed state, where one very long run would have to fit one task.
     """
-    spark = metrics.sparkSession
-    epochs = BucketedTable(spark, f"{output}/epochs", TABLES["run_metrics"], "run_id", range_bits, ["epoch_no"])
-    verdicts = verdict_table(spark, output, epochs.range_bits)
+    epochs, verdicts = (table(metrics.sparkSession, output) for table in (epoch_table, verdict_table))
+
+    def revise(chunk: DataFrame, chunk_no: int) -> None:
+        append_once(epochs, _last_logged(chunk), chunk_no)
+        revised = stop_verdicts(having_keys(epochs.history(), chunk, "run_id"), patience)
+        mentioned = revised.join(chunk.select("run_id").distinct(), "run_id", "right")
+        verdicts.append(mentioned.select("run_id", "checks", "last_epoch", "reason", "stop_epoch"))
+
+    return start(metrics, metrics.writeStream.foreachBatch(revise), output, interval)
 
-    def revise(chunk: DataFrame, _: int) -> None:
-        upsert(epochs, newer_rows(epochs, chunk, "logged_at"))
-        mentioned = chunk.select("run_id").distinct()
-        revised = stop_verdicts(join_summary(epochs.read_around(chunk), mentioned, ["run_id"]), patience)
-        verdicts.upsert(mentioned.join(revised, "run_id", "left"), is_gone=F.col("checks").isNull())
 
-    return start(metrics.writeStream.foreachBatch(revise), output, interval)
+def _last_logged(metrics: DataFrame) -> DataFrame:
+    return latest(metrics, ["run_id", "epoch_no"], "logged_at")

@@ -1,34 +1,50 @@
-"""Streams of a store's files (file_name, payload), such as ``MatchStore.watch`` gives."""
+"""Streams of a store's files (file_name, payload, written_at), such as ``MatchStore.watch`` gives.
+
+A file that comes again has been replaced.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.functions import filters
 from pickwise.functions.splits import SplitRatios
-from pickwise.operators.audits import store_totals
-from pickwise.operators.records import whole_records
+from pickwise.functions.times import epoch_micros
+from pickwise.operators import records
 from pickwise.plans.compact import FILTER_FIELDS
 from pickwise.session import local_rows
 from pickwise.sources.folders import Folder
+from pickwise.sources.parts import PART, PartedTable
 from pickwise.sources.store import STATE_FILE
-from pickwise.streaming.chunks import start
+from pickwise.streaming.chunks import into_table, start
+from pickwise.streaming.state import additions, revisions
 
 _NO_FILES = {"earliest": None, "latest": None, "records": 0, "readable_files": 0, "unreadable_files": 0}
 
 
 def track_totals(files: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """After each chunk, write a state file to ``output`` with the id range and totals of all files so far."""
-    folder = Folder.at(files.sparkSession, output)
+    """After each chunk, write a state file to ``output`` with the id range and the totals of the store.
+
+    The range only ever widens, while the totals count each file's last version. The state holds one summary per file.
+    """
+    folder, ids, sign = Folder.at(files.sparkSession, output), F.col("match_ids"), F.col("sign")
+    facts = {"earliest": F.array_min(ids), "latest": F.array_max(ids), "records": F.array_size(ids)}
+    summaries = records.file_ids(_versioned(files)).withColumns(facts).drop("match_ids", "elements")
+    totals = revisions(summaries, "file_name", F.col("version"), F.col("file_name")).agg(
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+        F.zeroifnull(F.sum(sign * F.col("records"))).alias("records"),
+        F.zeroifnull(F.sum(F.when(F.col("readable"), sign))).alias("readable_files"),
+        F.zeroifnull(F.sum(F.when(~F.col("readable"), sign))).alias("unreadable_files"),
+    )
 
-    def write_state(totals: DataFrame, _: int) -> None:
-        (row,) = totals.collect()
+    def write_state(chunk: DataFrame, _: int) -> None:
+        (row,) = chunk.collect()
         folder.write_json(STATE_FILE, row.asDict())
 
-    writer = store_totals(files).writeStream.outputMode("complete").foreachBatch(write_state)
-    return start(writer, output, interval)
+    return start(files, totals.writeStream.outputMode("complete").foreachBatch(write_state), output, interval)
 
 
 def tracked_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -49,9 +65,46 @@ def compact_files(
     minimum_rank: int = filters.COMPACTION_RANK,
     ratios: SplitRatios = SplitRatios(),
 ) -> StreamingQuery:
-    """Append the records that compaction keeps, whole, to their split. Spark's file sink commits each chunk once."""
-    kept = whole_records(files, FILTER_FIELDS).where(filters.compaction_filter(minimum_rank))
-    lines = kept.select(ratios.assign(F.col("match_id")).alias("split"), F.col("record_json").alias("value"))
-    # Many small batch files make many tasks; rebalancing keeps each from writing three small files of its own.
-    writer = lines.hint("rebalance").writeStream.format("text").partitionBy("split")
-    return start(writer.option("path", dataset_path(output)), output, interval)
+    """Append the records that compaction keeps, whole, to their split. Spark's file sink commits each chunk once.
+
+    A replaced file adds the records that are new in it or differ in any value. To tell, the state holds a digest of
+    every line written.
+    """
+    kept = records.whole_records(_versioned(files), FILTER_FIELDS).where(filters.compaction_filter(minimum_rank))
+    kept = kept.select("file_name", "version", "match_id", "record_json")
+    added = additions(kept.withColumn("digest", _value_digest(F.col("record_json"))), "file_name", "version", "digest")
+    lines = added.select(ratios.assign(F.col("match_id")).alias("split"), F.col("record_json").alias("value"))
+    writer = lines.writeStream.format("text").partitionBy("split").option("path", dataset_path(output))
+    return start(files, writer, output, interval)
+
+
+def mirror_table(spark: SparkSession, output: str) -> PartedTable:
+    """The table that ``mirror_files`` maintains."""
+
+    def last_versions(rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy("file_name").orderBy(F.desc("version"), F.desc(PART)))
+        return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+    schema = "file_name string, version bigint, element_no int, match_id bigint, record_json string"
+    return PartedTable(spark, f"{output}/mirror", schema, "file_name", last_versions)
+
+
+def mirror_files(files: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Keep a table with the records of the last version of each batch file, whole, valid or not. It needs no state.
+
+    A file without records has one row with element_no -1, so a version that can't be read takes back the one before.
+    """
+    rows = records.records_or_placeholder(_versioned(files))
+    return into_table(rows, mirror_table(files.sparkSession, output), output, interval)
+
+
+def _versioned(files: DataFrame) -> DataFrame:
+    """A watched folder says which ``version`` of a file came later. Rows of a packed store only have their time."""
+    version = F.col("listing_no") if "listing_no" in files.columns else epoch_micros(F.col("written_at"))
+    return files.select("file_name", version.alias("version"), F.make_valid_utf8("payload").alias("payload"))
+
+
+def _value_digest(record: Column) -> Column:
+    """A hash of a record that ignores spacing, escapes, the order of keys, and whether a null key is left out."""
+    entries = F.try_variant_get(F.try_parse_json(record), "$", "map<string, variant>")
+    return F.xxhash64(F.coalesce(F.to_json(F.map_filter(entries, lambda _, value: ~F.is_variant_null(value))), record))

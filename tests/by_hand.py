@@ -33,6 +33,19 @@ def read_record(element):
     }
 
 
+def stored_records(file_name, payload):
+    """(element_no, match_id, element) of a readable batch file's records; None for any other file."""
+    batch = parse_json(payload)
+    if not re.fullmatch(r"[0-9]+\.json", file_name) or not isinstance(batch, list):
+        return None
+    return [(number, element["match_id"], element) for number, element in enumerate(batch) if read_record(element)]
+
+
+def canonical(record):
+    """A record, or its JSON text, without what is open about it: spacing, escapes and the order of keys."""
+    return record and json.dumps(json.loads(record) if isinstance(record, str) else record, sort_keys=True)
+
+
 def parse_team(text):
     entries = (text or "").split(",")
     return [int(entry) for entry in entries] if all(re.fullmatch(" *[+-]?[0-9]{1,9} *", e) for e in entries) else None

@@ -66,6 +66,38 @@ def table_rows(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
+def snapshot(folder, pattern="*"):
+    """Every file under a folder, with what would show a change to it."""
+    files = filter(Path.is_file, Path(folder).rglob(pattern))
+    return {file: (file.stat().st_size, file.stat().st_mtime_ns) for file in files}
+
+
+def executed_steps(result):
+    """Run a query, and give the steps of its final physical plan as (name, metrics, steps below)."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+
+    def described(step):
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return described(step.executedPlan() if kind.startswith("Adaptive") else step.plan())
+        metrics, children = step.metrics().toList(), step.children()
+        named = (metrics.apply(place) for place in range(metrics.size()))
+        below = [each for place in range(children.size()) for each in described(children.apply(place))]
+        return [(step.nodeName(), {metric._1(): metric._2().value() for metric in named}, below), *below]
+
+    return described(execution.executedPlan())
+
+
+def scanned(result, metric):
+    """A metric such as 'numFiles', summed over a query's Parquet scans."""
+    return sum(metrics[metric] for name, metrics, _ in executed_steps(result) if name.startswith("Scan parquet"))
+
+
 def dicts(result):
     return result.toArrow().to_pylist()
 

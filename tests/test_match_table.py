@@ -2,12 +2,12 @@ import pytest
 
 from pickwise.plans import match_table
 from pickwise.sources.folders import Folder
-from tests.helpers import Stop, frame, record, served, stop, stored_file, tuples
+from tests.helpers import Stop, frame, record, rows_on_disk, served, stop, stored_file, tuples
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    opened = match_table.open_table(spark, tmp_path, range_bits=4)
+    opened = match_table.open_table(spark, tmp_path)
     files = [stored_file("100.json", [record(match_id) for match_id in (100, 3, 2, 1)], minutes=10)]
     match_table.load(opened, frame(spark, "stored_files", files))
     return opened
@@ -48,11 +48,20 @@ def test_a_stop_during_the_merge_leaves_the_old_table(table, monkeypatch):
 
 
 def test_a_merge_rewrites_no_file(spark, table, tmp_path):
-    before, untouched = table.read().inputFiles(), table.read([100 >> 4]).inputFiles()
-    reopened = match_table.open_table(spark, tmp_path)
+    before, reopened = table.read().inputFiles(), match_table.open_table(spark, tmp_path)
     merge(reopened, served(4), served(1, 11, avg_rank_tier=5))
-    assert reopened.read([100 >> 4]).inputFiles() == untouched
     assert set(before) < set(reopened.read().inputFiles()) and reopened.superseded() == []
+    assert rows_on_disk(tmp_path) == 4 + 2
+
+
+def test_compaction_keeps_the_content_and_names_the_parts_that_may_expire(table, tmp_path):
+    merge(table, served(4), served(1, 11, avg_rank_tier=5))
+    before, reader = ranks(table), table.read()
+    table.compact()
+    assert ranks(table) == before and table.history().count() == reader.count() == 5
+    assert table.superseded() == [f"file://{tmp_path}/_part={part}" for part in (1, 2)]
+    merge(table, served(1, 12, avg_rank_tier=6))
+    assert ranks(table) == [(1, 6, "updated"), *before[1:]]
 
 
 def test_a_table_is_loaded_only_once(spark, table):

@@ -1,11 +1,9 @@
 """Each stream against its batch counterpart: rows arrive shuffled, with restarts and with stops inside a chunk."""
 
 import itertools
-import json
 import random
-from pathlib import Path
+from functools import partial
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,18 +12,14 @@ from pickwise.functions.times import day_of
 from pickwise.operators.audits import store_totals
 from pickwise.operators.heroes import team_results
 from pickwise.operators.runs import stop_verdicts
-from pickwise.plans.collect import backfill, collect
-from pickwise.plans.compact import compact
 from pickwise.queries import inputs
 from pickwise.queries.requests import score_named_drafts
-from pickwise.sources import bucketed
-from pickwise.sources.bucketed import BucketedTable
-from pickwise.sources.datasets import read_lines
+from pickwise.sources.folders import Folder
 from pickwise.sources.registry import ModelRegistry
-from pickwise.sources.store import MatchStore, watch_files
-from pickwise.sources.tables import read_table, watch_table
+from pickwise.sources.tables import read_table, watch_open_feed, watch_table
 from pickwise.streaming import feed, requests, runs, store
-from tests.helpers import Stop, assert_same_rows, at, frame, record, served, stop, table_rows, tuples, write_parquet
+from tests import by_hand
+from tests.helpers import Stop, assert_same_rows, at, frame, rows_on_disk, served, table_rows, tuples, write_parquet
 
 
 class Landing:
@@ -39,19 +33,25 @@ class Landing:
         write_parquet(self.folder / f"{next(self.file_numbers)}.parquet", self.table, rows)
 
     def run(self):
-        self.job(watch_table(self.spark, self.folder, self.table, files_per_chunk=1), self.output).awaitTermination()
+        query = self.job(watch_table(self.spark, self.folder, self.table, files_per_chunk=1), self.output)
+        query.awaitTermination()
+        return query.lastProgress
 
     def run_until_commit(self, number):
-        """Run, but stop right after the ``number``th change to a table, before the stream has noted its chunk."""
-        commit, commits = BucketedTable.commit, itertools.count(1)
+        """Run, but stop right after the ``number``th change to a table, before the stream has noted its chunk.
 
-        def commit_then_stop(*args, **kwargs):
-            commit(*args, **kwargs)
-            if next(commits) == number:
+        With 0, stop when the first change has been written but doesn't count yet.
+        """
+        commit, commits = Folder.write_json, itertools.count(1)
+
+        def commit_then_stop(*args):
+            if number:
+                commit(*args)
+            if next(commits) >= number:
                 raise Stop
 
         with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException, match="Stop"):
-            patched.setattr(BucketedTable, "commit", commit_then_stop)
+            patched.setattr(Folder, "write_json", commit_then_stop)
             self.run()
 
     def replay(self, data_dir, stops=()):
@@ -60,7 +60,7 @@ class Landing:
         random.Random(3).shuffle(rows)
         for chunk, commit in itertools.zip_longest(range(3), [None, *stops]):
             self.deliver(rows[chunk::3])
-            if commit:
+            if commit is not None:
                 self.run_until_commit(commit)
             self.run()
         self.run()
@@ -68,13 +68,13 @@ class Landing:
 
 def test_every_match_is_ingested_once_in_its_newest_version(spark, awkward_dir, tmp_path):
     landing = Landing(spark, tmp_path, "match_feed", feed.ingest)
-    landing.replay(awkward_dir, stops=[1])
+    landing.replay(awkward_dir, stops=[0, 1])
     assert_same_rows(tuples(feed.match_table(spark, landing.output).read()), tuples(inputs.matches(spark, awkward_dir)))
 
 
 def test_hero_days_count_only_newest_versions(spark, awkward_dir, tmp_path):
     landing = Landing(spark, tmp_path, "match_feed", feed.count_hero_days)
-    landing.replay(awkward_dir, stops=[1, 2])
+    landing.replay(awkward_dir, stops=[0, 1])
     expected = (
         team_results(inputs.decided_drafts(spark, awkward_dir).where("start_time IS NOT NULL"))
         .select(day_of(F.col("start_time")).alias("day"), F.explode("heroes").alias("hero_id"), "won")
@@ -153,33 +153,6 @@ def test_a_model_exported_midway_answers_the_next_chunk_and_withdraws_its_reject
         query.stop()
 
 
-def test_totals_of_real_files_count_empty_ones_and_follow_replacements(spark, tmp_path):
-    watched, output = tmp_path / "store", str(tmp_path / "output")
-    watched.mkdir()
-    # The empty, cut-off and stray files are made up for the test.
-    deliveries = [
-        ({"9.json": '[{"match_id": 9}, 5, {"match_id": 9}]', "4.json": "", "3[1].json": "[]"}, (9, 9, 2, 1, 1)),
-        ({"4.json": '[{"match_id": 4}]', "9.json": '[{"match_id":9},{"match_id":8}]', "1.json": "["}, (4, 9, 4, 2, 1)),
-        ({"9.json": "[", "cache.json": '{"latest": 99}'}, (4, 9, 4, 1, 2)),
-        ({"9.json": '[{"match_id": 8}]'}, (4, 9, 4, 2, 1)),
-    ]
-    for files, totals in deliveries:
-        for name, payload in files.items():
-            (watched / name).write_text(payload)
-        store.track_totals(watch_files(spark, watched), output).awaitTermination()
-        assert tuples(store.tracked_totals(spark, output)) == [totals]
-
-
-def test_a_file_that_a_backfill_replaces_adds_only_its_new_records(spark, tmp_path):
-    watched, output = MatchStore(spark, tmp_path / "store"), str(tmp_path / "output")
-    watched.folder.write("9.json", json.dumps([record(9), record(7)]).encode())
-    store.compact_files(watched.watch(), output).awaitTermination()
-    backfill(frame(spark, "match_feed", [served(match_id) for match_id in (9, 8, 7, 6)]), watched, 10)
-    store.compact_files(watched.watch(), output).awaitTermination()
-    lines = tuples(read_lines(spark, store.dataset_path(output)).select("line_text"))
-    assert sorted(json.loads(line)["match_id"] for (line,) in lines) == [6, 7, 8, 9]
-
-
 def test_totals_equal_those_of_the_whole_store(spark, awkward_dir, tmp_path):
     landing = Landing(spark, tmp_path, "stored_files", store.track_totals)
     assert tuples(store.tracked_totals(spark, landing.output)) == [(None, None, 0, 0, 0)]
@@ -188,85 +161,58 @@ def test_totals_equal_those_of_the_whole_store(spark, awkward_dir, tmp_path):
     assert tuples(store.tracked_totals(spark, landing.output)) == tuples(expected)
 
 
-def test_files_are_compacted_as_they_land(spark, awkward_dir, tmp_path):
-    watched, output, files = tmp_path / "store", str(tmp_path / "output"), table_rows(awkward_dir, "stored_files")
-    watched.mkdir()
-    for chunk in range(3):
-        for file in files[chunk::3]:
-            Path(watched, file["file_name"]).write_text(file["payload"])
-        store.compact_files(watch_files(spark, watched, files_per_chunk=10), output).awaitTermination()
-
-    compact(spark, watched, tmp_path / "batch")
-    streamed, expected = (read_lines(spark, path) for path in (store.dataset_path(output), tmp_path / "batch"))
-    assert expected.count() > 100
-    assert_same_rows(tuples(streamed.drop("file_name")), tuples(expected.drop("file_name")))
-
-
-def rows_on_disk(table):
-    files = Path(table.folder.uri.removeprefix("file://")).rglob("*.parquet")
-    return sum(pq.read_metadata(file).num_rows for file in files)
-
-
-def test_one_revision_per_bucket_writes_one_row_per_bucket(spark, tmp_path):
-    landing = Landing(spark, tmp_path, "match_feed", lambda rows, output: feed.ingest(rows, output, range_bits=8))
+def test_a_revision_writes_one_row_and_a_repeat_none(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "match_feed", feed.ingest)
     revisions = [served(match_id, 5, avg_rank_tier=11) for match_id in range(0, 1024, 256)]
     for rows, written in [([served(match_id) for match_id in range(1024)], 1024), (revisions, 1028), (revisions, 1028)]:
         landing.deliver(rows)
-        landing.run()
-        assert rows_on_disk(feed.match_table(spark, landing.output)) == written
+        (state,) = landing.run().stateOperators
+        assert rows_on_disk(f"{landing.output}/matches") == state.numRowsTotal == written
     ranks = feed.match_table(spark, landing.output).read().groupBy("avg_rank_tier").count()
     assert sorted(tuples(ranks)) == [(11, 4), (70, 1020)]
 
 
-def test_a_crowded_bucket_gathers_only_its_small_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(bucketed, "MAX_PARTS", 3)
-    table = BucketedTable(spark, tmp_path, "id bigint", "id", range_bits=20)
-    table.append(spark.range(5000))
-    table.append(spark.range(5000, 5001))
-    table.upsert(spark.range(1), is_gone=True)
-    assert (rows_on_disk(table), table.superseded()) == (5002, [])
-    table.append(spark.range(5001, 5002))
-    assert (rows_on_disk(table), len(table.superseded())) == (5005, 2)
-    assert sorted(tuples(table.read())) == [(value,) for value in range(1, 5002)]
-
-
-def test_a_bucket_is_rewritten_once_much_of_it_is_revised(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(bucketed, "MIN_REWRITE_BYTES", 0)
-    table = BucketedTable(spark, tmp_path, "id bigint, version int", "id", range_bits=20)
-    for version, count, written in [(0, 5000, 5000), (1, 10, 5010), (2, 4000, 9010), (3, 1, 14_011)]:
-        table.upsert(spark.range(count).withColumn("version", F.lit(version)), is_new=version == 0)
-        assert rows_on_disk(table) == written
-    assert sorted(tuples(table.read().groupBy("version").count())) == [(0, 1000), (2, 3999), (3, 1)]
+def test_a_short_memory_bounds_the_state_and_changes_no_result(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "match_feed", partial(feed.ingest, memory="1 millisecond"))
+    first = [served(match_id, 5) for match_id in range(50)]
+    for rows in (first, [served(1, 9, avg_rank_tier=11)], [served(50, -(10**6))], [first[1], served(2, 0, duration=1)]):
+        landing.deliver(rows)
+        (state,) = landing.run().stateOperators
+    assert state.numRowsTotal < 5 and state.numRowsDroppedByWatermark == 0
+    matches = feed.match_table(spark, landing.output).read().groupBy("avg_rank_tier", "duration").count()
+    assert sorted(tuples(matches)) == [(11, None, 1), (70, None, 50)]
 
 
-def test_run_logs_are_spread_over_buckets(spark, tmp_path):
-    landing = Landing(spark, tmp_path, "run_metrics", runs.track_verdicts)
-    landing.deliver([{"run_id": run_id, "epoch_no": 1, "val_loss": 0.5, "logged_at": at(0)} for run_id in range(1000)])
+def test_copies_of_one_row_are_dropped_before_they_reach_its_task(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "match_feed", feed.ingest)
+    landing.deliver([served(7)] * 5000 + [served(8)])
+    progress = landing.run()
+    assert (progress.numInputRows, progress.stateOperators[0].customMetrics["numDroppedDuplicateRows"]) == (5001, 0)
+
+
+def test_columns_that_the_feed_gains_after_a_restart_are_kept(spark, tmp_path):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    further = {"league": F.lit("made up"), "gold.lead": F.array(F.lit(2**62))}
+    for match_ids, minutes, columns in [((1, 2), 0, {}), ((2, 3), 1, further)]:
+        rows = frame(spark, "match_feed", [served(match_id, minutes) for match_id in match_ids]).withColumns(columns)
+        rows.write.mode("append").parquet(landing)
+        feed.ingest(watch_open_feed(spark, landing), output).awaitTermination()
+    matches = feed.match_table(spark, output).read().select("match_id", "league", "`gold.lead`")
+    assert sorted(tuples(matches)) == [(1, None, None), (2, "made up", [2**62]), (3, "made up", [2**62])]
+
+
+def test_open_records_stay_as_served_and_versions_count_once_across_stops_and_compaction(spark, awkward_dir, tmp_path):
+    landing = Landing(spark, tmp_path, "dataset_lines", feed.ingest_records)
+    landing.replay(awkward_dir, stops=[0, 1])
+    table, lines = feed.record_table(spark, landing.output), table_rows(awkward_dir, "dataset_lines")
+    table.compact()
+    newest = {"file_name": "z", "line_no": 1, "line_text": f'{{"match_id": 77, "late": [0.{"1" * 60}], "é": null}}'}
+    landing.deliver([*lines[::2], newest])
     landing.run()
-    assert len(list(Path(landing.output, "epochs").glob("*/bucket=*"))) == 8
-
 
-@pytest.mark.parametrize(("max_ranges", "between"), [(16, {6}), (2, {*range(64), 128, 129, *range(502, 512)})])
-def test_a_lookup_finds_its_ids_and_little_else(spark, tmp_path, monkeypatch, max_ranges, between):
-    monkeypatch.setattr(bucketed, "MAX_RANGES", max_ranges)
-    wanted = {-(2**63) + 700, 5, 7, 130, 500, 501, 2**63 - 1}
-    ids = spark.createDataFrame([(value,) for value in wanted], "id bigint")
-    table = BucketedTable(spark, tmp_path, "id bigint", "id", range_bits=6)
-    table.append(spark.range(600).union(ids))
-    assert {value for (value,) in tuples(table.read_around(ids))} == wanted | between
-    assert tuples(table.read_around(ids.limit(0))) == []
-
-
-def test_a_running_stream_sees_each_collection_without_a_listing(spark, tmp_path, monkeypatch):
-    (tmp_path / "store").mkdir()
-    query = store.track_totals(watch_files(spark, tmp_path / "store"), f"{tmp_path}/output", "100 milliseconds")
-    monkeypatch.setattr(MatchStore, "_listing", stop)
-    try:
-        for match_id, totals in [(5, (5, 5, 1, 1, 0)), (2, (2, 5, 2, 2, 0))]:
-            collect(frame(spark, "match_feed", [served(match_id)]), MatchStore(spark, tmp_path / "store"), start_id=9)
-            # The second wait covers a listing that was already under way when the file landed.
-            query.processAllAvailable()
-            query.processAllAvailable()
-            assert tuples(store.tracked_totals(spark, f"{tmp_path}/output")) == [totals]
-    finally:
-        query.stop()
+    expected = {}
+    for name, number, text in sorted(tuple(line.values()) for line in [*lines, newest]):
+        if match := by_hand.read_record(element := by_hand.parse_json(text)):
+            versions = expected.get(match["match_id"], [0])[0] + 1
+            expected[match["match_id"]] = versions, name, number, sorted(element), text
+    assert_same_rows(tuples(table.read()), [(match_id, *rest) for match_id, rest in expected.items()])
