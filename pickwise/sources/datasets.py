@@ -14,6 +14,7 @@ from pickwise.operators.records import parse_lines
 from pickwise.schemas import CORE_FIELDS, RECORD_FIELDS
 from pickwise.session import spread
 from pickwise.sources.folders import Folder
+from pickwise.sources.published import is_reference, read_version
 from pickwise.sources.tables import is_table, read_as
 
 MANIFEST_FILE = "_manifest.json"
@@ -21,7 +22,7 @@ MANIFEST_FILE = "_manifest.json"
 
 def pinned(spark: SparkSession, dataset: str) -> str:
     """Where a dataset's lines are now. For a compaction's output that is the current version, which never changes."""
-    if is_table(dataset):
+    if is_table(dataset) or is_reference(dataset):
         return str(dataset)
     folder = Folder.at(spark, dataset)
     manifest = folder.read_json(MANIFEST_FILE)
@@ -33,10 +34,12 @@ def read_lines(spark: SparkSession, dataset: str, splits: Sequence[str] | None =
 
     ``dataset`` is one of: the output of a compaction; a folder of text files whose names start with their split, such
     as ``train-00007.txt``; a pattern of such files, like ``dataset/*-000?.txt``; a ``.parquet`` table of their lines,
-    which also gives each ``line_no``.
+    which also gives each ``line_no``; a published version, such as ``catalog/matches:v2``.
     """
     if is_table(dataset):
         lines = read_as(spark, dataset, "dataset_lines")
+    elif is_reference(dataset):
+        lines = read_version(spark, dataset).select(F.col("source_file").alias("file_name"), "line_text", "split")
     else:
         texts = spark.read.text(pinned(spark, dataset))
         lines = texts.select(F.col("_metadata.file_name"), "*").withColumnRenamed("value", "line_text")
