@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantVal
 
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_SPACE = " \t\r\n"
-_KEY = re.compile(rf"({_STRING})[{_SPACE}]*+:[{_SPACE}]*+")
-_SIMPLE_VALUE = re.compile(rf"(?:{_STRING}|{_NUMBER}|true|false|null|\[[{_SPACE}]*+]|{{[{_SPACE}]*+}})[{_SPACE}]*+")
-_MARK = re.compile(rf"([\[\]{{}},]?)[{_SPACE}]*+")
+SPACE = " \t\r\n"
+_KEY = re.compile(rf"({_STRING})[{SPACE}]*+:[{SPACE}]*+")
+_SIMPLE_VALUE = re.compile(rf"(?:{_STRING}|{_NUMBER}|true|false|null|\[[{SPACE}]*+]|{{[{SPACE}]*+}})[{SPACE}]*+")
+_MARK = re.compile(rf"([\[\]{{}},]?)[{SPACE}]*+")
 _CLOSING = {"[": "]", "{": "}"}
 
 # No reader looks deeper into a field than at a list inside an object.
@@ -21,7 +22,12 @@ _FIELD_DEPTH = 2
 
 def members(text: str) -> list[tuple[str | None, str]]:
     """The key, or None, and the source text of each member of an object or array. Broken JSON is a ValueError."""
-    found, closers, place = [], [], len(text) - len(text.lstrip(_SPACE))
+    return list(each_member(text))
+
+
+def each_member(text: str) -> Iterator[tuple[str | None, str]]:
+    """The ``members`` one by one, each as soon as it is complete. The error comes only after those before the flaw."""
+    closers, place = [], len(text) - len(text.lstrip(SPACE))
     while True:
         name = None
         if closers[-1:] == ["}"]:
@@ -39,7 +45,7 @@ def members(text: str) -> list[tuple[str | None, str]]:
         place = value.end()
         while closers:
             if len(closers) == 1:
-                found.append((key, text[start:place].rstrip(_SPACE)))
+                yield key, text[start:place].rstrip(SPACE)
             place = (mark := _MARK.match(text, place)).end()
             if mark[1] == ",":
                 break
@@ -48,12 +54,12 @@ def members(text: str) -> list[tuple[str | None, str]]:
         else:
             if place < len(text):
                 raise ValueError(f"more text at {place}")
-            return found
+            return
 
 
 def laid_out(text: str, shape: DataType) -> object:
     """Valid JSON as Arrow takes a value of ``shape``, whose leaves are variants; None if it has another shape."""
-    opening = text.lstrip(_SPACE)[0]
+    opening = text.lstrip(SPACE)[0]
     if isinstance(shape, ArrayType):
         return [laid_out(source, shape.elementType) for _, source in members(text)] if opening == "[" else None
     if not isinstance(shape, (MapType, StructType)):

@@ -5,17 +5,29 @@ What they write goes to a new folder under ``spark.checkpoint.dir``; the jobs in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickwise.functions import filters
 from pickwise.operators import audits, records
-from pickwise.plans import collect, match_table
+from pickwise.plans import collect, match_table, sightings
 from pickwise.plans.compact import compact
-from pickwise.session import materialize, work_folder
+from pickwise.plans.day_table import DayTable
+from pickwise.plans.publish import publish
+from pickwise.plans.salvage import salvage
+from pickwise.session import local_rows, materialize, work_folder
 from pickwise.sources.datasets import read_lines
+from pickwise.sources.published import read_version
 from pickwise.sources.store import MatchStore, read_files, saved_boundaries
 from pickwise.sources.tables import read_table, table_path
 
+VERSION_CUTOFFS = (datetime(2022, 11, 1), datetime(2022, 12, 1), None)
+LOAD_CUTOFFS = (datetime(2023, 1, 1), datetime(2023, 2, 2), None)
+
 
 def parse_stored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the batch files into a typed Parquet table, which also keeps each record's JSON."""
@@ -81,5 +93,54 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.gaps(read_table(spark, data_dir, "match_feed"), _files(spark, data_dir))
 
 
+def publish_dataset_versions(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime | None] = VERSION_CUTOFFS
+) -> DataFrame:
+    """Publish a version of the dataset at each cutoff, adding only the matches it lacks, and read all of them back."""
+    source, catalog = table_path(data_dir, "stored_files"), work_folder(spark, "catalog")
+    refs = dict.fromkeys(publish(spark, source, catalog, "matches", cutoff)["dataset_ref"] for cutoff in cutoffs)
+    versions = (read_version(spark, f"{catalog}/{ref}").withColumn("dataset_ref", F.lit(ref)) for ref in refs)
+    columns = "dataset_ref", "match_id", "split", "avg_rank_tier", "source_file", "added_in"
+    return reduce(DataFrame.union, versions).select(*columns)
+
+
+def reload_changed_days(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime | None] = LOAD_CUTOFFS
+) -> DataFrame:
+    """Load a table by day of play at each cutoff: which days were replaced, and what training then reads of each."""
+    feed, patches = read_table(spark, data_dir, "match_feed"), read_table(spark, data_dir, "game_patches")
+    table, facts = DayTable(spark, work_folder(spark, "days")), []
+    for load_no, (since, cutoff) in enumerate(zip([None, *cutoffs], cutoffs), 1):
+        days = ({"match_day": day} for day in table.load(feed, cutoff, since))
+        stored = table.read().select("match_day", "match_id", "avg_rank_tier")
+        replaced = local_rows(spark, days, "match_day date").withColumn("replaced", F.lit(True))
+        in_patch = table.read_patch(patches, filters.TRAINING_PATCH).select("match_day", "patch_name")
+        facts += [rows.withColumn("load_no", F.lit(load_no)) for rows in (stored, replaced, in_patch)]
+    return (
+        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), facts)
+        .groupBy("load_no", "match_day")
+        .agg(
+            F.count("match_id").alias("matches"),
+            F.zeroifnull(F.sum("avg_rank_tier")).alias("rank_sum"),
+            (F.count("replaced") > 0).alias("replaced"),
+            F.count("patch_name").alias("patch_matches"),
+        )
+    )
+
+
+def salvage_damaged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the whole matches in cut-off batch files and stray copies, and show which of them the store lacks."""
+    return salvage(_files(spark, data_dir), work_folder(spark, "salvage")).report()
+
+
+def trace_listed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index where every match occurs in the feed, the store and the prediction logs, and look up the announced ones."""
+    index = sightings.SightingIndex(spark, work_folder(spark, "sightings"))
+    index.add(sightings.in_feed(read_table(spark, data_dir, "match_feed")))
+    index.add(sightings.in_store(_files(spark, data_dir)))
+    index.add(sightings.in_predictions(read_table(spark, data_dir, "prediction_log")))
+    return index.trace(read_table(spark, data_dir, "parsed_listing"))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, "stored_files"))

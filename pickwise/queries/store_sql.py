@@ -1,6 +1,6 @@
 """The reports on the match store, restated for DuckDB."""
 
-from pickwise.queries.inputs_sql import MATCHES, RECORDS, STATE, VALID, hero_list, parses
+from pickwise.queries.inputs_sql import MATCHES, PATCH_HOLDS, RECORDS, SPLIT, STATE, VALID, hero_list, parses
 
 _NEWEST_COPIES = f"""{RECORDS},
 newest AS (
@@ -103,3 +103,48 @@ walked AS (
 SELECT min(match_id) AS min_match_id, max(match_id) AS max_match_id, count(*) AS matches,
        first(below ORDER BY match_id) AS stored_below, last(above ORDER BY match_id) AS stored_above
 FROM walked WHERE NOT stored GROUP BY stretch"""
+
+DATASET_VERSIONS = f"""
+WITH {RECORDS},
+firsts AS (
+    SELECT *, CASE WHEN written_at < '2022-11-01' THEN 0 WHEN written_at < '2022-12-01' THEN 1 ELSE 2 END AS added
+    FROM records WHERE {VALID} AND avg_rank_tier >= 60
+    QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY written_at, file_name, element_no) = 1
+)
+SELECT 'matches:v' || unnest(range(added, 3)) AS dataset_ref, match_id, {SPLIT} AS split, avg_rank_tier,
+       file_name AS source_file, 'matches:v' || added AS added_in
+FROM firsts"""
+
+DAYS_BY_LOAD = f"""
+WITH loads(load_no, cutoff) AS (VALUES (1, TIMESTAMP '2023-01-01'), (2, '2023-02-02'), (3, 'infinity')),
+loaded AS (
+    SELECT *, CASE WHEN start_time BETWEEN 0 AND 253402300799
+                   THEN DATE '1970-01-01' + CAST(start_time // 86400 AS INT) END AS match_day
+    FROM match_feed JOIN loads ON fetched_at < cutoff
+    QUALIFY row_number() OVER (PARTITION BY load_no, match_id ORDER BY fetched_at DESC) = 1
+),
+compared AS (
+    SELECT load_no + step AS load_no, match_day, bool_or(step = 0) AS is_there, count(*) = 1 AS differs,
+           any_value(avg_rank_tier) AS rank, any_value(trains) AS trains
+    FROM (
+        SELECT *, unnest([0, 1]) AS step, {VALID} AND avg_rank_tier >= 30
+               AND EXISTS (FROM game_patches WHERE patch_name = 'patch_d' AND {PATCH_HOLDS}) AS trains
+        FROM loaded
+    )
+    GROUP BY load_no + step, match_day, match_id, fetched_at
+)
+SELECT load_no, match_day, count(*) FILTER (is_there) AS matches,
+       CAST(coalesce(sum(rank) FILTER (is_there), 0) AS BIGINT) AS rank_sum, bool_or(differs) AS replaced,
+       count(*) FILTER (is_there AND trains) AS patch_matches
+FROM compared WHERE load_no <= 3 GROUP BY ALL"""
+
+LISTED_MATCH_SIGHTINGS = f"""
+WITH {RECORDS},
+seen AS (
+    SELECT match_id, 'feed' AS source, 'match_feed' AS place, radiant_win FROM match_feed
+    UNION ALL SELECT match_id, 'store', file_name, radiant_win FROM records
+    UNION ALL SELECT match_id, 'predictions', CAST(run_id AS VARCHAR), radiant_win FROM prediction_log
+)
+SELECT match_id, coalesce(source, 'none') AS source, coalesce(place, '') AS place, count(seen.source) AS sightings,
+       count(*) FILTER (radiant_win) AS radiant_wins, count(*) FILTER (NOT radiant_win) AS dire_wins
+FROM (SELECT DISTINCT match_id FROM parsed_listing) LEFT JOIN seen USING (match_id) GROUP BY ALL"""
