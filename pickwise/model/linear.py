@@ -36,6 +36,7 @@ class LinearModel:
     examples: int
     train_loss: float | None
     val_loss: float | None = None
+    l1_penalty: float = 0.0
 
     def heroes(self) -> list[dict]:
         """One row per hero, without the padding id."""

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions import teams
@@ -30,12 +30,17 @@ def with_odds(drafts: DataFrame, network: Network, both_sides: bool = False) ->
 
     ``both_sides`` also adds ``swapped_probability``, for the teams exchanged; the graph stack is run only once.
     """
-    exact, num_heroes = _broadcast(drafts, network), network.architecture.num_heroes
-    score = F.arrow_udf(lambda batch: _odds(exact(), batch, both_sides), _odds_type(both_sides))
-    scored = drafts.withColumn("_odds", score(F.when(teams.is_scorable(F.col("draft"), num_heroes), F.col("draft"))))
+    scored = drafts.withColumn("_odds", odds_of(drafts, F.col("draft"), network, both_sides))
     return scored.select(*drafts.columns, "_odds.*")
 
 
+def odds_of(rows: DataFrame, draft: Column, network: Network, both_sides: bool = False) -> Column:
+    """A struct with the columns of ``with_odds``, for any ``draft`` expression over ``rows``."""
+    exact = _broadcast(rows, network)
+    score = F.arrow_udf(lambda batch: _odds(exact(), batch, both_sides), _odds_type(both_sides))
+    return score(F.when(teams.is_scorable(draft, network.architecture.num_heroes), draft))
+
+
 def with_odds_of_all(drafts: DataFrame, shelf: Shelf, keep: Sequence[str] = (), both_sides: bool = False) -> DataFrame:
     """Per valid draft and ``model_ref``: the columns to ``keep``, and those of ``with_odds``. It takes one pass."""
 

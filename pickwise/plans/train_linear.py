@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
+from itertools import product, starmap
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 from pickwise.functions.times import utc_now
 from pickwise.game import NUM_HEROES
 from pickwise.model.adam import Adam
+from pickwise.model.elastic_net import ElasticNet, fit_elastic_nets
 from pickwise.model.linear import LinearModel, fit_linear, measure
 from pickwise.model.settings import RunSettings
 from pickwise.operators.joins import with_patch
 from pickwise.plans.train import new_id, publish_epochs
 from pickwise.session import cached, local_rows
 from pickwise.sources.registry import ModelRegistry
+from pickwise.sources.tables import put_rows
 
 
 def tune(
@@ -52,6 +55,40 @@ def tune(
     return local_rows(registry.spark, report, schema)
 
 
+def tune_sparse(
+    registry: ModelRegistry, model_ref: str, examples: DataFrame, penalties: Sequence[float], l1_ratios: Sequence[float]
+) -> DataFrame:
+    """Fit an elastic net for each pair of a penalty and a ratio, and save the one with the lowest validation loss.
+
+    Ties, as without validation examples, go to the larger penalty and then to the larger ratio. Every pair's weights
+    and loss are recorded in the registry's ``linear_paths`` table, and returned.
+    """
+    nets = sorted(set(starmap(ElasticNet, product(penalties, l1_ratios))), reverse=True)
+    if not nets:
+        raise ValueError("give at least one penalty and one ratio")
+    with cached(_grouped(examples, "split")) as rows:
+        fitted = fit_elastic_nets(rows, "train", nets)
+        checked = measure(rows, [("val", model.weights) for model in fitted])
+    models = [replace(model, val_loss=check.known_loss) for model, check in zip(fitted, checked)]
+    best = min(models, key=lambda model: model.val_loss or 0)
+    path = (
+        {
+            "model_ref": model_ref,
+            **asdict(net),
+            "weights": model.weights[1:],
+            "nonzero_weights": np.count_nonzero(model.weights),
+            "train_examples": model.examples,
+            "val_examples": check.examples,
+            "val_loss": model.val_loss,
+            "is_best": model is best,
+        }
+        for net, model, check in zip(nets, models, checked)
+    )
+    put_rows(registry.folder, "linear_paths", model_ref, path)
+    registry.export_linear(model_ref, best)
+    return registry.table("linear_paths").where(F.col("model_ref") == model_ref).drop("model_ref")
+
+
 def fit_per_patch(
     registry: ModelRegistry, examples: DataFrame, patches: DataFrame, weight_decay: float = RunSettings.weight_decay
 ) -> DataFrame:

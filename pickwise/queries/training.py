@@ -20,6 +20,7 @@ from pickwise.operators.runs import with_settings
 from pickwise.operators.scoring import with_odds, with_odds_of_all
 from pickwise.plans import train_linear
 from pickwise.plans.backtest import backtest_training
+from pickwise.plans.cross_validate import cross_validate
 from pickwise.plans.refresh import refresh
 from pickwise.plans.sweep import Sweep
 from pickwise.plans.train import finetune, train
@@ -31,6 +32,8 @@ from pickwise.sources.tables import read_table, table_path
 
 DECAY_BY_SYMMETRY = Grid({name: FULL_GRID.values[name] for name in ("weight_decay", "is_symmetric")})
 LINEAR_DECAYS = (1e-2, 1e-3, 1e-4, 1e-5)
+SPARSE_PENALTIES = (1e-2, 3e-3, 1e-3, 3e-4, 1e-4)
+L1_RATIOS = (0.5, 1.0)
 RUN_DATES = (date(2022, 12, 1), date(2023, 2, 1), date(2023, 4, 1))
 
 _OPENING_TRIALS = 3
@@ -155,6 +158,17 @@ def sweep_linear_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_linear.tune(_new_registry(spark), "linear", read_examples(spark, _dataset(data_dir)), LINEAR_DECAYS)
 
 
+def sweep_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a path of sparse linear models, to see how few heroes predict well, and save the best by validation loss."""
+    examples = read_examples(spark, _dataset(data_dir))
+    return train_linear.tune_sparse(_new_registry(spark), "sparse", examples, SPARSE_PENALTIES, L1_RATIOS)
+
+
+def cross_validate_predictor(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+    """Give every training example the odds of a saved and reloaded predictor that was fitted without its fold."""
+    return cross_validate(read_examples(spark, _dataset(data_dir)), work_folder(spark, "predictors"), folds=folds)
+
+
 def train_patch_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a linear model per game patch, to follow the heroes' strengths over time."""
     feed = read_table(spark, data_dir, "match_feed")
