@@ -1,20 +1,26 @@
-"""Scoring with a model that was trained elsewhere and exported as an ONNX file. Executors need ``onnxruntime``."""
+"""Scoring with ONNX files, whether this library or another program exported them. Executors need ``onnxruntime``."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions.teams import is_scorable
 from pickwise.game import NUM_HEROES
 from pickwise.model.arrays import draft_matrix, in_chunks
+from pickwise.model.onnx_file import ODDS_OUTPUT
+from pickwise.sources.folders import Folder
 
-# The usual name of the output that holds radiant's chance.
-ODDS_OUTPUT = "output_win_probability"
+MODEL_FILE = "model.onnx"
+
+# The models that a task holds at once; more take a further pass.
+MODELS_PER_PASS = 32
 
 # The largest model file that is broadcast.
 MAX_MODEL_BYTES = 128 * 2**20
@@ -29,25 +35,56 @@ def with_onnx_odds(drafts: DataFrame, path: str, output: str = ODDS_OUTPUT, num_
 
     @F.arrow_udf("double")
     def score_drafts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import onnxruntime
+        return map(_scorer(model.value, output), batches)
+
+    return drafts.withColumn("win_probability", score_drafts(_scorable(num_heroes)))
+
 
-        options = onnxruntime.SessionOptions()
-        # Spark already runs one task per core.
-        options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(model.value, options, providers=["CPUExecutionProvider"])
-        (picks,) = session.get_inputs()
+def with_odds_of_files(
+    drafts: DataFrame, models: Mapping[str, Folder], keep: Sequence[str], num_heroes: int = NUM_HEROES
+) -> DataFrame:
+    """Per ``model_ref`` and draft: the columns to ``keep`` and the ``win_probability`` of ``with_onnx_odds``.
 
-        def score(chunk: np.ndarray) -> np.ndarray:
-            return session.run([output], {picks.name: chunk})[0].reshape(len(chunk))
+    Tasks read each model's file from its folder, so the files are neither collected nor broadcast.
+    """
 
+    def score(group: Sequence[tuple[str, Folder]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorers = {model_ref: _scorer(folder.open(MODEL_FILE).read(), ODDS_OUTPUT) for model_ref, folder in group}
         for batch in batches:
-            missing, chances = batch.is_null().to_numpy(zero_copy_only=False), np.zeros(len(batch))
-            if not missing.all():
-                chances[~missing] = in_chunks(score, draft_matrix(batch))
-            yield pa.array(chances, mask=missing)
+            for model_ref, scorer in scorers.items():
+                named = batch.select(keep).add_column(0, "model_ref", pa.repeat(model_ref, len(batch)))
+                yield named.append_column("win_probability", scorer(batch["draft"]))
+
+    schema = drafts.selectExpr("string(null) AS model_ref", *keep, "double(null) AS win_probability").schema
+    rows = drafts.select(*keep, _scorable(num_heroes).alias("draft"))
+    groups = list(batched(models.items(), MODELS_PER_PASS)) or [()]
+    return reduce(DataFrame.union, (rows.mapInArrow(partial(score, group), schema) for group in groups))
+
+
+def _scorable(num_heroes: int) -> Column:
+    return F.when(is_scorable(F.col("draft"), num_heroes), F.col("draft"))
+
+
+def _scorer(model: bytes, output: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from drafts to the model's ``output``, null for null."""
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    # Spark already runs one task per core.
+    options.intra_op_num_threads = 1
+    session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+    (picks,) = session.get_inputs()
+
+    def score_chunk(chunk: np.ndarray) -> np.ndarray:
+        return session.run([output], {picks.name: chunk})[0].reshape(len(chunk))
+
+    def score(drafts: pa.Array) -> pa.Array:
+        missing, chances = drafts.is_null().to_numpy(zero_copy_only=False), np.zeros(len(drafts))
+        if not missing.all():
+            chances[~missing] = in_chunks(score_chunk, draft_matrix(drafts))
+        return pa.array(chances, mask=missing)
 
-    draft = F.col("draft")
-    return drafts.withColumn("win_probability", score_drafts(F.when(is_scorable(draft, num_heroes), draft)))
+    return score
 
 
 def _read_model(spark: SparkSession, path: str) -> bytes:

@@ -1,4 +1,4 @@
-"""Scoring with an ONNX file, which the tests write by hand: a linear model with made-up hero strengths."""
+"""ONNX files: exported networks, and a linear model with made-up hero strengths that the tests write by hand."""
 
 import math
 
@@ -6,12 +6,17 @@ import numpy as np
 import pytest
 
 from pickwise.cli import main
+from pickwise.model.network import Architecture, Network, sigmoid
+from pickwise.model.onnx_file import to_onnx
 from pickwise.operators import onnx_scoring
+from pickwise.plans import portable
 from pickwise.queries import inputs
+from pickwise.queries.scoring import export_portable_models
+from pickwise.sources.registry import ModelRegistry
 from tests import by_hand
-from tests.helpers import assert_same_rows, table_rows
+from tests.helpers import assert_same_rows, frame, served, table_rows, tuples
 
-pytest.importorskip("onnxruntime")
+onnxruntime = pytest.importorskip("onnxruntime")
 
 STRENGTHS = np.random.default_rng(1).normal(0, 0.3, 139).astype("<f4")
 SIGNS = np.array([1] * 5 + [-1] * 5, "<f4")
@@ -80,3 +85,48 @@ def test_a_file_too_large_to_broadcast_is_refused(spark, tiny_dir, model_file, m
     monkeypatch.setattr(onnx_scoring, "MAX_MODEL_BYTES", 100)
     with pytest.raises(ValueError, match="at most 100 bytes"):
         onnx_scoring.with_onnx_odds(inputs.drafts(spark, tiny_dir), model_file)
+
+
+def test_an_exported_file_runs_by_itself_on_one_draft_or_many(spark, tiny_dir, tmp_path):
+    main(["export-onnx", "--models", tiny_dir, "--output", str(tmp_path)], spark)
+    drafts = np.random.default_rng(2).integers(0, 139, (7, 10), np.int32)
+    for model_ref, slow in by_hand.SlowNetwork.all_in(tiny_dir).items():
+        (file,) = (tmp_path / f"model_ref={model_ref.replace(':', '%3A')}").iterdir()
+        assert file.name == "model.onnx" and file.read_bytes().endswith(message((8, message((2, 14)))))
+        session = onnxruntime.InferenceSession(file)
+        for some in (drafts[:1], drafts):
+            (chances,) = session.run(["output_win_probability"], {"feature_hero_picks": some})
+            assert chances.dtype == np.float32 and chances.shape == (len(some),)
+            assert chances == pytest.approx([slow.win_probability(draft) for draft in some], rel=1e-4)
+
+
+def test_a_tiny_chance_keeps_its_digits():
+    architecture = Architecture(2, (2,), (2,), is_symmetric=False)
+    network, drafts = Network(architecture, np.zeros(architecture.size)), np.zeros((1, 10), np.int32)
+    network.tensors["output.bias"][:] = -40
+    (chances,) = onnxruntime.InferenceSession(to_onnx(network)).run(None, {"feature_hero_picks": drafts})
+    assert chances / sigmoid(network.logits(drafts)) == pytest.approx([1], rel=1e-4)
+
+
+def test_all_matches_are_scored_from_the_exported_files(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(onnx_scoring, "MODELS_PER_PASS", 3)
+    scores = {(ref, match_id): odds for ref, match_id, odds in tuples(export_portable_models(spark, awkward_dir))}
+    networks, matches = by_hand.SlowNetwork.all_in(awkward_dir), by_hand.current_matches(awkward_dir)
+    assert len(scores) == len(networks) * len(matches)
+    for ref, slow in networks.items():
+        for match in matches[::10]:
+            draft = by_hand.scorable_draft(match)
+            assert scores[ref, match["match_id"]] == (draft and pytest.approx(slow.win_probability(draft), rel=1e-4))
+
+
+def test_foreign_files_are_scored_beside_exported_ones_of_any_name(spark, tiny_dir, model_file, tmp_path):
+    registry, exported = ModelRegistry(spark, tmp_path / "models"), tmp_path / "exported"
+    matches = frame(spark, "match_feed", [served(1)])
+    assert tuples(portable.score_from_files(matches, exported)) == []
+    registry.export("../ü 100%", ModelRegistry(spark, tiny_dir).load("model:v2"))
+    portable.export_all(registry, exported)
+    (exported / "model_ref=linear").mkdir()
+    (exported / "model_ref=linear/model.onnx").write_bytes(model_file.read_bytes())
+    own = by_hand.SlowNetwork.all_in(tiny_dir)["model:v2"].win_probability(list(range(1, 11)))
+    expected = [("../ü 100%", 1, own), ("linear", 1, float(sigmoid(STRENGTHS[1:11] @ SIGNS)))]
+    assert_same_rows(tuples(portable.score_from_files(matches, exported)), expected, tolerance=1e-5)
