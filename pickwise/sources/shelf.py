@@ -14,8 +14,8 @@ from pickwise.model.network import Architecture, Network
 from pickwise.session import work_folder
 from pickwise.sources.folders import Folder
 
-# The networks that a task keeps once it has loaded them.
-HELD_MODELS = 8
+# A task keeps the networks it has loaded up to this size: some three hundred with the default settings.
+HELD_BYTES = 128 * 2**20
 
 
 class Shelf:
@@ -38,8 +38,9 @@ class Shelf:
 
     def __getitem__(self, model_ref: str) -> Network:
         if model_ref not in self._held:
-            if len(self._held) >= HELD_MODELS:
-                del self._held[next(iter(self._held))]
+            # The newest goes first. Jobs cycle through the models, and so would always need the oldest next.
+            while sum(network.parameters.nbytes for network in self._held.values()) > HELD_BYTES:
+                self._held.popitem()
             rows = (self._folder / f"model={hashlib.sha256(model_ref.encode()).hexdigest()}").read_parquet()
             self._held[model_ref] = assemble(model_ref, self.architectures[model_ref], tensors_of(rows), np.float64)
         return self._held[model_ref]

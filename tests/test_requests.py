@@ -69,7 +69,7 @@ def test_score_named_drafts(spark, scorer, monkeypatch):
         expected.append((request_id, status, draft, draft and scorer.chance(request["model_ref"], draft)))
     assert_same_rows(tuples(requests.score_named_drafts(spark, scorer.folder)), expected)
 
-    monkeypatch.setattr("pickwise.sources.shelf.HELD_MODELS", 1)
+    monkeypatch.setattr("pickwise.sources.shelf.HELD_BYTES", 1)
     assert_same_rows(tuples(requests.score_named_drafts(spark, scorer.folder)), expected)
 
 
