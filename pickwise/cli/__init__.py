@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pickwise.cli import serving, store, training
+from pickwise.cli import serving, store, tables, training
 from pickwise.cli.options import command_adder
 from pickwise.session import build_session
 
@@ -33,6 +33,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pickwise", description="Collect, clean and model hero drafts with Spark.")
     command = command_adder(parser)
-    for jobs in (store, training, serving):
+    for jobs in (store, tables, training, serving):
         jobs.add_commands(command)
     return parser

@@ -23,8 +23,10 @@ _PATHS = {
     "models": "folder of saved models, checkpoints and run logs",
     "heroes": "the hero list, as a Parquet table or as the service's .json answer",
     "output": "folder to write to",
-    "table": "folder of the match table",
-    "catalog": "folder of the manifest table",
+    "table": "folder of the table",
+    "catalog": "folder of the manifest table and of published datasets",
+    "patches": "Parquet table of the game patches",
+    "index": "folder for the id bounds of the store's files",
     "tables": "folder that holds the tables, each as <name>.parquet",
     "landing": "folder in which new files arrive",
 }

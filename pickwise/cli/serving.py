@@ -11,17 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pickwise.cli.options import AddCommand, Options, read_feed
 from pickwise.game import NUM_HEROES, TEAM_SIZE
 from pickwise.operators import matches, onnx_scoring, requests, scoring
+from pickwise.plans import portable
 from pickwise.queries.catalog import reports
 from pickwise.schemas import TABLES
 from pickwise.session import local_rows
 from pickwise.sources.heroes import read_heroes
 from pickwise.sources.registry import ModelRegistry
 from pickwise.sources.store import watch_files
-from pickwise.sources.tables import watch_table
-from pickwise.streaming.feed import count_hero_days, ingest
+from pickwise.sources.tables import watch_open_feed, watch_table
+from pickwise.streaming.feed import count_hero_days, ingest, ingest_records
 from pickwise.streaming.requests import answer_requests
 from pickwise.streaming.runs import track_verdicts
-from pickwise.streaming.store import compact_files, track_totals
+from pickwise.streaming.store import compact_files, mirror_files, track_totals
 
 
 def add_commands(command: AddCommand) -> None:
@@ -34,12 +35,13 @@ def add_commands(command: AddCommand) -> None:
     sub.add_argument("model_file")
     sub.add_argument("--odds-output", default=onnx_scoring.ODDS_OUTPUT, help="default: %(default)s")
     sub.add_argument("--num-heroes", type=int, default=NUM_HEROES, help="ids that the model knows, from 0")
+    command("export-onnx", _export_onnx, "models", "output", gives_rows=True)
 
     sub = command("stream", _stream, "landing", "output")
-    sub.add_argument("kind", choices=["matches", "hero-days", "boundaries", "dataset", "verdicts"])
+    sub.add_argument("kind", choices=["matches", "records", "hero-days", "boundaries", "dataset", "mirror", "verdicts"])
     for streaming in (sub, command("stream-requests", _stream_requests, "landing", "output", "models", "heroes")):
         streaming.add_argument("--interval", help="such as '1 minute'; without it the job ends when it has caught up")
-        streaming.add_argument("--files-per-chunk", type=int)
+        streaming.add_argument("--files-per-chunk", type=int, help="Parquet files; a store folder has no such limit")
 
     sub = command("report", _report, "tables", gives_rows=True)
     sub.add_argument("name", choices=reports(), metavar="NAME", help="one of the reports below")
@@ -69,19 +71,28 @@ def _score_onnx(spark: SparkSession, options: Options) -> DataFrame:
     return scored.select("match_id", "win_probability")
 
 
+def _export_onnx(spark: SparkSession, options: Options) -> DataFrame:
+    """Write every saved network as an ONNX file that other programs can run."""
+    return portable.export_all(ModelRegistry(spark, options.models), options.output)
+
+
 def _stream(spark: SparkSession, options: Options) -> StreamingQuery:
-    """Keep a table up to date as feed rows, batch files or run metrics arrive."""
+    """Keep a table up to date as feed rows, JSON lines, batch files or run metrics arrive."""
     job, table = {
         "matches": (ingest, "match_feed"),
+        "records": (ingest_records, "dataset_lines"),
         "hero-days": (count_hero_days, "match_feed"),
         "boundaries": (track_totals, None),
         "dataset": (compact_files, None),
+        "mirror": (mirror_files, None),
         "verdicts": (track_verdicts, "run_metrics"),
     }[options.kind]
-    if table:
+    if job is ingest:
+        arrivals = watch_open_feed(spark, options.landing, options.files_per_chunk)
+    elif table:
         arrivals = watch_table(spark, options.landing, table, options.files_per_chunk)
     else:
-        arrivals = watch_files(spark, options.landing, options.files_per_chunk)
+        arrivals = watch_files(spark, options.landing, options.output, options.files_per_chunk)
     return job(arrivals, options.output, options.interval)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import pkgutil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,8 @@ from pickwise.cli.options import AddCommand, Options, read_feed
 from pickwise.functions import filters
 from pickwise.functions.splits import SplitRatios
 from pickwise.operators import audits, matches, records
-from pickwise.plans import collect, compact, match_table
+from pickwise.operators.splitters import leading_elements
+from pickwise.plans import collect, compact, match_table, salvage
 from pickwise.sources.listing import pages_at, read_listing
 from pickwise.sources.store import MatchStore, read_files
 
@@ -33,6 +35,11 @@ def add_commands(command: AddCommand) -> None:
     command("repair-state", _repair_state, "store", gives_rows=True)
     command("convert", _convert, "input", gives_rows=True)
     command("quarantine", _quarantine, "input", gives_rows=True)
+    sub = command("salvage", _salvage, "input", "output", gives_rows=True)
+    sub.add_argument("--splitter", type=pkgutil.resolve_name, default=leading_elements, metavar="MODULE:FUNCTION")
+    sub = command("read-range", _read_range, "store", "index", gives_rows=True)
+    sub.add_argument("--above", type=int)
+    sub.add_argument("--below", type=int)
     command("merge", _merge, "feed", "table").add_argument("--input", help="batch files to start a new table from")
     command("lookup", _lookup, "feed", gives_rows=True).add_argument("match_id", type=int)
 
@@ -90,6 +97,18 @@ def _quarantine(spark: SparkSession, options: Options) -> DataFrame:
     return audits.faults(read_files(spark, options.input))
 
 
+def _salvage(spark: SparkSession, options: Options) -> DataFrame:
+    """Recover whole matches from cut-off and stray files."""
+    return salvage.salvage(read_files(spark, options.input), options.output, options.splitter).report()
+
+
+def _read_range(spark: SparkSession, options: Options) -> DataFrame:
+    """Bring a store's index up to date, and read the records between two ids from just the files that can hold them."""
+    store = MatchStore(spark, options.store)
+    store.update_index(options.index)
+    return store.records_between(options.index, options.above, options.below)
+
+
 def _merge(spark: SparkSession, options: Options) -> dict:
     """Merge the feed into a table with one row per match."""
     table = match_table.open_table(spark, options.table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,9 @@ from pickwise.model.search import METHODS
 from pickwise.model.settings import FULL_GRID, Grid, RunSettings, Stopping
 from pickwise.operators import matches
 from pickwise.plans import backtest, refresh, train, train_linear
+from pickwise.plans.cross_validate import cross_validate
 from pickwise.plans.sweep import Sweep
+from pickwise.predictor import WinPredictor
 from pickwise.sources.datasets import read_examples
 from pickwise.sources.registry import ModelRegistry
 
@@ -34,13 +37,19 @@ def add_commands(command: AddCommand) -> None:
         sub.add_argument("--publish-as", metavar="NAME", help="export the checkpoints as the next versions, NAME:vN")
     replaying = command("backtest", _backtest, "feed", "models", gives_rows=True)
     replaying.add_argument("run_dates", type=date.fromisoformat, nargs="+", metavar="YYYY-MM-DD")
-    for sub in (training, tuning, replaying, command("refresh", _refresh, "feed", "output", gives_rows=True)):
+    folding = command("cross-validate", _cross_validate, "dataset", "output", gives_rows=True)
+    folding.add_argument("--folds", type=int, default=3)
+    for sub in (training, tuning, replaying, folding, command("refresh", _refresh, "feed", "output", gives_rows=True)):
         add_fields(sub, train.FINETUNE_SETTINGS if sub is tuning else RunSettings())
         add_fields(sub, Stopping())
 
     sub = command("train-linear", _train_linear, "dataset", "models", gives_rows=True)
     sub.add_argument("--model-ref", default="linear", help="what to save the best model as")
     sub.add_argument("--weight-decay", type=float, nargs="+", default=[RunSettings.weight_decay])
+    sub = command("train-sparse", _train_sparse, "dataset", "models", gives_rows=True)
+    sub.add_argument("--model-ref", default="sparse", help="what to save the best model as")
+    sub.add_argument("--penalty", type=float, nargs="+", required=True)
+    sub.add_argument("--l1-ratio", type=float, nargs="+", default=[1.0], help="the share of the absolute weights")
 
     starting = command("sweep-start", _start_sweep, "dataset", "models")
     starting.add_argument("--method", choices=METHODS, default="random")
@@ -112,6 +121,18 @@ def _train_linear(spark: SparkSession, options: Options) -> DataFrame:
     return train_linear.tune(ModelRegistry(spark, options.models), options.model_ref, examples, options.weight_decay)
 
 
+def _train_sparse(spark: SparkSession, options: Options) -> DataFrame:
+    """Fit sparse linear models for all pairs of some penalties and ratios, and save the best."""
+    registry, examples = ModelRegistry(spark, options.models), read_examples(spark, options.dataset)
+    return train_linear.tune_sparse(registry, options.model_ref, examples, options.penalty, options.l1_ratio)
+
+
+def _cross_validate(spark: SparkSession, options: Options) -> DataFrame:
+    """Give every training example the odds of a predictor that was fitted without its fold."""
+    predictor = WinPredictor(**asdict(read_fields(options, RunSettings)), **asdict(read_fields(options, Stopping)))
+    return cross_validate(read_examples(spark, options.dataset), options.output, predictor, options.folds)
+
+
 def _start_sweep(spark: SparkSession, options: Options) -> dict:
     """Start a search over a grid of settings."""
     search = options.method, Grid(options.grid), options.seed, options.name, read_fields(options, Stopping)

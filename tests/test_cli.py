@@ -5,7 +5,7 @@ import pytest
 from pickwise.cli import main
 from pickwise.streaming.feed import match_table
 from pickwise.streaming.requests import answer_table
-from tests.helpers import record, table_rows
+from tests.helpers import record, served, stored_file, table_rows, write_tables
 
 QUICK = "--embedding-size 8 --graph-layers 8 8 --model.layers 4 --max-epochs 2"
 
@@ -90,3 +90,20 @@ def test_streams_take_what_has_landed(spark, run, tiny_dir, tmp_path):
     run(f"stream-requests --landing {tmp_path}/draft_requests --output {tmp_path}/answers {served_by}")
     assert match_table(spark, f"{tmp_path}/matches").read().count() > 0
     assert answer_table(spark, f"{tmp_path}/answers").read().count() > 0
+
+
+def test_tables_of_matches_are_kept_and_read(run, tmp_path):
+    files = [stored_file("9.json", [record(9), record(8)]), stored_file("7.json", json.dumps([record(7)] * 2)[:-9])]
+    patch = {"patch_name": "all", "start_date": None, "end_date": None}
+    lake = write_tables(tmp_path, {"match_feed": [served(9)], "stored_files": files, "game_patches": [patch]})
+    feed, packed = f"{lake}/match_feed.parquet", f"{lake}/stored_files.parquet"
+
+    published = json.loads(run(f"publish --input {packed} --catalog {lake}/catalog matches --cutoff 2024-01-01"))
+    assert (published["dataset_ref"], published["added"]["train"]) == ("matches:v0", 2)
+    assert json.loads(run(f"load-days --feed {feed} --table {lake}/days")) == {"replaced": ["2022-12-25"]}
+    assert "2022-12-25" in run(f"read-patch --table {lake}/days --patches {lake}/game_patches.parquet all")
+    assert "recovered" in run(f"salvage --input {packed} --output {lake}/salvaged")
+    assert "failed" in run(f"salvage --input {packed} --output {lake}/strict --splitter json:loads")
+    run(f"add-sightings --table {lake}/seen store {packed}")
+    assert len(json.loads(run(f"compact-table --output {lake}/seen sightings"))["superseded"]) == 1
+    assert "9.json" in run(f"trace --table {lake}/seen --match-id 8")
