@@ -6,132 +6,74 @@ it. So one task can count, test and look up a whole branch, knowing no more of t
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 
-from pickwise.llm.arrays import combine, factorize, flat, index_in
-from pickwise.llm.contexts import END, ROOT, Contexts, Counts, Smoothing, symbols
-
-# Stands for the tokens before the start of a text, and for those beyond the greatest depth.
-_NO_TOKEN = -1
-
-
-def path_columns(max_depth: int) -> list[str]:
-    return ["branches", "symbols", *(f"older_{step}" for step in range(1, max_depth))]
-
-
-@dataclass(frozen=True)
-class Paths:
-    """Symbols with their contexts: the key at which the branch starts, and the ``older`` tokens from there on."""
-
-    branches: np.ndarray
-    symbols: np.ndarray
-    older: list[np.ndarray]
-
-    @classmethod
-    def of(cls, rows: pa.Table, max_depth: int) -> Paths:
-        branches, symbols, *older = (flat(rows[name]) for name in path_columns(max_depth))
-        return cls(branches, symbols, older)
-
-    def columns(self) -> dict[str, np.ndarray]:
-        return dict(zip(path_columns(1 + len(self.older)), [self.branches, self.symbols, *self.older]))
-
-    def lengthen(self, rows: np.ndarray, keys: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the ``rows`` whose path goes on after this ``step``, and their next keys."""
-        if step == len(self.older):
-            return rows[:0], keys[:0]
-        tokens = self.older[step][rows]
-        return rows[tokens != _NO_TOKEN], combine(keys, tokens)[tokens != _NO_TOKEN]
-
-
-class Departures:
-    """The ``places`` of the tokens whose context goes on beyond their state, and their distinct ``paths``.
-
-    The paths are sorted by branch, in an order that doesn't depend on that of the texts. ``codes`` says which of them
-    each place has, and ``examples`` gives a place for each path.
-    """
-
-    def __init__(self, tokens: np.ndarray, states: np.ndarray, contexts: Contexts, max_depth: int):
-        depths = np.zeros(len(contexts), np.int64)
-        for _ in range(contexts.depth):
-            depths[ROOT + 1 :] = depths[contexts.parents[ROOT + 1 :]] + 1
-        everywhere = np.arange(len(tokens))
-        starts = np.maximum.accumulate(np.where(np.roll(tokens, 1) == END, everywhere, 0))
-        room = np.minimum(everywhere - starts + 1, max_depth) - depths[states]
-        places = np.flatnonzero(room > 0)
-        room, first = room[places], places - depths[states[places]] - 1
-
-        branches = combine(contexts.keys[states[places]], tokens[first])
-        older = [np.where(room > n, tokens.take(first - n, mode="wrap"), _NO_TOKEN) for n in range(1, max_depth)]
-        hashes = branches
-        for more in [*older, tokens[places]]:
-            hashes = combine(hashes, more)
-        distinct, codes = np.unique(hashes, return_inverse=True)
-        picked, ranks = np.empty_like(distinct), np.empty_like(distinct)
-        picked[codes] = np.arange(len(codes))
-        order = np.argsort(branches[picked], kind="stable")
-        picked, ranks[order] = picked[order], np.arange(len(order))
-        self.places, self.codes, self.examples = places, ranks[codes], places[picked]
-        self.paths = Paths(branches[picked], symbols(tokens[self.examples]), [column[picked] for column in older])
-
-
-def grow(
-    paths: Paths,
-    counts: np.ndarray,
-    stems: np.ndarray,
-    stem_chances: np.ndarray,
-    smoothing: Smoothing,
-    min_count: int,
-    min_divergence: float,
-) -> dict[str, np.ndarray]:
-    """``keys``, ``symbols``, ``counts`` and ``stems`` of what follows the retained contexts of whole branches.
-
-    Each path was seen ``counts`` times. It leaves the common contexts at one of the ``stems``, where its symbol has the
-    ``stem_chances`` if it is left out once. A context is retained if it passes the test or leads to one that does.
-    """
-    chances, last_passed, levels = stem_chances.copy(), np.full(len(counts), -1), []
-    rows, keys = np.arange(len(counts)), paths.branches
-    while len(rows):
-        distinct, nodes = factorize(keys)
-        totals = np.bincount(nodes, counts[rows])
-        rows, keys, nodes = (values[totals[nodes] >= min_count] for values in (rows, keys, nodes))
-        seen = Counts(paths.symbols[rows], nodes, counts[rows])
-        varieties = np.bincount(seen.states, minlength=len(distinct))
-        own, inherited = smoothing.blend(seen.counts[seen.codes], totals[nodes], varieties[nodes], left_out=1)
-        longer = own + inherited * chances[rows]
-        gains = np.bincount(nodes, counts[rows] * np.log(longer / chances[rows]), len(distinct))
-        chances[rows] = longer
-        last_passed[rows[(gains >= min_divergence * totals)[nodes]]] = len(levels)
-        levels.append((rows, nodes, distinct, seen))
-        rows, keys = paths.lengthen(rows, keys, len(levels) - 1)
-
-    entries = []
-    for step, (rows, nodes, distinct, seen) in enumerate(levels):
-        leads_on, stem_of = last_passed[rows] >= step, np.full(len(distinct), -1, np.int32)
-        stem_of[nodes[leads_on]] = stems[rows[leads_on]]
-        kept = np.flatnonzero(stem_of[seen.states] >= 0)
-        kept = kept[np.argsort(seen.states[kept])]
-        entries.append((distinct[seen.states[kept]], seen.symbols[kept], seen.counts[kept], stem_of[seen.states[kept]]))
-    return dict(zip(("keys", "symbols", "counts", "stems"), map(np.concatenate, zip(*entries))))
-
-
-def follow(paths: Paths, known: pa.Table, smoothing: Smoothing) -> tuple[np.ndarray, np.ndarray]:
-    """Follow each path to its longest context among the ``known`` results of ``grow``.
-
-    The chance of its symbol there is the first result plus the second times the chance at the stem.
+from pickwise.llm.arrays import changes, flat, index_in
+from pickwise.llm.contexts import Contexts, Counts, Paths, Smoothing, Walk, numbered
+
+
+class Branches:
+    """All paths of some branches. ``symbols`` and ``stems`` are of those whose branch reaches ``min_count``."""
+
+    def __init__(self, paths: Paths, contexts: Contexts, min_count: int):
+        self._paths, self._min_count = paths, min_count
+        self._stems, leaving = contexts.departures(paths)
+        self._walk = self._frequent(leaving)
+        self.symbols, self.stems = paths.symbols[self._walk.rows], self._stems[self._walk.rows]
+
+    def grow(self, stem_chances: np.ndarray, smoothing: Smoothing, min_divergence: float) -> dict[str, np.ndarray]:
+        """``keys``, ``symbols``, ``counts`` and ``stems`` of what follows the retained contexts, one after the other.
+
+        At its stem, each symbol has the ``stem_chances`` if it is left out once. The branches grow depth by depth, and
+        only where a context reaches the least count. One is retained if it passes the test or leads to one that does.
+        """
+        chances, last_passed = np.zeros(len(self._stems)), np.full(len(self._stems), -1)
+        chances[self._walk.rows], walk, levels = stem_chances, self._walk, []
+        while len(walk.rows) or not levels:
+            rows, (distinct, nodes) = walk.rows, numbered(walk.keys)
+            seen, totals = Counts(self._paths.symbols[rows], nodes), np.bincount(nodes)
+            shorter = np.empty(len(seen.counts))
+            shorter[seen.codes] = chances[rows]
+            varieties = np.bincount(seen.states)[seen.states]
+            own, inherited = smoothing.blend(seen.counts, totals[seen.states], varieties, left_out=1)
+            longer = own + inherited * shorter
+            gains = np.bincount(seen.states, seen.counts * np.log(longer / shorter))
+            chances[rows] = longer[seen.codes]
+            last_passed[rows[(gains >= min_divergence * totals)[nodes]]] = len(levels)
+            levels.append((rows, nodes, distinct, seen))
+            walk = self._frequent(self._paths.lengthen(walk))
+
+        entries = []
+        for step, (rows, nodes, distinct, seen) in enumerate(levels):
+            leads_on, stem_of = last_passed[rows] >= step, np.full(len(distinct), -1, np.int32)
+            stem_of[nodes[leads_on]] = self._stems[rows[leads_on]]
+            kept = np.flatnonzero(stem_of[seen.states] >= 0)
+            kept = kept[np.argsort(seen.states[kept], kind="stable")]
+            owners = seen.states[kept]
+            entries.append((distinct[owners], seen.symbols[kept], seen.counts[kept], stem_of[owners]))
+        return dict(zip(("keys", "symbols", "counts", "stems"), map(np.concatenate, zip(*entries))))
+
+    def _frequent(self, walk: Walk) -> Walk:
+        _, nodes = numbered(walk.keys)
+        return walk.where((np.bincount(nodes) >= self._min_count)[nodes])
+
+
+def follow(paths: Paths, walk: Walk, known: pa.Table, smoothing: Smoothing) -> tuple[np.ndarray, np.ndarray]:
+    """Follow the paths from the start of their branches to their longest contexts among the ``known`` grown ones.
+
+    The chance of a path's symbol there is the first result plus the second times the chance at the stem.
     """
-    distinct, nodes = factorize(flat(known["keys"]))
-    seen = Counts(flat(known["symbols"]), nodes, flat(known["counts"]))
+    is_new = changes(keys := flat(known["keys"]))
+    distinct, nodes = numbered(keys[is_new])
+    seen = Counts(flat(known["symbols"]), nodes[np.cumsum(is_new) - 1], flat(known["counts"]))
     totals, varieties = np.bincount(seen.states, seen.counts), np.bincount(seen.states)
     offsets, factors = np.zeros(len(paths.symbols)), np.ones(len(paths.symbols))
-    rows, keys = np.arange(len(paths.symbols)), paths.branches
-    for step in range(1 + len(paths.older)):
-        nodes = index_in(keys, distinct)
-        rows, keys, nodes = (values[nodes >= 0] for values in (rows, keys, nodes))
-        counts = seen.at(seen.places(paths.symbols[rows]), nodes)
-        own, inherited = smoothing.blend(counts, totals[nodes], varieties[nodes])
-        offsets[rows], factors[rows] = own + inherited * offsets[rows], inherited * factors[rows]
-        rows, keys = paths.lengthen(rows, keys, step)
+    while len(walk.rows):
+        nodes = index_in(walk.keys, distinct)
+        walk, nodes = walk.where(nodes >= 0), nodes[nodes >= 0]
+        own, inherited = smoothing.blend(seen.at(paths.symbols[walk.rows], nodes), totals[nodes], varieties[nodes])
+        offsets[walk.rows] = own + inherited * offsets[walk.rows]
+        factors[walk.rows] *= inherited
+        walk = paths.lengthen(walk)
     return offsets, factors

@@ -4,45 +4,101 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from pickwise.llm.arrays import combine, factorize, flat, index_in
-from pickwise.llm.words import Words
+from pickwise.llm.arrays import combine, flat, index_in
+from pickwise.llm.vocabulary import END, UNKNOWN
 
-# The token after the last word of a text. As the oldest token of a context it stands for the start of the text.
-END = 0
 ROOT = 0
 _ROOT_KEY = 1
 
+# A symbol and a state share 63 bits.
+_STATE_BITS = 26
 
-def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's hashed words, with A to Z folded, then ``END``; and the bounds of the texts among them."""
-    words = Words.of(texts, lower=True)
-    return np.insert(words.hashes, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
+class Walk(NamedTuple):
+    """Some ``rows`` of paths, each at the context with its ``keys`` entry, which is ``depths`` tokens long."""
 
-def frequent_contexts(tokens: np.ndarray, max_depth: int, min_share: float) -> Iterator[pa.RecordBatch]:
-    """``key``, ``parent_key``, ``depth`` and ``count`` of the contexts before at least ``min_share`` of the tokens."""
-    yield pa.record_batch({"key": [_ROOT_KEY], "parent_key": [_ROOT_KEY], "depth": [0], "count": [len(tokens)]})
-    places, keys = np.arange(len(tokens)), np.full(len(tokens), _ROOT_KEY)
-    for depth in range(1, max_depth + 1):
-        places, shorter, keys = _lengthen(tokens, places, keys, depth)
-        distinct, codes = factorize(keys)
-        counts, parent_keys = np.bincount(codes), np.empty_like(distinct)
-        parent_keys[codes] = shorter
-        is_frequent = counts >= min_share * len(tokens)
-        found = {"key": distinct, "parent_key": parent_keys, "depth": np.full(len(distinct), depth), "count": counts}
-        yield pa.record_batch(found).filter(is_frequent)
-        places, keys = places[is_frequent[codes]], keys[is_frequent[codes]]
+    rows: np.ndarray
+    keys: np.ndarray
+    depths: np.ndarray
+
+    def where(self, is_kept: np.ndarray) -> Walk:
+        places = np.flatnonzero(is_kept)
+        return Walk(*(values[places] for values in self))
 
 
-def symbols(tokens: np.ndarray) -> np.ndarray:
-    """Tokens as the counts name them: each by the key of the context that it makes on its own."""
+@dataclass(frozen=True)
+class Paths:
+    """Row 0 of ``tokens`` has some symbols, and each further row the tokens one step further back.
+
+    As the oldest of them, ``END`` stands for the start of the text. A path stops before its first ``UNKNOWN``.
+    """
+
+    tokens: np.ndarray
+
+    @classmethod
+    def of(cls, texts: np.ndarray, max_depth: int, first_rare: int) -> Paths:
+        """The path of every token of some texts. No context holds a rare word, since it would be as rare itself."""
+        tokens = np.empty((1 + max_depth, len(texts)), np.int64)
+        # Before the very first token comes the last, which is END as it should be.
+        tokens[0], tokens[1] = texts, np.roll(np.where(texts < first_rare, texts, UNKNOWN), 1)
+        for depth in range(2, max_depth + 1):
+            tokens[depth] = np.where(tokens[depth - 1] > UNKNOWN, np.roll(tokens[1], depth - 1), UNKNOWN)
+        return cls(tokens)
+
+    @property
+    def symbols(self) -> np.ndarray:
+        return self.tokens[0]
+
+    @property
+    def texts(self) -> np.ndarray:
+        """For the paths of whole texts, the place of each one's text."""
+        return np.cumsum(self.tokens[1] == END) - 1
+
+    def start(self) -> Walk:
+        """The paths that have a context, at its last token."""
+        rows = np.flatnonzero(self.tokens[1] != UNKNOWN)
+        return Walk(rows, word_keys(self.tokens[1, rows]), np.ones(len(rows), np.int8))
+
+    def lengthen(self, walk: Walk) -> Walk:
+        """The paths that go on, one token further back."""
+        last = len(self.tokens) - 1
+        older = self.tokens[np.minimum(walk.depths + 1, last), walk.rows]
+        longer = Walk(walk.rows, combine(walk.keys, older), walk.depths + 1)
+        return longer.where((older != UNKNOWN) & (walk.depths < last))
+
+
+def word_keys(tokens: np.ndarray) -> np.ndarray:
+    """The key of the context that each token makes on its own."""
     return combine(np.full(len(tokens), _ROOT_KEY), tokens)
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in the order they first occur, and each key's place among them."""
+    encoded = pc.dictionary_encode(pa.array(keys))
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def frequent_contexts(paths: Paths, min_share: float) -> Iterator[pa.RecordBatch]:
+    """``key``, ``parent_key``, ``depth`` and ``count`` of the contexts before at least ``min_share`` of the symbols."""
+    size, walk = len(paths.symbols), paths.start()
+    yield pa.record_batch({"key": [_ROOT_KEY], "parent_key": [_ROOT_KEY], "depth": [0], "count": [size]})
+    shorter = np.full(size, _ROOT_KEY)
+    while len(walk.rows):
+        distinct, codes = numbered(walk.keys)
+        counts, parent_keys = np.bincount(codes), np.empty_like(distinct)
+        parent_keys[codes], depths = shorter[walk.rows], np.full(len(distinct), int(walk.depths[0]))
+        found = pa.record_batch({"key": distinct, "parent_key": parent_keys, "depth": depths, "count": counts})
+        yield found.filter(is_frequent := counts >= min_share * size)
+        shorter[walk.rows] = walk.keys
+        walk = paths.lengthen(walk.where(is_frequent[codes]))
+
+
 @dataclass(frozen=True)
 class Contexts:
     """A tree in which a context's parent is itself without its oldest token. A state is a place in these arrays."""
@@ -62,17 +118,16 @@ class Contexts:
     def __len__(self) -> int:
         return len(self.keys)
 
-    def states(self, tokens: np.ndarray) -> np.ndarray:
-        """For each token, the longest suffix of the tokens before it that is in the tree."""
-        states = np.full(len(tokens), ROOT)
-        places, keys = np.arange(len(tokens)), np.full(len(tokens), _ROOT_KEY)
-        for depth in range(1, self.depth + 1):
-            places, _, keys = _lengthen(tokens, places, keys, depth)
-            found = index_in(keys, self.keys)
-            known = np.flatnonzero(found >= 0)
-            places, keys = places[known], keys[known]
-            states[places] = found[known]
-        return states
+    def departures(self, paths: Paths) -> tuple[np.ndarray, Walk]:
+        """Each path's state, which is its longest context in the tree; and those that go on, at their next context."""
+        states, walk, left = np.full(len(paths.symbols), ROOT), paths.start(), []
+        while len(walk.rows) or not left:
+            found = index_in(walk.keys, self.keys)
+            left.append(walk.where(found < 0))
+            walk = walk.where(found >= 0)
+            states[walk.rows] = found[found >= 0]
+            walk = paths.lengthen(walk)
+        return states, Walk(*map(np.concatenate, zip(*left)))
 
     def pruned(self, passed: np.ndarray) -> np.ndarray:
         """For each state, its longest suffix that has ``passed`` or lies on the way to one that has."""
@@ -84,22 +139,12 @@ class Contexts:
         return suffixes
 
 
-def _lengthen(tokens: np.ndarray, places: np.ndarray, keys: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """The places whose context can grow to ``depth`` tokens within its text, its old keys and its new ones."""
-    if depth > 1:
-        has_more = tokens[places - depth + 1] != END
-        places, keys = places[has_more], keys[has_more]
-    # Before the very first token, the index wraps round to the last, which is END as it should be.
-    return places, keys, combine(keys, tokens[places - depth])
-
-
 class Pairs:
     """The distinct pairs of a symbol and a state, sorted; ``codes`` says which of them each given pair is."""
 
     def __init__(self, symbols: np.ndarray, states: np.ndarray):
-        self._vocabulary, places = factorize(symbols)
-        self._keys, self.codes = factorize(places << 32 | states)
-        self.symbols, self.states = self._vocabulary[self._keys >> 32], self._keys.astype(np.int32)
+        self._keys, self.codes = np.unique(symbols << _STATE_BITS | states, return_inverse=True)
+        self.symbols, self.states = self._keys >> _STATE_BITS, (self._keys & (2**_STATE_BITS - 1)).astype(np.int32)
 
 
 class Counts(Pairs):
@@ -121,12 +166,9 @@ class Counts(Pairs):
             levels.append((symbols, contexts.parents[states], counts))
         return Counts(*map(np.concatenate, zip(*levels)))
 
-    def places(self, symbols: np.ndarray) -> np.ndarray:
-        return index_in(symbols, self._vocabulary).astype(np.int64)
-
-    def at(self, places: np.ndarray, states: np.ndarray | int) -> np.ndarray:
-        """The counts of the symbols with these ``places`` after these states."""
-        keys = places << 32 | states
+    def at(self, symbols: np.ndarray, states: np.ndarray | int) -> np.ndarray:
+        """The counts of these symbols after these states."""
+        keys = symbols << _STATE_BITS | states
         found = np.searchsorted(self._keys, keys)
         return np.where(np.append(self._keys, -1)[found] == keys, np.append(self.counts, 0)[found], 0)
 
@@ -150,13 +192,13 @@ class Smoothing:
 
     def chances(self, counts: Counts, symbols: np.ndarray, states: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The chance of each symbol after its state; with ``left_out`` 1, as if it had been seen there once less."""
-        places, suffixes = counts.places(symbols), [states]
+        suffixes = [states]
         for _ in range(self.contexts.depth - 1):
             suffixes.append(self.contexts.parents[suffixes[-1]])
-        chances = self.at_root(counts.at(places, ROOT) - left_out)
+        chances = self.at_root(counts.at(symbols, ROOT) - left_out)
         for suffix in reversed(suffixes):
             rows = np.flatnonzero(suffix != ROOT)
-            seen, nodes = counts.at(places[rows], suffix[rows]), suffix[rows]
+            seen, nodes = counts.at(symbols[rows], suffix[rows]), suffix[rows]
             own, inherited = self.blend(seen, self.totals[nodes], self.varieties[nodes], left_out)
             chances[rows] = own + inherited * chances[rows]
         return chances

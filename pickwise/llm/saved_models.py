@@ -10,21 +10,21 @@ from pyspark.sql import SparkSession
 
 from pickwise.llm.contexts import Contexts, Smoothing
 from pickwise.llm.rules import Condition, RuleEnsemble
-from pickwise.llm.suffix_tree import Lanes, SuffixTree
+from pickwise.llm.suffix_tree import Lanes, SuffixTree, TreeSettings
 from pickwise.llm.toxicity import ToxicityModel
+from pickwise.llm.vocabulary import Vocabulary
 from pickwise.sources.folders import Folder
 
 Model = RuleEnsemble | ToxicityModel | SuffixTree
 
 _DESCRIPTION = "model.json"
-_COUNTS = "counts.parquet"
-_BRANCHES = "branches.parquet"
+_TREE_TABLES = ("counts.parquet", "branches.parquet", "words.parquet")
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Write a model to a folder that holds none yet. Its description comes last, so a stopped job leaves no model.
 
-    A suffix tree's counts are copied there by Spark, and so outlive the shared folder in which they were made.
+    A suffix tree's tables are copied there by Spark, and so outlive the shared folder in which they were made.
     """
     folder = Folder.at(spark, path)
     if folder.read(_DESCRIPTION) is not None:
@@ -36,10 +36,11 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
         case ToxicityModel():
             described = {"kind": "toxicity", **asdict(model)}
         case SuffixTree():
-            model.counts.write.parquet((folder / _COUNTS).uri, compression="zstd")
-            model.branches.write.parquet((folder / _BRANCHES).uri, compression="zstd")
-            parts = {"smoothing": asdict(model.smoothing), "suffixes": model.suffixes, "lanes": asdict(model.lanes)}
-            described = {"kind": "suffix_tree", "max_depth": model.max_depth, **parts}
+            for table, name in zip((model.counts, model.branches, model.vocabulary.table), _TREE_TABLES):
+                table.write.parquet((folder / name).uri, compression="zstd")
+            parts = {name: asdict(getattr(model, name)) for name in ("smoothing", "lanes", "settings")}
+            steps = [model.vocabulary.firsts, model.vocabulary.counts]
+            described = {"kind": "suffix_tree", "suffixes": model.suffixes, "steps": steps, **parts}
         case _:
             raise TypeError(f"not a model: {type(model).__name__}")
     folder.write(_DESCRIPTION, json.dumps(described, default=_from_array).encode())
@@ -56,10 +57,11 @@ def load_model(spark: SparkSession, path: str) -> Model:
             return RuleEnsemble(intercept, weights)
         case {"kind": "toxicity", **fields}:
             return ToxicityModel(**fields)
-        case {"kind": "suffix_tree", "max_depth": max_depth, "smoothing": {"contexts": contexts, **rest}, **parts}:
-            counts, branches = (spark.read.parquet((folder / name).uri) for name in (_COUNTS, _BRANCHES))
-            smoothing = Smoothing(Contexts(**contexts), **rest)
-            return SuffixTree(smoothing, parts["suffixes"], counts, Lanes(**parts["lanes"]), branches, max_depth)
+        case {"kind": "suffix_tree", "steps": steps, "smoothing": {"contexts": contexts, **rest}, **parts}:
+            counts, branches, words = (spark.read.parquet((folder / name).uri) for name in _TREE_TABLES)
+            smoothing, lanes = Smoothing(Contexts(**contexts), **rest), Lanes(**parts["lanes"])
+            vocabulary, settings = Vocabulary(words, *steps), TreeSettings(**parts["settings"])
+            return SuffixTree(vocabulary, smoothing, parts["suffixes"], counts, lanes, branches, settings)
     raise ValueError(f"{folder.uri} holds a model of no known kind")
 
 

@@ -1,11 +1,13 @@
 """A language model with contexts of variable length: a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
+Texts are first spelt in the numbers of a vocabulary. All later steps work on those, and shuffle compressed parcels.
+
 The common contexts, which precede a fixed share of all tokens, are few and go to every task. What follows them grows
 with the corpus. Those counts stay in a table, cut into buckets by the next word; a bucket then holds all that the
-chance of its words depends on. Texts ask the buckets about their distinct pairs of word and state.
+chance of its words depends on.
 
 All other contexts lie on branches that hang from the common ones. They are counted, tested and kept in a second table,
-cut into buckets by branch, which texts ask about their distinct paths.
+cut into buckets by branch. To be scored, a token travels to the bucket of its branch and on to that of its word.
 """
 
 from __future__ import annotations
@@ -13,21 +15,25 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pickwise.llm.arrays import bounds_of, bucket_of, flat, index_in, list_sizes, lists, parcels, scramble
-from pickwise.llm.branches import Departures, Paths, follow, grow, path_columns
-from pickwise.llm.contexts import ROOT, Contexts, Counts, Pairs, Smoothing, frequent_contexts, symbols, tokenize
-from pickwise.llm.tasks import Shards, chunks, group_count, settle
+from pickwise.llm.arrays import bucket_of, changes, flat, index_in, parcels, scramble
+from pickwise.llm.branches import Branches, follow
+from pickwise.llm.contexts import ROOT, Contexts, Counts, Pairs, Paths, Smoothing, frequent_contexts, word_keys
+from pickwise.llm.parcels import Layout, as_bits, as_floats, in_order_asked
+from pickwise.llm.tasks import Shards, group_count, settle
+from pickwise.llm.vocabulary import END, Vocabulary
 from pickwise.model.passes import sum_over_tasks
 
-_PAIRS = "symbols array<bigint>, states array<int>"
+_MAIL = "bucket bigint, lane bigint, sender bigint, parcel binary"
+_COUNTS = "bucket bigint, lanes bigint, symbols array<bigint>, states array<int>, counts array<bigint>"
 _BRANCHES = "bucket bigint, keys array<bigint>, symbols array<bigint>, counts array<bigint>, stems array<int>"
-_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_BASE_SCORES = "row_no bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
 
 # The more text is counted at once, the more of its pairs are repeats that needn't be shuffled.
 _SHARD_BYTES = 6 * 2**20
@@ -43,7 +49,8 @@ class TreeSettings:
     It is retained if what follows it diverges by ``min_divergence`` nats per token from what follows its parent. That
     is measured leaving each token out of the counts in turn, since sparse counts always look different.
 
-    Contexts that precede ``min_share`` of all tokens go to every task. That divides the work, and changes no result.
+    Two settings divide the work and change no result. Contexts that precede ``min_share`` of all tokens go to every
+    task. The branches are visited in ``waves``, each of which frees its shuffle files before the next begins.
     """
 
     max_depth: int = 4
@@ -52,6 +59,7 @@ class TreeSettings:
     min_divergence: float = 0.05
     discount: float = 0.8
     strength: float = 10.0
+    waves: int = 3
 
 
 @dataclass(frozen=True)
@@ -69,6 +77,46 @@ class Lanes:
     def of(self, buckets: np.ndarray) -> np.ndarray:
         return self.copies * np.append(self.multiples, 1)[index_in(buckets, self.crowded)]
 
+    def addresses(self, symbols: np.ndarray) -> np.ndarray:
+        return bucket_of(word_keys(symbols), self.buckets)
+
+    def post(self, sender: int, layout: Layout, symbols: np.ndarray, *more: np.ndarray) -> pa.Table:
+        """Entries as mail to the buckets of their symbols."""
+        buckets, contents = layout.post(self.addresses(symbols), [symbols, *more])
+        return _mail(buckets, scramble(np.array([sender])) % self.of(buckets), sender, contents)
+
+
+@dataclass(frozen=True)
+class _Corpus:
+    """Encoded texts, of ``n_bytes`` before that."""
+
+    shards: DataFrame
+    n_bytes: int
+    token_bytes: int
+    max_depth: int
+    first_rare: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, vocabulary: Vocabulary, settings: TreeSettings, shard_bytes: int) -> _Corpus:
+        first_rare = vocabulary.first_rarer_than(settings.min_count)
+        return cls(*vocabulary.encode(docs, shard_bytes), vocabulary.token_bytes, settings.max_depth, first_rare)
+
+    @property
+    def path_widths(self) -> list[int]:
+        return [self.token_bytes] * (1 + self.max_depth)
+
+    def each(self, step: Callable[[int, pa.Array, Paths], pa.Table], schema: str) -> DataFrame:
+        """What ``step(shard, doc_ids, paths)`` gives for every shard."""
+        layout, max_depth, first_rare = Layout([self.token_bytes]), self.max_depth, self.first_rare
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+                (tokens,), _ = layout.unpack(row["tokens"])
+                paths = Paths.of(tokens, max_depth, first_rare)
+                yield from step(row["shard"][0].as_py(), row["doc_ids"].flatten(), paths).to_batches()
+
+        return self.shards.mapInArrow(run, schema)
+
 
 @dataclass(frozen=True)
 class SuffixTree:
@@ -77,12 +125,13 @@ class SuffixTree:
     ``counts`` holds what follows the common contexts, and ``branches`` what follows all other retained ones.
     """
 
+    vocabulary: Vocabulary
     smoothing: Smoothing
     suffixes: np.ndarray
     counts: DataFrame
     lanes: Lanes
     branches: DataFrame
-    max_depth: int
+    settings: TreeSettings
 
     @property
     def train_tokens(self) -> int:
@@ -92,53 +141,61 @@ class SuffixTree:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), and two log10 chances of the whole text.
 
         ``score`` is the tree's, and ``base_score`` that of its root alone: the add-one unigram model. A null or empty
-        text is the end token alone. Each row is scored by its text, repeated rows and null ids too. Other columns are
-        ignored, and no documents give no rows.
+        text is the end token alone. Each row is scored by its text, however long, repeated rows and null ids too. Other
+        columns are ignored, and no documents give no rows.
         """
-        smoothing, suffixes, max_depth = self.smoothing, self.suffixes, self.max_depth
-        shards = Shards.of(docs, shard_bytes)
-        copies = math.ceil(max(1, shards.n_bytes / _TOKEN_BYTES / (2 * _BUCKET_TOKENS * self.lanes.buckets)))
+        corpus, smoothing = _Corpus.of(docs, self.vocabulary, self.settings, shard_bytes), self.smoothing
+        firsts, counts = self.vocabulary.firsts, self.vocabulary.counts
+
+        def at_root(shard: int, doc_ids: pa.Array, paths: Paths) -> pa.Table:
+            seen, ends = counts[np.searchsorted(firsts, paths.symbols, "right") - 1], paths.symbols == END
+            per_token = {"n_known": np.sign(seen), "base_score": np.log10(smoothing.at_root(seen))}
+            bounds = np.append(0, np.flatnonzero(ends) + 1)
+            rows = {"row_no": shard << 32 | np.arange(len(doc_ids)), "doc_id": doc_ids, "n_tokens": np.diff(bounds)}
+            return pa.table(rows | {name: np.add.reduceat(values, bounds[:-1]) for name, values in per_token.items()})
+
+        shares = [settle(self._score_wave(corpus, wave), "scores") for wave in range(self.settings.waves)]
+        scores = reduce(DataFrame.union, shares).groupBy("row_no").agg(F.sum("score").alias("score"))
+        return corpus.each(at_root, _BASE_SCORES).join(scores.hint("merge"), "row_no").drop("row_no")
+
+    def _score_wave(self, corpus: _Corpus, wave: int) -> DataFrame:
+        """Per ``row_no``, the ``score`` of its tokens whose branches belong to this wave."""
+        smoothing, suffixes, waves = self.smoothing, self.suffixes, self.settings.waves
+        copies = math.ceil(max(1, corpus.n_bytes / _TOKEN_BYTES / (2 * _BUCKET_TOKENS * self.lanes.buckets)))
         lanes = replace(self.lanes, copies=copies)
-
-        def at_stems(counts: Counts, asked: Pairs) -> dict[str, np.ndarray]:
-            chances = smoothing.chances(counts, asked.symbols, asked.states).astype(np.float32)
-            return {"seen": counts.at(counts.places(asked.symbols), ROOT), "chances": chances}
-
-        def ask(shard: int, docs: pa.Table) -> pa.Table:
-            tokens, _ = tokenize(docs["text"].combine_chunks())
-            paths = Departures(tokens, smoothing.contexts.states(tokens), smoothing.contexts, max_depth).paths
-            buckets, entries = parcels(bucket_of(paths.branches, lanes.buckets), **paths.columns())
-            senders = np.full(len(buckets), shard)
-            return pa.table({"bucket": buckets, "lane": senders % copies, "shard": senders, **entries})
-
-        def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
-            bounds = bounds_of(list_sizes(questions["symbols"]))
-            offsets, factors = np.float32(follow(Paths.of(questions, max_depth), known, smoothing))
-            answers = {"offsets": lists(bounds, offsets), "factors": lists(bounds, factors)}
-            return pa.table({"shard": questions["shard"], "bucket": questions["bucket"], **answers})
-
-        def add_up(_shard: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
-            # Pairs and paths are both sorted by their buckets: in that order, the answers line up with them.
-            (tokens, bounds), answers = tokenize(docs["text"].combine_chunks()), answers.sort_by("bucket")
-            states = smoothing.contexts.states(tokens)
-            pairs = Pairs(symbols(tokens), suffixes[states])
-            leaving = Departures(tokens, states, smoothing.contexts, max_depth)
-            seen, chances = flat(answers["seen"])[pairs.codes], flat(answers["chances"])[pairs.codes].astype(float)
-            offsets, factors = (flat(answers[name])[leaving.codes] for name in ("offsets", "factors"))
-            chances[leaving.places] = offsets + factors * chances[leaving.places]
-            logs = {"base_score": np.log10(smoothing.at_root(seen)), "score": np.log10(chances)}
-            per_token = {"n_known": np.sign(seen), **logs}
-            sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in per_token.items()}
-            return pa.table({"doc_id": docs["doc_id"], "n_tokens": np.diff(bounds), **sums})
-
-        fields = "seen array<bigint>, chances array<float>"
-        common = _ask_counts(shards, self.counts, lanes, smoothing.contexts, suffixes, at_stems, fields)
-        questions = shards.each(ask, f"bucket bigint, lane bigint, shard bigint, {_path_fields(max_depth)}")
-        every_lane = F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("bigint")))
-        known = self.branches.drop("stems").withColumn("lane", every_lane)
-        together = questions.groupBy("bucket", "lane").cogroup(known.groupBy("bucket", "lane"))
-        rare = together.applyInArrow(answer, "shard bigint, bucket bigint, offsets array<float>, factors array<float>")
-        return shards.each_with(common.unionByName(rare, allowMissingColumns=True), add_up, _SCORES)
+        to_branch, to_word = Layout([*corpus.path_widths, 8]), Layout([corpus.token_bytes, 4, 8, 4, 4])
+
+        def send(shard: int, _doc_ids: pa.Array, paths: Paths) -> pa.Table:
+            # A token whose context stays among the common ones has no branch, and may pass through any bucket.
+            keys = scramble(shard << 32 | np.arange(len(paths.symbols)))
+            _, leaving = smoothing.contexts.departures(paths)
+            keys[leaving.rows] = leaving.keys
+            addresses = bucket_of(keys, lanes.buckets)
+            due = np.flatnonzero(addresses % waves == wave)
+            row_nos = shard << 32 | paths.texts[due]
+            buckets, contents = to_branch.post(addresses[due], [*paths.tokens.take(due, 1), row_nos])
+            return _mail(buckets, np.full(len(buckets), shard % copies), shard, contents)
+
+        def at_branches(key: tuple, mail: pa.Table, known: pa.Table) -> pa.Table:
+            columns, _ = to_branch.unpack(mail["parcel"])
+            paths, row_nos = Paths(columns[:-1]), columns[-1]
+            stems, leaving = smoothing.contexts.departures(paths)
+            terms = map(as_bits, follow(paths, leaving, known, smoothing))
+            sender = key[0].as_py() * copies + key[1].as_py()
+            return lanes.post(sender, to_word, paths.symbols, suffixes[stems], row_nos, *terms)
+
+        def at_words(mail: pa.Table, known: pa.Table) -> pa.Table:
+            (symbols, stems, row_nos, offsets, factors), _ = to_word.unpack(mail["parcel"])
+            asked, starts = Pairs(symbols, stems), np.flatnonzero(changes(row_nos))
+            at_stems = smoothing.chances(Counts.of(known), asked.symbols, asked.states)[asked.codes]
+            logs = np.log10(as_floats(offsets) + as_floats(factors) * at_stems)
+            return pa.table({"row_no": row_nos[starts], "score": np.add.reduceat(logs, starts)})
+
+        branches = self.branches.where(F.col("bucket") % waves == wave).drop("stems").withColumn("lanes", F.lit(1))
+        sent = corpus.each(send, _MAIL).groupBy("bucket", "lane")
+        passed_on = sent.cogroup(_in_lanes(branches, copies)).applyInArrow(at_branches, _MAIL).groupBy("bucket", "lane")
+        scored = passed_on.cogroup(_in_lanes(self.counts, copies)).applyInArrow(at_words, "row_no bigint, score double")
+        return scored.groupBy("row_no").agg(F.sum("score").alias("score"))
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -148,9 +205,12 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     a repeated row counts each time. Without documents, every token is unknown and has the chance 1.
     """
     texts = docs.select(F.col("text").cast("string"))
-    candidates = _candidates(texts, settings)
+    vocabulary = Vocabulary.of(texts, 4 * _SHARD_BYTES)
+    docs = docs if "doc_id" in docs.columns else texts.withColumn("doc_id", F.xxhash64("text"))
+    corpus = _Corpus.of(docs, vocabulary, settings, _SHARD_BYTES)
+    candidates = _candidates(corpus, settings)
     contexts, lanes = Contexts.of(candidates), _lanes(texts, candidates)
-    counts = _count_followers(texts, contexts, lanes)
+    counts = _count_followers(corpus, contexts, lanes)
     nothing = np.zeros(len(contexts))
 
     def sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -169,97 +229,82 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
             yield 0, np.bincount(seen.states, seen.counts * np.log(own / parents), len(contexts))
 
     diverges = sum_over_tasks(counts, gains).get(0, nothing) >= settings.min_divergence * totals
-    branches = _grow_branches(docs, smoothing, counts, lanes, settings)
+    grown = [_grow_wave(corpus, smoothing, counts, lanes, settings, wave) for wave in range(settings.waves)]
+    branches = reduce(DataFrame.union, grown)
 
-    def stems(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        return ((0, np.bincount(flat(batch["stems"]), minlength=len(contexts))) for batch in batches)
-
-    has_branch = sum_over_tasks(branches.select("stems"), stems).get(0, nothing) > 0
+    has_branch = np.zeros(len(contexts), bool)
+    has_branch[branches.select(F.explode(F.array_distinct("stems"))).distinct().toArrow()[0].to_numpy()] = True
     suffixes = contexts.pruned(diverges & (totals >= settings.min_count) | has_branch)
-    return SuffixTree(smoothing, suffixes, counts, lanes, branches, settings.max_depth)
+    return SuffixTree(vocabulary, smoothing, suffixes, counts, lanes, branches, settings)
 
 
-def _grow_branches(
-    docs: DataFrame, smoothing: Smoothing, counts: DataFrame, lanes: Lanes, settings: TreeSettings
+def _grow_wave(
+    corpus: _Corpus, smoothing: Smoothing, counts: DataFrame, lanes: Lanes, settings: TreeSettings, wave: int
 ) -> DataFrame:
-    """Test all contexts beyond the common ones, and keep how often each symbol follows those that are retained."""
-    contexts, max_depth = smoothing.contexts, settings.max_depth
-    shards = Shards.of(docs if "doc_id" in docs.columns else docs.withColumn("doc_id", F.hash("text")), _SHARD_BYTES)
-
-    def at_stems(counts: Counts, asked: Pairs) -> dict[str, np.ndarray]:
-        return {"chances": smoothing.chances(counts, asked.symbols, asked.states, left_out=1)}
-
-    def send(_shard: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, _ = tokenize(docs["text"].combine_chunks())
-        states = contexts.states(tokens)
-        pairs, leaving = Pairs(symbols(tokens), states), Departures(tokens, states, contexts, max_depth)
-        buckets, entries = parcels(
-            bucket_of(leaving.paths.branches, lanes.buckets),
-            **leaving.paths.columns(),
-            counts=np.bincount(leaving.codes).astype(np.int32),
-            stems=states[leaving.examples].astype(np.int32),
-            chances=flat(answers.sort_by("bucket")["chances"])[pairs.codes[leaving.examples]],
-        )
-        return pa.table({"bucket": buckets, **entries})
-
-    def grow_bucket(sent: pa.Table) -> pa.Table:
-        seen = (flat(sent[name]) for name in ("counts", "stems", "chances"))
-        grown = grow(Paths.of(sent, max_depth), *seen, smoothing, settings.min_count, settings.min_divergence)
-        rows, entries = parcels(np.arange(len(grown["keys"])) // _COUNTS_PER_ROW, **grown)
-        return pa.table({"bucket": np.full(len(rows), sent["bucket"][0].as_py()), **entries})
+    """Test all contexts on this wave's branches, and keep how often each symbol follows those that are retained.
 
-    answers = _ask_counts(shards, counts, lanes, contexts, np.arange(len(contexts)), at_stems, "chances array<double>")
-    fields = f"bucket bigint, {_path_fields(max_depth)}, counts array<int>, stems array<int>, chances array<double>"
-    sent = shards.each_with(answers, send, fields)
-    return settle(sent.groupBy("bucket").applyInArrow(grow_bucket, _BRANCHES), "branches")
-
-
-def _path_fields(max_depth: int) -> str:
-    return ", ".join(f"{name} array<bigint>" for name in path_columns(max_depth))
+    A bucket first asks for the chances at the stems, but only for the branches that are frequent enough to be tested.
+    """
+    contexts = smoothing.contexts
+    to_branch, to_word, to_asker = Layout(corpus.path_widths), Layout([corpus.token_bytes, 4]), Layout([4])
+
+    def send(_shard: int, _doc_ids: pa.Array, paths: Paths) -> pa.Table:
+        _, leaving = contexts.departures(paths)
+        addresses = bucket_of(leaving.keys, lanes.buckets)
+        is_due = addresses % settings.waves == wave
+        buckets, contents = to_branch.post(addresses[is_due], paths.tokens.take(leaving.rows[is_due], 1))
+        return pa.table({"shard": buckets, "parcel": contents})
+
+    def opened(mail: pa.Table) -> tuple[Branches, Pairs]:
+        branches = Branches(Paths(to_branch.unpack(mail["parcel"])[0]), contexts, settings.min_count)
+        return branches, Pairs(branches.symbols, branches.stems)
+
+    def ask(bucket: int, mail: pa.Table) -> pa.Table:
+        _, asked = opened(mail)
+        return lanes.post(bucket, to_word, asked.symbols, asked.states)
+
+    def answer(mail: pa.Table, known: pa.Table) -> pa.Table:
+        columns, bounds = to_word.unpack(mail["parcel"])
+        asked = Pairs(*columns)
+        chances = as_bits(smoothing.chances(Counts.of(known), asked.symbols, asked.states, left_out=1))[asked.codes]
+        return pa.table({"shard": mail["sender"], "bucket": mail["bucket"], "parcel": to_asker.pack([chances], bounds)})
+
+    def grow(bucket: int, mail: pa.Table, answers: pa.Table) -> pa.Table:
+        (branches, asked), ((answered,), _) = opened(mail), to_asker.unpack(answers.sort_by("bucket")["parcel"])
+        chances = as_floats(in_order_asked(answered, lanes.addresses(asked.symbols)))[asked.codes]
+        grown = branches.grow(chances, smoothing, settings.min_divergence)
+        rows, entries = parcels(np.arange(len(grown["keys"])) // _COUNTS_PER_ROW, **grown)
+        return pa.table({"bucket": np.full(len(rows), bucket), **entries})
 
+    sent = Shards(corpus.each(send, "shard bigint, parcel binary").repartition("shard"), lanes.buckets, corpus.n_bytes)
+    together = sent.each(ask, _MAIL).groupBy("bucket", "lane").cogroup(_in_lanes(counts))
+    answers = together.applyInArrow(answer, "shard bigint, bucket bigint, parcel binary")
+    return settle(sent.each_with(answers, grow, _BRANCHES), "branches")
 
-def _ask_counts(
-    shards: Shards,
-    counts: DataFrame,
-    lanes: Lanes,
-    contexts: Contexts,
-    suffixes: np.ndarray,
-    reply: Callable[[Counts, Pairs], dict[str, np.ndarray]],
-    fields: str,
-) -> DataFrame:
-    """Per ``shard`` and ``bucket``, the ``fields`` that ``reply`` gives for the distinct pairs of symbol and suffix."""
 
-    def ask(shard: int, docs: pa.Table) -> pa.Table:
-        tokens, _ = tokenize(docs["text"].combine_chunks())
-        questions = _to_lanes(Pairs(symbols(tokens), suffixes[contexts.states(tokens)]), lanes, shard)
-        return pa.table(questions | {"shard": np.full(len(questions["bucket"]), shard)})
+def _mail(buckets: np.ndarray, lanes: np.ndarray, sender: int, contents: pa.Array) -> pa.Table:
+    return pa.table({"bucket": buckets, "lane": lanes, "sender": np.full(len(buckets), sender), "parcel": contents})
 
-    def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
-        asked = Pairs(flat(questions["symbols"]), flat(questions["states"]))
-        bounds = bounds_of(list_sizes(questions["symbols"]))
-        answers = {name: lists(bounds, values[asked.codes]) for name, values in reply(Counts.of(known), asked).items()}
-        return pa.table({"shard": questions["shard"], "bucket": questions["bucket"], **answers})
 
-    questions = shards.each(ask, f"bucket bigint, lane bigint, {_PAIRS}, shard bigint").groupBy("bucket", "lane")
-    known = counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") * lanes.copies - 1)))
-    together = questions.cogroup(known.groupBy("bucket", "lane"))
-    return together.applyInArrow(answer, f"shard bigint, bucket bigint, {fields}")
+def _in_lanes(table: DataFrame, copies: int = 1) -> GroupedData:
+    """A copy of each bucket's rows for every one of its ``lanes``."""
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes").cast("bigint") * copies - 1))
+    return table.withColumn("lane", every_lane).groupBy("bucket", "lane")
 
 
-def _candidates(texts: DataFrame, settings: TreeSettings) -> pa.Table:
+def _candidates(corpus: _Corpus, settings: TreeSettings) -> pa.Table:
     """All contexts with ``min_share`` and some rarer ones, found in one pass.
 
-    Each chunk reports the contexts that have half that share in it. A context's unreported occurrences are then less
+    Each shard reports the contexts that have half that share in it. A context's unreported occurrences are then less
     than half that share of all tokens, so if it is frequent its reported ones reach the other half. At most
     2 / ``min_share`` contexts of each length can.
     """
     half = settings.min_share / 2
 
-    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _SHARD_BYTES):
-            yield from frequent_contexts(tokenize(chunk["text"])[0], settings.max_depth, half)
+    def report(_shard: int, _doc_ids: pa.Array, paths: Paths) -> pa.Table:
+        return pa.Table.from_batches(frequent_contexts(paths, half))
 
-    reported = texts.mapInArrow(report, "key bigint, parent_key bigint, depth bigint, count bigint")
+    reported = corpus.each(report, "key bigint, parent_key bigint, depth bigint, count bigint")
     summed = reported.groupBy("key", "parent_key", "depth").agg(F.sum("count").alias("count"))
     most = summed.orderBy(F.desc("count"), "depth").limit(1 + settings.max_depth * math.ceil(1 / half)).toArrow()
     counts = most["count"].to_numpy()
@@ -276,35 +321,24 @@ def _lanes(texts: DataFrame, candidates: pa.Table) -> Lanes:
     return Lanes(buckets, listed[multiples > 1], multiples[multiples > 1])
 
 
-def _to_lanes(pairs: Pairs, lanes: Lanes, sender: int, **more: np.ndarray) -> dict:
-    addresses = bucket_of(pairs.symbols, lanes.buckets)
-    buckets, entries = parcels(addresses, symbols=pairs.symbols, states=pairs.states, **more)
-    return {"bucket": buckets, "lane": sender % lanes.of(buckets), **entries}
+def _count_followers(corpus: _Corpus, contexts: Contexts, lanes: Lanes) -> DataFrame:
+    """How often each symbol follows each context. A row holds some hundred counts, and all those of its symbols."""
+    layout = Layout([corpus.token_bytes, 4, 6])
+
+    def count(shard: int, _doc_ids: pa.Array, paths: Paths) -> pa.Table:
+        seen = Counts(paths.symbols, contexts.departures(paths)[0])
+        return lanes.post(shard, layout, seen.symbols, seen.states, seen.counts)
 
+    def add_lane(mail: pa.Table) -> pa.Table:
+        seen = Counts(*layout.unpack(mail["parcel"])[0])
+        return lanes.post(0, layout, seen.symbols, seen.states, seen.counts)
 
-def _count_followers(texts: DataFrame, contexts: Contexts, lanes: Lanes) -> DataFrame:
-    """How often each symbol follows each context. A row holds some hundred counts, and all those of its symbols."""
-    entries = f"{_PAIRS}, counts array<bigint>"
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _SHARD_BYTES):
-            tokens, _ = tokenize(chunk["text"])
-            seen = Counts(symbols(tokens), contexts.states(tokens))
-            yield pa.record_batch(_to_lanes(seen, lanes, scramble(tokens.sum(keepdims=True))[0], counts=seen.counts))
-
-    def add_lane(lane: pa.Table) -> pa.Table:
-        return rows_of(lane["bucket"][0].as_py(), Counts.of(lane), 1)
-
-    def add_bucket(bucket: pa.Table) -> pa.Table:
-        seen = Counts.of(bucket).with_suffixes(contexts)
-        return rows_of(bucket["bucket"][0].as_py(), seen, math.ceil(len(seen.counts) / _COUNTS_PER_ROW))
-
-    def rows_of(bucket: int, seen: Counts, rows: int) -> pa.Table:
-        addresses = bucket_of(seen.symbols, lanes.buckets * rows)
-        addresses, contents = parcels(addresses, symbols=seen.symbols, states=seen.states, counts=seen.counts)
-        buckets = np.full(len(addresses), bucket)
-        return pa.table({"bucket": buckets, "lanes": lanes.of(buckets), **contents})
-
-    per_chunk = texts.mapInArrow(count, f"bucket bigint, lane bigint, {entries}")
-    per_lane = per_chunk.groupBy("bucket", "lane").applyInArrow(add_lane, f"bucket bigint, lanes bigint, {entries}")
-    return settle(per_lane.groupBy("bucket").applyInArrow(add_bucket, per_lane.schema), "followers")
+    def add_bucket(mail: pa.Table) -> pa.Table:
+        seen = Counts(*layout.unpack(mail["parcel"])[0]).with_suffixes(contexts)
+        firsts = np.maximum.accumulate(np.arange(len(seen.symbols)) * changes(seen.symbols))
+        rows, entries = parcels(firsts // _COUNTS_PER_ROW, symbols=seen.symbols, states=seen.states, counts=seen.counts)
+        buckets = np.full(len(rows), mail["bucket"][0].as_py())
+        return pa.table({"bucket": buckets, "lanes": lanes.of(buckets), **entries})
+
+    per_lane = corpus.each(count, _MAIL).groupBy("bucket", "lane").applyInArrow(add_lane, _MAIL)
+    return settle(per_lane.groupBy("bucket").applyInArrow(add_bucket, _COUNTS), "followers")

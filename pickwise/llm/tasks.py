@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.llm.arrays import bounds_of, changes
-from pickwise.session import work_folder
+from pickwise.session import configured, work_folder
 
 # Text that numpy handles at once: enough to hide the cost of its calls, and little enough to stay in the caches.
 CHUNK_BYTES = 2**19
@@ -102,18 +103,19 @@ class Shards:
         return self.rows.toDF(*self.rows.columns).groupBy("shard")
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark frees the shuffle files of a query as soon as it has ended."""
+    return configured(spark, {_FREE_SHUFFLE_FILES: "true"})
+
+
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, which outlives any executor.
 
     Nothing reads the shuffle files of that computation again, so Spark is told to free them at once.
     """
     spark, path = rows.sparkSession, work_folder(rows.sparkSession, purpose)
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with freeing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
