@@ -9,8 +9,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from pickwise.llm.arrays import changes, flat, index_in
-from pickwise.llm.contexts import Contexts, Counts, Paths, Smoothing, Walk, numbered
+from pickwise.llm.arrays import bounds_of, flat, index_in, lists, owners_of
+from pickwise.llm.contexts import Contexts, Counts, Paths, Smoothing, Walk, numbered, pair_keys
+from pickwise.llm.parcels import Layout
+
+_ENTRIES = Layout([5, 6])
 
 
 class Branches:
@@ -22,8 +25,9 @@ class Branches:
         self._walk = self._frequent(leaving)
         self.symbols, self.stems = paths.symbols[self._walk.rows], self._stems[self._walk.rows]
 
-    def grow(self, stem_chances: np.ndarray, smoothing: Smoothing, min_divergence: float) -> dict[str, np.ndarray]:
-        """``keys``, ``symbols``, ``counts`` and ``stems`` of what follows the retained contexts, one after the other.
+    def grow(self, stem_chances: np.ndarray, smoothing: Smoothing, min_divergence: float) -> dict[str, pa.Array]:
+        """One row with the ``keys`` and ``varieties`` of the retained contexts, the ``stems`` that they hang on, and a
+        ``parcel`` of the symbols and counts that follow each.
 
         At its stem, each symbol has the ``stem_chances`` if it is left out once. The branches grow depth by depth, and
         only where a context reaches the least count. One is retained if it passes the test or leads to one that does.
@@ -48,11 +52,14 @@ class Branches:
         for step, (rows, nodes, distinct, seen) in enumerate(levels):
             leads_on, stem_of = last_passed[rows] >= step, np.full(len(distinct), -1, np.int32)
             stem_of[nodes[leads_on]] = self._stems[rows[leads_on]]
-            kept = np.flatnonzero(stem_of[seen.states] >= 0)
-            kept = kept[np.argsort(seen.states[kept], kind="stable")]
-            owners = seen.states[kept]
-            entries.append((distinct[owners], seen.symbols[kept], seen.counts[kept], stem_of[owners]))
-        return dict(zip(("keys", "symbols", "counts", "stems"), map(np.concatenate, zip(*entries))))
+            kept, is_retained = np.flatnonzero(stem_of[seen.states] >= 0), stem_of >= 0
+            kept = np.sort(seen.states[kept].astype(np.int64) << 32 | kept) & (2**32 - 1)
+            facts = (values[is_retained] for values in (distinct, np.bincount(seen.states), stem_of))
+            entries.append((*facts, seen.symbols[kept], seen.counts[kept]))
+        keys, varieties, stems, *followers = map(np.concatenate, zip(*entries))
+        listed = {"keys": keys, "varieties": varieties, "stems": np.unique(stems)}
+        row = {name: lists([0, len(values)], values) for name, values in listed.items()}
+        return row | {"parcel": _ENTRIES.pack(followers, bounds_of([varieties.sum()]))}
 
     def _frequent(self, walk: Walk) -> Walk:
         _, nodes = numbered(walk.keys)
@@ -64,16 +71,21 @@ def follow(paths: Paths, walk: Walk, known: pa.Table, smoothing: Smoothing) -> t
 
     The chance of a path's symbol there is the first result plus the second times the chance at the stem.
     """
-    is_new = changes(keys := flat(known["keys"]))
-    distinct, nodes = numbered(keys[is_new])
-    seen = Counts(flat(known["symbols"]), nodes[np.cumsum(is_new) - 1], flat(known["counts"]))
-    totals, varieties = np.bincount(seen.states, seen.counts), np.bincount(seen.states)
-    offsets, factors = np.zeros(len(paths.symbols)), np.ones(len(paths.symbols))
-    while len(walk.rows):
-        nodes = index_in(walk.keys, distinct)
-        walk, nodes = walk.where(nodes >= 0), nodes[nodes >= 0]
-        own, inherited = smoothing.blend(seen.at(paths.symbols[walk.rows], nodes), totals[nodes], varieties[nodes])
-        offsets[walk.rows] = own + inherited * offsets[walk.rows]
-        factors[walk.rows] *= inherited
+    keys, varieties = flat(known["keys"]), flat(known["varieties"])
+    (symbols, counts), _ = _ENTRIES.unpack(known["parcel"])
+    totals, pairs = np.diff(bounds_of(counts)[bounds_of(varieties)]), pair_keys(symbols, owners_of(varieties))
+    counts, steps = np.append(counts, 0), []
+    while len(walk.rows) or not steps:
+        nodes = index_in(walk.keys, keys)
+        walk = walk.where(nodes >= 0)
+        steps.append((walk.rows, nodes[nodes >= 0]))
         walk = paths.lengthen(walk)
+
+    asked = np.concatenate([pair_keys(paths.symbols[rows], nodes) for rows, nodes in steps])
+    seen = np.split(counts[index_in(asked, pairs)], np.cumsum([len(rows) for rows, _ in steps]))
+    offsets, factors = np.zeros(len(paths.symbols)), np.ones(len(paths.symbols))
+    for (rows, nodes), own_counts in zip(steps, seen):
+        own, inherited = smoothing.blend(own_counts, totals[nodes], varieties[nodes])
+        offsets[rows] = own + inherited * offsets[rows]
+        factors[rows] *= inherited
     return offsets, factors

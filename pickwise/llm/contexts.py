@@ -10,14 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pickwise.llm.arrays import combine, flat, index_in
-from pickwise.llm.vocabulary import END, UNKNOWN
+from pickwise.llm.arrays import bounds_of, combine, index_in
+from pickwise.llm.parcels import Layout
+from pickwise.llm.vocabulary import UNKNOWN
 
 ROOT = 0
 _ROOT_KEY = 1
 
 # A symbol and a state share 63 bits.
 _STATE_BITS = 26
+COUNT_LAYOUT = Layout([5, 4, 6])
 
 
 class Walk(NamedTuple):
@@ -42,24 +44,20 @@ class Paths:
     tokens: np.ndarray
 
     @classmethod
-    def of(cls, texts: np.ndarray, max_depth: int, first_rare: int) -> Paths:
-        """The path of every token of some texts. No context holds a rare word, since it would be as rare itself."""
-        tokens = np.empty((1 + max_depth, len(texts)), np.int64)
+    def of(cls, texts: np.ndarray, places: np.ndarray, max_depth: int, first_rare: int) -> Paths:
+        """The paths at some ``places`` of texts. No context holds a rare word, since it would be as rare itself."""
+        tokens = np.empty((1 + max_depth, len(places)), texts.dtype)
+        words = np.where(texts < first_rare, texts, UNKNOWN)
         # Before the very first token comes the last, which is END as it should be.
-        tokens[0], tokens[1] = texts, np.roll(np.where(texts < first_rare, texts, UNKNOWN), 1)
+        tokens[0], tokens[1] = texts[places], words[places - 1]
         for depth in range(2, max_depth + 1):
-            tokens[depth] = np.where(tokens[depth - 1] > UNKNOWN, np.roll(tokens[1], depth - 1), UNKNOWN)
+            tokens[depth] = np.where(tokens[depth - 1] > UNKNOWN, np.roll(words, depth)[places], UNKNOWN)
         return cls(tokens)
 
     @property
     def symbols(self) -> np.ndarray:
         return self.tokens[0]
 
-    @property
-    def texts(self) -> np.ndarray:
-        """For the paths of whole texts, the place of each one's text."""
-        return np.cumsum(self.tokens[1] == END) - 1
-
     def start(self) -> Walk:
         """The paths that have a context, at its last token."""
         rows = np.flatnonzero(self.tokens[1] != UNKNOWN)
@@ -69,13 +67,13 @@ class Paths:
         """The paths that go on, one token further back."""
         last = len(self.tokens) - 1
         older = self.tokens[np.minimum(walk.depths + 1, last), walk.rows]
-        longer = Walk(walk.rows, combine(walk.keys, older), walk.depths + 1)
+        longer = Walk(walk.rows, combine(walk.keys, older.astype(np.int64)), walk.depths + 1)
         return longer.where((older != UNKNOWN) & (walk.depths < last))
 
 
 def word_keys(tokens: np.ndarray) -> np.ndarray:
     """The key of the context that each token makes on its own."""
-    return combine(np.full(len(tokens), _ROOT_KEY), tokens)
+    return combine(np.full(len(tokens), _ROOT_KEY), tokens.astype(np.int64))
 
 
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,32 +99,48 @@ def frequent_contexts(paths: Paths, min_share: float) -> Iterator[pa.RecordBatch
 
 @dataclass(frozen=True)
 class Contexts:
-    """A tree in which a context's parent is itself without its oldest token. A state is a place in these arrays."""
+    """A tree in which a context's parent is itself without its oldest token. A state is a place in these arrays.
+
+    ``by_word`` has the state that each of the commonest tokens makes on its own, and last the root for all others.
+    """
 
     keys: np.ndarray
     parents: np.ndarray
     depth: int
+    by_word: np.ndarray
 
     @classmethod
-    def of(cls, found: pa.Table) -> Contexts:
-        """The tree of rows like those of ``frequent_contexts``."""
+    def of(cls, found: pa.Table, n_words: int) -> Contexts:
+        """The tree of rows like those of ``frequent_contexts``, which hold only tokens below ``n_words``."""
         found = found.filter(found["depth"].to_numpy() > 0).sort_by("key")
         keys = np.append(_ROOT_KEY, found["key"].to_numpy())
         parents = np.append(ROOT, index_in(found["parent_key"].to_numpy(), keys))
-        return cls(keys, parents, max(found["depth"].to_pylist(), default=0))
+        by_word = np.append(np.maximum(index_in(word_keys(np.arange(n_words)), keys), ROOT), ROOT)
+        return cls(keys, parents, max(found["depth"].to_pylist(), default=0), by_word)
 
     def __len__(self) -> int:
         return len(self.keys)
 
+    def last_tokens(self) -> np.ndarray:
+        """The newest token of each state but the root."""
+        tokens = np.zeros(len(self), np.int64)
+        tokens[self.by_word] = np.arange(len(self.by_word))
+        for _ in range(self.depth):
+            tokens = np.where(self.parents == ROOT, tokens, tokens[self.parents])
+        return tokens
+
     def departures(self, paths: Paths) -> tuple[np.ndarray, Walk]:
         """Each path's state, which is its longest context in the tree; and those that go on, at their next context."""
-        states, walk, left = np.full(len(paths.symbols), ROOT), paths.start(), []
-        while len(walk.rows) or not left:
-            found = index_in(walk.keys, self.keys)
-            left.append(walk.where(found < 0))
-            walk = walk.where(found >= 0)
-            states[walk.rows] = found[found >= 0]
-            walk = paths.lengthen(walk)
+        states = self.by_word.take(paths.tokens[1], mode="clip")
+        rows = np.flatnonzero((states == ROOT) & (paths.tokens[1] != UNKNOWN))
+        left, rows = [Walk(rows, word_keys(paths.tokens[1][rows]), np.ones(len(rows), np.int8))], np.flatnonzero(states)
+        for depth in range(2, len(paths.tokens)):
+            older = paths.tokens[depth][rows]
+            keys = combine(self.keys[states[rows]], older.astype(np.int64))
+            found = index_in(keys, self.keys)
+            leaves, stays = np.flatnonzero((found < 0) & (older != UNKNOWN)), np.flatnonzero(found >= 0)
+            left.append(Walk(rows[leaves], keys[leaves], np.full(len(leaves), depth, np.int8)))
+            states[rows := rows[stays]] = found[stays]
         return states, Walk(*map(np.concatenate, zip(*left)))
 
     def pruned(self, passed: np.ndarray) -> np.ndarray:
@@ -139,11 +153,15 @@ class Contexts:
         return suffixes
 
 
+def pair_keys(symbols: np.ndarray, states: np.ndarray | int) -> np.ndarray:
+    return symbols.astype(np.int64, copy=False) << _STATE_BITS | states
+
+
 class Pairs:
     """The distinct pairs of a symbol and a state, sorted; ``codes`` says which of them each given pair is."""
 
     def __init__(self, symbols: np.ndarray, states: np.ndarray):
-        self._keys, self.codes = np.unique(symbols << _STATE_BITS | states, return_inverse=True)
+        self._keys, self.codes = np.unique(pair_keys(symbols, states), return_inverse=True)
         self.symbols, self.states = self._keys >> _STATE_BITS, (self._keys & (2**_STATE_BITS - 1)).astype(np.int32)
 
 
@@ -156,7 +174,12 @@ class Counts(Pairs):
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch) -> Counts:
-        return cls(flat(rows["symbols"]), flat(rows["states"]), flat(rows["counts"]))
+        """The sums of the counts in each row's ``parcel``."""
+        return cls(*COUNT_LAYOUT.unpack(rows["parcel"])[0])
+
+    def parcel(self, is_kept: np.ndarray) -> pa.Array:
+        kept = [values[is_kept] for values in (self.symbols, self.states, self.counts)]
+        return COUNT_LAYOUT.pack(kept, bounds_of([np.count_nonzero(is_kept)]))
 
     def with_suffixes(self, contexts: Contexts) -> Counts:
         """What followed a context followed all its suffixes too."""
@@ -168,7 +191,7 @@ class Counts(Pairs):
 
     def at(self, symbols: np.ndarray, states: np.ndarray | int) -> np.ndarray:
         """The counts of these symbols after these states."""
-        keys = symbols << _STATE_BITS | states
+        keys = pair_keys(symbols, states)
         found = np.searchsorted(self._keys, keys)
         return np.where(np.append(self._keys, -1)[found] == keys, np.append(self.counts, 0)[found], 0)
 
@@ -178,7 +201,7 @@ class Smoothing:
     """Next-symbol distributions from counts: add-one at the root, and below it discounting towards the parent's.
 
     A state has seen ``totals`` symbols of ``varieties`` kinds. Each kind gives up ``discount`` of a count; that, and
-    ``strength`` more counts, is spread as the parent spreads its own.
+    ``strength`` more counts, is spread as the parent spreads its own. The root's counts are the vocabulary's steps.
     """
 
     contexts: Contexts
@@ -186,16 +209,19 @@ class Smoothing:
     varieties: np.ndarray
     discount: float
     strength: float
+    first_tokens: np.ndarray
+    token_counts: np.ndarray
 
-    def at_root(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + 1) / (self.totals[ROOT] + self.varieties[ROOT] + 1)
+    def at_root(self, symbols: np.ndarray, left_out: int = 0) -> np.ndarray:
+        counts = self.token_counts[np.searchsorted(self.first_tokens, symbols, "right") - 1]
+        return (counts - left_out + 1) / (self.totals[ROOT] + self.varieties[ROOT] + 1)
 
     def chances(self, counts: Counts, symbols: np.ndarray, states: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The chance of each symbol after its state; with ``left_out`` 1, as if it had been seen there once less."""
         suffixes = [states]
         for _ in range(self.contexts.depth - 1):
             suffixes.append(self.contexts.parents[suffixes[-1]])
-        chances = self.at_root(counts.at(symbols, ROOT) - left_out)
+        chances = self.at_root(symbols, left_out)
         for suffix in reversed(suffixes):
             rows = np.flatnonzero(suffix != ROOT)
             seen, nodes = counts.at(symbols[rows], suffix[rows]), suffix[rows]

@@ -35,7 +35,7 @@ def as_bits(values: np.ndarray) -> np.ndarray:
 
 
 def as_floats(bits: np.ndarray) -> np.ndarray:
-    return bits.astype(np.uint32).view(np.float32).astype(float)
+    return bits.view(np.float32).astype(float)
 
 
 @dataclass(frozen=True)
@@ -49,9 +49,10 @@ class Layout:
 
     def pack(self, columns: Sequence[np.ndarray], bounds: np.ndarray) -> pa.Array:
         """One parcel of the entries between each two bounds."""
-        planes, compress = np.empty((sum(self.widths), bounds[-1]), np.uint8), zstandard.ZstdCompressor(1).compress
+        planes, compress = np.zeros((sum(self.widths), bounds[-1]), np.uint8), zstandard.ZstdCompressor(1).compress
         for column, (first, last) in zip(columns, pairwise(bounds_of(self.widths)), strict=True):
-            planes[first:last] = np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8).T[: last - first]
+            for plane, own in zip(planes[first:last], _bytes_of(np.ascontiguousarray(column))):
+                plane[:] = own
         # Each plane gets a code of its own, unless the parcel is too small for that to pay.
         parts = (planes[:, start:end] for start, end in pairwise(bounds.tolist()))
         frames = (part if part.shape[1] > _SMALL_PARCEL else [part.tobytes()] for part in parts)
@@ -62,14 +63,19 @@ class Layout:
         order, distinct, bounds = by_address(addresses)
         return distinct, self.pack([column[order] for column in columns], bounds)
 
-    def unpack(self, parcels: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The columns of some parcels, one after the other, and the parcels' bounds in them."""
+    def unpack(self, parcels: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The columns of some parcels, in 32 bits where that is enough, and the parcels' bounds in them."""
         expander, height = zstandard.ZstdDecompressor(), sum(self.widths)
         contents = (expander.stream_reader(parcel.as_buffer(), read_across_frames=True).read() for parcel in parcels)
         parts = [np.frombuffer(content, np.uint8).reshape(height, -1) for content in contents]
         planes = np.concatenate([np.empty((height, 0), np.uint8), *parts], axis=1)
-        columns = np.zeros((len(self.widths), planes.shape[1], 8), np.uint8)
+        columns = [np.zeros(planes.shape[1], np.uint32 if width <= 4 else np.int64) for width in self.widths]
         for column, (first, last) in zip(columns, pairwise(bounds_of(self.widths))):
-            for place, plane in enumerate(planes[first:last]):
-                column[:, place] = plane
-        return columns.view("<i8")[:, :, 0], bounds_of([part.shape[1] for part in parts])
+            for plane, own in zip(planes[first:last], _bytes_of(column)):
+                own[:] = plane
+        return columns, bounds_of([part.shape[1] for part in parts])
+
+
+def _bytes_of(column: np.ndarray) -> np.ndarray:
+    """A view with the numbers' lowest bytes in its first row."""
+    return column.view(np.uint8).reshape(-1, column.itemsize).T

@@ -44,7 +44,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, is_held_out = _documents(spark, data_dir), in_fold(2, 7)
     tree = fit_suffix_tree(spread(docs.where(~is_held_out)))
     train_tokens = F.lit(tree.train_tokens).cast("bigint").alias("train_tokens")
-    return tree.score(docs).select(
+    return tree.score(docs.where(is_held_out), with_training=True).select(
         "doc_id", is_held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -7,7 +7,10 @@ with the corpus. Those counts stay in a table, cut into buckets by the next word
 chance of its words depends on.
 
 All other contexts lie on branches that hang from the common ones. They are counted, tested and kept in a second table,
-cut into buckets by branch. To be scored, a token travels to the bucket of its branch and on to that of its word.
+cut into buckets by branch. To be scored, a token travels to the bucket of its branch and, unless that hangs from the
+root, on to the bucket of its word.
+
+Contexts that end in different tokens have only the root in common. So the work is done in waves, by that token.
 """
 
 from __future__ import annotations
@@ -22,24 +25,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pickwise.llm.arrays import bucket_of, changes, flat, index_in, parcels, scramble
+from pickwise.llm.arrays import bucket_of, changes, flat, index_in, lists, scramble
 from pickwise.llm.branches import Branches, follow
-from pickwise.llm.contexts import ROOT, Contexts, Counts, Pairs, Paths, Smoothing, frequent_contexts, word_keys
+from pickwise.llm.contexts import (
+    COUNT_LAYOUT,
+    ROOT,
+    Contexts,
+    Counts,
+    Pairs,
+    Paths,
+    Smoothing,
+    frequent_contexts,
+    numbered,
+    word_keys,
+)
 from pickwise.llm.parcels import Layout, as_bits, as_floats, in_order_asked
 from pickwise.llm.tasks import Shards, group_count, settle
-from pickwise.llm.vocabulary import END, Vocabulary
+from pickwise.llm.vocabulary import END, FEWEST_GROUPS, UNKNOWN, Vocabulary
+from pickwise.model.arrays import keep_freed_memory
 from pickwise.model.passes import sum_over_tasks
 
 _MAIL = "bucket bigint, lane bigint, sender bigint, parcel binary"
-_COUNTS = "bucket bigint, lanes bigint, symbols array<bigint>, states array<int>, counts array<bigint>"
-_BRANCHES = "bucket bigint, keys array<bigint>, symbols array<bigint>, counts array<bigint>, stems array<int>"
+_COUNTS = "bucket bigint, lanes bigint, wave bigint, parcel binary"
+_BRANCHES = "bucket bigint, keys array<bigint>, varieties array<bigint>, stems array<int>, parcel binary"
 _BASE_SCORES = "row_no bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
 
 # The more text is counted at once, the more of its pairs are repeats that needn't be shuffled.
 _SHARD_BYTES = 6 * 2**20
 _BUCKET_TOKENS = 2**20
 _TOKEN_BYTES = 7
-_COUNTS_PER_ROW = 256
 
 
 @dataclass(frozen=True)
@@ -87,42 +101,36 @@ class Lanes:
 
 
 @dataclass(frozen=True)
-class _Corpus:
-    """Encoded texts, of ``n_bytes`` before that."""
+class Corpus:
+    """Texts as ``Vocabulary.encode`` gives them."""
 
     shards: DataFrame
     n_bytes: int
-    token_bytes: int
-    max_depth: int
-    first_rare: int
-
-    @classmethod
-    def of(cls, docs: DataFrame, vocabulary: Vocabulary, settings: TreeSettings, shard_bytes: int) -> _Corpus:
-        first_rare = vocabulary.first_rarer_than(settings.min_count)
-        return cls(*vocabulary.encode(docs, shard_bytes), vocabulary.token_bytes, settings.max_depth, first_rare)
-
-    @property
-    def path_widths(self) -> list[int]:
-        return [self.token_bytes] * (1 + self.max_depth)
+    vocabulary: Vocabulary
 
-    def each(self, step: Callable[[int, pa.Array, Paths], pa.Table], schema: str) -> DataFrame:
-        """What ``step(shard, doc_ids, paths)`` gives for every shard."""
-        layout, max_depth, first_rare = Layout([self.token_bytes]), self.max_depth, self.first_rare
+    def each(self, step: Callable[[int, pa.Array, np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """What ``step(shard, doc_ids, tokens)`` gives for every shard."""
+        layout = Layout([self.vocabulary.token_bytes])
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keep_freed_memory()
             for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
                 (tokens,), _ = layout.unpack(row["tokens"])
-                paths = Paths.of(tokens, max_depth, first_rare)
-                yield from step(row["shard"][0].as_py(), row["doc_ids"].flatten(), paths).to_batches()
+                yield from step(row["shard"][0].as_py(), row["doc_ids"].flatten(), tokens).to_batches()
 
         return self.shards.mapInArrow(run, schema)
 
+    def joined(self, other: Corpus) -> Corpus:
+        apart = (part.shards.withColumn("shard", 2 * F.col("shard") + odd) for odd, part in enumerate((self, other)))
+        return Corpus(reduce(DataFrame.union, apart), self.n_bytes + other.n_bytes, self.vocabulary)
+
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted model. ``suffixes`` maps each common context to its longest retained suffix.
 
-    ``counts`` holds what follows the common contexts, and ``branches`` what follows all other retained ones.
+    ``counts`` holds what follows the common contexts, and ``branches`` what follows all other retained ones. A model
+    that was fitted in this application still has its ``training`` texts.
     """
 
     vocabulary: Vocabulary
@@ -132,25 +140,33 @@ class SuffixTree:
     lanes: Lanes
     branches: DataFrame
     settings: TreeSettings
+    training: Corpus | None = None
 
     @property
     def train_tokens(self) -> int:
         return int(self.smoothing.totals[ROOT])
 
-    def score(self, docs: DataFrame, shard_bytes: int = _SHARD_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, shard_bytes: int = _SHARD_BYTES, with_training: bool = False) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), and two log10 chances of the whole text.
 
         ``score`` is the tree's, and ``base_score`` that of its root alone: the add-one unigram model. A null or empty
         text is the end token alone. Each row is scored by its text, however long, repeated rows and null ids too. Other
         columns are ignored, and no documents give no rows.
-        """
-        corpus, smoothing = _Corpus.of(docs, self.vocabulary, self.settings, shard_bytes), self.smoothing
-        firsts, counts = self.vocabulary.firsts, self.vocabulary.counts
 
-        def at_root(shard: int, doc_ids: pa.Array, paths: Paths) -> pa.Table:
-            seen, ends = counts[np.searchsorted(firsts, paths.symbols, "right") - 1], paths.symbols == END
-            per_token = {"n_known": np.sign(seen), "base_score": np.log10(smoothing.at_root(seen))}
-            bounds = np.append(0, np.flatnonzero(ends) + 1)
+        ``with_training`` also scores the rows that the model was fitted on, without reading their texts again.
+        """
+        corpus, smoothing = Corpus(*self.vocabulary.encode(docs, shard_bytes), self.vocabulary), self.smoothing
+        if with_training:
+            if self.training is None:
+                raise ValueError("a loaded model doesn't have its training texts")
+            corpus = corpus.joined(self.training)
+
+        def at_root(shard: int, doc_ids: pa.Array, tokens: np.ndarray) -> pa.Table:
+            distinct, codes = numbered(tokens)
+            per_token = {"n_known": tokens != UNKNOWN, "base_score": np.log10(smoothing.at_root(distinct))[codes]}
+            # Without training texts, not even the end is known.
+            per_token["n_known"] &= smoothing.totals[ROOT] > 0
+            bounds = np.append(0, np.flatnonzero(tokens == END) + 1)
             rows = {"row_no": shard << 32 | np.arange(len(doc_ids)), "doc_id": doc_ids, "n_tokens": np.diff(bounds)}
             return pa.table(rows | {name: np.add.reduceat(values, bounds[:-1]) for name, values in per_token.items()})
 
@@ -158,43 +174,52 @@ class SuffixTree:
         scores = reduce(DataFrame.union, shares).groupBy("row_no").agg(F.sum("score").alias("score"))
         return corpus.each(at_root, _BASE_SCORES).join(scores.hint("merge"), "row_no").drop("row_no")
 
-    def _score_wave(self, corpus: _Corpus, wave: int) -> DataFrame:
-        """Per ``row_no``, the ``score`` of its tokens whose branches belong to this wave."""
-        smoothing, suffixes, waves = self.smoothing, self.suffixes, self.settings.waves
+    def _score_wave(self, corpus: Corpus, wave: int) -> DataFrame:
+        """Per ``row_no``, the ``score`` of its tokens that belong to this wave."""
+        smoothing, suffixes, paths_of = self.smoothing, self.suffixes, _wave_paths(self.vocabulary, self.settings, wave)
         copies = math.ceil(max(1, corpus.n_bytes / _TOKEN_BYTES / (2 * _BUCKET_TOKENS * self.lanes.buckets)))
-        lanes = replace(self.lanes, copies=copies)
-        to_branch, to_word = Layout([*corpus.path_widths, 8]), Layout([corpus.token_bytes, 4, 8, 4, 4])
+        lanes, n_buckets = replace(self.lanes, copies=copies), _branch_buckets(self.lanes, self.settings)
+        to_branch = Layout([*[self.vocabulary.token_bytes] * (1 + self.settings.max_depth), 4])
+        to_word = Layout([self.vocabulary.token_bytes, 4, 8, 4, 4])
 
-        def send(shard: int, _doc_ids: pa.Array, paths: Paths) -> pa.Table:
+        def send(shard: int, _doc_ids: pa.Array, tokens: np.ndarray) -> pa.Table:
+            places, paths = paths_of(tokens)
             # A token whose context stays among the common ones has no branch, and may pass through any bucket.
-            keys = scramble(shard << 32 | np.arange(len(paths.symbols)))
-            _, leaving = smoothing.contexts.departures(paths)
+            keys, (_, leaving) = scramble(shard << 32 | places), smoothing.contexts.departures(paths)
             keys[leaving.rows] = leaving.keys
-            addresses = bucket_of(keys, lanes.buckets)
-            due = np.flatnonzero(addresses % waves == wave)
-            row_nos = shard << 32 | paths.texts[due]
-            buckets, contents = to_branch.post(addresses[due], [*paths.tokens.take(due, 1), row_nos])
+            texts = np.searchsorted(np.flatnonzero(tokens == END), places)
+            buckets, contents = to_branch.post(bucket_of(keys, n_buckets), [*paths.tokens, texts])
             return _mail(buckets, np.full(len(buckets), shard % copies), shard, contents)
 
         def at_branches(key: tuple, mail: pa.Table, known: pa.Table) -> pa.Table:
-            columns, _ = to_branch.unpack(mail["parcel"])
-            paths, row_nos = Paths(columns[:-1]), columns[-1]
+            (*tokens, texts), bounds = to_branch.unpack(mail["parcel"])
+            paths, row_nos = Paths(np.stack(tokens)), np.repeat(mail["sender"], np.diff(bounds)) << 32 | texts
             stems, leaving = smoothing.contexts.departures(paths)
-            terms = map(as_bits, follow(paths, leaving, known, smoothing))
+            stems, (offsets, factors) = suffixes[stems], follow(paths, leaving, known, smoothing)
+
+            done, rest = np.flatnonzero(stems == ROOT), np.flatnonzero(stems != ROOT)
+            distinct, codes = numbered(paths.symbols[done])
+            sums = _log_sums(row_nos[done], offsets[done] + factors[done] * smoothing.at_root(distinct)[codes])
+            finished = {name: lists([0, len(values)], values) for name, values in zip(("row_nos", "scores"), sums)}
+            entries = (values[rest] for values in (paths.symbols, stems, row_nos, as_bits(offsets), as_bits(factors)))
             sender = key[0].as_py() * copies + key[1].as_py()
-            return lanes.post(sender, to_word, paths.symbols, suffixes[stems], row_nos, *terms)
+            along = pa.table({"bucket": [sender % lanes.buckets], "lane": [key[1].as_py()], **finished})
+            return pa.concat_tables([lanes.post(sender, to_word, *entries), along], promote_options="default")
 
         def at_words(mail: pa.Table, known: pa.Table) -> pa.Table:
-            (symbols, stems, row_nos, offsets, factors), _ = to_word.unpack(mail["parcel"])
-            asked, starts = Pairs(symbols, stems), np.flatnonzero(changes(row_nos))
+            (symbols, stems, row_nos, offsets, factors), _ = to_word.unpack(mail["parcel"].drop_null())
+            asked = Pairs(symbols, stems)
             at_stems = smoothing.chances(Counts.of(known), asked.symbols, asked.states)[asked.codes]
-            logs = np.log10(as_floats(offsets) + as_floats(factors) * at_stems)
-            return pa.table({"row_no": row_nos[starts], "score": np.add.reduceat(logs, starts)})
+            sums = _log_sums(row_nos, as_floats(offsets) + as_floats(factors) * at_stems)
+            finished = flat(mail["row_nos"]), flat(mail["scores"])
+            return pa.table(list(map(np.append, sums, finished)), ["row_no", "score"])
 
-        branches = self.branches.where(F.col("bucket") % waves == wave).drop("stems").withColumn("lanes", F.lit(1))
+        branches, counts = (table.where(F.col("wave") == wave) for table in (self.branches.drop("stems"), self.counts))
         sent = corpus.each(send, _MAIL).groupBy("bucket", "lane")
-        passed_on = sent.cogroup(_in_lanes(branches, copies)).applyInArrow(at_branches, _MAIL).groupBy("bucket", "lane")
-        scored = passed_on.cogroup(_in_lanes(self.counts, copies)).applyInArrow(at_words, "row_no bigint, score double")
+        together = sent.cogroup(_in_lanes(branches.withColumn("lanes", F.lit(1)), copies))
+        passed_on = together.applyInArrow(at_branches, f"{_MAIL}, row_nos array<bigint>, scores array<double>")
+        together = passed_on.groupBy("bucket", "lane").cogroup(_in_lanes(counts, copies))
+        scored = together.applyInArrow(at_words, "row_no bigint, score double")
         return scored.groupBy("row_no").agg(F.sum("score").alias("score"))
 
 
@@ -205,25 +230,26 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     a repeated row counts each time. Without documents, every token is unknown and has the chance 1.
     """
     texts = docs.select(F.col("text").cast("string"))
-    vocabulary = Vocabulary.of(texts, 4 * _SHARD_BYTES)
+    vocabulary = Vocabulary.of(texts, 5 * _SHARD_BYTES)
     docs = docs if "doc_id" in docs.columns else texts.withColumn("doc_id", F.xxhash64("text"))
-    corpus = _Corpus.of(docs, vocabulary, settings, _SHARD_BYTES)
-    candidates = _candidates(corpus, settings)
-    contexts, lanes = Contexts.of(candidates), _lanes(texts, candidates)
-    counts = _count_followers(corpus, contexts, lanes)
+    corpus = Corpus(*vocabulary.encode(docs, _SHARD_BYTES), vocabulary)
+    first_uncommon = vocabulary.first_rarer_than(settings.min_share / 2 * vocabulary.n_tokens)
+    candidates = _candidates(corpus, settings, first_uncommon)
+    contexts, lanes = Contexts.of(candidates, first_uncommon), _lanes(texts, candidates)
+    counts = _count_followers(corpus, contexts, lanes, settings)
     nothing = np.zeros(len(contexts))
 
     def sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for batch in batches:
-            yield 0, np.bincount(flat(batch["states"]), flat(batch["counts"]), len(contexts))
-            yield 1, np.bincount(flat(batch["states"]), minlength=len(contexts))
+        for seen in _each_parcel(batches):
+            yield 0, np.bincount(seen.states, seen.counts, len(contexts))
+            yield 1, np.bincount(seen.states, minlength=len(contexts))
 
-    summed = sum_over_tasks(counts.select("states", "counts"), sizes)
-    totals, varieties = summed.get(0, nothing), summed.get(1, nothing)
-    smoothing = Smoothing(contexts, totals, varieties, settings.discount, settings.strength)
+    summed = sum_over_tasks(counts, sizes)
+    totals, varieties, steps = summed.get(0, nothing), summed.get(1, nothing), (vocabulary.firsts, vocabulary.counts)
+    smoothing = Smoothing(contexts, totals, varieties, settings.discount, settings.strength, *steps)
 
     def gains(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for seen in map(Counts.of, batches):
+        for seen in _each_parcel(batches):
             own = smoothing.chances(seen, seen.symbols, seen.states, left_out=1)
             parents = smoothing.chances(seen, seen.symbols, contexts.parents[seen.states], left_out=1)
             yield 0, np.bincount(seen.states, seen.counts * np.log(own / parents), len(contexts))
@@ -233,34 +259,37 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     branches = reduce(DataFrame.union, grown)
 
     has_branch = np.zeros(len(contexts), bool)
-    has_branch[branches.select(F.explode(F.array_distinct("stems"))).distinct().toArrow()[0].to_numpy()] = True
+    has_branch[branches.select(F.explode("stems")).distinct().toArrow()[0].to_numpy()] = True
     suffixes = contexts.pruned(diverges & (totals >= settings.min_count) | has_branch)
-    return SuffixTree(vocabulary, smoothing, suffixes, counts, lanes, branches, settings)
+    return SuffixTree(vocabulary, smoothing, suffixes, counts, lanes, branches, settings, corpus)
 
 
 def _grow_wave(
-    corpus: _Corpus, smoothing: Smoothing, counts: DataFrame, lanes: Lanes, settings: TreeSettings, wave: int
+    corpus: Corpus, smoothing: Smoothing, counts: DataFrame, lanes: Lanes, settings: TreeSettings, wave: int
 ) -> DataFrame:
     """Test all contexts on this wave's branches, and keep how often each symbol follows those that are retained.
 
-    A bucket first asks for the chances at the stems, but only for the branches that are frequent enough to be tested.
+    A bucket first asks for the chances at its stems, but only below the root and for branches that will be tested.
     """
-    contexts = smoothing.contexts
-    to_branch, to_word, to_asker = Layout(corpus.path_widths), Layout([corpus.token_bytes, 4]), Layout([4])
+    contexts, width = smoothing.contexts, corpus.vocabulary.token_bytes
+    paths_of, n_buckets = _wave_paths(corpus.vocabulary, settings, wave), _branch_buckets(lanes, settings)
+    to_branch, to_word, to_asker = Layout([width] * (1 + settings.max_depth)), Layout([width, 4]), Layout([4])
 
-    def send(_shard: int, _doc_ids: pa.Array, paths: Paths) -> pa.Table:
+    def send(_shard: int, _doc_ids: pa.Array, tokens: np.ndarray) -> pa.Table:
+        _, paths = paths_of(tokens)
         _, leaving = contexts.departures(paths)
-        addresses = bucket_of(leaving.keys, lanes.buckets)
-        is_due = addresses % settings.waves == wave
-        buckets, contents = to_branch.post(addresses[is_due], paths.tokens.take(leaving.rows[is_due], 1))
-        return pa.table({"shard": buckets, "parcel": contents})
+        # Branches of the root travel in parcels of their own, which needn't be opened to ask.
+        addresses = 2 * bucket_of(leaving.keys, n_buckets) + (leaving.depths > 1)
+        addresses, contents = to_branch.post(addresses, paths.tokens.take(leaving.rows, 1))
+        return pa.table({"shard": addresses // 2, "asks": addresses % 2 == 1, "parcel": contents})
 
-    def opened(mail: pa.Table) -> tuple[Branches, Pairs]:
-        branches = Branches(Paths(to_branch.unpack(mail["parcel"])[0]), contexts, settings.min_count)
-        return branches, Pairs(branches.symbols, branches.stems)
+    def opened(mail: pa.Table) -> tuple[Branches, np.ndarray, Pairs]:
+        branches = Branches(Paths(np.stack(to_branch.unpack(mail["parcel"])[0])), contexts, settings.min_count)
+        below = np.flatnonzero(branches.stems != ROOT)
+        return branches, below, Pairs(branches.symbols[below], branches.stems[below])
 
     def ask(bucket: int, mail: pa.Table) -> pa.Table:
-        _, asked = opened(mail)
+        *_, asked = opened(mail.filter(mail["asks"]))
         return lanes.post(bucket, to_word, asked.symbols, asked.states)
 
     def answer(mail: pa.Table, known: pa.Table) -> pa.Table:
@@ -270,16 +299,41 @@ def _grow_wave(
         return pa.table({"shard": mail["sender"], "bucket": mail["bucket"], "parcel": to_asker.pack([chances], bounds)})
 
     def grow(bucket: int, mail: pa.Table, answers: pa.Table) -> pa.Table:
-        (branches, asked), ((answered,), _) = opened(mail), to_asker.unpack(answers.sort_by("bucket")["parcel"])
-        chances = as_floats(in_order_asked(answered, lanes.addresses(asked.symbols)))[asked.codes]
-        grown = branches.grow(chances, smoothing, settings.min_divergence)
-        rows, entries = parcels(np.arange(len(grown["keys"])) // _COUNTS_PER_ROW, **grown)
-        return pa.table({"bucket": np.full(len(rows), bucket), **entries})
-
-    sent = Shards(corpus.each(send, "shard bigint, parcel binary").repartition("shard"), lanes.buckets, corpus.n_bytes)
-    together = sent.each(ask, _MAIL).groupBy("bucket", "lane").cogroup(_in_lanes(counts))
+        (branches, below, asked), ((answered,), _) = opened(mail), to_asker.unpack(answers.sort_by("bucket")["parcel"])
+        distinct, codes = numbered(branches.symbols)
+        chances = smoothing.at_root(distinct, left_out=1)[codes]
+        chances[below] = as_floats(in_order_asked(answered, lanes.addresses(asked.symbols)))[asked.codes]
+        return pa.table({"bucket": [bucket], **branches.grow(chances, smoothing, settings.min_divergence)})
+
+    mail = corpus.each(send, "shard bigint, asks boolean, parcel binary")
+    sent = Shards(mail.repartition("shard"), n_buckets, corpus.n_bytes)
+    together = sent.each(ask, _MAIL).groupBy("bucket", "lane").cogroup(_in_lanes(counts.where(F.col("wave") == wave)))
     answers = together.applyInArrow(answer, "shard bigint, bucket bigint, parcel binary")
-    return settle(sent.each_with(answers, grow, _BRANCHES), "branches")
+    return settle(sent.each_with(answers, grow, _BRANCHES), "branches").withColumn("wave", F.lit(wave))
+
+
+def _wave_paths(vocabulary: Vocabulary, settings: TreeSettings, wave: int) -> Callable[[np.ndarray], tuple]:
+    """A function from a shard's tokens to the places and paths of those that belong to a wave."""
+    first_rare = vocabulary.first_rarer_than(settings.min_count)
+
+    def paths_of(tokens: np.ndarray) -> tuple[np.ndarray, Paths]:
+        places = np.flatnonzero(np.roll(tokens, 1) % settings.waves == wave)
+        return places, Paths.of(tokens, places, settings.max_depth, first_rare)
+
+    return paths_of
+
+
+def _branch_buckets(lanes: Lanes, settings: TreeSettings) -> int:
+    return max(FEWEST_GROUPS, math.ceil(lanes.buckets / settings.waves))
+
+
+def _log_sums(row_nos: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.flatnonzero(changes(row_nos))
+    return row_nos[starts], np.add.reduceat(np.log10(chances), starts)
+
+
+def _each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[Counts]:
+    return (Counts.of(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 
 def _mail(buckets: np.ndarray, lanes: np.ndarray, sender: int, contents: pa.Array) -> pa.Table:
@@ -292,7 +346,7 @@ def _in_lanes(table: DataFrame, copies: int = 1) -> GroupedData:
     return table.withColumn("lane", every_lane).groupBy("bucket", "lane")
 
 
-def _candidates(corpus: _Corpus, settings: TreeSettings) -> pa.Table:
+def _candidates(corpus: Corpus, settings: TreeSettings, first_uncommon: int) -> pa.Table:
     """All contexts with ``min_share`` and some rarer ones, found in one pass.
 
     Each shard reports the contexts that have half that share in it. A context's unreported occurrences are then less
@@ -301,7 +355,8 @@ def _candidates(corpus: _Corpus, settings: TreeSettings) -> pa.Table:
     """
     half = settings.min_share / 2
 
-    def report(_shard: int, _doc_ids: pa.Array, paths: Paths) -> pa.Table:
+    def report(_shard: int, _doc_ids: pa.Array, tokens: np.ndarray) -> pa.Table:
+        paths = Paths.of(tokens, np.arange(len(tokens)), settings.max_depth, first_uncommon)
         return pa.Table.from_batches(frequent_contexts(paths, half))
 
     reported = corpus.each(report, "key bigint, parent_key bigint, depth bigint, count bigint")
@@ -315,30 +370,31 @@ def _lanes(texts: DataFrame, candidates: pa.Table) -> Lanes:
     """The commoner a bucket's words are, the more tasks share its work."""
     counts, is_word = candidates["count"].to_numpy(), candidates["depth"].to_numpy() == 1
     n_tokens = counts.max(initial=1)
-    buckets = group_count(texts.sparkSession, n_tokens, _BUCKET_TOKENS)
+    buckets = group_count(texts.sparkSession, n_tokens, _BUCKET_TOKENS, FEWEST_GROUPS)
     listed, places = np.unique(bucket_of(candidates["key"].to_numpy()[is_word], buckets), return_inverse=True)
     multiples = 1 + (np.bincount(places, counts[is_word]) * buckets // n_tokens).astype(np.int64)
     return Lanes(buckets, listed[multiples > 1], multiples[multiples > 1])
 
 
-def _count_followers(corpus: _Corpus, contexts: Contexts, lanes: Lanes) -> DataFrame:
-    """How often each symbol follows each context. A row holds some hundred counts, and all those of its symbols."""
-    layout = Layout([corpus.token_bytes, 4, 6])
+def _count_followers(corpus: Corpus, contexts: Contexts, lanes: Lanes, settings: TreeSettings) -> DataFrame:
+    """How often each symbol follows each context: a parcel per bucket and wave, and one of the wave -1 for the root."""
+    waves = contexts.last_tokens() % settings.waves
+    waves[ROOT] = -1
 
-    def count(shard: int, _doc_ids: pa.Array, paths: Paths) -> pa.Table:
-        seen = Counts(paths.symbols, contexts.departures(paths)[0])
-        return lanes.post(shard, layout, seen.symbols, seen.states, seen.counts)
+    def count(shard: int, _doc_ids: pa.Array, tokens: np.ndarray) -> pa.Table:
+        paths = Paths.of(tokens, np.arange(len(tokens)), max(contexts.depth, 1), len(contexts.by_word))
+        seen = Counts(tokens, contexts.departures(paths)[0])
+        return lanes.post(shard, COUNT_LAYOUT, seen.symbols, seen.states, seen.counts)
 
     def add_lane(mail: pa.Table) -> pa.Table:
-        seen = Counts(*layout.unpack(mail["parcel"])[0])
-        return lanes.post(0, layout, seen.symbols, seen.states, seen.counts)
+        seen = Counts.of(mail)
+        return lanes.post(0, COUNT_LAYOUT, seen.symbols, seen.states, seen.counts)
 
     def add_bucket(mail: pa.Table) -> pa.Table:
-        seen = Counts(*layout.unpack(mail["parcel"])[0]).with_suffixes(contexts)
-        firsts = np.maximum.accumulate(np.arange(len(seen.symbols)) * changes(seen.symbols))
-        rows, entries = parcels(firsts // _COUNTS_PER_ROW, symbols=seen.symbols, states=seen.states, counts=seen.counts)
-        buckets = np.full(len(rows), mail["bucket"][0].as_py())
-        return pa.table({"bucket": buckets, "lanes": lanes.of(buckets), **entries})
+        seen, numbers = Counts.of(mail).with_suffixes(contexts), np.arange(-1, settings.waves)
+        contents = pa.concat_arrays([seen.parcel(waves[seen.states] == wave) for wave in numbers])
+        buckets = np.full(len(numbers), mail["bucket"][0].as_py())
+        return pa.table({"bucket": buckets, "lanes": lanes.of(buckets), "wave": numbers, "parcel": contents})
 
     per_lane = corpus.each(count, _MAIL).groupBy("bucket", "lane").applyInArrow(add_lane, _MAIL)
     return settle(per_lane.groupBy("bucket").applyInArrow(add_bucket, _COUNTS), "followers")

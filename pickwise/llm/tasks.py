@@ -64,9 +64,9 @@ def text_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
 
 
-def group_count(spark: SparkSession, amount: float, per_group: int) -> int:
-    """Enough groups for none to get much more than ``per_group``, and to give all shuffle partitions work."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_group))
+def group_count(spark: SparkSession, amount: float, per_group: int, fewest: int | None = None) -> int:
+    """Enough groups for none to get much more than ``per_group``, and by default for all shuffle partitions."""
+    return max(fewest or int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_group))
 
 
 @dataclass(frozen=True)
@@ -81,11 +81,14 @@ class Shards:
     n_bytes: int
 
     @classmethod
-    def of(cls, docs: DataFrame, shard_bytes: int) -> Shards:
-        """The shard is a hash of the row and its partition: it spreads repeated rows, and a retry gets the same."""
+    def of(cls, docs: DataFrame, shard_bytes: int, fewest: int | None = None) -> Shards:
+        """The shard is a hash of the row and its partition: it spreads repeated rows, and a retry gets the same.
+
+        Little text is still cut into the ``fewest`` shards, by default one for each shuffle partition.
+        """
         docs = ids_and_texts(docs)
         n_bytes = text_bytes(docs)
-        count = group_count(docs.sparkSession, n_bytes, shard_bytes)
+        count = group_count(docs.sparkSession, n_bytes, shard_bytes, fewest)
         shard = F.pmod(F.xxhash64("doc_id", F.octet_length("text"), F.spark_partition_id()), F.lit(count))
         return cls(docs.withColumn("shard", shard).repartition("shard"), count, n_bytes)
 

@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from pickwise.llm.arrays import bounds_of, factorize, flat, index_in, list_sizes, lists
 from pickwise.llm.parcels import Layout, by_address, in_order_asked
-from pickwise.llm.tasks import Shards, chunks, freeing_shuffles, group_count, settle
+from pickwise.llm.tasks import Shards, chunks, freeing_shuffles, settle
 from pickwise.llm.words import Words
 from pickwise.operators.ordering import ranked
 
 # The token after the last word of a text, and that of every word that the vocabulary lacks. Words follow from 2 on.
 END, UNKNOWN = 0, 1
 
+# Every sender writes to every bucket, so a small corpus isn't cut any finer than this.
+FEWEST_GROUPS = 8
+
 _ENCODED = "shard bigint, doc_ids array<bigint>, tokens binary"
 _BUCKET_WORDS = 2**18
 _ASKING_BYTES = 32 * 2**20
@@ -62,14 +65,18 @@ class Vocabulary:
     def token_bytes(self) -> int:
         return math.ceil(int(self.firsts[-1]).bit_length() / 8)
 
-    def first_rarer_than(self, count: int) -> int:
+    @property
+    def n_tokens(self) -> int:
+        return int(np.diff(self.firsts) @ self.counts[:-1])
+
+    def first_rarer_than(self, count: float) -> int:
         """The token from which on all words were seen less often than that."""
         return int(self.firsts[2 + np.count_nonzero(self.counts[2:-1] >= count)])
 
     def encode(self, docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
         """A table with a row per ``shard``: its ``doc_ids``, and a parcel of their ``tokens``; and the texts' size."""
-        shards, layout = Shards.of(docs, shard_bytes), Layout([self.token_bytes])
-        buckets = group_count(docs.sparkSession, self.firsts[-1] / _BUCKET_WORDS + shards.n_bytes / _ASKING_BYTES, 1)
+        shards, layout = Shards.of(docs, shard_bytes, FEWEST_GROUPS), Layout([self.token_bytes])
+        buckets = max(FEWEST_GROUPS, math.ceil(self.firsts[-1] / _BUCKET_WORDS + shards.n_bytes / _ASKING_BYTES))
 
         def words_of(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             parts = (Words.of(chunk["text"], lower=True) for chunk in chunks(docs.to_batches()))
