@@ -37,7 +37,8 @@ def test_compaction_repacking_and_streaming_change_no_value(spark, tmp_path):
         store.folder.write(f"{number}.json", f"[{text}]".encode())
     compact(spark, tmp_path / "store", tmp_path / "compacted")
     repack(read_files(spark, tmp_path / "store"), MatchStore(spark, tmp_path / "repacked"))
-    compact_files(watch_files(spark, tmp_path / "store"), f"{tmp_path}/streamed").awaitTermination()
+    output = f"{tmp_path}/streamed"
+    compact_files(watch_files(spark, tmp_path / "store", output), output).awaitTermination()
 
     expected = list(map(exactly, TEXTS))
     assert dataset(spark, tmp_path / "compacted") == dataset(spark, dataset_path(f"{tmp_path}/streamed")) == expected
