@@ -33,9 +33,6 @@ class Examples:
         cells, numbers = is_kept[self.columns], np.cumsum(is_kept) - 1
         return Examples(self.size, self.rows[cells], numbers[self.columns[cells]], self.values[cells])
 
-    def column_sums(self, n_columns: int) -> np.ndarray:
-        return np.bincount(self.columns, self.values, n_columns).astype(float)
-
     def weighed(self, weights: np.ndarray) -> np.ndarray:
         """Each example's sum of values times the weights of their columns."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.size)
@@ -43,12 +40,12 @@ class Examples:
     def chances(self, parameters: np.ndarray) -> np.ndarray:
         return sigmoid(parameters[-1] + self.weighed(parameters))
 
-    def loss_as_negatives(self, parameters: np.ndarray) -> np.ndarray:
-        """The gradient of the summed sigmoid loss if all examples were negative, and last that loss."""
+    def loss_as_negatives(self, parameters: np.ndarray, copies: np.ndarray | int = 1) -> np.ndarray:
+        """The gradient of the summed sigmoid loss if all ``copies`` of the examples were negative, then that loss."""
         chances = self.chances(parameters)
-        slopes = chances * (1 - chances)
+        slopes = copies * chances * (1 - chances)
         by_column = np.bincount(self.columns, self.values * slopes[self.rows], len(parameters) - 1)
-        return np.append(by_column, [slopes.sum(), chances.sum()])
+        return np.append(by_column, [slopes.sum(), (copies * chances).sum()])
 
 
 def non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[float, np.ndarray]:

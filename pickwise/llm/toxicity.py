@@ -22,7 +22,6 @@ MIN_TOXICITY = 0.5
 
 # A term is a word, or its first so many bytes, which its inflected forms share.
 _STEM_BYTES = (5, 7)
-_CANDIDATE_TERMS = 100_000
 _COUNTED_BYTES = 4 * 2**20
 
 # Log likelihood ratios from which a term is considered at all, and from which it is taken for sure.
@@ -53,14 +52,13 @@ def fit_toxicity(
     confirmed: DataFrame,
     prior: float,
     max_positives: int = 20_000,
-    max_terms: int = 8192,
     passes: int = 20,
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` is ``confirmed`` as toxic, and from all ``docs`` as unlabelled data.
 
-    At most ``max_positives`` confirmed documents are used, chosen by a hash of their ids. The model weighs up to
-    ``max_terms`` terms that stand out most in them. Term counts and each of the ``passes`` cover the whole corpus; the
-    passes read a small table of features, not the texts.
+    At most ``max_positives`` confirmed documents are used, chosen by a hash of their ids. The model weighs every
+    term that stands out in them, however many do, so there are no ties to settle. Term counts and each of the
+    ``passes`` cover the whole corpus; the passes read a small table of distinct features, not the texts.
 
     Null ids confirm nothing, and a repeated confirmed document counts once. Without any, every text scores ``prior``.
     """
@@ -72,17 +70,19 @@ def fit_toxicity(
     if toxic.isEmpty():
         return ToxicityModel(np.zeros(0, np.int64), np.array([math.log(prior / (1 - prior))]))
 
-    terms, is_sure = _telling_terms(toxic.select("text"), docs.select("text"), prior, max_terms)
+    terms, is_sure = _telling_terms(toxic.select("text"), docs.select("text"), prior)
     positives = toxic.select("doc_id", _features(terms)).select("doc_id", "features.*")
     positives = _stored_examples(positives.orderBy(F.xxhash64(*positives.columns)).limit(max_positives).toArrow())
     is_needed = is_sure | _explains_more(positives, is_sure)
     terms, positives = terms[is_needed], positives.with_columns(is_needed)
-    unlabelled = settle(docs.select(_features(terms)).select("features.*"), "features")
-    n_unlabelled = unlabelled.count()
+    features = docs.select(_features(terms)).select("features.*")
+    unlabelled = settle(features.groupBy("columns", "values").count(), "features")
+    n_unlabelled = unlabelled.agg(F.sum("count")).first()[0]
 
     def unlabelled_loss(parameters: np.ndarray) -> np.ndarray:
         def losses(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-            return ((0, _stored_examples(batch).loss_as_negatives(parameters)) for batch in batches)
+            for batch in batches:
+                yield 0, _stored_examples(batch).loss_as_negatives(parameters, batch["count"].to_numpy())
 
         return sum_over_tasks(unlabelled, losses)[0] / n_unlabelled
 
@@ -93,6 +93,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
     """Set ``column`` to a score from 0 to 1 for the whole ``text``; other columns stay as they are. No shuffle.
 
     Every row gets a score from its text alone, repeated rows and null ids too. A null or empty text gets the lowest.
+    No documents give no rows.
     """
 
     def score(texts: pa.Array) -> pa.Array:
@@ -162,44 +163,42 @@ def _texts_per_row(sample: DataFrame, repeats: DataFrame) -> float:
     return copies.agg(F.avg(1 / F.coalesce("count", F.lit(1)))).first()[0]
 
 
-def _telling_terms(
-    toxic_texts: DataFrame, all_texts: DataFrame, prior: float, max_terms: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(toxic_texts: DataFrame, all_texts: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """The terms whose texts seem to be mostly toxic, and which of them are sure, by a Poisson test against the corpus.
 
     A text counts by the term's strength in it. Otherwise a few long toxic texts would bring in all their rare words.
     It counts once however many rows hold it: among the toxic texts, in the corpus and in the prior alike.
     """
     distinct_toxic, repeats = toxic_texts.distinct(), _repeated_texts(all_texts)
+    # Every row is counted, and the surplus copies are taken off again.
+    weighted = all_texts.withColumn("weight", F.lit(1)).union(repeats.select("text", 1 - F.col("count")))
+    n_rows, n_texts = weighted.agg(F.count_if(F.col("weight") > 0), F.sum("weight")).first()
+    toxic_share = prior * n_rows * _texts_per_row(toxic_texts, repeats) / n_texts
+
+    strength, found, expected = F.col("strength"), F.col("found"), F.col("expected")
+    in_toxic = _term_sums(distinct_toxic.withColumn("weight", F.lit(1))).where(F.col("texts") > 1)
+    by_chance = _term_sums(weighted).select("term", (strength / n_texts * distinct_toxic.count()).alias("expected"))
+    evidence = found * F.log(F.try_divide(found, expected)) - found + expected
+    telling = (
+        in_toxic.select("term", strength.alias("found"))
+        .join(by_chance.hint("merge"), "term")
+        .where((found > expected * max(1, 0.5 / toxic_share)) & (evidence >= _MIN_EVIDENCE))
+        .select("term", (evidence >= _SURE_EVIDENCE).alias("is_sure"))
+    )
+    return tuple(column.to_numpy() for column in settle(telling, "terms").toArrow().sort_by("term").columns)
+
+
+def _term_sums(texts: DataFrame) -> DataFrame:
+    """Per ``term``: the number of ``texts`` that hold it, and the sum of its ``strength`` in each times its weight."""
 
-    def count_toxic(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _COUNTED_BYTES):
             words = Words.of(chunk["text"], LETTERS_AND_DIGITS, lower=True)
             rows, hashes = _terms(words)
             distinct, columns = factorize(hashes)
             held = _strengths(words, rows, columns)
-            sums = {"texts": np.bincount(held.columns), "strength": held.column_sums(len(distinct))}
-            yield pa.record_batch({"term": distinct, **sums})
+            strengths = np.bincount(held.columns, held.values * chunk["weight"].to_numpy()[held.rows]).astype(float)
+            yield pa.record_batch({"term": distinct, "texts": np.bincount(held.columns), "strength": strengths})
 
-    counted = distinct_toxic.mapInArrow(count_toxic, "term bigint, texts bigint, strength double").groupBy("term")
-    counted = counted.sum("texts", "strength").toDF("term", "texts", "strength").where(F.col("texts") > 1)
-    strongest = counted.orderBy(F.desc("strength"), "term").limit(_CANDIDATE_TERMS).drop("texts").toArrow()
-    candidates, found = (column.to_numpy() for column in strongest.columns)
-
-    def count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for chunk in chunks(batches, _COUNTED_BYTES):
-            held, weights = _examples(chunk["text"], candidates), chunk["weight"].to_numpy()
-            strengths = np.bincount(held.columns, held.values * weights[held.rows], len(candidates)).astype(float)
-            yield 0, np.append(strengths, [np.count_nonzero(weights > 0), weights.sum()])
-
-    # Every row is counted, and the surplus copies are taken off again.
-    weighted = all_texts.withColumn("weight", F.lit(1)).union(repeats.select("text", 1 - F.col("count")))
-    summed = sum_over_tasks(weighted, count_all)[0]
-    everywhere, (n_rows, n_texts) = summed[:-2], summed[-2:]
-    expected = everywhere / n_texts * distinct_toxic.count()
-    toxic_share = prior * n_rows * _texts_per_row(toxic_texts, repeats) / n_texts
-    stands_out = found > expected * max(1, 0.5 / toxic_share)
-    evidence = np.where(stands_out, found * np.log(found / expected) - found + expected, 0)
-    best = np.argsort(-evidence, kind="stable")[:max_terms]
-    best = best[evidence[best] >= _MIN_EVIDENCE]
-    return candidates[best], evidence[best] >= _SURE_EVIDENCE
+    counted = texts.mapInArrow(count, "term bigint, texts bigint, strength double")
+    return counted.groupBy("term").sum("texts", "strength").toDF(*counted.columns)

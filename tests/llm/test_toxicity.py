@@ -95,3 +95,17 @@ def test_a_few_dozen_confirmed_cases_carry_over_to_unseen_texts(spark, small_dir
     scored = with_toxicity(unseen.join(read_table(spark, large_dir, "labels"), "doc_id"), model)
     flagged = dict(tuples(scored.selectExpr("toxic", "int(toxicity >= 0.5) AS flag").groupBy("toxic").avg("flag")))
     assert flagged[0] < 0.01 and flagged[1] > 0.75
+
+
+def test_no_term_is_lost_among_ten_thousand_insults_and_many_more_candidates(spark):
+    def filler(number):
+        return " ".join(np.base_repr(36**3 + 12 * number + place, 36) for place in range(12))
+
+    toxic = [(number, f"{filler(number // 2)} z{np.base_repr(36**3 + number // 2, 36)}") for number in range(20_000)]
+    toxic = [(doc_id, text + "!" * (doc_id % 2)) for doc_id, text in toxic]
+    harmless = [(20_000 + number, filler(number // 10) + "." * (number % 10)) for number in range(100_000)]
+    docs = frame(spark, toxic + harmless)
+    model = fit_toxicity(docs, docs.where("doc_id < 20000"), prior=0.17, passes=6)
+    assert len(model.terms) == 10_000
+    flagged = with_toxicity(docs, model).where("toxicity >= 0.5")
+    assert tuples(flagged.selectExpr("count(*)", "max(doc_id)")) == [(20_000, 19_999)]
