@@ -47,7 +47,8 @@ def write_archives(
 
     Null html is empty, a null url is 'about:blank', and spaces and control characters in urls are percent-encoded.
     Repeated rows are written alike, so rows that tie for the smallest id are all responses. A row without an id comes
-    after all others and is never referred to. Other columns are ignored, and no pages give no files.
+    after all others and is never referred to. Other columns are ignored, and no pages give no files. Neither
+    the html nor the url has a limit on its length.
     """
     folder = Folder.at(pages.sparkSession, path)
     date = (captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -16,7 +17,6 @@ _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 2**20
 # A compressed byte expands to about a thousand at most, so this bounds what one step of decompression adds.
 _STEP_BYTES = 2**13
-_MAX_HEADER_BYTES = 2**24
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -93,22 +93,25 @@ class _Buffered:
 
 
 def _read_member(source: _Buffered, offset: int) -> tuple[dict[str, str], bytes, int]:
-    """A member's headers, its block and its end. Decompression stops once it exceeds the declared length."""
+    """A member's headers, its block and its end. Decompression stops at a wrong start or beyond the declared length."""
     inflater, content = zlib.decompressobj(_GZIP), bytearray()
-    headers, block_start, limit = None, 0, _MAX_HEADER_BYTES
+    headers, block_start, limit = None, 0, math.inf
     while not inflater.eof:
         compressed = source.at(offset, _STEP_BYTES)
         if not compressed:
             raise _Damage("truncated")
+        searched = max(0, len(content) - len(_BLANK_LINE))
         try:
             content += inflater.decompress(compressed)
         except zlib.error:
             raise _Damage("bad_gzip") from None
         offset += len(compressed) - len(inflater.unused_data)
-        if headers is None and (head_end := content.find(_BLANK_LINE)) >= 0:
+        if not b"WARC/".startswith(content[:5]):
+            raise _Damage("bad_header")
+        if headers is None and (head_end := content.find(_BLANK_LINE, searched)) >= 0:
             headers, block_start = _fields(content[:head_end]), head_end + len(_BLANK_LINE)
             length = whole_number(headers.get("content-length"))
-            if not content.startswith(b"WARC/") or length is None or length < 0:
+            if length is None or length < 0:
                 raise _Damage("bad_header")
             limit = block_start + length + len(_BLANK_LINE)
         if len(content) > limit:

@@ -102,3 +102,9 @@ def test_records_of_other_writers_are_read():
 
 def test_no_pages_and_empty_files_give_no_records(spark, tmp_path):
     assert tuples(queries.archived_pages(spark, write_tables(tmp_path))) == read() == []
+
+
+def test_a_header_of_any_length_reads_back():
+    url = "http://a.example/" + "x" * 18 * 2**20
+    (record,) = read(gzip_member({"WARC-Target-URI": url}, b"hello"))
+    assert (record.fault, record.payload) == (None, b"hello") and record.headers["warc-target-uri"] == url
