@@ -52,7 +52,7 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Every link is confirmed on full sets. A null or empty text is a group of its own, and a row without an id is kept
     with a null ``component_id``. Rows that share an id are one document and get the same verdict. Other columns are
-    ignored, and no documents give no rows.
+    ignored, and no documents give no rows. A text of any length is compared whole.
     """
     groups = alike_groups(docs, similarity, TensoredBanding.for_similarity(similarity))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -61,11 +61,16 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the ``near_copy_groups``, with all its columns: that with the smallest id.
 
-    Of rows that share that id, one with the greatest text stays. Rows without an id all stay.
+    Of rows that share that id, one with the greatest text stays; no others are sorted. Rows without an id all stay.
     """
-    dropped = settle(near_copy_groups(docs, similarity).where(~F.col("kept")).select("doc_id"), "copies")
-    place, by_text = spare_name(docs), Window.partitionBy("doc_id").orderBy(F.desc("text"))
+    has_id, place = F.col("doc_id").isNotNull(), spare_name(docs)
+    verdicts = near_copy_groups(docs, similarity).where(has_id).groupBy("doc_id", "kept").count()
+    special = settle(verdicts.where(~F.col("kept") | (F.col("count") > 1)), "copies")
+    unique = docs.where(has_id).join(special, docs["doc_id"] == special["doc_id"], "left_anti")
+    plain = unique.union(docs.where(~has_id))
+    if (repeated := special.where("kept")).isEmpty():
+        return plain
     # Spark plans this as a group limit on both sides of the shuffle, so an id costs one row per task.
-    once = docs.where(F.col("doc_id").isNotNull()).withColumn(place, F.row_number().over(by_text))
-    once = once.where(F.col(place) == 1).drop(place)
-    return once.join(dropped, once["doc_id"] == dropped["doc_id"], "left_anti").union(docs.where("doc_id IS NULL"))
+    by_text = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
+    rivals = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi").withColumn(place, by_text)
+    return plain.union(rivals.where(F.col(place) == 1).drop(place))

@@ -3,12 +3,14 @@
 A cluster is cut into blocks that fit a task, and blocks are compared two at a time. A text is thus shuffled once per
 block instead of once per candidate pair, and only enough links to span each group come back.
 
-That would be quadratic for a huge cluster. Such clusters have two causes, and each has an exact, linear remedy:
+That would be quadratic for a huge cluster. Such clusters have three causes, and each has an exact, linear remedy:
 
 - Texts that merely share boilerplate. Alike texts must share one of their rarest shingles (the prefix filter), so the
   cluster is formed anew from those alone, and falls apart. Texts with too much of their own then drop out by size.
 - One text in very many variants. Every block is first compared with the cluster's most typical text. All members that
   reach it form the core; they are connected already, so that only the rest needs comparing with anything.
+- Texts that drift, like the revisions of a page, and are like their neighbours only. The holders of each rare shingle
+  gather round the most typical of them, and comparisons stay within these stars. Any alike pair shares one.
 
 Every join on a cluster or a shingle is salted where the key is common, so no task receives a whole cluster.
 """
@@ -42,11 +44,42 @@ def confirmed_links(members: DataFrame, similarity: Similarity, block_bytes: int
         return links
 
     crowd = _by_cluster(members, sizes.where(is_huge), sizes).select("doc_id", "text")
-    marked = _mark_cores(_by_rarest_shingles(crowd, similarity), similarity, block_bytes)
+    prefixes = _prefixes(crowd, similarity)
+    marked = _mark_cores(_by_rarest_shingles(crowd, prefixes, similarity), similarity, block_bytes)
     sizes = _block_counts(marked, block_bytes)
     unsettled = sizes.where("rest_blocks > 0 AND rest_blocks + core_blocks > 1")
-    across_blocks = _compare_blocks(_by_cluster(marked, unsettled, sizes), similarity)
-    return links.union(marked.select("doc_id", "other_id")).union(across_blocks)
+    if unsettled.where(is_huge).isEmpty():
+        rest = _by_cluster(marked, unsettled, sizes)
+    else:
+        rest = _in_stars_where_cheaper(marked, unsettled, sizes, prefixes, block_bytes)
+    return links.union(marked.select("doc_id", "other_id")).union(_compare_blocks(rest, similarity))
+
+
+def _in_stars_where_cheaper(
+    marked: DataFrame, unsettled: DataFrame, sizes: DataFrame, prefixes: DataFrame, block_bytes: int
+) -> DataFrame:
+    """The members of the ``unsettled`` clusters, with each cluster cut into stars if fewer texts are then shuffled.
+
+    The stars are laid out from ids alone. One that lies wholly in the core has nothing to add.
+    """
+    marked, member = marked.drop("other_id").withColumn("variant", F.hash("text")), ["doc_id", "variant"]
+    huge = _by_cluster(marked, unsettled.where(F.col("rest_blocks") > _MAX_PLAIN_BLOCKS), sizes)
+    narrow = huge.select(F.col("cluster").alias("whole"), *member, "in_core", F.octet_length("text").alias("bytes"))
+    held = settle(narrow.join(prefixes, member), "holders").withColumn("key", F.explode("keys"))
+    center = F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("cluster")
+    keys = settle(held.groupBy("key").agg(F.count("*").alias("count"), center, F.min("in_core").alias("done")), "keys")
+    centers = keys.where((F.col("count") > 1) & ~F.col("done")).select("key", "cluster")
+    gathered = join_skewed(held, centers, ["key"], sizes=keys)
+    seats = settle(gathered.select("cluster", *narrow.columns).distinct(), "seats")
+
+    stars = _block_counts(seats, block_bytes, F.col("bytes"), whole=F.first("whole"))
+    copies = F.col("count") * F.col("rest_blocks")
+    costs = stars.groupBy("whole").agg(F.sum(copies)).toDF("cluster", "in_stars")
+    stays_whole = (F.col("rest_blocks") <= _MAX_PLAIN_BLOCKS) | (F.col("in_stars") >= copies)
+    uncut = settle(unsettled.join(costs, "cluster", "left").where(stays_whole).drop("in_stars"), "clusters")
+    chosen = stars.join(uncut.select(F.col("cluster").alias("whole")), "whole", "left_anti").drop("whole")
+    seated = _by_cluster(seats, chosen, stars).join(marked.select(*member, "text"), member).drop("whole", "bytes")
+    return _by_cluster(marked, uncut, sizes).unionByName(seated)
 
 
 def _by_cluster(members: DataFrame, facts: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -60,17 +93,18 @@ def _per_cluster(members: DataFrame, **facts: Column) -> DataFrame:
     return settle(members.groupBy("cluster").agg(F.count("*").alias("count"), *named), "clusters")
 
 
-def _blocks(block_bytes: int, chosen: Column) -> Column:
-    return F.ceil(F.sum(F.when(chosen, F.octet_length("text") + _TEXT_BYTES).otherwise(0)) / block_bytes)
+def _blocks(block_bytes: int, chosen: Column, size: Column | None = None) -> Column:
+    size = F.octet_length("text") if size is None else size
+    return F.ceil(F.sum(F.when(chosen, size + _TEXT_BYTES).otherwise(0)) / block_bytes)
 
 
 def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "text"), F.col(blocks))
 
 
-def _block_counts(members: DataFrame, block_bytes: int) -> DataFrame:
-    rest, core = _blocks(block_bytes, ~F.col("in_core")), _blocks(block_bytes, F.col("in_core"))
-    return _per_cluster(members, rest_blocks=rest, core_blocks=core)
+def _block_counts(members: DataFrame, block_bytes: int, size: Column | None = None, **more: Column) -> DataFrame:
+    rest, core = _blocks(block_bytes, ~F.col("in_core"), size), _blocks(block_bytes, F.col("in_core"), size)
+    return _per_cluster(members, rest_blocks=rest, core_blocks=core, **more)
 
 
 def _compare_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -99,8 +133,8 @@ def _smallest_reached(members: pa.Table, similarity: Similarity) -> np.ndarray:
     return roots[np.searchsorted(distinct, ids)]
 
 
-def _by_rarest_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cluster texts by the prefix filter. Adds ``cluster``, and ``typicality``: how common a text's shingles are."""
+def _prefixes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per text: the rare shingles, or ``keys``, of which any alike text has one, and how common its shingles are."""
     sets = per_text(F.col("text"), lambda texts: lists(*reversed(similarity.sets(texts))), "array<bigint>")
     crowd = crowd.withColumn("variant", F.hash("text"))
     held = crowd.withColumn("set", sets).select(
@@ -122,7 +156,12 @@ def _by_rarest_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
         (F.col("total") / F.col("size")).alias("typicality"),
         F.slice("rarest.shingle", 1, (spare + 1).cast("int")).alias("keys"),
     )
-    prefixes = settle(prefixes, "prefixes")
+    return settle(prefixes, "prefixes")
+
+
+def _by_rarest_shingles(crowd: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cluster texts by the prefix filter. Adds ``cluster`` and ``typicality``."""
+    crowd = crowd.withColumn("variant", F.hash("text"))
     clusters = key_clusters(prefixes, prefixes.agg(F.sum(F.size("keys"))).first()[0] or 0)
     members = _with_possible_partner(prefixes.join(clusters, "doc_id"), similarity)
     return settle(crowd.join(members, ["doc_id", "variant"]), "candidates")

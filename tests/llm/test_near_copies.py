@@ -111,3 +111,29 @@ def test_no_documents_give_no_groups(spark):
 def test_the_query_equals_its_sql(spark, small_dir):
     result = queries.near_copy_components(spark, small_dir)
     by_hand.assert_matches_sql(result, queries_sql.NEAR_COPY_COMPONENTS, small_dir)
+
+
+def test_the_revisions_of_a_page_cost_in_proportion_to_their_number(spark, monkeypatch):
+    def revisions(count):
+        """Each is one word from the last, but for a rewrite of a third of the page after every 150."""
+        draw, page = random.Random(1), numbered(200).split()
+        for number in range(count):
+            for place in range(60) if number % 150 == 149 else [draw.randrange(200)]:
+                page[place] = f"r{number}x{place}"
+            yield number, " ".join(page)
+
+    compare, shuffled = verification._compare_blocks, []
+
+    def count_and_compare(texts, similarity):
+        shuffled.append(texts.agg(F.sum(F.col("rest_blocks") + F.col("core_blocks"))).first()[0] or 0)
+        return compare(texts, similarity)
+
+    monkeypatch.setattr(verification, "_compare_blocks", count_and_compare)
+    for count in (2400, 600):
+        members = frame(spark, revisions(count)).select(F.lit(0).cast("bigint").alias("cluster"), "doc_id", "text")
+        links = verification.confirmed_links(members, Similarity(), 32 * 34_000)
+    many, few = sum(shuffled[:2]), sum(shuffled[2:])
+    assert many < 5 * few and many < 15 * 2400
+    smallest, expected = by_hand.components(tuples(links)), by_hand.groups(list(revisions(600)), 5)
+    assert [smallest.get(doc_id, doc_id) for doc_id, _, _ in expected] == [row[2] for row in expected]
+    assert len(set(smallest.values())) == 4
