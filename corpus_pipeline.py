@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before kept, and its result is written to the shared folder and read again, so that a
-lost executor never costs more than one stage. All stages but the last return the columns of their input.
+lost executor never costs more than one stage. All stages but the last return the columns of their input, extra ones of
+any name included; the last ignores them. Every stage reads whole texts of any length, takes null for an empty text, and
+gives no rows for no documents. Only the near-copy stage looks across rows, so only there can they tie.
 """
 
 from __future__ import annotations
@@ -29,7 +31,10 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that with the smallest id. Rows without words or an id all stay."""
+    """Keep one row of each group of near copies: that with the smallest id and, of several, the greatest text.
+
+    A text without words is a copy of no other, and rows without an id all stay.
+    """
     return drop_near_copies(docs)
 
 
@@ -41,7 +46,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and correct ``n_chars`` where the text changed. All rows stay."""
+    """Replace every secret by a placeholder, and correct ``n_chars`` where the text changed. All rows stay.
+
+    The documents must have that column. A null text stays null.
+    """
     clean = spare_name(docs)
     n_chars = F.when(F.col(clean) != F.col("text"), F.length(clean)).otherwise(F.col("n_chars"))
     redacted = docs.withColumn(clean, redact_secrets(F.col("text")))

@@ -45,7 +45,7 @@ def fingerprint(text: Column, shingle_words: int = 5, permutations: int = 125) -
     """Four hex digits for each permutation of the whole text's shingles. No shuffle.
 
     It depends on the words alone, with A to Z folded, so equal texts have equal fingerprints in any row or job. A text
-    without words, or null, has the empty fingerprint.
+    without words, or null, has the empty fingerprint. No rows give no fingerprints.
     """
 
     def compute(texts: pa.Array) -> pa.Array:

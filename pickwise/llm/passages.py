@@ -61,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
 
     A null or empty text has no words. A passage that repeats only within a document stays, and so rows that share an
     id take nothing from each other. A row without an id neither loses words nor costs others any. Other columns are
-    ignored, and no documents give no rows.
+    ignored, and no documents give no rows. A text of any length is judged whole.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, got {window}")

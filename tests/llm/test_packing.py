@@ -85,3 +85,22 @@ def test_the_sample_takes_hardly_more_sequences_than_its_tokens_need(spark, toke
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces_by_hand(tokenizer, rows)]
     assert_same_rows([tuple(piece.values())[:5] for piece in pieces], expected)
     assert len(checked_sequences(pieces)) <= 1.005 * math.ceil(sum(piece["length"] for piece in pieces) / 1024)
+
+
+@pytest.mark.parametrize("rule", ["residual_norm", "dot_product"])
+def test_placement_equals_a_plain_search_of_all_sequences(rule):
+    capacity = Capacity(tokens=64, documents=4, attention=2048, weights=(1, 0.5, 0.25), rule=rule)
+    lengths, rooms, expected = np.random.default_rng(5).integers(1, 46, 400).tolist(), {}, []
+
+    def misfit(room, demand):
+        has, needs = room / capacity.limits, demand / capacity.limits
+        return sum(capacity.weights * ((has - needs) ** 2 if rule == "residual_norm" else has * needs))
+
+    for piece, length in enumerate(lengths):
+        demand = np.array([length, 1, length**2])
+        fitting = [(misfit(room, demand), name) for name, room in rooms.items() if all(room >= demand)]
+        _, best = min(fitting, default=(0, piece))
+        room = rooms.get(best, capacity.limits)
+        expected.append((best, 64 - room[0]))
+        rooms[best] = room - demand
+    assert list(zip(*best_fit(np.array(lengths), capacity))) == expected

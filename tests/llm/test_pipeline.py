@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from pickwise.llm.tables import TABLES
+from pickwise.llm.quality import fit_quality_rules, with_quality
+from pickwise.llm.tables import TABLES, read_table, training_labels
 from tests.helpers import assert_same_rows, dicts, tuples
+from tests.llm import by_hand
 from tests.llm.samples import ODD_ROWS, edited, frame, prose, write_tables
 from tests.llm.test_packing import checked_sequences, pieces_by_hand
 
@@ -18,7 +20,7 @@ LEAKING = [(500, f"{prose(150, 500)} token=abcdefgh12345678")]
 
 
 def documents(rows):
-    return [(doc_id, text, None, "web", text and len(text)) for doc_id, text in rows]
+    return [(doc_id, text, None, "web", None if text is None else len(text)) for doc_id, text in rows]
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +52,28 @@ def test_a_stage_passes_odd_rows_on_unchanged_or_drops_them(spark, folder, stage
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_tables(tmp_path))) == []
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_gives_exactly_the_rows_that_its_rule_keeps(spark, folder, tokenizer, name):
+    rows = ODD_ROWS + JUNK[:2] * 2 + COPIES + CLEAN[:2] + QUOTING * 2 + LEAKING * 2
+    docs, stage = frame(spark, documents(rows), TABLES["documents"]), dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, docs, folder)
+    if name == "packing":
+        pieces = tuples(result.select("doc_id", "piece", "start", "length", "ids"))
+        return assert_same_rows(pieces, pieces_by_hand(tokenizer, rows))
+
+    firsts = {doc_id for doc_id, _, smallest in by_hand.groups(rows, 5) if doc_id == smallest} - {None}
+    originals = [max((row for row in rows if row[0] == doc_id), key=lambda row: row[1] or "") for doc_id in firsts]
+    expected = {
+        "quality": [row for row in rows if row not in JUNK],
+        "near_duplicates": originals + [row for row in rows if row[0] is None],
+        "decontamination": [row for row in rows if row not in QUOTING],
+        "secrets": [(doc_id, text and text.replace("abcdefgh12345678", "[REDACTED]")) for doc_id, text in rows],
+    }[name]
+    if name == "quality":
+        # The rules were learnt from prose and junk alone, so what they make of the odd rows is theirs to say.
+        rules = fit_quality_rules(read_table(spark, folder, "documents"), training_labels(spark, folder, "quality"))
+        rejected = tuples(with_quality(frame(spark, ODD_ROWS), rules).where("quality < 0.3").select("doc_id", "text"))
+        expected = [row for row in expected if row not in rejected]
+    assert_same_rows(tuples(result), tuples(frame(spark, documents(expected), TABLES["documents"])))
