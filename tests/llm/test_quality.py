@@ -1,3 +1,7 @@
+import math
+import re
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +21,47 @@ JUNK = [(200 + number, prose(20 + 9 * number, number).replace(" ", "$$$ ")) for
 MARKS = [(doc_id, int(doc_id < 200)) for doc_id, _ in GOOD + JUNK]
 
 
+def statistics_by_hand(text):
+    def share(part, whole):
+        return part / max(len(whole), 1)
+
+    def repeated(items, size):
+        sequences = by_hand.windows(items, min(size, len(items))) if items else []
+        return share(len(sequences) - len(set(sequences)), sequences)
+
+    data = (text or "").encode()
+    words, lines = data.split(), [line for line in data.split(b"\n") if line]
+    kinds = [rb"[A-Z]", rb"[0-9]", rb"\s", rb"[.,;:]", rb"[!?]", rb"[#$%&*+/<=>@\[\\\]^_`{|}~]"]
+    values = [share(len(re.findall(kind, data)), data) for kind in kinds] + [
+        len(words),
+        share(sum(map(len, words)), words),
+        share(len(words), lines),
+        share(sum(len(word) <= 3 for word in words), words),
+        share(sum(word[0] < 128 and not word[:1].isalnum() for word in words), words),
+        share(sum(one == other for one, other in pairwise(words)), words),
+        repeated(words, 1),
+        repeated(words, 3),
+        repeated(lines, 1),
+    ]
+    return dict(zip(STATISTICS, values, strict=True))
+
+
+def test_scores_of_odd_rows_equal_the_rules_applied_by_hand(spark):
+    rows = GOOD + JUNK + ODD_ROWS
+    rules = fit_quality_rules(frame(spark, rows), frame(spark, MARKS, LABELS))
+    scored = with_quality(frame(spark, rows), rules).select("text", "quality", text_statistics(F.col("text")))
+    assert rules.weights and scored.count() == len(rows)
+    for text, score, measured in tuples(scored):
+        expected = statistics_by_hand(text)
+        fired = [
+            weight
+            for rule, weight in rules.weights.items()
+            if all((expected[test.feature] > test.threshold) == test.above for test in rule)
+        ]
+        assert measured == pytest.approx(expected)
+        assert score == pytest.approx(1 / (1 + math.exp(-rules.intercept - sum(fired))))
+
+
 def test_statistics_of_a_small_text_and_of_none(spark):
     docs = frame(spark, [(1, "Go go go 42!\n# a\n# a"), (2, None), (3, "")])
     measured = dict(tuples(docs.select("doc_id", text_statistics(F.col("text")))))

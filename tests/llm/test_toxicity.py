@@ -1,13 +1,16 @@
 """The insults in these tests are made up."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from pickwise.llm import queries
-from pickwise.llm.positive_unlabelled import Examples, non_negative_risk
+from pickwise.llm.positive_unlabelled import Examples, minimise_risk, non_negative_risk
 from pickwise.llm.tables import read_table, training_labels
 from pickwise.llm.toxicity import class_prior, fit_toxicity, with_toxicity
-from tests.helpers import dicts, table_rows, tuples
+from tests.helpers import assert_same_rows, dicts, table_rows, tuples
 from tests.llm.samples import ODD_ROWS, frame, prose
 
 IDS = "doc_id bigint"
@@ -16,6 +19,50 @@ HARMLESS = [(1000 + number, prose(60, number)) for number in range(240)]
 TOXIC = [(2000 + number, f"{prose(60, 500 + number)} {INSULTS[number % 3]}!") for number in range(60)]
 
 
+def strengths_by_hand(text):
+    words = re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
+    stems = [word[:size] + b"-" for word in words for size in (5, 7) if len(word) > size]
+    return {term: min(100 * count / (len(words) + 50), 1) for term, count in Counter(words + stems).items()}
+
+
+def scores_by_hand(rows, confirmed, prior, passes):
+    """The number of terms and every row's score, from a dense matrix of the terms themselves."""
+    copies = Counter(text for _, text in rows)
+    held, toxic = {text: strengths_by_hand(text) for text in copies}, [text for _, text in confirmed]
+    terms = [term for term, n in Counter(term for text in set(toxic) for term in held[text]).items() if n > 1]
+
+    def matrix(texts):
+        return np.array([[held[text].get(term, 0) for term in terms] for text in texts])
+
+    toxic_share = prior * len(rows) * np.mean([1 / copies[text] for text in toxic]) / len(copies)
+    found, expected = matrix(set(toxic)).sum(0), matrix(copies).mean(0) * len(set(toxic))
+    evidence = (found * np.log(found / expected) - found + expected) * (found > expected * max(1, 0.5 / toxic_share))
+    unexplained = 1 - np.minimum(matrix(toxic) @ (evidence >= 3.5), 1)
+    is_kept = (evidence >= 3.5) | (evidence >= 1.5) & (unexplained @ matrix(toxic) >= 1)
+    positives = matrix(toxic)[:, is_kept]
+    design = np.column_stack([matrix(text for _, text in rows)[:, is_kept], np.ones(len(rows))])
+
+    def chances(parameters):
+        return 1 / (1 + np.exp(-design @ parameters))
+
+    def unlabelled_loss(parameters):
+        scores = chances(parameters)
+        return np.append(scores * (1 - scores) @ design, scores.sum()) / len(rows)
+
+    examples = Examples(len(toxic), *np.nonzero(positives), positives[positives > 0])
+    return is_kept.sum(), chances(minimise_risk(examples, unlabelled_loss, is_kept.sum(), prior, passes)).tolist()
+
+
+def test_terms_and_scores_equal_those_of_a_dense_fit(spark):
+    rows = HARMLESS + TOXIC + ODD_ROWS + [(5000 + number, TOXIC[number % 2][1]) for number in range(10)]
+    docs, confirmed = frame(spark, rows), TOXIC[:27]
+    model = fit_toxicity(docs, frame(spark, confirmed), prior=0.23, passes=6)
+    n_terms, scores = scores_by_hand(rows, confirmed, prior=0.23, passes=6)
+    assert len(model.terms) == n_terms >= len(INSULTS)
+    expected = [(doc_id, score) for (doc_id, _), score in zip(rows, scores)]
+    assert_same_rows(tuples(with_toxicity(docs, model).select("doc_id", "toxicity")), expected, tolerance=1e-6)
+
+
 def test_the_gradient_of_the_loss_equals_finite_differences():
     random = np.random.default_rng(0)
     examples = Examples(6, random.integers(0, 6, 20), random.integers(0, 4, 20), random.random(20))
