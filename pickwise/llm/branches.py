@@ -2,68 +2,98 @@
 
 A branch starts at the shortest context of a token that isn't a common one, and holds all longer contexts that end with
 it. So one task can count, test and look up a whole branch, knowing no more of the rest than the chances at its stem.
+
+A task works through its branches in parts, whose arrays and hash tables stay in the processor's caches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
-from pickwise.llm.arrays import bounds_of, flat, index_in, lists, owners_of
-from pickwise.llm.contexts import Contexts, Counts, Paths, Smoothing, Walk, numbered, pair_keys
-from pickwise.llm.parcels import Layout
+from pickwise.llm.arrays import bounds_of, flat, lists, owners_of
+from pickwise.llm.contexts import Contexts, Paths, Smoothing, Walk, distinct_pairs, frequent_keys, pair_keys, places_in
+from pickwise.llm.parcels import Layout, sorted_with_order
 
 _ENTRIES = Layout([5, 6])
+_PARTS = 16
+_DEALT_AT_ONCE = 2**15
+
+
+class _Level(NamedTuple):
+    """A ``walk`` whose paths stand at these ``nodes``. Each node has its entry of ``keys`` and ``totals``."""
+
+    walk: Walk
+    nodes: np.ndarray
+    keys: np.ndarray
+    totals: np.ndarray
 
 
 class Branches:
     """All paths of some branches. ``symbols`` and ``stems`` are of those whose branch reaches ``min_count``."""
 
     def __init__(self, paths: Paths, contexts: Contexts, min_count: int):
-        self._paths, self._min_count = paths, min_count
-        self._stems, leaving = contexts.departures(paths)
-        self._walk = self._frequent(leaving)
-        self.symbols, self.stems = paths.symbols[self._walk.rows], self._stems[self._walk.rows]
-
-    def grow(self, stem_chances: np.ndarray, smoothing: Smoothing, min_divergence: float) -> dict[str, pa.Array]:
-        """One row with the ``keys`` and ``varieties`` of the retained contexts, the ``stems`` that they hang on, and a
+        self._min_count = min_count
+        stems, leaving = contexts.departures(paths)
+        self._parts = [(own, stems[rows], self._frequent(walk)) for rows, own, walk in _in_parts(paths, leaving)]
+        self.symbols = np.concatenate([own.symbols[level.walk.rows] for own, _, level in self._parts])
+        self.stems = np.concatenate([stems[level.walk.rows] for _, stems, level in self._parts])
+
+    def grow(self, stem_chances: np.ndarray, smoothing: Smoothing, min_divergence: float) -> pa.Table:
+        """Per ``part``: the ``keys`` and ``varieties`` of the retained contexts, the ``stems`` that they hang on, and a
         ``parcel`` of the symbols and counts that follow each.
 
         At its stem, each symbol has the ``stem_chances`` if it is left out once. The branches grow depth by depth, and
         only where a context reaches the least count. One is retained if it passes the test or leads to one that does.
         """
-        chances, last_passed = np.zeros(len(self._stems)), np.full(len(self._stems), -1)
-        chances[self._walk.rows], walk, levels = stem_chances, self._walk, []
-        while len(walk.rows) or not levels:
-            rows, (distinct, nodes) = walk.rows, numbered(walk.keys)
-            seen, totals = Counts(self._paths.symbols[rows], nodes), np.bincount(nodes)
-            shorter = np.empty(len(seen.counts))
-            shorter[seen.codes] = chances[rows]
-            varieties = np.bincount(seen.states)[seen.states]
-            own, inherited = smoothing.blend(seen.counts, totals[seen.states], varieties, left_out=1)
+        shares = np.split(stem_chances, np.cumsum([len(level.nodes) for *_, level in self._parts]))
+        grown = [self._grow_part(*part, share, smoothing, min_divergence) for part, share in zip(self._parts, shares)]
+        return pa.concat_tables(grown).add_column(0, "part", [np.arange(_PARTS)])
+
+    def _grow_part(
+        self,
+        paths: Paths,
+        stems: np.ndarray,
+        level: _Level,
+        stem_chances: np.ndarray,
+        smoothing: Smoothing,
+        min_divergence: float,
+    ) -> pa.Table:
+        chances, last_passed, tested = np.zeros(len(stems)), np.full(len(stems), -1, np.int8), []
+        chances[level.walk.rows] = stem_chances
+        while len(level.nodes) or not tested:
+            rows = level.walk.rows
+            nodes, symbols, codes = distinct_pairs(level.nodes, paths.symbols[rows])
+            counts, varieties, shorter = np.bincount(codes), np.bincount(nodes), np.empty(len(nodes))
+            shorter[codes] = chances[rows]
+            own, inherited = smoothing.blend(counts, level.totals[nodes], varieties[nodes], left_out=1)
             longer = own + inherited * shorter
-            gains = np.bincount(seen.states, seen.counts * np.log(longer / shorter))
-            chances[rows] = longer[seen.codes]
-            last_passed[rows[(gains >= min_divergence * totals)[nodes]]] = len(levels)
-            levels.append((rows, nodes, distinct, seen))
-            walk = self._frequent(self._paths.lengthen(walk))
+            passes = np.bincount(nodes, counts * np.log(longer / shorter)) >= min_divergence * level.totals
+            chances[rows] = longer[codes]
+            last_passed[rows.compress(passes[level.nodes])] = len(tested)
+            tested.append((level, varieties, symbols, counts))
+            level = self._frequent(paths.lengthen(level.walk))
 
         entries = []
-        for step, (rows, nodes, distinct, seen) in enumerate(levels):
-            leads_on, stem_of = last_passed[rows] >= step, np.full(len(distinct), -1, np.int32)
-            stem_of[nodes[leads_on]] = self._stems[rows[leads_on]]
-            kept, is_retained = np.flatnonzero(stem_of[seen.states] >= 0), stem_of >= 0
-            kept = np.sort(seen.states[kept].astype(np.int64) << 32 | kept) & (2**32 - 1)
-            facts = (values[is_retained] for values in (distinct, np.bincount(seen.states), stem_of))
-            entries.append((*facts, seen.symbols[kept], seen.counts[kept]))
+        for step, (level, varieties, symbols, counts) in enumerate(tested):
+            leading, stem_of = np.flatnonzero(last_passed[level.walk.rows] >= step), np.full(len(level.keys), -1)
+            stem_of[level.nodes[leading]] = stems[level.walk.rows[leading]]
+            is_retained = stem_of >= 0
+            facts = (values[is_retained] for values in (level.keys, varieties, stem_of))
+            is_kept = np.repeat(is_retained, varieties)
+            entries.append((*facts, symbols[is_kept], counts[is_kept]))
         keys, varieties, stems, *followers = map(np.concatenate, zip(*entries))
-        listed = {"keys": keys, "varieties": varieties, "stems": np.unique(stems)}
+        listed = {"keys": keys, "varieties": varieties, "stems": np.unique(stems).astype(np.int32)}
         row = {name: lists([0, len(values)], values) for name, values in listed.items()}
-        return row | {"parcel": _ENTRIES.pack(followers, bounds_of([varieties.sum()]))}
+        return pa.table(row | {"parcel": _ENTRIES.pack(followers, bounds_of([varieties.sum()]))})
 
-    def _frequent(self, walk: Walk) -> Walk:
-        _, nodes = numbered(walk.keys)
-        return walk.where((np.bincount(nodes) >= self._min_count)[nodes])
+    def _frequent(self, walk: Walk) -> _Level:
+        places, totals, nodes = frequent_keys(walk.keys, self._min_count)
+        return _Level(walk.where(nodes >= 0), nodes.compress(nodes >= 0), walk.keys[places], totals)
 
 
 def follow(paths: Paths, walk: Walk, known: pa.Table, smoothing: Smoothing) -> tuple[np.ndarray, np.ndarray]:
@@ -71,21 +101,44 @@ def follow(paths: Paths, walk: Walk, known: pa.Table, smoothing: Smoothing) -> t
 
     The chance of a path's symbol there is the first result plus the second times the chance at the stem.
     """
+    offsets, factors = np.zeros(len(paths.symbols)), np.ones(len(paths.symbols))
+    for part, (rows, own, start) in enumerate(_in_parts(paths, walk)):
+        grown = known.filter(known["part"].to_numpy() == part)
+        offsets[rows], factors[rows] = _follow_part(own, start, grown, smoothing)
+    return offsets, factors
+
+
+def _follow_part(paths: Paths, walk: Walk, known: pa.Table, smoothing: Smoothing) -> tuple[np.ndarray, np.ndarray]:
     keys, varieties = flat(known["keys"]), flat(known["varieties"])
     (symbols, counts), _ = _ENTRIES.unpack(known["parcel"])
     totals, pairs = np.diff(bounds_of(counts)[bounds_of(varieties)]), pair_keys(symbols, owners_of(varieties))
     counts, steps = np.append(counts, 0), []
     while len(walk.rows) or not steps:
-        nodes = index_in(walk.keys, keys)
+        nodes = places_in(walk.keys, keys)
         walk = walk.where(nodes >= 0)
-        steps.append((walk.rows, nodes[nodes >= 0]))
+        steps.append((walk.rows, nodes.compress(nodes >= 0)))
         walk = paths.lengthen(walk)
 
     asked = np.concatenate([pair_keys(paths.symbols[rows], nodes) for rows, nodes in steps])
-    seen = np.split(counts[index_in(asked, pairs)], np.cumsum([len(rows) for rows, _ in steps]))
+    seen = np.split(counts[places_in(asked, pairs)], np.cumsum([len(rows) for rows, _ in steps]))
     offsets, factors = np.zeros(len(paths.symbols)), np.ones(len(paths.symbols))
     for (rows, nodes), own_counts in zip(steps, seen):
         own, inherited = smoothing.blend(own_counts, totals[nodes], varieties[nodes])
         offsets[rows] = own + inherited * offsets[rows]
         factors[rows] *= inherited
     return offsets, factors
+
+
+def _in_parts(paths: Paths, walk: Walk) -> Iterator[tuple[np.ndarray, Paths, Walk]]:
+    """Deal out paths that stand at the start of their branches. Per part: its rows, a copy of them, and their walk."""
+    piles = [[] for _ in range(_PARTS)]
+    for first in range(0, max(len(walk.rows), 1), _DEALT_AT_ONCE):
+        # The highest bits of a key have chosen the bucket already.
+        parts, order = sorted_with_order(walk.keys[first : first + _DEALT_AT_ONCE] >> 24 & (_PARTS - 1))
+        rows, keys, depths = (values[first:].take(order) for values in walk)
+        dealt = rows, keys, depths, paths.tokens.take(rows, 1)
+        for pile, (start, end) in zip(piles, pairwise(np.searchsorted(parts, range(_PARTS + 1)).tolist())):
+            pile.append([values[..., start:end] for values in dealt])
+    while piles:
+        rows, keys, depths, tokens = (np.concatenate(pieces, axis=-1) for pieces in zip(*piles.pop(0)))
+        yield rows, Paths(tokens), Walk(np.arange(len(rows)), keys, depths)

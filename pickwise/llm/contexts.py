@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from pickwise.llm.arrays import bounds_of, combine, index_in
-from pickwise.llm.parcels import Layout
-from pickwise.llm.vocabulary import UNKNOWN
+from pickwise.llm.arrays import bounds_of, changes, combine, index_in
+from pickwise.llm.parcels import Layout, sorted_with_order
+from pickwise.llm.vocabulary import END, UNKNOWN
 
 ROOT = 0
 _ROOT_KEY = 1
@@ -21,6 +22,13 @@ _ROOT_KEY = 1
 _STATE_BITS = 26
 COUNT_LAYOUT = Layout([5, 4, 6])
 
+# The commonest tokens, whose counts are listed one by one so that they needn't be searched for.
+_LISTED_TOKENS = 2**17
+
+# The multiplier of Fibonacci hashing, and the size of a table of slots that stays in a core's cache.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_CACHED_SLOT_BITS = 16
+
 
 class Walk(NamedTuple):
     """Some ``rows`` of paths, each at the context with its ``keys`` entry, which is ``depths`` tokens long."""
@@ -31,7 +39,7 @@ class Walk(NamedTuple):
 
     def where(self, is_kept: np.ndarray) -> Walk:
         places = np.flatnonzero(is_kept)
-        return Walk(*(values[places] for values in self))
+        return Walk(*(values.take(places) for values in self))
 
 
 @dataclass(frozen=True)
@@ -44,14 +52,18 @@ class Paths:
     tokens: np.ndarray
 
     @classmethod
-    def of(cls, texts: np.ndarray, places: np.ndarray, max_depth: int, first_rare: int) -> Paths:
+    def of(cls, texts: np.ndarray, places: np.ndarray | slice, max_depth: int, first_rare: int) -> Paths:
         """The paths at some ``places`` of texts. No context holds a rare word, since it would be as rare itself."""
-        tokens = np.empty((1 + max_depth, len(places)), texts.dtype)
-        words = np.where(texts < first_rare, texts, UNKNOWN)
-        # Before the very first token comes the last, which is END as it should be.
-        tokens[0], tokens[1] = texts[places], words[places - 1]
-        for depth in range(2, max_depth + 1):
-            tokens[depth] = np.where(tokens[depth - 1] > UNKNOWN, np.roll(words, depth)[places], UNKNOWN)
+        symbols, padded = texts[places], np.concatenate([np.full(max_depth, END, texts.dtype), texts])
+        tokens, goes_on = np.empty((1 + max_depth, len(symbols)), texts.dtype), np.ones(len(symbols), bool)
+        tokens[0] = symbols
+        for depth, row in enumerate(tokens[1:], 1):
+            older = padded[max_depth - depth : -depth][places]
+            goes_on &= older < first_rare
+            # UNKNOWN is 1, and this is much faster than choosing between the two.
+            np.multiply(older, goes_on, out=row)
+            row += ~goes_on
+            goes_on = row > UNKNOWN
         return cls(tokens)
 
     @property
@@ -66,7 +78,7 @@ class Paths:
     def lengthen(self, walk: Walk) -> Walk:
         """The paths that go on, one token further back."""
         last = len(self.tokens) - 1
-        older = self.tokens[np.minimum(walk.depths + 1, last), walk.rows]
+        older = self.tokens.take((walk.depths + 1).astype(np.int64) * len(self.symbols) + walk.rows, mode="clip")
         longer = Walk(walk.rows, combine(walk.keys, older.astype(np.int64)), walk.depths + 1)
         return longer.where((older != UNKNOWN) & (walk.depths < last))
 
@@ -76,10 +88,41 @@ def word_keys(tokens: np.ndarray) -> np.ndarray:
     return combine(np.full(len(tokens), _ROOT_KEY), tokens.astype(np.int64))
 
 
-def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in the order they first occur, and each key's place among them."""
-    encoded = pc.dictionary_encode(pa.array(keys))
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+def places_in(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """A place of each key in ``known``, the same for equal keys, or -1.
+
+    A table with one key to a slot settles nearly all of them. Only those that lost their slot need a real search.
+    """
+    if not len(known):
+        return np.full(len(keys), -1)
+    bits = min(len(known).bit_length() + 4, max(len(known).bit_length() + 1, _CACHED_SLOT_BITS))
+
+    def slots_of(values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) * _SPREAD >> (64 - bits)).view(np.int64)
+
+    owners, is_shared, slots = np.zeros(2**bits, np.int32), np.zeros(2**bits, bool), slots_of(known)
+    owners[slots] = np.arange(len(known), dtype=np.int32)
+    places = owners.take(slots).astype(np.int64)
+    lost = np.flatnonzero(known.take(places) != known)
+    if keys is known:
+        doubtful = lost
+    else:
+        is_shared[slots[lost]], slots = True, slots_of(keys)
+        places = owners.take(slots).astype(np.int64)
+        is_other = known.take(places) != keys
+        doubtful = np.flatnonzero(is_other & is_shared.take(slots))
+        places |= -is_other.astype(np.int64)
+    places[doubtful] = np.append(lost, -1).take(index_in(keys[doubtful], known[lost]))
+    return places
+
+
+def frequent_keys(keys: np.ndarray, min_count: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A place and the count of each key that reaches ``min_count``; and which of those each given key is, or -1."""
+    places = places_in(keys, keys)
+    counts, numbers = np.bincount(places), np.full(len(keys), -1)
+    frequent = np.flatnonzero(counts >= max(math.ceil(min_count), 1))
+    numbers[frequent] = np.arange(len(frequent))
+    return frequent, counts[frequent], numbers[places]
 
 
 def frequent_contexts(paths: Paths, min_share: float) -> Iterator[pa.RecordBatch]:
@@ -88,13 +131,11 @@ def frequent_contexts(paths: Paths, min_share: float) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"key": [_ROOT_KEY], "parent_key": [_ROOT_KEY], "depth": [0], "count": [size]})
     shorter = np.full(size, _ROOT_KEY)
     while len(walk.rows):
-        distinct, codes = numbered(walk.keys)
-        counts, parent_keys = np.bincount(codes), np.empty_like(distinct)
-        parent_keys[codes], depths = shorter[walk.rows], np.full(len(distinct), int(walk.depths[0]))
-        found = pa.record_batch({"key": distinct, "parent_key": parent_keys, "depth": depths, "count": counts})
-        yield found.filter(is_frequent := counts >= min_share * size)
+        places, counts, nodes = frequent_keys(walk.keys, min_share * size)
+        keys, parent_keys, depths = walk.keys[places], shorter[walk.rows[places]], walk.depths[places].astype(np.int64)
+        yield pa.record_batch({"key": keys, "parent_key": parent_keys, "depth": depths, "count": counts})
         shorter[walk.rows] = walk.keys
-        walk = paths.lengthen(walk.where(is_frequent[codes]))
+        walk = paths.lengthen(walk.where(nodes >= 0))
 
 
 @dataclass(frozen=True)
@@ -133,11 +174,12 @@ class Contexts:
         """Each path's state, which is its longest context in the tree; and those that go on, at their next context."""
         states = self.by_word.take(paths.tokens[1], mode="clip")
         rows = np.flatnonzero((states == ROOT) & (paths.tokens[1] != UNKNOWN))
-        left, rows = [Walk(rows, word_keys(paths.tokens[1][rows]), np.ones(len(rows), np.int8))], np.flatnonzero(states)
+        left = [Walk(rows, word_keys(paths.tokens[1][rows]), np.ones(len(rows), np.int8))]
+        rows = np.flatnonzero(states != ROOT)
         for depth in range(2, len(paths.tokens)):
             older = paths.tokens[depth][rows]
             keys = combine(self.keys[states[rows]], older.astype(np.int64))
-            found = index_in(keys, self.keys)
+            found = places_in(keys, self.keys)
             leaves, stays = np.flatnonzero((found < 0) & (older != UNKNOWN)), np.flatnonzero(found >= 0)
             left.append(Walk(rows[leaves], keys[leaves], np.full(len(leaves), depth, np.int8)))
             states[rows := rows[stays]] = found[stays]
@@ -157,12 +199,28 @@ def pair_keys(symbols: np.ndarray, states: np.ndarray | int) -> np.ndarray:
     return symbols.astype(np.int64, copy=False) << _STATE_BITS | states
 
 
+def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both sides of the distinct pairs of numbers from 0 on, sorted; and which of them each given pair is."""
+    bits = int(seconds.max(initial=0)).bit_length()
+    keys, order = sorted_with_order(firsts.astype(np.int64, copy=False) << bits | seconds)
+    is_new, codes = changes(keys), np.empty(len(keys), np.int64)
+    codes[order] = np.cumsum(is_new.astype(np.int64)) - 1
+    keys = keys.compress(is_new)
+    return keys >> bits, keys & (2**bits - 1), codes
+
+
+def tally(symbols: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a symbol and a state, sorted, and how often each occurs."""
+    keys, counts = np.unique(pair_keys(symbols, states), return_counts=True)
+    return keys >> _STATE_BITS, keys & (2**_STATE_BITS - 1), counts
+
+
 class Pairs:
     """The distinct pairs of a symbol and a state, sorted; ``codes`` says which of them each given pair is."""
 
     def __init__(self, symbols: np.ndarray, states: np.ndarray):
-        self._keys, self.codes = np.unique(pair_keys(symbols, states), return_inverse=True)
-        self.symbols, self.states = self._keys >> _STATE_BITS, (self._keys & (2**_STATE_BITS - 1)).astype(np.int32)
+        self.symbols, self.states, self.codes = distinct_pairs(symbols, states)
+        self._keys = pair_keys(self.symbols, self.states)
 
 
 class Counts(Pairs):
@@ -213,8 +271,13 @@ class Smoothing:
     token_counts: np.ndarray
 
     def at_root(self, symbols: np.ndarray, left_out: int = 0) -> np.ndarray:
-        counts = self.token_counts[np.searchsorted(self.first_tokens, symbols, "right") - 1]
-        return (counts - left_out + 1) / (self.totals[ROOT] + self.varieties[ROOT] + 1)
+        counts, rare = self._listed_counts.take(symbols, mode="clip"), np.flatnonzero(symbols >= _LISTED_TOKENS)
+        counts[rare] = self.token_counts[np.searchsorted(self.first_tokens, symbols[rare], "right") - 1]
+        return (counts + (1 - left_out)) / (self.totals[ROOT] + self.varieties[ROOT] + 1)
+
+    @cached_property
+    def _listed_counts(self) -> np.ndarray:
+        return np.repeat(self.token_counts, np.diff(self.first_tokens.clip(max=_LISTED_TOKENS), append=_LISTED_TOKENS))
 
     def chances(self, counts: Counts, symbols: np.ndarray, states: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The chance of each symbol after its state; with ``left_out`` 1, as if it had been seen there once less."""

@@ -13,13 +13,30 @@ import zstandard
 from pickwise.llm.arrays import bounds_of, changes
 
 _SMALL_PARCEL = 500
+_CACHED_ENTRIES = 2**15
+
+
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers from 0 on in ascending order, and the place that each came from. Equal ones keep their order.
+
+    Sorting values is several times faster than sorting places, so the places ride in the low bits where they fit.
+    """
+    bits, key_bits = len(keys).bit_length(), int(keys.max(initial=0)).bit_length()
+    if bits + key_bits > 64:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    packed = keys.astype(np.uint32 if bits + key_bits <= 32 else np.uint64)
+    packed <<= bits
+    packed |= np.arange(len(keys), dtype=packed.dtype)
+    packed.sort()
+    return (packed >> bits).astype(np.int64), (packed & (2**bits - 1)).astype(np.int64)
 
 
 def by_address(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stable order that sorts entries by their addresses, the distinct addresses, and their bounds in it."""
-    ordered = np.sort(addresses << 32 | np.arange(len(addresses)))
-    starts = np.flatnonzero(changes(ordered >> 32))
-    return ordered & (2**32 - 1), ordered[starts] >> 32, np.append(starts, len(ordered))
+    ordered, order = sorted_with_order(addresses)
+    starts = np.flatnonzero(changes(ordered))
+    return order, ordered[starts], np.append(starts, len(ordered))
 
 
 def in_order_asked(answers: np.ndarray, addresses: np.ndarray) -> np.ndarray:
@@ -61,7 +78,7 @@ class Layout:
     def post(self, addresses: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, pa.Array]:
         """The distinct addresses in order, and for each a parcel of its entries in their given order."""
         order, distinct, bounds = by_address(addresses)
-        return distinct, self.pack([column[order] for column in columns], bounds)
+        return distinct, self.pack([column.take(order) for column in columns], bounds)
 
     def unpack(self, parcels: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
         """The columns of some parcels, in 32 bits where that is enough, and the parcels' bounds in them."""
@@ -71,8 +88,11 @@ class Layout:
         planes = np.concatenate([np.empty((height, 0), np.uint8), *parts], axis=1)
         columns = [np.zeros(planes.shape[1], np.uint32 if width <= 4 else np.int64) for width in self.widths]
         for column, (first, last) in zip(columns, pairwise(bounds_of(self.widths))):
-            for plane, own in zip(planes[first:last], _bytes_of(column)):
-                own[:] = plane
+            for start in range(0, len(column), _CACHED_ENTRIES):
+                numbers = column[start : start + _CACHED_ENTRIES]
+                for plane in reversed(planes[first:last, start : start + _CACHED_ENTRIES]):
+                    numbers <<= 8
+                    numbers |= plane
         return columns, bounds_of([part.shape[1] for part in parts])
 
 

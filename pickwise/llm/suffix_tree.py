@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pickwise.llm.arrays import bucket_of, changes, flat, index_in, lists, scramble
+from pickwise.llm.arrays import bucket_of, changes, flat, index_in, lists, owners_of, scramble
 from pickwise.llm.branches import Branches, follow
 from pickwise.llm.contexts import (
     COUNT_LAYOUT,
@@ -36,7 +36,7 @@ from pickwise.llm.contexts import (
     Paths,
     Smoothing,
     frequent_contexts,
-    numbered,
+    tally,
     word_keys,
 )
 from pickwise.llm.parcels import Layout, as_bits, as_floats, in_order_asked
@@ -47,7 +47,7 @@ from pickwise.model.passes import sum_over_tasks
 
 _MAIL = "bucket bigint, lane bigint, sender bigint, parcel binary"
 _COUNTS = "bucket bigint, lanes bigint, wave bigint, parcel binary"
-_BRANCHES = "bucket bigint, keys array<bigint>, varieties array<bigint>, stems array<int>, parcel binary"
+_BRANCHES = "bucket bigint, part bigint, keys array<bigint>, varieties array<bigint>, stems array<int>, parcel binary"
 _BASE_SCORES = "row_no bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
 
 # The more text is counted at once, the more of its pairs are repeats that needn't be shuffled.
@@ -162,8 +162,7 @@ class SuffixTree:
             corpus = corpus.joined(self.training)
 
         def at_root(shard: int, doc_ids: pa.Array, tokens: np.ndarray) -> pa.Table:
-            distinct, codes = numbered(tokens)
-            per_token = {"n_known": tokens != UNKNOWN, "base_score": np.log10(smoothing.at_root(distinct))[codes]}
+            per_token = {"n_known": tokens != UNKNOWN, "base_score": np.log10(smoothing.at_root(tokens))}
             # Without training texts, not even the end is known.
             per_token["n_known"] &= smoothing.totals[ROOT] > 0
             bounds = np.append(0, np.flatnonzero(tokens == END) + 1)
@@ -187,7 +186,7 @@ class SuffixTree:
             # A token whose context stays among the common ones has no branch, and may pass through any bucket.
             keys, (_, leaving) = scramble(shard << 32 | places), smoothing.contexts.departures(paths)
             keys[leaving.rows] = leaving.keys
-            texts = np.searchsorted(np.flatnonzero(tokens == END), places)
+            texts = owners_of(np.diff(np.searchsorted(places, np.flatnonzero(tokens == END), "right"), prepend=0))
             buckets, contents = to_branch.post(bucket_of(keys, n_buckets), [*paths.tokens, texts])
             return _mail(buckets, np.full(len(buckets), shard % copies), shard, contents)
 
@@ -198,8 +197,7 @@ class SuffixTree:
             stems, (offsets, factors) = suffixes[stems], follow(paths, leaving, known, smoothing)
 
             done, rest = np.flatnonzero(stems == ROOT), np.flatnonzero(stems != ROOT)
-            distinct, codes = numbered(paths.symbols[done])
-            sums = _log_sums(row_nos[done], offsets[done] + factors[done] * smoothing.at_root(distinct)[codes])
+            sums = _log_sums(row_nos[done], offsets[done] + factors[done] * smoothing.at_root(paths.symbols[done]))
             finished = {name: lists([0, len(values)], values) for name, values in zip(("row_nos", "scores"), sums)}
             entries = (values[rest] for values in (paths.symbols, stems, row_nos, as_bits(offsets), as_bits(factors)))
             sender = key[0].as_py() * copies + key[1].as_py()
@@ -300,10 +298,10 @@ def _grow_wave(
 
     def grow(bucket: int, mail: pa.Table, answers: pa.Table) -> pa.Table:
         (branches, below, asked), ((answered,), _) = opened(mail), to_asker.unpack(answers.sort_by("bucket")["parcel"])
-        distinct, codes = numbered(branches.symbols)
-        chances = smoothing.at_root(distinct, left_out=1)[codes]
+        chances = smoothing.at_root(branches.symbols, left_out=1)
         chances[below] = as_floats(in_order_asked(answered, lanes.addresses(asked.symbols)))[asked.codes]
-        return pa.table({"bucket": [bucket], **branches.grow(chances, smoothing, settings.min_divergence)})
+        grown = branches.grow(chances, smoothing, settings.min_divergence)
+        return grown.add_column(0, "bucket", [np.full(len(grown), bucket)]).combine_chunks()
 
     mail = corpus.each(send, "shard bigint, asks boolean, parcel binary")
     sent = Shards(mail.repartition("shard"), n_buckets, corpus.n_bytes)
@@ -356,7 +354,7 @@ def _candidates(corpus: Corpus, settings: TreeSettings, first_uncommon: int) ->
     half = settings.min_share / 2
 
     def report(_shard: int, _doc_ids: pa.Array, tokens: np.ndarray) -> pa.Table:
-        paths = Paths.of(tokens, np.arange(len(tokens)), settings.max_depth, first_uncommon)
+        paths = Paths.of(tokens, slice(None), settings.max_depth, first_uncommon)
         return pa.Table.from_batches(frequent_contexts(paths, half))
 
     reported = corpus.each(report, "key bigint, parent_key bigint, depth bigint, count bigint")
@@ -382,9 +380,8 @@ def _count_followers(corpus: Corpus, contexts: Contexts, lanes: Lanes, settings:
     waves[ROOT] = -1
 
     def count(shard: int, _doc_ids: pa.Array, tokens: np.ndarray) -> pa.Table:
-        paths = Paths.of(tokens, np.arange(len(tokens)), max(contexts.depth, 1), len(contexts.by_word))
-        seen = Counts(tokens, contexts.departures(paths)[0])
-        return lanes.post(shard, COUNT_LAYOUT, seen.symbols, seen.states, seen.counts)
+        paths = Paths.of(tokens, slice(None), max(contexts.depth, 1), len(contexts.by_word))
+        return lanes.post(shard, COUNT_LAYOUT, *tally(tokens, contexts.departures(paths)[0]))
 
     def add_lane(mail: pa.Table) -> pa.Table:
         seen = Counts.of(mail)
