@@ -76,6 +76,39 @@ def test_cores_partitions_and_arrow_batches_change_no_check(spark, small_dir, tm
         spark.conf.unset(arrow_batch)
 
 
+@pytest.mark.parametrize("examples", [1, 30_000, 50_000, 300_000, 3_000_000, 20_000_000, 10**9])
+def test_more_examples_make_more_segments_before_wider_ones(examples):
+    settings = RunSettings()
+    count, width = epochs._layout(examples, settings)
+    assert count % width == 0 and width <= settings.parallel_shards
+    assert examples / count <= 4 * settings.shard_examples
+    assert count // width >= min(16, examples / (12 * settings.shard_examples))
+    assert width >= min(settings.parallel_shards, examples / (64 * settings.shard_examples))
+
+
+def test_an_epoch_of_several_segments_gathers_momentum(monkeypatch):
+    def move_by_one(_segment, learners):
+        learners[0][1].parameters += 1
+        return np.zeros(1)
+
+    def distance(segments):
+        optimizer = Adam.starting_at(np.zeros(1))
+        for _ in range(2):
+            epochs.train_epoch(epochs.TrainingData(None, [None] * segments, 4, None, 1, 1), [(SMALL, optimizer)])
+        return optimizer.parameters[0]
+
+    monkeypatch.setattr(epochs, "_train_segment", move_by_one)
+    assert distance(1) == 2
+    assert distance(3) == pytest.approx(sum(0.75**age for moves in range(1, 7) for age in range(moves)))
+
+
+def test_a_reopened_run_keeps_its_momentum(spark, tmp_path):
+    run = Run(ModelRegistry(spark, tmp_path), "dataset", SMALL, run_id=1)
+    run.optimizer.last_move += 0.5
+    run.save()
+    assert (Run(ModelRegistry(spark, tmp_path), "dataset", SMALL, run_id=1).optimizer.last_move == 0.5).all()
+
+
 def test_the_recorded_rate_and_batch_size_are_those_applied(monkeypatch):
     settings, steps = replace(SMALL, batch_size=12_000), []
     monkeypatch.setattr(epochs.Network, "gradient", lambda _self, drafts, _labels: (0.0, np.array(len(drafts))))
