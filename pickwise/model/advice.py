@@ -12,6 +12,9 @@ from pickwise.game import DRAFT_SIZE, PADDING_ID, TEAM_SIZE
 from pickwise.model.arrays import OPEN_SLOT, in_chunks
 from pickwise.model.network import Network, sigmoid
 
+# Estimates of two chances that are further apart than this decide their order; they are off by about a millionth.
+_CLOSE = 1e-3
+
 
 def odds(network: Network, drafts: np.ndarray, both_sides: bool = False) -> np.ndarray:
     """Radiant's win probability per draft, in one column; ``both_sides`` adds one for the teams exchanged."""
@@ -36,19 +39,15 @@ def best_last_picks(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` best heroes for the one open slot, with the picking side's chances; padding where they run out."""
     slots = (drafts == OPEN_SLOT).argmax(axis=1)
-    chances = _candidate_odds(network, drafts, slots, candidates)
-    chances = np.where((slots < TEAM_SIZE)[:, None], chances, 1 - chances)
-    best = np.argsort(-chances, axis=1, kind="stable")[:, :count]
-    chances = np.take_along_axis(chances, best, axis=1)
-    return np.where(np.isnan(chances), PADDING_ID, candidates[best]), chances
+    return _ranked(_candidate_odds(network, drafts, slots, candidates), slots, candidates, count)
 
 
 def place_of_played(network: Network, drafts: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per side: its last pick's place among the candidates (0: none), and the chances with it and with the best."""
     places, chances = [], []
     for slot in (TEAM_SIZE - 1, DRAFT_SIZE - 1):
-        reopened = np.where(np.arange(DRAFT_SIZE) == slot, OPEN_SLOT, drafts)
-        ranking, ranked_chances = best_last_picks(network, reopened, candidates, len(candidates))
+        screened = _screened_odds(network, drafts, slot, candidates)
+        ranking, ranked_chances = _ranked(screened, np.full(len(drafts), slot), candidates, len(candidates))
         is_played = (ranking == drafts[:, slot, None]) & (ranking != PADDING_ID)
         places.append(is_played.any(axis=1) * (is_played.argmax(axis=1) + 1))
         chances += [ranked_chances.sum(axis=1, where=is_played), ranked_chances[:, 0]]
@@ -66,10 +65,49 @@ def complete_greedily(network: Network, drafts: np.ndarray, candidates: np.ndarr
     return drafts, odds(network, drafts)
 
 
-def _candidate_odds(network: Network, drafts: np.ndarray, slots: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Radiant's chance with each candidate in each draft's given slot; NaN for padding and for picked heroes."""
+def _ranked(
+    chances: np.ndarray, slots: np.ndarray, candidates: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """From radiant's ``chances``, the ``count`` best candidates for the side of each slot, with that side's chances."""
+    chances = np.where((slots < TEAM_SIZE)[:, None], chances, 1 - chances)
+    best = np.argsort(-chances, axis=1, kind="stable")[:, :count]
+    chances = np.take_along_axis(chances, best, axis=1)
+    return np.where(np.isnan(chances), PADDING_ID, candidates[best]), chances
+
+
+def _screened_odds(network: Network, drafts: np.ndarray, slot: int, candidates: np.ndarray) -> np.ndarray:
+    """As ``_candidate_odds`` for a slot that is filled, but exact only where that decides a place or is reported.
+
+    Every candidate is scored in single precision. The played hero, the best and all that come close to either are then
+    scored exactly. If that shows an estimate to be off by a tenth of the margin, so are all others of its draft.
+    """
+    reopened, slots = np.where(np.arange(DRAFT_SIZE) == slot, OPEN_SLOT, drafts), np.full(len(drafts), slot)
+    free = _is_free(network, reopened, candidates)
+    rough = Network(network.architecture, network.parameters.astype(np.float32))
+    known = np.where(candidates < network.architecture.num_heroes, candidates, PADDING_ID)
+    estimates = sigmoid(in_chunks(lambda chunk: rough.trial_logits(chunk, slot, known), drafts).astype(np.float64))
+
+    for_side = estimates if slot < TEAM_SIZE else 1 - estimates
+    played = for_side.sum(axis=1, where=candidates == drafts[:, slot, None], keepdims=True)
+    best = for_side.max(axis=1, where=free, initial=0, keepdims=True)
+    close = free & ~((np.abs(for_side - played) > _CLOSE) & (best - for_side > _CLOSE))
+    exact = _candidate_odds(network, reopened, slots, candidates, close)
+    chances = np.where(free & ~close, estimates, exact)
+    doubtful = (close & ~(np.abs(exact - estimates) < _CLOSE / 10)).any(axis=1)
+    chances[doubtful] = _candidate_odds(network, reopened[doubtful], slots[doubtful], candidates)
+    return chances
+
+
+def _is_free(network: Network, drafts: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     known = (candidates != PADDING_ID) & (candidates < network.architecture.num_heroes)
-    free = known & (drafts[:, :, None] != candidates).all(axis=1)
+    return known & (drafts[:, :, None] != candidates).all(axis=1)
+
+
+def _candidate_odds(
+    network: Network, drafts: np.ndarray, slots: np.ndarray, candidates: np.ndarray, wanted: np.ndarray | bool = True
+) -> np.ndarray:
+    """Radiant's chance with each ``wanted`` candidate in each draft's slot; NaN for padding and for picked heroes."""
+    free = _is_free(network, drafts, candidates) & wanted
     rows, columns = np.nonzero(free)
     trials = np.maximum(drafts, PADDING_ID)[rows]
     trials[np.arange(len(rows)), slots[rows]] = candidates[columns]

@@ -100,18 +100,13 @@ class Network:
 
     def slot_vectors(self, drafts: np.ndarray, blocks: int | None = None, trace: dict | None = None) -> np.ndarray:
         """Shape (10, drafts, width): the slots after the first ``blocks`` graph blocks, negative entries kept."""
-        links = self.architecture.links
         # Before the first mix a slot depends on its hero alone, so block 0 transforms the hero table, not every pick.
         rows = self.tensors["embedding"]
-        for block, width in enumerate(self.architecture.graph_layers[:blocks]):
-            activations = np.empty((len(links), *rows.shape[:-1], width), rows.dtype)
-            for link, out in zip(links, activations):
-                self._rectified(f"graph.{block}.{link}", rows, out)
+        for block in range(len(self.architecture.graph_layers[:blocks])):
+            activations = _rectify(self._linked(block, rows))
             if trace is not None:
                 trace[f"graph.{block}"] = rows, activations
-            messages = activations if block else activations.take(drafts.T, axis=1)
-            rows = self._mixed(block, messages.reshape(len(links), 2, TEAM_SIZE, len(drafts) * width))
-            rows = rows.reshape(DRAFT_SIZE, len(drafts), width)
+            rows = self._mixed(block, activations if block else activations.take(drafts.T, axis=1))
         return rows
 
     def team_vectors(self, drafts: np.ndarray, trace: dict | None = None) -> np.ndarray:
@@ -119,14 +114,37 @@ class Network:
         slots = _rectify(self.slot_vectors(drafts, trace=trace))
         if trace is not None:
             trace["slots"] = slots
-        return slots.reshape(2, TEAM_SIZE, *slots.shape[1:]).sum(axis=1)
+        return _team_sums(slots)
+
+    def trial_logits(self, drafts: np.ndarray, slot: int, heroes: np.ndarray) -> np.ndarray:
+        """Shape (drafts, heroes): the log-odds with each of the ``heroes`` in the ``slot`` of each draft.
+
+        Up to the rectifiers of block 1, what a hero changes doesn't depend on the rest of the draft. So that much is
+        worked out once per hero and once per draft, and added up for each pair.
+        """
+        is_open, blocks = np.arange(DRAFT_SIZE) == slot, len(self.architecture.graph_layers)
+
+        def additive_part(rows: np.ndarray) -> np.ndarray:
+            slots = self.slot_vectors(rows, 1)
+            return self._linked(1, slots) if blocks > 1 else slots
+
+        alone = additive_part(np.where(is_open, np.append(PADDING_ID, heroes)[:, None], PADDING_ID))
+        changes, rests = alone[..., 1:, :] - alone[..., :1, :], additive_part(np.where(is_open, PADDING_ID, drafts))
+        logits = np.empty((len(drafts), len(heroes)), changes.dtype)
+        for row in range(len(drafts)):
+            values = changes + rests[..., row, None, :]
+            for block in range(1, blocks):
+                values = self._mixed(block, _rectify(self._linked(block, values) if block > 1 else values))
+            radiant, dire = _team_sums(_rectify(values))
+            logits[row] = self.head(radiant - dire)
+        return logits
 
     def head(self, difference: np.ndarray, trace: dict | None = None) -> np.ndarray:
         """Radiant's log-odds from radiant's team vector minus dire's."""
         symmetric = self.architecture.is_symmetric
         values = [np.concatenate([difference, -difference]) if symmetric else difference]
         for layer in range(len(self.architecture.dense_layers)):
-            values.append(self._rectified(f"dense.{layer}", values[-1]))
+            values.append(_rectify(self._layer(f"dense.{layer}", values[-1])))
         if trace is not None:
             trace["head"] = values
         scores = (values[-1] * self.tensors["output.weight"]).sum(axis=1) + self.tensors["output.bias"]
@@ -146,10 +164,18 @@ class Network:
         self._graph_backward(drafts, self._head_backward(errors, trace, gradients), trace, gradients)
         return summed_cross_entropy(logits, labels), flat
 
-    def _rectified(self, layer: str, rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    def _layer(self, layer: str, rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
         out = np.matmul(rows, np.ascontiguousarray(self.tensors[f"{layer}.weight"].T), out=out)
         out += np.full(out.shape[-2:], self.tensors[f"{layer}.bias"])
-        return _rectify(out)
+        return out
+
+    def _linked(self, block: int, rows: np.ndarray) -> np.ndarray:
+        """The rows after each link's layer, not yet rectified."""
+        links, width = self.architecture.links, self.architecture.graph_layers[block]
+        linked = np.empty((len(links), *rows.shape[:-1], width), rows.dtype)
+        for link, out in zip(links, linked):
+            self._layer(f"graph.{block}.{link}", rows, out)
+        return linked
 
     def _shares(self, block: int) -> dict[str, np.floating]:
         """Per link, what the message of one neighbour counts in a slot's mix."""
@@ -157,11 +183,12 @@ class Network:
         return {link: weight / _NEIGHBORS[link] for link, weight in weights}
 
     def _mixed(self, block: int, messages: np.ndarray) -> np.ndarray:
-        """Average every link's messages, of shape (2, 5, values), over its neighbours and add the links up.
+        """Average every link's messages, of shape (10, drafts, width), over its neighbours and add the links up.
 
         All slots of a team hear the same two team sums, less their own message among the teammates'.
         """
-        shares, sent = self._shares(block), dict(zip(self.architecture.links, messages))
+        by_team = messages.reshape(len(messages), 2, TEAM_SIZE, *messages.shape[2:])
+        shares, sent = self._shares(block), dict(zip(self.architecture.links, by_team))
         slots, teams = shares["self"] * sent["self"], self.tensors[f"graph.{block}.mix.bias"]
         if "teammate" in sent:
             slots -= shares["teammate"] * sent["teammate"]
@@ -169,7 +196,7 @@ class Network:
         if "opponent" in sent:
             teams = teams + shares["opponent"] * sent["opponent"].sum(axis=1, keepdims=True)[::-1]
         slots += teams
-        return slots
+        return slots.reshape(messages.shape[1:])
 
     def _layer_backward(self, layer: str, rows: np.ndarray, errors: np.ndarray, gradients: dict) -> np.ndarray:
         gradients[f"{layer}.weight"][:] = errors.T @ rows
@@ -213,6 +240,10 @@ def _rectify(values: np.ndarray) -> np.ndarray:
     return np.maximum(values, np.zeros(values.shape[-2:], values.dtype), out=values)
 
 
+def _team_sums(slots: np.ndarray) -> np.ndarray:
+    return slots.reshape(2, TEAM_SIZE, *slots.shape[1:]).sum(axis=1)
+
+
 def _by_hero(slots: np.ndarray, teams: np.ndarray, drafts: np.ndarray, heroes: int) -> list[np.ndarray]:
     """Per hero, three sums over its picks: of the slot's vector, of its team's, and of the other team's."""
     picked = np.zeros((drafts.size, heroes), slots.dtype)
