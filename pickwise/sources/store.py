@@ -17,7 +17,7 @@ from pickwise.functions.times import without_zone
 from pickwise.operators import records
 from pickwise.operators.matches import between_ids
 from pickwise.schemas import TABLES
-from pickwise.session import in_tasks, local_rows, materialize, spread
+from pickwise.session import configured, in_tasks, local_rows, materialize, spread
 from pickwise.sources.folders import Folder
 from pickwise.sources.pages import ANY_ID, BOUNDS, LISTING, VERSION, read_pages, watch_pages
 from pickwise.sources.tables import is_table, read_as, watch_table
@@ -29,6 +29,9 @@ _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content
 # Full batch files that add up to about the size of an input split.
 _FILES_PER_TASK = 500
 
+# Whole files reach Python a few at a time. A worker keeps the memory of its largest batch, even while it is idle.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
+
 
 class Boundaries(NamedTuple):
     """The least and greatest match id collected; None where unknown."""
@@ -187,7 +190,8 @@ class MatchStore:
                     folder.write(name, payload.as_buffer())
                 yield batch.drop_columns("payload")
 
-        return materialize(files.mapInArrow(write_files, files.drop("payload").schema), "written-files")
+        with configured(self.spark, _SMALL_BATCHES):
+            return materialize(files.mapInArrow(write_files, files.drop("payload").schema), "written-files")
 
     def fetch(self, names: DataFrame) -> DataFrame:
         """Add the ``payload`` of each row's ``file_name``, null for a missing file. The folder isn't listed."""
