@@ -12,6 +12,7 @@ from pickwise.operators.heroes import team_results
 from pickwise.operators.matches import current_matches, valid_drafts
 from pickwise.operators.records import parse_lines
 from pickwise.schemas import TABLES
+from pickwise.sources.folders import Folder
 from pickwise.sources.parts import PartedTable, last_written
 from pickwise.streaming.chunks import into_table
 from pickwise.streaming.state import first_deliveries, revisions
@@ -19,8 +20,13 @@ from pickwise.streaming.state import first_deliveries, revisions
 # How long ingest remembers that it has seen a version of a match.
 MEMORY = "30 days"
 
-# The matches of 2 ** BLOCK_BITS consecutive ids share an entry in the state of the hero counts.
-BLOCK_BITS = 14
+# The matches of 2 ** BLOCK_BITS consecutive ids share an entry in the state of the hero counts. Each entry that a
+# chunk touches costs a call into Python, worth dozens of rows, and a feed holds only a small share of all ids.
+BLOCK_BITS = 18
+
+# The blocks of a stream that was begun before their size was recorded.
+_UNRECORDED_BLOCK_BITS = 14
+_LAYOUT_FILE = "state_layout.json"
 
 _COUNTED_FIELDS = ("radiant_team", "dire_team", "radiant_win", "start_time")
 _NEWEST_RECORD = ("file_name", "line_no", "key_names", "record_json")
@@ -80,8 +86,9 @@ def count_hero_days(
     """Keep picks and wins per hero and day. A revised match takes back what its earlier version added.
 
     Only the counts that a chunk touches are written. The state holds those counts, and about 150 bytes of every match,
-    since any may be revised. ``block_bits`` must stay the same when the stream is started again.
+    since any may be revised. A stream that is started again keeps the ``block_bits`` that it began with.
     """
+    block_bits = _kept_block_bits(Folder.at(feed.sparkSession, output), block_bits)
     counted, block = feed.select("match_id", "fetched_at", *_COUNTED_FIELDS), F.shiftright("match_id", block_bits)
     changes = revisions(counted, "match_id", epoch_micros(F.col("fetched_at")), block)
     teams = team_results(valid_drafts(changes.where(filters.has_outcome() & F.col("start_time").isNotNull())))
@@ -92,3 +99,13 @@ def count_hero_days(
         .agg(F.sum("sign").alias("picks"), F.sum(F.col("sign") * F.col("won").cast("int")).alias("wins"))
     )
     return into_table(counts, hero_day_table(feed.sparkSession, output), output, interval, "update")
+
+
+def _kept_block_bits(output: Folder, wanted: int) -> int:
+    """With other blocks, a stream wouldn't find the matches in its state, and would count their revisions twice."""
+    if layout := output.read_json(_LAYOUT_FILE):
+        return layout["block_bits"]
+    if (output / "progress").exists():
+        return _UNRECORDED_BLOCK_BITS
+    output.write_json(_LAYOUT_FILE, {"block_bits": wanted})
+    return wanted

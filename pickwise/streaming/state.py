@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from pickwise.operators.columns import evaluate_once
+
 
 def first_deliveries(rows: DataFrame, keys: Sequence[str], memory: str | None = None) -> DataFrame:
     """Of the rows that are equal in ``keys``, only the first to arrive. The state holds those keys and nothing else.
@@ -54,7 +56,7 @@ def revisions(rows: DataFrame, key: str, version: Column, block: Column) -> Data
     held = f"keys array<{rows.schema[key].dataType.simpleString()}>, versions array<bigint>, rows array<string>"
     blocks = _thinned(packed, ["key"], "version").groupBy("block")
     changes = blocks.applyInPandasWithState(revise, "row string, sign int", held, "append", GroupStateTimeout.NoTimeout)
-    return changes.select(F.from_json("row", rows.schema).alias("row"), "sign").select("row.*", "sign")
+    return evaluate_once(changes, parsed=F.from_json("row", rows.schema)).select("parsed.*", "sign")
 
 
 def additions(rows: DataFrame, key: str, version: str, digest: str) -> DataFrame:

@@ -92,6 +92,16 @@ def test_a_revision_takes_back_all_of_a_match(spark, tmp_path):
         assert feed.hero_day_table(spark, landing.output).read().count() == rows
 
 
+def test_hero_counts_keep_the_blocks_that_they_began_with(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "match_feed", feed.count_hero_days)
+    landing.deliver([served(number * 20_000, 1) for number in range(1, 101)])
+    assert landing.run()["stateOperators"][-1]["numRowsTotal"] == 8
+    landing.job = partial(feed.count_hero_days, block_bits=3)
+    landing.deliver([served(20_000, 2, dire_team="6,7")])
+    landing.run()
+    assert tuples(feed.hero_day_table(spark, landing.output).read().select("picks")) == [(99,)] * 10
+
+
 def test_verdicts_equal_those_on_the_whole_log(spark, awkward_dir, tmp_path):
     landing = Landing(spark, tmp_path, "run_metrics", runs.track_verdicts)
     landing.replay(awkward_dir, stops=[1, 2])
