@@ -44,7 +44,8 @@ def with_document(rows: DataFrame, name: str, text: Column, shape: str, sources:
         is_doubtful |= F.array_size(sources) != F.array_size(name)
 
     parsed = evaluate_once(evaluate_once(rows, _wrapped=wrapped), _refused=is_refused, **readings).drop("_wrapped")
-    reread = parsed.withColumn("_exact", _read_exactly(F.when(is_doubtful, F.make_valid_utf8(text)), shape))
+    # Every copy of this call in a later filter would keep one more Python worker per task.
+    reread = evaluate_once(parsed, _exact=_read_exactly(F.when(is_doubtful, F.make_valid_utf8(text)), shape))
     best = {column: F.coalesce(exact, column) for column, exact in zip(readings, ["_exact.document", "_exact.sources"])}
     return reread.withColumns(best).drop("_refused", "_exact")
 

@@ -132,3 +132,11 @@ def test_the_last_of_a_repeated_config_key_counts(spark):
     config = '{"data.batch_size": 1, "data.batch_size": {"value": 2, "value": 3}, "model.learning_rate": 1}'
     resolved = with_settings(frame(spark, "training_runs", [{"config_json": config}]))
     assert tuples(resolved.select("batch_size", "learning_rate", "seed")) == [(3, 1.0, 1)]
+
+
+def test_filters_on_records_add_no_python_worker_to_a_task(spark, capsys):
+    files = frame(spark, "stored_files", [stored_file("1.json", '[{"match_id": 1, "avg_rank_tier": 70}, 5]')])
+    kept = records.whole_records(files).where("avg_rank_tier >= 60")
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert tuples(kept.select("match_id", "record_json")) == [(1, '{"match_id": 1, "avg_rank_tier": 70}')]
